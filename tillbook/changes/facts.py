@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.changes.feeds import SALES_CORRECTIONS, admit
 from tillbook.functions.amounts import money, or_zero, total, total_or_zero
 from tillbook.functions.dates import month_start
 from tillbook.model import mart
-from tillbook.operators.relations import having_keys, without_keys
+from tillbook.operators.relations import without_keys
 from tillbook.storage.scratch import materialize
 from tillbook.storage.warehouse import DELETED, Transaction, Warehouse
 
@@ -37,7 +37,7 @@ def close_months(warehouse: Warehouse) -> DataFrame:
 
 
 def apply_corrections(warehouse: Warehouse, delivery: DataFrame, tax: DataFrame, coupons: DataFrame) -> None:
-    """Apply a raw delivery to the line fact, and to the order fact and the closed months where these are stored.
+    """Apply a raw delivery to the line fact and, where they are stored, to the orders, closed months and dimensions.
 
     Corrected lines are priced by their new category and month. The stored facts are scanned, but only the touched
     orders are grouped and written. All tables change in one commit, and a replayed delivery changes none.
@@ -48,43 +48,53 @@ def apply_corrections(warehouse: Warehouse, delivery: DataFrame, tax: DataFrame,
             return
         priced = mart.price_lines(winners, tax, coupons)
         work.upsert(LINES, priced.select(*mart.LINE_FACT_COLUMNS, F.col("is_deleted").alias(DELETED)), mart.LINE_KEY)
-        if ORDERS not in work and ORDERS_BY_MONTH not in work:
-            return
+        _extend_dimensions(work, winners.where("NOT is_deleted"))
 
-        touched = winners.select("transaction_id")
-        regrouped = mart.fact_orders(work.read(LINES, touched))
-        lost_all_lines = F.isnull("is_customer_id_conflicted")
-        reworked = materialize(touched.distinct().join(regrouped, "transaction_id", "left").withColumn(DELETED, lost_all_lines))
+        reworked = _rework_orders(work, winners.select("transaction_id").distinct())
         if ORDERS in work:
-            work.upsert(ORDERS, reworked, ["transaction_id"])
+            reworked = work.upsert(ORDERS, reworked, ["transaction_id"])
         if ORDERS_BY_MONTH in work:
-            _restate_months(work, reworked)
+            _restate_months(work, materialize(reworked))
+
+
+def _extend_dimensions(work: Transaction, new_lines: DataFrame) -> None:
+    """Add the days and products that only the corrections know, so that no fact row is left without its dimension."""
+    dimensions = {"dim_date": (mart.dim_date, "date"), "dim_product": (mart.dim_product, "product_sku")}
+    for name, (build, key) in dimensions.items():
+        if name in work:
+            work.append(name, without_keys(build(new_lines), work[name].select(key)))
+
+
+def _rework_orders(work: Transaction, touched: DataFrame) -> DataFrame:
+    """The touched orders as their stored lines now make them. One that has no lines left is marked ``DELETED``."""
+    regrouped = mart.orders_in_two_steps(work.read(LINES, touched))
+    return touched.join(regrouped, "transaction_id", "left").withColumn(DELETED, F.isnull("distinct_skus"))
 
 
 def _restate_months(work: Transaction, reworked: DataFrame) -> None:
     """Replace the months in which an order changed, came or left. One that is left without orders is cleared."""
     touched = reworked.select("transaction_id")
-    before = having_keys(work[ORDERS_BY_MONTH], touched)
+    before = work.read(ORDERS_BY_MONTH, touched)
     after = _with_month(reworked.where(~F.col(DELETED)).drop(DELETED))
     on_one_side_only = before.unionByName(after).groupBy(after.columns).count().where("count = 1")
-    months = materialize(on_one_side_only.select(MONTH).distinct())
-
-    kept = without_keys(work.read(ORDERS_BY_MONTH, months), touched)
-    content = kept.unionByName(having_keys(after, months)).withColumn(DELETED, F.lit(False))
-    cleared = months.withColumn(DELETED, F.lit(True))
-    work.upsert(ORDERS_BY_MONTH, content.unionByName(cleared, allowMissingColumns=True), [MONTH])
+    months = [row[MONTH] for row in on_one_side_only.select(MONTH).distinct().collect()]
+    work.replace_partitions(ORDERS_BY_MONTH, without_keys(work[ORDERS_BY_MONTH], touched).unionByName(after), months)
 
 
 def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each month's undisputed orders and revenue in two states of the closed months, and the change in revenue."""
     sides = ("before", "after")
     both = before.withColumn("side", F.lit("before")).unionByName(after.withColumn("side", F.lit("after")))
+
+    def on(side: str, column: str) -> Column:
+        return F.when(F.col("side") == side, F.col(column))
+
     return (
         mart.undisputed(both)
         .groupBy(MONTH)
         .agg(
-            *(F.expr(f"count(transaction_id) FILTER (WHERE side = '{side}') AS orders_{side}") for side in sides),
-            *(total_or_zero(F.expr(f"IF(side = '{side}', order_revenue, 0)")).alias(f"revenue_{side}") for side in sides),
+            *(F.count(on(side, "transaction_id")).alias(f"orders_{side}") for side in sides),
+            *(total_or_zero(on(side, "order_revenue")).alias(f"revenue_{side}") for side in sides),
         )
         .withColumn("revenue_change", money(F.expr("revenue_after - revenue_before")))
     )

@@ -12,7 +12,6 @@ from tillbook.model.mart import LINE_KEY
 from tillbook.model.staging import stage_customers, stage_sales
 from tillbook.operators.relations import any_null, latest_per_key, without_keys
 from tillbook.session import concurrently
-from tillbook.storage.scratch import materialize
 from tillbook.storage.warehouse import DELETED, Transaction, Warehouse
 
 IS_LATE = "received_at > changed_at + INTERVAL 24 HOURS"
@@ -76,14 +75,10 @@ def admit(work: Transaction, target: str, feed: Feed, delivery: DataFrame) -> Da
         applied = work[ledger].select(*feed.key, F.struct(*feed.order).alias("applied"))
         is_newer = F.isnull("applied") | (F.struct(*feed.order) > F.col("applied"))
         winners = winners.join(applied, list(feed.key), "left").where(is_newer).select(winners.columns)
-    winners = materialize(winners)
-
-    entries = [
-        (ledger, winners.select(*feed.key, *feed.order), feed.key),
-        (rejected_table(target), feed.unusable(delivery), [feed.id_column]),
-    ]
-    concurrently(work.spark, lambda entry: work.upsert(*entry), entries)
-    return winners
+
+    upserts = [(ledger, winners, feed.key), (rejected_table(target), feed.unusable(delivery), [feed.id_column])]
+    stored_winners, _ = concurrently(work.spark, lambda arguments: work.upsert(*arguments), upserts)
+    return stored_winners
 
 
 def merge(warehouse: Warehouse, target: str, feed: Feed, delivery: DataFrame) -> DataFrame:

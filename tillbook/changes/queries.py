@@ -17,8 +17,7 @@ CLOSE = datetime(2021, 1, 1)
 
 def _warehouse_with(shop: Shop, name: str) -> Warehouse:
     warehouse = Warehouse.temporary(shop.spark)
-    with warehouse.transaction() as work:
-        work.replace(name, shop[name])
+    warehouse.store(name, shop[name])
     return warehouse
 
 

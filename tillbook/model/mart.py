@@ -5,12 +5,15 @@ Rows that break a key stay in their table. ``tillbook.quality.keys`` finds and r
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import MONEY, money, total
 from tillbook.functions.dates import month_start
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.joins import left_join_lookup
+from tillbook.operators.skew import hot_keys
 
 LINE_KEY = ("transaction_id", "product_sku")
 
@@ -72,11 +75,9 @@ def price_lines(lines: DataFrame, tax: DataFrame, coupons: DataFrame) -> DataFra
     offers = coupons.selectExpr(
         "product_category", "month_num", "coupon_code", "CAST(discount_pct / 100 AS DECIMAL(6,5)) AS offer"
     )
-    matched = (
-        lines.selectExpr("*", "month(transaction_date) AS month_num")
-        .join(broadcast_if_small(tax), "product_category", "left")
-        .join(broadcast_if_small(offers), ["product_category", "month_num"], "left")
-        .selectExpr("* EXCEPT (month_num, offer)", f"coalesce(IF({COUPON_TAKEN}, offer, NULL), 0.00000) AS discount")
+    taxed = left_join_lookup(lines.selectExpr("*", "month(transaction_date) AS month_num"), tax, ["product_category"])
+    matched = left_join_lookup(taxed, offers, ["product_category", "month_num"]).selectExpr(
+        "* EXCEPT (month_num, offer)", f"coalesce(IF({COUPON_TAKEN}, offer, NULL), 0.00000) AS discount"
     )
     # These two casts lose nothing. They keep the product within 38 digits, beyond which Spark gives up decimal places.
     gross = "CAST(quantity * avg_price AS DECIMAL(22,4))"
@@ -98,24 +99,44 @@ def fact_orders(line_fact: DataFrame) -> DataFrame:
 
     An order is conflicted if its lines name more than one customer.
 
-    Lines are first reduced per order and product, and per order and customer. That yields both distinct counts
-    and spreads an order of any size over all tasks.
+    Ordinary orders take one shuffle, carrying their products and customers as small sets. A sample of the ids, read
+    now, tells which orders are too large for that; those are rolled up by ``orders_in_two_steps``.
+    """
+
+    def set_size(column: str) -> Column:
+        return F.size(F.collect_set(column)).cast("bigint")
+
+    large_orders = hot_keys(line_fact, ["transaction_id"])
+    if not large_orders:
+        return _roll_up(line_fact, set_size)
+    is_large = large_orders.may_include(["transaction_id"])
+    return _roll_up(line_fact.where(~is_large), set_size).unionByName(orders_in_two_steps(line_fact.where(is_large)))
+
+
+def orders_in_two_steps(line_fact: DataFrame) -> DataFrame:
+    """``fact_orders`` without a sample, spreading an order of any size over all tasks at the price of two shuffles.
+
+    Lines are first reduced per order and product, and per order and customer, which makes both counts distinct.
     """
     by_product, by_customer = ["transaction_id", "product_sku"], ["transaction_id", "customer_id"]
     is_customer_part = F.grouping("product_sku") == 1
     parts = line_fact.groupingSets([by_product, by_customer], *LINE_KEY, "customer_id").agg(
         F.min("transaction_date").alias("transaction_date"),
-        F.when(is_customer_part, total("invoice_value")).alias("revenue"),
-        F.when(is_customer_part, F.sum("quantity")).alias("units"),
+        F.when(is_customer_part, total("invoice_value")).alias("invoice_value"),
+        F.when(is_customer_part, F.sum("quantity")).alias("quantity"),
     )
+    return _roll_up(parts, F.count)
+
+
+def _roll_up(parts: DataFrame, count_distinct: Callable[[str], Column]) -> DataFrame:
     return parts.groupBy("transaction_id").agg(
         F.min("customer_id").alias("customer_id"),
         F.min("transaction_date").alias("transaction_date"),
-        total("revenue").alias("order_revenue"),
-        F.sum("units").alias("items_qty"),
-        F.count("product_sku").alias("distinct_skus"),
-        F.count("customer_id").alias("customer_variants"),
-        (F.count("customer_id") > 1).alias("is_customer_id_conflicted"),
+        total("invoice_value").alias("order_revenue"),
+        F.sum("quantity").alias("items_qty"),
+        count_distinct("product_sku").alias("distinct_skus"),
+        count_distinct("customer_id").alias("customer_variants"),
+        names_several_customers().alias("is_customer_id_conflicted"),
     )
 
 

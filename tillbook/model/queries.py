@@ -41,8 +41,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer dimension, check that each customer is listed once, and return it as stored."""
-    with Warehouse.temporary(spark).transaction() as work:
-        stored = work.replace("dim_customer", Shop(spark, data_dir)["dim_customer"])
+    stored = Warehouse.temporary(spark).store("dim_customer", Shop(spark, data_dir)["dim_customer"])
     return report_broken_key("dim_customer", stored)
 
 

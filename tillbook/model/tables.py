@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.model import mart, staging
 from tillbook.sources.exports import read_export
+from tillbook.sources.schemas import SOURCES
 from tillbook.storage.warehouse import Warehouse
 
 
@@ -82,6 +83,10 @@ class Shop:
                 self._frames[name] = read_export(self.spark, self.folder, name)
         return self._frames[name]
 
+    def raw_tables(self) -> dict[str, DataFrame]:
+        """The five tables from which all others are built."""
+        return {name: self[name] for name in SOURCES}
+
     def priced(self, lines: DataFrame | None = None) -> DataFrame:
         """Staged lines, by default the shop's own, with all their columns and their tax, coupon and invoice value."""
         lines = self["stg_online_sales"] if lines is None else lines

@@ -10,40 +10,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import hot_keys, salted_join
+from tillbook.operators.joins import salted_join
+from tillbook.operators.skew import HotKeys, hot_keys
 from tillbook.storage.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For two columns of linked ids: every ``node`` linked to another, its ``component``'s least id, and its ``size``."""
+    """For two columns of linked ids: each ``node`` linked to another, its ``component``'s least id and its ``size``."""
     # Throughout, a link leads from a node to a smaller one, its anchor.
     directed = edges.toDF("one", "other").selectExpr("greatest(one, other) AS node", "least(one, other) AS anchor")
     links = materialize(directed.where("node != anchor").distinct())
     while not _are_stars(links):
-        links = _small_star(_large_star(links))
+        hubs = hot_keys(_ends(links), ["id"])
+        links = materialize(_small_star(_large_star(links, hubs), hubs))
     sizes = links.groupBy("anchor").agg(F.expr("count(*) + 1 AS size"))
     members = salted_join(links, sizes, ["anchor"]).unionByName(sizes.withColumn("node", F.col("anchor")))
     return members.selectExpr("node", "anchor AS component", "size")
 
 
+def _ends(links: DataFrame) -> DataFrame:
+    return links.selectExpr("posexplode(array(node, anchor)) AS (is_anchor, id)")
+
+
 def _least_anchors(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("anchor").alias("least"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Move every link on to the least anchor of its anchor."""
-    onward = salted_join(links, _least_anchors(links).toDF("anchor", "least"), ["anchor"], "left")
-    return materialize(onward.selectExpr("node", "coalesce(least, anchor) AS anchor"))
+    onward = salted_join(links, _least_anchors(links).toDF("anchor", "least"), ["anchor"], "left", hubs)
+    return onward.selectExpr("node", "coalesce(least, anchor) AS anchor")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Leave every node only its least anchor, and link its other anchors to that one."""
-    joined = salted_join(links, _least_anchors(links), ["node"])
-    return materialize(joined.selectExpr("IF(anchor = least, node, anchor) AS node", "least AS anchor").distinct())
+    joined = salted_join(links, _least_anchors(links), ["node"], hot=hubs)
+    return joined.selectExpr("IF(anchor = least, node, anchor) AS node", "least AS anchor").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node has a single anchor and is not an anchor itself."""
-    ends = links.selectExpr("posexplode(array(node, anchor)) AS (is_anchor, id)")
-    roles = ends.groupBy("id").agg(F.expr("min(is_anchor) = 0 AND count(*) > 1 AS unsettled"))
+    roles = _ends(links).groupBy("id").agg(F.expr("min(is_anchor) = 0 AND count(*) > 1 AS unsettled"))
     return roles.where("unsettled").isEmpty()

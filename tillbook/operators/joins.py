@@ -1,8 +1,7 @@
-"""Joins of many rows to a lookup: broadcast if the lookup is measurably small, salted if a key is hot."""
+"""Joins of many rows to a lookup: broadcast if the lookup is measurably small, salted if a key may be hot."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -10,62 +9,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.relations import small_frame
+from tillbook.operators.skew import HotKeys, hot_keys, key_hash
 from tillbook.storage import files
 
 BROADCAST_BYTES = 8 * 2**20
 BROADCAST_FILES = 64
 
-ROWS_PER_SHARD = 50_000
-"""A key with more rows than this is hot, and is joined in shards of about this size."""
+STREAM_SHARDS = 32
+"""A stream can't be sampled in advance, so each of its keys is split this many ways."""
 
-MAX_HOT_KEYS = 10_000
-"""Only the hottest keys are sharded. Each of the others holds less than 1/10,000 of the rows and joins as usual."""
 
-_SAMPLED_PER_SHARD = 50
-
-
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Hint a broadcast if the files behind the lookup are small; otherwise leave the choice to Spark.
+def left_join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Left join of a batch or a stream to a lookup, which is broadcast if its files are small and salted otherwise.
 
     The lookup must have no more rows than its files, as is the case for a cleaned or aggregated table.
     """
-    sources = lookup.inputFiles()
-    if not 0 < len(sources) <= BROADCAST_FILES:
-        return lookup
-    stored_bytes = sum(files.size(lookup.sparkSession, unquote(source)) for source in sources)
-    return F.broadcast(lookup) if stored_bytes <= BROADCAST_BYTES else lookup
+    if _has_small_files(lookup):
+        return rows.join(F.broadcast(lookup), list(key), "left")
+    return salted_join(rows, lookup, key, "left")
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
-    """The hashes of the hot keys and the number of shards each needs, estimated in one pass over the key columns."""
-    fraction = min(1.0, _SAMPLED_PER_SHARD / ROWS_PER_SHARD)
-    per_shard = ROWS_PER_SHARD * fraction
-    counts = rows.select(*key).sample(fraction, seed=0).groupBy(F.xxhash64(*key)).count()
-    hottest = counts.where(F.col("count") > per_shard).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return {key_hash: math.ceil(count / per_shard) for key_hash, count in hottest.collect()}
+def _has_small_files(lookup: DataFrame) -> bool:
+    sources = lookup.inputFiles()
+    if not 0 < len(sources) <= BROADCAST_FILES:
+        return False
+    return sum(files.size(lookup.sparkSession, unquote(source)) for source in sources) <= BROADCAST_BYTES
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", hot: dict[int, int] | None = None
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
     """``rows.join(lookup, key, how)`` for an inner, left, semi or anti join, with hot keys spread over many tasks.
 
-    The rows of a hot key are dealt out to shards, and its lookup row is copied to each. ``hot`` defaults to
-    ``hot_keys(rows, key)``, which reads ``rows`` now; it only affects the balance, never the result.
+    The rows of a hot key are dealt out to shards, and its lookup rows are copied to each. ``hot`` defaults to
+    ``hot_keys(rows, key)``, which reads the key columns now.
     """
-    hot = hot_keys(rows, key) if hot is None else hot
-    if not hot:
-        return rows.join(lookup, list(key), how)
+    if rows.isStreaming:
+        sides = [side.withColumn("_shards", F.lit(STREAM_SHARDS)) for side in (rows, lookup)]
+    else:
+        hot = hot_keys(rows, key) if hot is None else hot
+        if not hot:
+            return rows.join(lookup, list(key), how)
+        sides = [_with_shard_count(side, key, hot) for side in (rows, lookup)]
+
+    dealt = sides[0].select(*rows.columns, F.pmod(_salt(rows), F.col("_shards")).alias("_shard"))
+    copied = sides[1].select(*lookup.columns, F.expr("explode(sequence(0L, _shards - 1)) AS _shard"))
+    return dealt.join(copied, [*key, "_shard"], how).drop("_shard")
 
+
+def _with_shard_count(rows: DataFrame, key: Sequence[str], hot: HotKeys) -> DataFrame:
     # This broadcast has at most MAX_HOT_KEYS rows.
-    shard_counts = F.broadcast(small_frame(rows.sparkSession, hot.items(), "_key_hash bigint, _shards int"))
-    shards = F.coalesce("_shards", F.lit(1))
+    listed = F.broadcast(small_frame(rows.sparkSession, hot.shards.items(), "_key_hash bigint, _shards int"))
+    return rows.withColumn("_key_hash", key_hash(key)).join(listed, "_key_hash", "left").fillna(1, "_shards")
 
-    def sharded(side: DataFrame, shard: Column) -> DataFrame:
-        counted = side.withColumn("_key_hash", F.xxhash64(*key)).join(shard_counts, "_key_hash", "left")
-        return counted.select(*side.columns, shard.alias("_shard"))
 
-    # The input partition splits even identical rows and, unlike a random number, is the same when a task is retried.
-    dealt = sharded(rows, F.pmod(F.spark_partition_id() + F.hash(*rows.columns).cast("long"), shards))
-    copied = sharded(lookup, F.explode(F.sequence(F.lit(0), shards - 1)))
-    return dealt.join(copied, [*key, "_shard"], how).drop("_shard")
+def _salt(rows: DataFrame) -> Column:
+    """The input partition splits even identical rows and, unlike a random number, is the same when a task is retried."""
+    return F.spark_partition_id() + F.hash(*rows.columns).cast("long")

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections import ChainMap
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.kpis.definitions import FACTS
-from tillbook.model.tables import MART, MODEL, STAGING, Shop
+from tillbook.model.tables import MART, MODEL, STAGING, Shop, Tables
 from tillbook.operators.relations import small_frame
 from tillbook.plans import building, census, loading, publishing
 from tillbook.quality.checks import validation_suite
+from tillbook.storage.scratch import scratch_folder
 from tillbook.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -48,22 +50,35 @@ def publish_kpi_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_validation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the raw, staging and mart layers, then audit them with all 25 checks."""
-    warehouse = Warehouse.temporary(spark)
-    loading.load_raw(warehouse, Shop(spark, data_dir))
-    building.build(warehouse, MODEL)
-    return validation_suite(warehouse.snapshot())
+    """Store the staging and mart layers, then audit them and the raw tables with all 25 checks."""
+    raw, warehouse = Shop(spark, data_dir).raw_tables(), Warehouse.temporary(spark)
+    building.build(warehouse, MODEL, raw)
+    return validation_suite(ChainMap(raw, warehouse.snapshot()))
+
+
+def resume_refresh_after_stop(spark: SparkSession, data_dir: str, stop_after: int = 9) -> DataFrame:
+    """A restart drill: one run stops after that many tables, and a second, told only the location, does the rest."""
+    raw, location = Shop(spark, data_dir).raw_tables(), scratch_folder(spark, "warehouse")
+    building.build(Warehouse(spark, location), list(MODEL)[:stop_after], raw)
+    restarted = Warehouse(spark, location)
+    building.resume(restarted, raw)
+    return census.build_census(restarted)
 
 
 def assert_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the full mart and then its screened fallback to the primary-key gate, and report on both."""
-    shop, warehouse = Shop(spark, data_dir), Warehouse.temporary(spark)
-    report = []
-    for name, candidate in {"full": shop, "screened": publishing.screened(shop)}.items():
+    warehouse, report = Warehouse.temporary(spark), []
+
+    def offer(name: str, candidate: Tables) -> Tables:
         try:
-            faults, published = publishing.publish_if_keys_hold(warehouse, candidate), True
+            faults = publishing.publish_if_keys_hold(warehouse, candidate)
         except publishing.BrokenKeysError as refusal:
             log.warning("refused the %s build: %s", name, refusal)
-            faults, published = refusal.faults, False
-        report += [(name, *table, published) for table in faults]
+            report.extend((name, *table, False) for table in refusal.faults)
+            return refusal.tables
+        report.extend((name, *table, True) for table in faults)
+        return warehouse.snapshot()
+
+    full = offer("full", Shop(spark, data_dir))
+    offer("screened", publishing.screened(full))
     return small_frame(spark, report, _GATE_REPORT)

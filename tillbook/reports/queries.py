@@ -102,17 +102,13 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a customer sketch per day, and estimate distinct customers per day, month, year and overall from them."""
     sketches = estimates.daily_customer_sketches(Shop(spark, data_dir).orders(revenue=False))
-    with Warehouse.temporary(spark).transaction() as work:
-        stored = work.replace("daily_customer_sketches", sketches)
-    return estimates.active_customers(stored)
+    return estimates.active_customers(Warehouse.temporary(spark).store("daily_customer_sketches", sketches))
 
 
 def approx_returning_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a buyer sketch per month, and estimate from them how many buyers return one to six months later."""
     sketches = estimates.monthly_buyer_sketches(Shop(spark, data_dir).orders(revenue=False))
-    with Warehouse.temporary(spark).transaction() as work:
-        stored = work.replace("monthly_buyer_sketches", sketches)
-    return estimates.returning_customers(stored)
+    return estimates.returning_customers(Warehouse.temporary(spark).store("monthly_buyer_sketches", sketches))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,12 @@ def size(spark: SparkSession, location: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
+def subfolders(spark: SparkSession, location: str) -> list[str]:
+    """The sorted names of the folders directly inside a folder."""
+    system, path = _locate(spark, location)
+    return sorted(entry.getPath().getName() for entry in system.listStatus(path) if entry.isDirectory())
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = _locate(spark, location)
@@ -42,15 +48,22 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is an error."""
-    system, path = _locate(spark, location)
-    _, unfinished = _locate(spark, f"{location}.{uuid.uuid4().hex}.tmp")
-    stream = system.create(unfinished, False)
+    unfinished = f"{location}.{uuid.uuid4().hex}.tmp"
+    system, path = _locate(spark, unfinished)
+    stream = system.create(path, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(path) or not system.rename(unfinished, path):
-        raise FileExistsError(location)
+    rename(spark, unfinished, location)
+
+
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file or folder another name, which must be unused."""
+    system, path = _locate(spark, location)
+    _, new_path = _locate(spark, new_location)
+    if system.exists(new_path) or not system.rename(path, new_path):
+        raise FileExistsError(new_location)
 
 
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:

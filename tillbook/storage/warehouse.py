@@ -1,64 +1,50 @@
 """Named Parquet tables under one location, changed all together or not at all.
 
-Overwriting a Parquet folder destroys the old table before the new one exists. So every write goes to a new
-folder, ``<root>/<table>/<unique name>``, and becomes visible when the next numbered JSON file in
-``<root>/_commits`` lists it. A job that dies leaves only folders that nothing refers to.
+Overwriting a Parquet folder destroys the old table before the new one exists. So every write goes to a new folder,
+``<root>/<table>/<unique name>``, and becomes visible when the next manifest lists it. A job that dies leaves only
+folders that nothing refers to.
 
 One application writes to a location at a time; any number may read. Nothing is ever deleted here:
-``Warehouse.live_folders`` tells a retention policy what it has to keep.
+``Warehouse.unused_folders`` tells a retention policy what it may remove.
 """
 
 from __future__ import annotations
 
-import json
 import threading
 import uuid
-from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.operators.relations import having_keys, same_key, stack
+from tillbook.operators.relations import having_keys, same_key
 from tillbook.session import concurrently
 from tillbook.storage import catalog, files
+from tillbook.storage.manifest import Manifest, TableEntry, latest_manifest, write_manifest
 from tillbook.storage.scratch import scratch_folder
 
 DELETED = "_deleted"
 """Boolean column of an upsert: a row that has it set removes its key and adds nothing."""
 
-MAX_PATCHES = 16
+MAX_UPSERTS = 32
 """Upserts that a table collects before it is rewritten as one folder."""
 
-
-@dataclass(frozen=True)
-class _Table:
-    """A table is the rows in ``folders``, overridden key by key by those in ``patches``, oldest first."""
-
-    schema: dict[str, Any]
-    folders: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    partition_by: str | None = None
-    sql_names: list[str] = field(default_factory=list)
-
-    @property
-    def in_one_folder(self) -> bool:
-        return len(self.folders) == 1 and not self.patches
+_UPSERT_NUMBER = "_upsert_number"
+_PARTITION = "partition"
 
 
 class Snapshot:
-    """The tables as of one commit, and the ``marks`` in which jobs note their progress."""
+    """The tables as of one commit. ``snapshot[name]`` reads one."""
 
-    def __init__(self, spark: SparkSession, root: str, tables: Mapping[str, _Table], marks: Mapping[str, Any]):
+    def __init__(self, spark: SparkSession, root: str, manifest: Manifest):
         self.spark = spark
         self.root = root
-        self.tables = dict(tables)
-        self.marks = dict(marks)
+        self.tables = dict(manifest.tables)
+        self.marks = dict(manifest.marks)
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -66,34 +52,23 @@ class Snapshot:
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
-    def copy(self) -> Snapshot:
-        """The tables as they are now, unaffected by later writes."""
-        return Snapshot(self.spark, self.root, self.tables, self.marks)
-
     def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
-        """The table's rows; with ``keys``, only those that agree with one of its rows in all its columns.
-
-        For a table that takes upserts, these must be key columns. They are applied before patches are resolved.
-        """
+        """The table's rows; with ``keys``, only those that agree with one of its rows in all its columns."""
         if name not in self:
             raise KeyError(f"no table {name} in {self.root}")
         table = self.tables[name]
         schema = StructType.fromJson(table.schema)
-        rows = self._scan(schema, table.folders)
-        if not table.patches:
-            return (rows if keys is None else having_keys(rows, keys)).select(schema.names)
-
-        patch_schema = StructType(list(schema)).add(DELETED, "boolean")
-        patches = stack(
-            self._scan(patch_schema, [folder]).withColumn("_patch", F.lit(number))
-            for number, folder in enumerate(table.patches, 1)
-        )
-        rows = rows.withColumn("_patch", F.lit(0)).unionByName(patches.where(~F.col(DELETED)).drop(DELETED))
+        stored_schema = StructType(list(schema)).add(DELETED, "boolean").add(_UPSERT_NUMBER, "integer")
+        rows = self._scan(stored_schema if table.upserts else schema, table.folders + table.upserts)
         if keys is not None:
-            rows, patches = having_keys(rows, keys), having_keys(patches, keys)
-        newest = patches.groupBy(table.key).agg(F.max("_patch").alias("_newest"))
-        outdated = same_key("stored", "newest", table.key) & (F.col("_patch") < F.col("_newest"))
-        return rows.alias("stored").join(newest.alias("newest"), outdated, "left_anti").select(schema.names)
+            rows = having_keys(rows, keys)
+        if not table.upserts:
+            return rows
+
+        newest = self._scan(stored_schema, table.upserts).groupBy(table.key).agg(F.max(_UPSERT_NUMBER).alias("_newest"))
+        outdated = same_key("stored", "newest", table.key) & ~F.col(_UPSERT_NUMBER).eqNullSafe(F.col("_newest"))
+        present = rows.where(f"{DELETED} IS NOT TRUE")
+        return present.alias("stored").join(newest.alias("newest"), outdated, "left_anti").select(schema.names)
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
@@ -102,17 +77,21 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot that takes writes. It reads its own writes; nobody else sees them before the commit.
 
-    Different tables may be written from different threads.
+    ``before`` keeps showing the tables without them. Different tables may be written from different threads.
     """
 
+    def __init__(self, spark: SparkSession, root: str, manifest: Manifest):
+        super().__init__(spark, root, manifest)
+        self.before = Snapshot(spark, root, manifest)
+
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Store the rows as the whole table and return them as stored.
+        """Store the rows as the whole table, if wanted in one folder per value of a date column, and return them.
 
-        Tables named ``<name>.<anything>`` describe the replaced content, and are dropped with it.
+        Side tables, named ``<name>.<anything>``, describe the replaced rows and are dropped with them.
         """
+        folders = self._write_partitions(name, rows, partition_by) if partition_by else [self._write(name, rows)]
         sql_names = self.tables[name].sql_names if name in self else []
-        folder = self._write(name, rows, partition_by)
-        self.tables[name] = _Table(rows.schema.jsonValue(), [folder], partition_by=partition_by, sql_names=sql_names)
+        self.tables[name] = TableEntry(rows.schema.jsonValue(), folders, partition_by, sql_names=sql_names)
         for other in list(self.tables):
             if other.startswith(f"{name}."):
                 del self.tables[other]
@@ -122,57 +101,74 @@ class Transaction(Snapshot):
         """Replace several tables, writing them at the same time."""
         concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
 
+    def replace_partitions(self, name: str, rows: DataFrame, days: Collection[date | None]) -> None:
+        """Rewrite only the partitions of the given days, each with its share of ``rows``, which may be none."""
+        table = self.tables[name]
+        column = F.col(table.partition_column)
+        is_listed = column.isin([day for day in days if day]) | (column.isNull() & F.lit(None in days))
+        written = self._write_partitions(name, rows.where(is_listed), table.partition_column)
+        replaced = {f"{_PARTITION}={day}" for day in days}
+        kept = [folder for folder in table.folders if folder.rpartition("/")[2] not in replaced]
+        self.tables[name] = replace(table, folders=kept + written)
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a plain table, creating it if need be, and return the added rows as stored."""
-        table = self.tables.get(name) or _Table(rows.schema.jsonValue())
-        if table.patches:
+        """Add rows to a table without partitions, creating it if need be, and return the added rows as stored."""
+        table = self._unpartitioned(name, rows)
+        if table.upserts:
             table = self.compact(name)
-        folder = self._write(name, rows, None)
+        folder = self._write(name, rows)
         self.tables[name] = replace(table, folders=[*table.folders, folder])
         return self._scan(rows.schema, [folder])
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Let the rows take the place of all stored rows with their key, null equalling null. See ``DELETED``.
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Let the rows take the place of all stored rows with their key, null equalling null, and return them.
 
-        Only these rows are written, however large the table is. A column that they add is null in older rows.
+        Only these rows are written, however large the table is. A column that they add is null in older rows. See
+        also ``DELETED``.
         """
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
-        added = rows.where(~F.col(DELETED)).drop(DELETED)
-        if name not in self:
-            self.append(name, added)
-            return
-        table = self.tables[name]
-        if len(table.patches) >= MAX_PATCHES or (table.patches and table.key != list(key)):
+        content = rows.drop(DELETED)
+        table = self._unpartitioned(name, content)
+        if name not in self and DELETED not in rows.columns:
+            return self.append(name, rows)
+        if len(table.upserts) >= MAX_UPSERTS or (table.upserts and table.key != list(key)):
             table = self.compact(name)
-        patch = self._write(name, rows, table.partition_by)
-        self.tables[name] = replace(
-            table, schema=added.schema.jsonValue(), patches=[*table.patches, patch], key=list(key)
-        )
+        folder = self._write(name, rows.withColumn(_UPSERT_NUMBER, F.lit(len(table.upserts))))
+        upserts = [*table.upserts, folder]
+        self.tables[name] = replace(table, schema=content.schema.jsonValue(), upserts=upserts, key=list(key))
+        return self._scan(rows.schema, [folder])
 
-    def compact(self, name: str) -> _Table:
-        """Rewrite the table as one folder, which is read without a join. Its rows stay the same."""
+    def compact(self, name: str) -> TableEntry:
+        """Rewrite a table that has collected appends or upserts as one folder. Its rows stay the same."""
         table = self.tables[name]
-        if not table.in_one_folder:
-            folder = self._write(name, self[name], table.partition_by)
-            self.tables[name] = replace(table, folders=[folder], patches=[])
+        if not table.partition_column and (table.upserts or len(table.folders) > 1):
+            self.tables[name] = replace(table, folders=[self._write(name, self[name])], upserts=[])
         return self.tables[name]
 
     def expose(self, name: str, sql_name: str) -> None:
-        """Keep the table readable in SQL under this name, after this commit and every later one.
+        """Keep a table without partitions readable in SQL under this name, after this commit and every later one.
 
         SQL reads a single folder, so an exposed table is compacted whenever it changes.
         """
-        table = self.tables[name]
+        table = self._unpartitioned(name, self[name])
         self.tables[name] = replace(table, sql_names=sorted({*table.sql_names, sql_name}))
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> str:
+    def _unpartitioned(self, name: str, rows: DataFrame) -> TableEntry:
+        table = self.tables.get(name) or TableEntry(rows.schema.jsonValue())
+        if table.partition_column:
+            raise ValueError(f"{name} is partitioned and can only be replaced, as a whole or by partition")
+        return table
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
-        # Rebalancing gives each partition value few files, yet spreads a large one over many tasks.
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-        writer.parquet(f"{self.root}/{folder}")
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
         return folder
 
+    def _write_partitions(self, name: str, rows: DataFrame, column: str) -> list[str]:
+        labelled = rows.withColumn(_PARTITION, F.coalesce(F.col(column).cast("string"), F.lit(str(None))))
+        # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
+        folder = self._write(name, labelled.hint("rebalance", _PARTITION), _PARTITION)
+        return [f"{folder}/{partition}" for partition in files.subfolders(self.spark, f"{self.root}/{folder}")]
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another transaction changed one of the same tables first. Nothing was committed."""
@@ -184,8 +180,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = files.qualified(spark, str(root))
-        self._version = 0
-        self._snapshot = Snapshot(spark, self.root, {}, {})
+        self._manifest = Manifest()
         self._lock = threading.RLock()
 
     @classmethod
@@ -201,60 +196,49 @@ class Warehouse:
 
     def snapshot(self) -> Snapshot:
         """The latest commit. Use one snapshot to read several tables that must agree."""
-        with self._lock:
-            version = self._latest_version()
-            if version != self._version:
-                commit = json.loads(files.read_text(self.spark, self._commit_file(version)))
-                tables = {name: _Table(**table) for name, table in commit["tables"].items()}
-                self._version, self._snapshot = version, Snapshot(self.spark, self.root, tables, commit["marks"])
-            return self._snapshot
+        return Snapshot(self.spark, self.root, self._latest())
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect writes and commit them together when the block ends without an exception."""
-        start = self.snapshot()
-        work = Transaction(self.spark, self.root, start.tables, start.marks)
+        work = Transaction(self.spark, self.root, self._latest())
         yield work
-        self._commit(start, work)
-
-    def live_folders(self) -> list[str]:
-        """The data folders of the latest commit. Other folders of these tables are superseded or abandoned."""
-        tables = self.snapshot().tables.values()
-        return sorted(f"{self.root}/{folder}" for table in tables for folder in table.folders + table.patches)
+        self._commit(work)
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a single table and return it as stored."""
+        with self.transaction() as work:
+            return work.replace(name, rows)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of the current tables that are superseded or abandoned. Ask while no job is writing."""
+        return [
+            f"{self.root}/{name}/{folder}"
+            for name, table in sorted(self._latest().tables.items())
+            for folder in files.subfolders(self.spark, f"{self.root}/{name}")
+            if not any(used.startswith(f"{name}/{folder}") for used in table.folders + table.upserts)
+        ]
+
+    def _latest(self) -> Manifest:
+        with self._lock:
+            self._manifest = latest_manifest(self.spark, self.root, self._manifest)
+            return self._manifest
 
-    def _commit(self, start: Snapshot, work: Transaction) -> None:
-        changed = {name for name in start.tables | work.tables if start.tables.get(name) is not work.tables.get(name)}
-        exposed = [name for name in changed if name in work and work.tables[name].sql_names]
-        for name in exposed:
-            work.compact(name)
-        new_marks = {name: value for name, value in work.marks.items() if start.marks.get(name) != value}
+    def _commit(self, work: Transaction) -> None:
+        before = work.before
+        changed = {name for name in before.tables | work.tables if before.tables.get(name) is not work.tables.get(name)}
+        exposed = [work.compact(name) for name in changed if name in work and work.tables[name].sql_names]
+        marks = {name: value for name, value in work.marks.items() if before.marks.get(name) != value}
 
         with self._lock:
-            latest = self.snapshot()
-            if lost := sorted(name for name in changed if latest.tables.get(name) != start.tables.get(name)):
-                raise ConcurrentWriteError(f"changed by another writer: {', '.join(lost)}")
+            latest = self._latest()
+            if overtaken := sorted(name for name in changed if latest.tables.get(name) != before.tables.get(name)):
+                raise ConcurrentWriteError(f"changed by another writer: {', '.join(overtaken)}")
             tables = {name: table for name, table in latest.tables.items() if name not in changed}
             tables |= {name: work.tables[name] for name in changed if name in work}
-            marks = latest.marks | new_marks
-            commit = {"tables": {name: asdict(table) for name, table in tables.items()}, "marks": marks}
-            files.create_text(self.spark, self._commit_file(self._version + 1), json.dumps(commit))
-            self._version, self._snapshot = self._version + 1, Snapshot(self.spark, self.root, tables, marks)
+            write_manifest(self.spark, self.root, Manifest(latest.number + 1, tables, latest.marks | marks))
 
-            for table in (tables[name] for name in exposed):
+            for table in exposed:
                 for sql_name in table.sql_names:
                     folder = f"{self.root}/{table.folders[0]}"
                     catalog.point_at(self.spark, sql_name, folder, StructType.fromJson(table.schema))
-
-    def _latest_version(self) -> int:
-        """Commits are numbered without gaps, so a few probes find the last one however many there are."""
-
-        def missing(ahead: int) -> bool:
-            return not files.exists(self.spark, self._commit_file(self._version + ahead))
-
-        beyond = 1
-        while not missing(beyond):
-            beyond *= 2
-        return self._version + bisect_left(range(1, beyond), True, key=missing)
-
-    def _commit_file(self, version: int) -> str:
-        return f"{self.root}/_commits/{version:010d}.json"

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.sources.schemas import SCHEMAS
 from tillbook.storage.warehouse import Transaction, Warehouse
 
-# State never expires, so it is kept on disk, and a batch checkpoints only what it changed.
-_STATE_SETTINGS = {
+# State never expires. So unless the session says otherwise, it is kept on disk and checkpointed by its changes.
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -24,8 +24,9 @@ _STATE_SETTINGS = {
 
 
 def read_landing(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that land in the folder, as a stream with the declared schema of the named delivery."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The Parquet files that land in or below the folder, as a stream with the schema of the named delivery."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
@@ -69,10 +70,15 @@ class Runner:
 
         writer = rows.writeStream.outputMode("update").foreachBatch(commit_once)
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-        sizing = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        with _session_settings(rows.sparkSession, _STATE_SETTINGS | sizing):
+        with _session_settings(rows.sparkSession, self._settings(rows.sparkSession)):
             return writer.option("checkpointLocation", f"{self.warehouse.root}/_streams/{name}").start()
 
+    def _settings(self, spark: SparkSession) -> dict[str, str]:
+        settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return settings
+
 
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
