@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.model.mart import LINE_KEY
 from tillbook.model.staging import stage_customers, stage_sales
 from tillbook.operators.relations import any_null, latest_per_key, without_keys
-from tillbook.session import concurrently
+from tillbook.session import together
 from tillbook.storage.warehouse import DELETED, Transaction, Warehouse
 
 IS_LATE = "received_at > changed_at + INTERVAL 24 HOURS"
@@ -76,8 +76,11 @@ def admit(work: Transaction, target: str, feed: Feed, delivery: DataFrame) -> Da
         is_newer = F.isnull("applied") | (F.struct(*feed.order) > F.col("applied"))
         winners = winners.join(applied, list(feed.key), "left").where(is_newer).select(winners.columns)
 
-    upserts = [(ledger, winners, feed.key), (rejected_table(target), feed.unusable(delivery), [feed.id_column])]
-    stored_winners, _ = concurrently(work.spark, lambda arguments: work.upsert(*arguments), upserts)
+    stored_winners, _ = together(
+        work.spark,
+        lambda: work.upsert(ledger, winners, feed.key),
+        lambda: work.upsert(rejected_table(target), feed.unusable(delivery), [feed.id_column]),
+    )
     return stored_winners
 
 

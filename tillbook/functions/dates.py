@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import or_fail
+from tillbook.functions.text import fold_case, or_fail
 
 # English three-letter month codes, in calendar order.
 MONTH_CODES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
@@ -28,7 +28,7 @@ def parse_export_date(text: Column, strict: bool = False) -> Column:
 
 def month_number(code: Column) -> Column:
     """1 to 12 for a three-letter month code in any case, else null."""
-    position = F.find_in_set(F.lower(code), F.lit(",".join(MONTH_CODES)))
+    position = F.find_in_set(fold_case(code), F.lit(",".join(MONTH_CODES)))
     return F.nullif(position, F.lit(0))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,14 @@ def label(column: Column | str) -> Column:
     return F.nullif(F.trim(column), F.lit(""))
 
 
+def fold_case(text: Column) -> Column:
+    """The text with A to Z in lower case, for looking it up among English words.
+
+    ``lower`` would also do, but spends seconds on loading Unicode tables in every new executor.
+    """
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def title_case(text: Column) -> Column:
     """Capitalise every run of letters and digits: ``non-binary`` gives ``Non-Binary``.
 

@@ -19,6 +19,7 @@ from tillbook.learning import CUTOFF
 from tillbook.model.mart import customer_orders
 from tillbook.operators.joins import salted_join
 from tillbook.operators.ordering import running_totals
+from tillbook.operators.skew import shuffle_partitions
 from tillbook.storage.scratch import materialize
 
 # Staged labels are never empty or padded, so neither of these can be a category or an order id.
@@ -94,11 +95,10 @@ def recommend(lines: DataFrame, orders: DataFrame, cutoff: date = CUTOFF, top: i
 
 
 def _leading_ranks(holdings: DataFrame, top: int) -> DataFrame:
-    """Each holding once per ``rank`` up to held + top. A reseller's many ranks are listed block by block in parallel."""
+    """Each holding once per ``rank`` up to held + top. A reseller's many ranks are listed in parallel blocks."""
     last_rank = f"held + {top}"
     blocks = holdings.selectExpr("*", f"explode(sequence(1L, {last_rank}, {_RANKS_PER_BLOCK})) AS first_rank")
-    tasks = int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return blocks.repartition(tasks, "customer_id", "first_rank").selectExpr(
+    return blocks.repartition(shuffle_partitions(blocks), "customer_id", "first_rank").selectExpr(
         "* EXCEPT (first_rank)",
         f"explode(sequence(first_rank, least(first_rank + {_RANKS_PER_BLOCK - 1}, {last_rank}))) AS rank",
     )

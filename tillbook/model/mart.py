@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import MONEY, money, total
 from tillbook.functions.dates import month_start
-from tillbook.operators.joins import left_join_lookup
+from tillbook.operators.joins import join_lookup
 from tillbook.operators.skew import hot_keys
 
 LINE_KEY = ("transaction_id", "product_sku")
@@ -75,8 +75,8 @@ def price_lines(lines: DataFrame, tax: DataFrame, coupons: DataFrame) -> DataFra
     offers = coupons.selectExpr(
         "product_category", "month_num", "coupon_code", "CAST(discount_pct / 100 AS DECIMAL(6,5)) AS offer"
     )
-    taxed = left_join_lookup(lines.selectExpr("*", "month(transaction_date) AS month_num"), tax, ["product_category"])
-    matched = left_join_lookup(taxed, offers, ["product_category", "month_num"]).selectExpr(
+    taxed = join_lookup(lines.selectExpr("*", "month(transaction_date) AS month_num"), tax, ["product_category"])
+    matched = join_lookup(taxed, offers, ["product_category", "month_num"]).selectExpr(
         "* EXCEPT (month_num, offer)", f"coalesce(IF({COUPON_TAKEN}, offer, NULL), 0.00000) AS discount"
     )
     # These two casts lose nothing. They keep the product within 38 digits, beyond which Spark gives up decimal places.

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.model.tables import Shop
-from tillbook.quality.keys import report_broken_key, report_orders_without_id
+from tillbook.quality.keys import report_broken_key, report_lines_without_order
 from tillbook.storage.warehouse import Warehouse
 
 
+def _stored_and_checked(shop: Shop, name: str) -> DataFrame:
+    return report_broken_key(name, Warehouse.temporary(shop.spark).store(name, shop[name]))
+
+
 def stg_online_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines with trimmed ids and labels, real dates and a standard coupon status."""
     return Shop(spark, data_dir)["stg_online_sales"]
@@ -41,13 +45,12 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer dimension, check that each customer is listed once, and return it as stored."""
-    stored = Warehouse.temporary(spark).store("dim_customer", Shop(spark, data_dir)["dim_customer"])
-    return report_broken_key("dim_customer", stored)
+    return _stored_and_checked(Shop(spark, data_dir), "dim_customer")
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products seen in sales lines, once per description and category."""
-    return report_broken_key("dim_product", Shop(spark, data_dir)["dim_product"])
+    """Store the products seen in sales lines, once per description and category, check their key and return them."""
+    return _stored_and_checked(Shop(spark, data_dir), "dim_product")
 
 
 def fact_sales_line(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +60,9 @@ def fact_sales_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Priced lines rolled up to orders, flagging those that several customers claim."""
-    return report_orders_without_id(Shop(spark, data_dir)["fact_orders"])
+    shop = Shop(spark, data_dir)
+    report_lines_without_order(shop["stg_online_sales"])
+    return shop["fact_orders"]
 
 
 def fact_marketing_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import parse_percent_rate
 from tillbook.functions.dates import month_number, parse_export_date
-from tillbook.functions.text import label, title_case
+from tillbook.functions.text import fold_case, label, title_case
 
 # Each coupon status with its known spellings, in lower case.
 COUPON_STATUSES = {
@@ -26,9 +26,10 @@ COUPON_STATUSES = {
 def _coupon_status(column: str) -> Column:
     """The standard name of a known status. An unknown one is only trimmed, so that it can be seen and counted."""
     written = F.trim(column)
-    folded = F.lower(written)
-    known = [F.when(folded.isin(*spellings), status) for status, spellings in COUPON_STATUSES.items()]
-    return F.coalesce(*known, written)
+    pairs = ", ".join(f"'{word}', '{status}'" for status, spellings in COUPON_STATUSES.items() for word in spellings)
+    respelled = F.try_element_at(F.expr(f"map({pairs})"), fold_case(written))
+    # Nearly all lines carry a standard name already, and skip the lookup.
+    return F.when(written.isin(*COUPON_STATUSES), written).otherwise(F.coalesce(respelled, written))
 
 
 def stage_sales(raw: DataFrame, strict: bool = False, keep: Sequence[str] = ()) -> DataFrame:

@@ -9,8 +9,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.model import mart, staging
-from tillbook.sources.exports import read_export
-from tillbook.sources.schemas import SOURCES
+from tillbook.sources.exports import has_export, read_export
+from tillbook.sources.schemas import SCHEMAS, SOURCES
 from tillbook.storage.warehouse import Warehouse
 
 
@@ -83,6 +83,15 @@ class Shop:
                 self._frames[name] = read_export(self.spark, self.folder, name)
         return self._frames[name]
 
+    def table_names(self) -> list[str]:
+        """The tables that are stored or exported in the folder, and those that can be derived from them."""
+        exported = [name for name in SCHEMAS if has_export(self.spark, self.folder, name)]
+        names = {*self._stored.tables, *exported}
+        for name, table in MODEL.items():
+            if names.issuperset(table.inputs):
+                names.add(name)
+        return sorted(names)
+
     def raw_tables(self) -> dict[str, DataFrame]:
         """The five tables from which all others are built."""
         return {name: self[name] for name in SOURCES}

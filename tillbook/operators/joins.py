@@ -19,14 +19,14 @@ STREAM_SHARDS = 32
 """A stream can't be sampled in advance, so each of its keys is split this many ways."""
 
 
-def left_join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Left join of a batch or a stream to a lookup, which is broadcast if its files are small and salted otherwise.
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a batch or a stream to a lookup, which is broadcast if its files are small and salted otherwise.
 
     The lookup must have no more rows than its files, as is the case for a cleaned or aggregated table.
     """
     if _has_small_files(lookup):
-        return rows.join(F.broadcast(lookup), list(key), "left")
-    return salted_join(rows, lookup, key, "left")
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return salted_join(rows, lookup, key, how)
 
 
 def _has_small_files(lookup: DataFrame) -> bool:
@@ -64,5 +64,5 @@ def _with_shard_count(rows: DataFrame, key: Sequence[str], hot: HotKeys) -> Data
 
 
 def _salt(rows: DataFrame) -> Column:
-    """The input partition splits even identical rows and, unlike a random number, is the same when a task is retried."""
+    """The input partition splits even identical rows and, unlike a random number, stays the same on a retry."""
     return F.spark_partition_id() + F.hash(*rows.columns).cast("long")

@@ -24,6 +24,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def side_by_side(*summaries: DataFrame) -> DataFrame:
+    """The columns of several one-row frames in one row."""
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), summaries)
+    return rows.selectExpr(*(f"max(`{name}`) AS `{name}`" for name in rows.columns))
+
+
 def same_key(left: str, right: str, key: Sequence[str]) -> Column:
     """Join condition for two aliased frames in which null equals null.
 

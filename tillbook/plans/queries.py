@@ -80,5 +80,5 @@ def assert_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         return warehouse.snapshot()
 
     full = offer("full", Shop(spark, data_dir))
-    offer("screened", publishing.screened(full))
+    offer("screened", publishing.screened(spark, full))
     return small_frame(spark, report, _GATE_REPORT)

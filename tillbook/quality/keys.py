@@ -36,6 +36,22 @@ def mart_key_faults(tables: Tables) -> DataFrame:
     return stack(key_faults(name, tables[name]) for name in PRIMARY_KEYS)
 
 
+def broken_key_values(tables: Tables) -> DataFrame:
+    """Every value that breaks a mart table's primary key, as text, with its fault and the rows that hold it."""
+
+    def values(name: str) -> DataFrame:
+        key = PRIMARY_KEYS[name]
+        per_key = tables[name].groupBy(*key).count().withColumn("has_null", any_null(key))
+        return per_key.where("has_null OR count > 1").selectExpr(
+            f"'{name}' AS table_name",
+            f"array({', '.join(f'string({column})' for column in key)}) AS key_values",
+            "IF(has_null, 'null_key', 'repeated_key') AS fault",
+            "count AS row_count",
+        )
+
+    return stack(map(values, PRIMARY_KEYS))
+
+
 def is_broken(faults: Row) -> bool:
     """Whether a row of ``key_faults`` shows a null or repeated key."""
     return faults.null_key_rows > 0 or faults.duplicate_keys > 0
@@ -61,11 +77,10 @@ def report_broken_key(name: str, rows: DataFrame) -> DataFrame:
     return rows
 
 
-def report_orders_without_id(orders: DataFrame) -> DataFrame:
-    """Warn of a null transaction id, the only key fault that freshly grouped orders can have, and return them."""
-    if orders.where("transaction_id IS NULL").count():
+def report_lines_without_order(lines: DataFrame) -> None:
+    """Warn if a line has no transaction id, the only key fault that orders grouped from these lines can have."""
+    if not lines.where("transaction_id IS NULL").isEmpty():
         log.warning("broken primary key in fact_orders (transaction_id): the lines without an id form one order")
-    return orders
 
 
 def screen(rows: DataFrame, key: Sequence[str]) -> DataFrame:

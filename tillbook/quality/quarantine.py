@@ -35,8 +35,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 def quarantine(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Store accepted and quarantined lines as two tables, which together hold every line. Returns the quarantined."""
     judged = judge_lines(lines)
+    destination = F.when(F.isnull("reason"), ACCEPTED).otherwise(QUARANTINED)
     with warehouse.transaction() as work:
-        work.replace_all(
-            {ACCEPTED: judged.where("reason IS NULL").drop("reason"), QUARANTINED: judged.where("reason IS NOT NULL")}
-        )
+        work.replace_split(judged, destination, {ACCEPTED: lines.columns, QUARANTINED: judged.columns})
     return warehouse[QUARANTINED]

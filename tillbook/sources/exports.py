@@ -12,13 +12,22 @@ _FEW_SPLITS_BYTES = range(2 * 2**20, 16 * 2**20)
 _BYTES_PER_TASK = 2**19
 
 
+def has_export(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a folder of exports holds the named delivery."""
+    return files.exists(spark, f"{folder}/{name}.parquet")
+
+
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one delivery with its declared schema.
+    """Read the named delivery from a folder of exports."""
+    return read_delivery(spark, f"{folder}/{name}.parquet", name)
+
+
+def read_delivery(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Read a Parquet file or folder with the declared schema of the named kind of delivery.
 
     Spark reads a few megabytes with one or two tasks, although they hold a million lines to parse and price. A
     delivery of that size is dealt out to the idle cores in runs of neighbouring rows. Larger ones are not shuffled.
     """
-    location = f"{folder}/{name}.parquet"
     rows = spark.read.schema(SCHEMAS[name]).parquet(location)
     stored_bytes = files.size(spark, location)
     if stored_bytes in _FEW_SPLITS_BYTES:

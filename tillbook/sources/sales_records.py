@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillbook.operators.joins import salted_join
+from tillbook.operators.joins import join_lookup
 from tillbook.sources.schemas import SOURCES
 
 _LAYOUT = SOURCES["online_sales"]
@@ -34,10 +34,11 @@ _RECORD = r"\A" + ",".join(_field_pattern(field.dataType) for field in _LAYOUT)
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Each record with ``is_header``, ``is_bad`` and its ten typed values, which only mean something if neither."""
+    fields = f"regexp_extract_all(record_text || ',', r'({_ANY_FIELD}),')"
     split = records.selectExpr(
         "* EXCEPT (record_text)",
         "record_no = 1 AS is_header",
-        f"IF(record_text RLIKE r'{_RECORD}', regexp_extract_all(record_text || ',', r'({_ANY_FIELD}),'), NULL) AS fields",
+        f"IF(record_text RLIKE r'{_RECORD}', {fields}, NULL) AS fields",
     )
 
     def value(position: int) -> str:
@@ -74,5 +75,5 @@ def audit_files(records: DataFrame) -> DataFrame:
 
 def accepted_lines(records: DataFrame, refused_files: DataFrame) -> DataFrame:
     """The typed rows of all other files, each with its record id and file name."""
-    accepted = salted_join(records, refused_files.select("file_name"), ["file_name"], "left_anti")
+    accepted = join_lookup(records, refused_files.select("file_name"), ["file_name"], "left_anti")
     return parse_records(accepted).where("NOT is_header").select("record_id", "file_name", *_LAYOUT.names)

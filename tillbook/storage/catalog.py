@@ -21,6 +21,11 @@ def sql_name(name: str, database: str | None) -> str:
     return f"{database}.{name}"
 
 
+def is_lasting(name: str) -> bool:
+    """Whether the name is kept in the catalog rather than in the session."""
+    return "." in name
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -31,10 +36,8 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
 
 
 def point_at(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:
-    """Make the name read the Parquet folder from now on. Views that use the name follow."""
-    if "." not in name:
-        spark.read.schema(schema).parquet(folder).createOrReplaceTempView(name)
-    elif spark.catalog.tableExists(name):
+    """Make a table of the catalog read the Parquet folder from now on. Views that use the table follow."""
+    if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
     else:
         spark.catalog.createTable(name, path=folder, source="parquet", schema=schema)
@@ -42,5 +45,5 @@ def point_at(spark: SparkSession, name: str, folder: str, schema: StructType) ->
 
 def define_view(spark: SparkSession, name: str, query: str) -> None:
     """Create or replace a view. Spark keeps its text and resolves it anew on every read."""
-    kind = "VIEW" if "." in name else "TEMPORARY VIEW"
+    kind = "VIEW" if is_lasting(name) else "TEMPORARY VIEW"
     spark.sql(f"CREATE OR REPLACE {kind} {name} AS {query}")

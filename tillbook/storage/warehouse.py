@@ -17,7 +17,7 @@ from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,9 @@ DELETED = "_deleted"
 MAX_UPSERTS = 32
 """Upserts that a table collects before it is rewritten as one folder."""
 
+MAX_APPENDS = 64
+"""Appended folders that a table collects before the smaller half of them is merged."""
+
 _UPSERT_NUMBER = "_upsert_number"
 _PARTITION = "partition"
 
@@ -90,17 +93,21 @@ class Transaction(Snapshot):
         Side tables, named ``<name>.<anything>``, describe the replaced rows and are dropped with them.
         """
         folders = self._write_partitions(name, rows, partition_by) if partition_by else [self._write(name, rows)]
-        sql_names = self.tables[name].sql_names if name in self else []
-        self.tables[name] = TableEntry(rows.schema.jsonValue(), folders, partition_by, sql_names=sql_names)
-        for other in list(self.tables):
-            if other.startswith(f"{name}."):
-                del self.tables[other]
+        self._define(name, TableEntry(rows.schema.jsonValue(), folders, partition_by))
         return self[name]
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them at the same time."""
         concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
 
+    def replace_split(self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]) -> None:
+        """Replace several tables in one pass: a row goes to the table that ``destination`` names, in its columns."""
+        folder = self._write(next(iter(columns)), rows.withColumn(_PARTITION, destination), _PARTITION)
+        written = files.subfolders(self.spark, f"{self.root}/{folder}")
+        for name, kept in columns.items():
+            own = [f"{folder}/{part}" for part in written if part == f"{_PARTITION}={name}"]
+            self._define(name, TableEntry(rows.select(*kept).schema.jsonValue(), own))
+
     def replace_partitions(self, name: str, rows: DataFrame, days: Collection[date | None]) -> None:
         """Rewrite only the partitions of the given days, each with its share of ``rows``, which may be none."""
         table = self.tables[name]
@@ -116,6 +123,8 @@ class Transaction(Snapshot):
         table = self._unpartitioned(name, rows)
         if table.upserts:
             table = self.compact(name)
+        elif len(table.folders) >= MAX_APPENDS:
+            table = self._merge_smaller_half(name, table)
         folder = self._write(name, rows)
         self.tables[name] = replace(table, folders=[*table.folders, folder])
         return self._scan(rows.schema, [folder])
@@ -140,18 +149,30 @@ class Transaction(Snapshot):
     def compact(self, name: str) -> TableEntry:
         """Rewrite a table that has collected appends or upserts as one folder. Its rows stay the same."""
         table = self.tables[name]
-        if not table.partition_column and (table.upserts or len(table.folders) > 1):
+        if not table.partition_column and (table.upserts or len(table.folders) != 1):
             self.tables[name] = replace(table, folders=[self._write(name, self[name])], upserts=[])
         return self.tables[name]
 
     def expose(self, name: str, sql_name: str) -> None:
         """Keep a table without partitions readable in SQL under this name, after this commit and every later one.
 
-        SQL reads a single folder, so an exposed table is compacted whenever it changes.
+        A table of the catalog is a single folder, so one that is exposed there is compacted whenever it changes.
         """
         table = self._unpartitioned(name, self[name])
         self.tables[name] = replace(table, sql_names=sorted({*table.sql_names, sql_name}))
 
+    def _define(self, name: str, table: TableEntry) -> None:
+        self.tables[name] = replace(table, sql_names=self.tables[name].sql_names) if name in self else table
+        for other in list(self.tables):
+            if other.startswith(f"{name}."):
+                del self.tables[other]
+
+    def _merge_smaller_half(self, name: str, table: TableEntry) -> TableEntry:
+        by_size = sorted(table.folders, key=lambda folder: files.size(self.spark, f"{self.root}/{folder}"))
+        half = len(by_size) // 2
+        merged = self._write(name, self._scan(StructType.fromJson(table.schema), by_size[:half]))
+        return replace(table, folders=[*by_size[half:], merged])
+
     def _unpartitioned(self, name: str, rows: DataFrame) -> TableEntry:
         table = self.tables.get(name) or TableEntry(rows.schema.jsonValue())
         if table.partition_column:
@@ -212,11 +233,13 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """The folders of the current tables that are superseded or abandoned. Ask while no job is writing."""
+        tables = self._latest().tables
+        used = {tuple(folder.split("/")[:2]) for table in tables.values() for folder in table.folders + table.upserts}
         return [
             f"{self.root}/{name}/{folder}"
-            for name, table in sorted(self._latest().tables.items())
+            for name in sorted(tables.keys() & files.subfolders(self.spark, self.root))
             for folder in files.subfolders(self.spark, f"{self.root}/{name}")
-            if not any(used.startswith(f"{name}/{folder}") for used in table.folders + table.upserts)
+            if (name, folder) not in used
         ]
 
     def _latest(self) -> Manifest:
@@ -227,7 +250,8 @@ class Warehouse:
     def _commit(self, work: Transaction) -> None:
         before = work.before
         changed = {name for name in before.tables | work.tables if before.tables.get(name) is not work.tables.get(name)}
-        exposed = [work.compact(name) for name in changed if name in work and work.tables[name].sql_names]
+        exposed = {sql_name: name for name in changed if name in work for sql_name in work.tables[name].sql_names}
+        lasting = {sql_name: work.compact(name) for sql_name, name in exposed.items() if catalog.is_lasting(sql_name)}
         marks = {name: value for name, value in work.marks.items() if before.marks.get(name) != value}
 
         with self._lock:
@@ -238,7 +262,8 @@ class Warehouse:
             tables |= {name: work.tables[name] for name in changed if name in work}
             write_manifest(self.spark, self.root, Manifest(latest.number + 1, tables, latest.marks | marks))
 
-            for table in exposed:
-                for sql_name in table.sql_names:
-                    folder = f"{self.root}/{table.folders[0]}"
-                    catalog.point_at(self.spark, sql_name, folder, StructType.fromJson(table.schema))
+            for sql_name, name in exposed.items():
+                if table := lasting.get(sql_name):
+                    catalog.point_at(self.spark, sql_name, f"{self.root}/{table.folders[0]}", work[name].schema)
+                else:
+                    work[name].createOrReplaceTempView(sql_name)
