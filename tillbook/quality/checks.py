@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import MONEY, total
-from tillbook.model.mart import CHANNELS, undisputed
+from tillbook.model.mart import CHANNELS
 from tillbook.model.tables import PRIMARY_KEYS, Tables
 from tillbook.operators.relations import stack
 from tillbook.quality.keys import repeated_keys
+from tillbook.quality.references import REFERENCES
 from tillbook.sources.schemas import SOURCES
 
 # The conditions that no fact row should meet, by table and by their wording in the report.
@@ -72,29 +73,14 @@ def revenue_reconciliation(line_fact: DataFrame, orders: DataFrame) -> DataFrame
 
 
 def referential_integrity(tables: Tables) -> DataFrame:
-    """Count fact rows whose product, customer or date is missing from its dimension.
-
-    A fact may lack a product or a customer, but a null date always counts as missing.
-    """
-
-    def orphans(fact: str, rows: DataFrame, column: str, dimension: str, key: str, note: str = "") -> DataFrame:
-        # Counting per value first leaves one row of a hot value to join.
-        per_value = rows.groupBy(column).count()
-        missing = per_value.join(tables[dimension].selectExpr(f"{key} AS {column}").distinct(), column, "left_anti")
-        check_name = f"{fact}: {column} missing in {dimension}{note}"
-        return missing.selectExpr(f"'{check_name}' AS check_name", "coalesce(sum(count), 0) AS orphan_rows")
-
-    lines, orders, spend = (tables[name] for name in ("fact_sales_line", "fact_orders", "fact_marketing_daily"))
-    with_product = lines.where("product_sku IS NOT NULL")
-    with_customer = undisputed(orders).where("customer_id IS NOT NULL")
-    counts = [
-        orphans("fact_sales_line", with_product, "product_sku", "dim_product", "product_sku"),
-        orphans("fact_sales_line", lines, "transaction_date", "dim_date", "date"),
-        orphans("fact_orders", with_customer, "customer_id", "dim_customer", "customer_id", " (non-conflicted)"),
-        orphans("fact_orders", orders, "transaction_date", "dim_date", "date"),
-        orphans("fact_marketing_daily", spend, "spend_date", "dim_date", "date"),
-    ]
-    return with_status(stack(counts), "orphan_rows")
+    """Count fact rows whose product, customer or date is missing from its dimension."""
+    counts = stack(
+        reference.missing_values(tables).selectExpr(
+            f"'{reference.check_name}' AS check_name", "coalesce(sum(count), 0) AS orphan_rows"
+        )
+        for reference in REFERENCES
+    )
+    return with_status(counts, "orphan_rows")
 
 
 def key_integrity(tables: Tables) -> DataFrame:

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.model.tables import Shop
-from tillbook.quality import checks, profiles
+from tillbook.model.tables import Shop, Tables
+from tillbook.quality import checks, keys, profiles, references
 from tillbook.quality.quarantine import quarantine
 from tillbook.storage.warehouse import Warehouse
 
 
+def _mart(spark: SparkSession, data_dir: str) -> Tables:
+    """The shop's tables. No check reads an order's distinct counts, so orders that aren't stored come without them."""
+    shop = Shop(spark, data_dir)
+    return ChainMap({"fact_orders": shop.orders()}, shop)
+
+
 def check_row_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify that staging neither lost nor doubled a raw row."""
     return checks.row_parity(Shop(spark, data_dir))
@@ -18,22 +26,22 @@ def check_row_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify that every order's revenue equals the sum of its lines."""
     shop = Shop(spark, data_dir)
-    return checks.revenue_reconciliation(shop["fact_sales_line"], shop["fact_orders"])
+    return checks.revenue_reconciliation(shop["fact_sales_line"], shop.orders())
 
 
 def check_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count fact rows whose product, customer or date is missing from its dimension."""
-    return checks.referential_integrity(Shop(spark, data_dir))
+    return checks.referential_integrity(_mart(spark, data_dir))
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count null and repeated keys in the facts and the customer dimension."""
-    return checks.key_integrity(Shop(spark, data_dir))
+    return checks.key_integrity(_mart(spark, data_dir))
 
 
 def check_value_sanity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count fact rows with impossible amounts, quantities or discounts."""
-    return checks.value_sanity(Shop(spark, data_dir))
+    return checks.value_sanity(_mart(spark, data_dir))
 
 
 def check_spend_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +49,16 @@ def check_spend_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.spend_completeness(Shop(spark, data_dir)["fact_marketing_daily"])
 
 
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products, customers and dates behind a failed referential check, so that their source can be mended."""
+    return references.orphan_values(_mart(spark, data_dir))
+
+
+def broken_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The null and repeated key values behind a failed key check or a refused build."""
+    return keys.broken_key_values(_mart(spark, data_dir))
+
+
 def order_conflict_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders name no, one or several customers, and their revenue."""
     return profiles.conflict_summary(Shop(spark, data_dir)["fact_orders"])

@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.model.tables import Shop
-from tillbook.reports import baskets, customers, estimates, retention, revenue
+from tillbook.reports import baskets, customers, estimates, overview, retention, revenue
 from tillbook.storage.warehouse import Warehouse
 
 
+def shop_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The period, lines, categories, customers, orders, conflicts, invoiced revenue and spend days in the data."""
+    shop = Shop(spark, data_dir)
+    return overview.shop_overview(shop["stg_online_sales"], shop.orders(), shop["stg_marketing_spend"])
+
+
 def executive_summary_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The executive page: revenue, orders, customers, new business, retention and return on spend per month."""
     shop = Shop(spark, data_dir)
@@ -52,6 +58,11 @@ def lifecycle_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.lifecycle_curve(Shop(spark, data_dir).orders(revenue=False))
 
 
+def month1_retention_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better or worse later cohorts come back in their second month than those of the first half-year."""
+    return retention.month1_lift(Shop(spark, data_dir).orders(revenue=False))
+
+
 def retention_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort retention in months 0 to 6 for each customer location and gender."""
     shop = Shop(spark, data_dir)

@@ -5,12 +5,14 @@ The windows without a partition in this module run over one row per calendar mon
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.amounts import money, or_zero, percentage, quotient, total_or_zero
+from tillbook.functions.amounts import money, or_zero, percentage, quotient, share, total_or_zero
 from tillbook.functions.dates import months_apart
-from tillbook.kpis.definitions import kpi
+from tillbook.kpis.definitions import FIRST_PERIOD, kpi
 from tillbook.model.mart import customer_attributes
 
 EARLY_MONTHS = 6
@@ -54,6 +56,26 @@ def lifecycle_curve(orders: DataFrame) -> DataFrame:
     return curve.withColumn("retention_pct", percentage(F.col("active_customers"), "eligible_customers"))
 
 
+def month1_lift(orders: DataFrame, first_period: tuple[date, date] = FIRST_PERIOD) -> DataFrame:
+    """One row: month-1 retention of the first period's cohorts and of the later ones, and the relative change.
+
+    Unlike ``month1_retention_summary``, this weighs cohorts by size and counts those in which nobody came back.
+    Cohorts whose second month hasn't been observed are left out.
+    """
+    month = F.col("cohort_month")
+    periods = {"early": month.between(*first_period), "later": month > first_period[1]}
+    counts = {"customers": F.col("cohort_customers"), "returned": _active_at(F.lit(1))}
+    totals = [
+        or_zero(F.sum(F.when(in_period, count))).alias(f"{period}_{name}")
+        for period, in_period in periods.items()
+        for name, count in counts.items()
+    ]
+    rates = [percentage(F.col(f"{name}_returned"), f"{name}_customers").alias(f"{name}_pct") for name in periods]
+    early, later = (share(F.col(f"{name}_returned"), F.col(f"{name}_customers")) for name in periods)
+    observed = _cohorts(orders).where("last_index >= 1")
+    return observed.agg(*totals).select("*", *rates, (share(later, early) - 1).alias("relative_lift"))
+
+
 def by_segment(orders: DataFrame, customers: DataFrame, months: int = EARLY_MONTHS) -> DataFrame:
     """Early cohort retention for each location and each gender. Unlisted customers form the null segment."""
     segment = ["segment_type", "segment_value"]
