@@ -13,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.sources.schemas import SCHEMAS
 from tillbook.storage.warehouse import Transaction, Warehouse
 
+FILES_PER_BATCH = 1000
+
 # State never expires. So unless the session says otherwise, it is kept on disk and checkpointed by its changes.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,7 +25,7 @@ _STATE_DEFAULTS = {
 }
 
 
-def read_landing(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+def read_landing(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that land in or below the folder, as a stream with the schema of the named delivery."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder, recursiveFileLookup=True)
