@@ -22,10 +22,11 @@ def customer_segments(orders: DataFrame, as_of: date = AS_OF, segments: int = 5,
     """
     customers = materialize(rfm_values(orders, as_of))
     logs = [F.expr(f"ln(1 + greatest(double({measure}), 0))") for measure in _MEASURES]
-    count, *scales = customers.agg(
-        F.count("*"), *(F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in logs)
+    scales = customers.agg(
+        *(F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in logs)
     ).first()
-    if not count:
+    if not any(varies for _, _, varies in scales):
+        # Spark's k-means needs at least two different points.
         return customers.withColumn("segment", F.lit(0))
 
     def standardised(value: Column, mean: float, deviation: float, varies: bool) -> Column:

@@ -18,7 +18,7 @@ PERCENTILES = (25, 50, 75, 90, 99)
 
 
 def daily_customer_sketches(orders: DataFrame) -> DataFrame:
-    """One row per day: its number of orders and a HyperLogLog sketch of its customers, 16 kB at most."""
+    """One row per day: its number of orders and a HyperLogLog sketch of its customers, 17 kB at most."""
     return (
         customer_orders(orders)
         .groupBy(F.col("transaction_date").alias("day"))
@@ -40,7 +40,7 @@ def active_customers(daily_sketches: DataFrame) -> DataFrame:
 
 
 def monthly_buyer_sketches(orders: DataFrame) -> DataFrame:
-    """One row per month with a Theta sketch of its buyers, 256 kB at most. Unlike HyperLogLog, these intersect."""
+    """One row per month with a Theta sketch of its buyers, 263 kB at most. Unlike HyperLogLog, these intersect."""
     return (
         customer_orders(orders)
         .groupBy(month_start("transaction_date").alias("month_start_date"))
