@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 
 from tests.shops import awkward_shop, write_shop
+from tests.support import CLUSTER_SETTINGS, TINY_SHARD
+from tillbook.model.tables import Shop
+from tillbook.operators import skew
 from tillbook.session import build_session
 from tillbook.storage.warehouse import Warehouse
 
@@ -11,8 +14,10 @@ from tillbook.storage.warehouse import Warehouse
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs run faster without the optimising compiler and a concurrent collector.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
+        "spark.sql.shuffle.partitions": "2",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
@@ -41,9 +46,15 @@ def empty_dir(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def shop_of(spark, tmp_path_factory):
+    """Makes a shop from the rows given per delivery."""
+    return lambda **tables: Shop(spark, write_shop(tmp_path_factory.mktemp("shop"), **tables))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, tmp_path / "warehouse")
+    return Warehouse(spark, tmp_path / "ware house")
 
 
 @pytest.fixture
@@ -67,11 +78,5 @@ def configure(spark):
 @pytest.fixture
 def as_on_a_cluster(configure, monkeypatch):
     """Make small data take the routes of large data: no automatic broadcast, many partitions, and hot keys salted."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "7",
-        }
-    )
-    monkeypatch.setattr("tillbook.operators.joins.ROWS_PER_SHARD", 10)
+    configure(CLUSTER_SETTINGS)
+    monkeypatch.setattr(skew, "ROWS_PER_SHARD", TINY_SHARD)

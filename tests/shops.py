@@ -1,5 +1,6 @@
 """Made-up shops for tests: rows with defaults, and a generator of deliberately dirty deliveries."""
 
+import csv
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -34,6 +35,22 @@ def correction(change_id, made, sales_line, deleted=False, delay_hours=0):
     return sales_line | dict(change_id=change_id, changed_at=changed_at, received_at=received_at, is_deleted=deleted)
 
 
+def sound_shop():
+    """A small shop without any fault. Its three orders are worth 32.00, 4.50 and 7.00."""
+    return {
+        "online_sales": [
+            line("o1", "1", "1/15/2019", "A", "10"),
+            line("o1", "1", "1/15/2019", "B", "20", product_category="Toys"),
+            line("o2", "1", "2/1/2019", "A", "5", coupon_status="Used"),
+            line("o3", "2", "2/1/2019", "A", "7"),
+        ],
+        "customer_data": [("1", "F", "Ash", 3), ("2", "M", "Elm", 5)],
+        "discount_coupon": [("Feb", "Garden", "SPRING", "10")],
+        "tax_amount": [("Toys", "10%")],
+        "marketing_spend": [("1/15/2019", "6", "4"), ("2/1/2019", "2", "3")],
+    }
+
+
 def arrow_table(name, rows):
     """Rows, as dicts or tuples, in the layout of the named delivery. Decimals may be given as text."""
     schema = to_arrow_schema(SCHEMAS[name])
@@ -58,6 +75,17 @@ def write_shop(folder, **tables):
     return str(folder)
 
 
+def write_csv_sources(folder, **tables):
+    """Write each table as one CSV file with a byte order mark and a header of its own, and return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, rows in tables.items():
+        with open(folder / f"{name}.csv", "w", encoding="utf-8-sig", newline="") as file:
+            header = [column.title() for column in SCHEMAS[name].names]
+            records = [row.values() if isinstance(row, dict) else row for row in rows]
+            csv.writer(file, lineterminator="\n").writerows([header, *records])
+    return str(folder)
+
+
 # Everything below is corrupted on purpose.
 BLANKS = [None, "", "  "]
 ODD_CUSTOMERS = ["99", "100", " 99 ", "099", "\t99", "ｚ", "𝒛"]
@@ -106,10 +134,11 @@ def awkward_shop(seed, orders=400):
         return customer(), gender, mostly(pick(["Ash", "ASH", " Elm ", "Oak"])), pick([3, -1, None])
 
     def moment():
-        return f"{pick(['2019-02-03', '2019-07-05', '2020-03-01', '2020-12-31'])} {pick(['00:00', '00:00:01', '18:30'])}"
+        days, times = ["2019-02-03", "2019-07-05", "2020-03-01", "2020-12-31"], ["00:00", "00:00:01", "18:30"]
+        return f"{pick(days)} {pick(times)}"
 
     def record(flawed):
-        fields = [pick(RECORD_FIELDS) for _ in range(6)] + [pick(GOOD_NUMBERS) for _ in range(3)] + [pick(RECORD_FIELDS)]
+        fields = [pick(GOOD_NUMBERS if 6 <= position < 9 else RECORD_FIELDS) for position in range(10)]
         if flawed:
             fields[chance.randrange(6, 10)] = pick([*BAD_NUMBERS, "1,2", '"open', 'a"b', '"a"b', "12345678.1234"])
         return ",".join(fields)
@@ -147,8 +176,8 @@ def awkward_shop(seed, orders=400):
         ],
         "sales_corrections": with_copies(
             [
-                correction(number, moment(), sale(order, buyer, sold_on), chance.random() < 0.4, pick([0, 24, 25, 9000]))
-                for number, (order, buyer, sold_on) in enumerate(chance.choices([*heads[:25], ("new", "7", day())], k=200))
+                correction(number, moment(), sale(*head), chance.random() < 0.4, pick([0, 24, 25, 9000]))
+                for number, head in enumerate(chance.choices([*heads[:25], ("new", "7", day())], k=200))
             ]
         ),
         "customer_updates": with_copies([(number, datetime.fromisoformat(moment()), *person()) for number in range(150)]),

@@ -1,12 +1,20 @@
-"""Comparing results with plain SQL, and looking at plans."""
+"""Comparing results with plain SQL, running many small jobs at once, and looking at plans."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 
 from tillbook.plain_sql import statement
 from tillbook.sources.schemas import SCHEMAS
 
+CLUSTER_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "7",
+}
+TINY_SHARD = 10
+
 
 def run_sql(folder, query):
     """The result of a DuckDB query on the folder's exports, as an Arrow table."""
@@ -23,7 +31,12 @@ def expected(folder, name):
 
 def ask(folder, query):
     """The rows, as tuples, of a query that may read the plain statements by name."""
-    return [tuple(row.values()) for row in run_sql(folder, statement("asked", asked=query)).to_pylist()]
+    return tuples(run_sql(folder, statement("asked", asked=query)))
+
+
+def tuples(table):
+    """The rows of an Arrow table, in its order."""
+    return [tuple(row.values()) for row in table.to_pylist()]
 
 
 def _bag(table):
@@ -32,24 +45,46 @@ def _bag(table):
             return float(f"{value:.9g}")
         return tuple(value) if isinstance(value, list) else value
 
-    return Counter(tuple(map(comparable, row.values())) for row in table.to_pylist())
+    return Counter(tuple(map(comparable, row)) for row in tuples(table))
 
 
-def assert_same(frame, wanted):
-    """The frame has the columns, types and rows of the Arrow table, in any order of rows."""
-    found = frame.toArrow()
+def assert_same(found, wanted):
+    """Two Arrow tables have the same columns, types and rows, in any order of rows."""
     assert found.column_names == wanted.column_names
     for column, wanted_column in zip(found.schema, wanted.schema):
         assert column.type == wanted_column.type or column.type.num_fields, column.name
     assert _bag(found) == _bag(wanted)
 
 
-def rows(frame, *columns):
-    """The frame's rows as tuples, sorted with nulls last."""
-    found = (frame.select(*columns) if columns else frame).collect()
+def in_order(found):
+    """The rows as tuples, sorted with nulls last."""
     return sorted(map(tuple, found), key=lambda row: [(value is None, value) for value in row])
 
 
+def rows(frame, *columns):
+    """The frame's rows, or the given columns of them, ``in_order``."""
+    return in_order((frame.select(*columns) if columns else frame).collect())
+
+
+def selected(request, parameter):
+    """The values of a parameter among those tests of the requesting module that were selected to run."""
+    tests = [test for test in request.session.items if test.module is request.module and hasattr(test, "callspec")]
+    return list(dict.fromkeys(test.callspec.params[parameter] for test in tests if parameter in test.callspec.params))
+
+
+def run_all(spark, job, names, settings=None):
+    """A finished future of ``job(session, name)`` per name. Tiny jobs mostly wait, so several run at a time."""
+
+    def in_own_session(name):
+        session = spark.newSession()
+        for setting, value in (settings or {}).items():
+            session.conf.set(setting, value)
+        return job(session, name)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(in_own_session, name) for name in names}
+
+
 def executed_plan(frame):
     """Run the frame and return the physical plan that adaptive execution settled on."""
     frame.collect()
