@@ -94,19 +94,20 @@ def fact_sales_line(lines: DataFrame, tax: DataFrame, coupons: DataFrame) -> Dat
     return price_lines(lines, tax, coupons).select(*LINE_FACT_COLUMNS)
 
 
-def fact_orders(line_fact: DataFrame) -> DataFrame:
+def fact_orders(line_fact: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
     """One row per transaction id, null being one: its least customer, earliest date, totals and conflict flag.
 
     An order is conflicted if its lines name more than one customer.
 
     Ordinary orders take one shuffle, carrying their products and customers as small sets. A sample of the ids, read
-    now, tells which orders are too large for that; those are rolled up by ``orders_in_two_steps``.
+    now, tells which orders are too large for that; those are rolled up by ``orders_in_two_steps``. If the line fact
+    isn't stored, pass its staged lines as ``sample_from``, so that they aren't priced just to be sampled.
     """
 
     def set_size(column: str) -> Column:
         return F.size(F.collect_set(column)).cast("bigint")
 
-    large_orders = hot_keys(line_fact, ["transaction_id"])
+    large_orders = hot_keys(line_fact if sample_from is None else sample_from, ["transaction_id"])
     if not large_orders:
         return _roll_up(line_fact, set_size)
     is_large = large_orders.may_include(["transaction_id"])

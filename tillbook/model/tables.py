@@ -75,14 +75,21 @@ class Shop:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if name in self._stored:
-                self._frames[name] = self._stored[name]
-            elif name in MODEL:
-                self._frames[name] = MODEL[name].over(self)
-            else:
-                self._frames[name] = read_export(self.spark, self.folder, name)
+            self._frames[name] = self._read_or_derive(name)
         return self._frames[name]
 
+    def _read_or_derive(self, name: str) -> DataFrame:
+        if name in self._stored:
+            return self._stored[name]
+        if name == "fact_orders":
+            return mart.fact_orders(self["fact_sales_line"], sample_from=self._cheapest_lines())
+        if name in MODEL:
+            return MODEL[name].over(self)
+        return read_export(self.spark, self.folder, name)
+
+    def _cheapest_lines(self) -> DataFrame:
+        return self["fact_sales_line" if "fact_sales_line" in self._stored else "stg_online_sales"]
+
     def table_names(self) -> list[str]:
         """The tables that are stored or exported in the folder, and those that can be derived from them."""
         exported = [name for name in SCHEMAS if has_export(self.spark, self.folder, name)]
@@ -105,4 +112,4 @@ class Shop:
         """The orders by the cheapest route. A job that needs no ``revenue`` skips pricing and its lookups."""
         if "fact_orders" in self._stored:
             return self["fact_orders"]
-        return mart.order_headers(self.priced() if revenue else self["stg_online_sales"])
+        return mart.order_headers(self["fact_sales_line"] if revenue else self._cheapest_lines())

@@ -44,8 +44,9 @@ def build_mart_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_kpi_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the order and spend facts, publish the KPI views on them for this session, and read each by name."""
-    warehouse = Warehouse.temporary(spark)
-    building.build(warehouse, FACTS, Shop(spark, data_dir))
+    shop, warehouse = Shop(spark, data_dir), Warehouse.temporary(spark)
+    with warehouse.transaction() as work:
+        work.replace_all({name: shop[name] for name in FACTS})
     return census.view_census(spark, publishing.publish_views(warehouse))
 
 

@@ -1,20 +1,16 @@
-"""Deliveries in Parquet: ``<folder>/<name>.parquet``, each a file or a folder of files."""
+"""Deliveries in Parquet. In a folder of exports each is ``<name>.parquet``, a file or a folder of files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.sources.schemas import SCHEMAS
 from tillbook.storage import files
 
-_FEW_SPLITS_BYTES = range(2 * 2**20, 16 * 2**20)
-_BYTES_PER_TASK = 2**19
 
-
-def has_export(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether a folder of exports holds the named delivery."""
-    return files.exists(spark, f"{folder}/{name}.parquet")
+def read_delivery(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Read a Parquet file or folder with the declared schema of the named kind of delivery."""
+    return spark.read.schema(SCHEMAS[name]).parquet(location)
 
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,15 +18,6 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_delivery(spark, f"{folder}/{name}.parquet", name)
 
 
-def read_delivery(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read a Parquet file or folder with the declared schema of the named kind of delivery.
-
-    Spark reads a few megabytes with one or two tasks, although they hold a million lines to parse and price. A
-    delivery of that size is dealt out to the idle cores in runs of neighbouring rows. Larger ones are not shuffled.
-    """
-    rows = spark.read.schema(SCHEMAS[name]).parquet(location)
-    stored_bytes = files.size(spark, location)
-    if stored_bytes in _FEW_SPLITS_BYTES:
-        tasks = min(spark.sparkContext.defaultParallelism, stored_bytes // _BYTES_PER_TASK)
-        return rows.repartition(tasks, F.expr("_metadata.row_index div 1024"))
-    return rows
+def has_export(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a folder of exports holds the named delivery."""
+    return files.exists(spark, f"{folder}/{name}.parquet")
