@@ -1,5 +1,6 @@
 """Models against held-out outcomes and simple baselines, and exact ones against brute force."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -9,7 +10,7 @@ import pytest
 
 from tests.shops import awkward_shop, line, write_shop
 from tests.support import ask, rows, run_all
-from tillbook.learning import CUTOFF, queries
+from tillbook.learning import CUTOFF, queries, recommendations
 from tillbook.registry import all_queries
 
 # Each predictive query with the columns that only the past may influence.
@@ -155,6 +156,25 @@ def test_recommendations_are_personal_and_as_good_as_best_sellers(results_on, me
     assert len(set(as_rows(found, "customer_id", "product_sku")) - baseline) > 0.05 * len(found)
 
 
+def test_recommendations_are_the_exact_best_under_the_model(spark, shop_of, as_on_a_cluster, monkeypatch):
+    chance, shop_taste = random.Random(5), 0.001
+    category_of = {f"p{number}": chance.choice(["Garden", "Garden", "Toys", None]) for number in range(300)}
+    owned = {str(size): chance.sample(sorted(category_of), size) for size in [*range(1, 30), 250, 295, 300]}
+    sales = [line(who, who, sku=sku, product_category=category_of[sku]) for who in owned for sku in owned[who]]
+    buyers = Counter(sku for products in owned.values() for sku in products)
+    sold = Counter(category_of[sku] for sku in buyers.elements())
+
+    def best(products):
+        held = Counter(category_of[sku] for sku in products)
+        taste = {category: held[category] / sold[category] + shop_taste for category in sold}
+        return sorted(buyers.keys() - products, key=lambda sku: (-buyers[sku] * taste[category_of[sku]], sku))[:10]
+
+    monkeypatch.setattr(recommendations, "_shop_taste", lambda holdings: shop_taste)
+    assert rows(queries.recommend_products(spark, shop_of(online_sales=sales).folder)) == sorted(
+        (who, rank, sku, False) for who, products in owned.items() for rank, sku in enumerate(best(products), 1)
+    )
+
+
 def test_forecasts_stand_beside_actual_and_naive_revenue(results_on, folder):
     complete = "product_category IS NOT NULL AND transaction_date IS NOT NULL AND revenue IS NOT NULL"
     sold = ask(folder, f"SELECT product_category, transaction_date, revenue FROM daily_revenue WHERE {complete}")
@@ -185,9 +205,8 @@ def other_future_dir(tmp_path_factory):
 @pytest.mark.parametrize("name", PREDICTIONS)
 def test_the_future_does_not_influence_a_prediction(results_on, awkward_dir, other_future_dir, name):
     columns = PREDICTIONS[name]
-    one, other = (
-        results_on(folder, name).sort_values(columns[:2], ignore_index=True) for folder in (awkward_dir, other_future_dir)
-    )
+    one = results_on(awkward_dir, name).sort_values(columns[:2], ignore_index=True)
+    other = results_on(other_future_dir, name).sort_values(columns[:2], ignore_index=True)
     assert not one.equals(other)
     pd.testing.assert_frame_equal(one[columns], other[columns])
 

@@ -19,14 +19,15 @@ from tillbook.learning import CUTOFF
 from tillbook.model.mart import customer_orders
 from tillbook.operators.joins import salted_join
 from tillbook.operators.ordering import running_totals
-from tillbook.operators.skew import shuffle_partitions
+from tillbook.operators.skew import hot_keys
 from tillbook.storage.scratch import materialize
 
 # Staged labels are never empty or padded, so neither of these can be a category or an order id.
 _MISSING = ""
 _WHOLE_RANGE = " "
 
-_RANKS_PER_BLOCK = 1024
+# Shelves are cut into blocks of this many places, so that one number has a bit for each product of a block.
+_BLOCK = 64
 
 
 def purchases(lines: DataFrame, orders: DataFrame, cutoff: date) -> DataFrame:
@@ -51,56 +52,61 @@ def purchases(lines: DataFrame, orders: DataFrame, cutoff: date) -> DataFrame:
 def recommend(lines: DataFrame, orders: DataFrame, cutoff: date = CUTOFF, top: int = 10) -> DataFrame:
     """Each customer's ``top`` products among those that others bought before the cutoff, and whether they followed."""
     bought = materialize(purchases(lines, orders, cutoff))
-    owned = bought.where("owned")
-    products = materialize(
+    pair = ["customer_id", "product_sku"]
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_sku"))
+
+    # A product stands on two shelves, so twice as many candidates are sure to hold the best distinct ones.
+    leading = _candidates(bought.where("owned"), top).withColumn("rank", rank).where(F.col("rank") <= 2 * top)
+    best = leading.groupBy(pair).agg(F.max("score").alias("score")).withColumn("rank", rank).where(F.col("rank") <= top)
+    return best.join(bought.where("bought_later"), pair, "left").selectExpr(
+        "customer_id", "rank AS recommendation_rank", "product_sku", "bought_later IS NOT NULL AS bought_later"
+    )
+
+
+def _shelves(owned: DataFrame) -> DataFrame:
+    """Each product's ``block`` and ``place`` on the shelf of its usual category and on that of the whole range."""
+    products = (
         owned.groupBy("product_sku", "category")
         .count()
         .groupBy("product_sku")
         .agg(F.expr("max_by(category, (count, category)) AS category"), F.sum("count").alias("buyers"))
     )
-    on_both_shelves = f"explode(array(category, '{_WHOLE_RANGE}')) AS shelf"
-    holdings = materialize(
-        salted_join(owned.select("customer_id", "product_sku"), products, ["product_sku"])
-        .selectExpr("customer_id", on_both_shelves)
-        .groupBy("customer_id", "shelf")
-        .agg(F.count("*").alias("held"))
-    )
-    shelves = running_totals(
-        products.selectExpr(on_both_shelves, "product_sku", "buyers"),
+    return running_totals(
+        products.selectExpr(f"explode(array(category, '{_WHOLE_RANGE}')) AS shelf", "product_sku", "buyers"),
         order=[F.desc("buyers"), "product_sku"],
         amounts={"products": F.lit(1), "buyers": F.col("buyers")},
         within=["shelf"],
-    ).selectExpr("shelf", "running_products AS rank", "product_sku", "buyers", "total_buyers AS shelf_buyers")
-
-    own_taste = F.expr(f"IF(shelf = '{_WHOLE_RANGE}', 0, held / shelf_buyers)")
-    candidates = salted_join(_leading_ranks(holdings, top), shelves, ["shelf", "rank"]).select(
-        "customer_id", "product_sku", (F.col("buyers") * (own_taste + _shop_taste(holdings))).alias("score")
+    ).selectExpr(
+        "shelf",
+        f"(running_products - 1) div {_BLOCK} AS block",
+        f"int((running_products - 1) % {_BLOCK}) AS place",
+        "product_sku",
+        "buyers",
+        "total_buyers AS shelf_buyers",
     )
-    # Grouping candidates together with purchases merges repeats, drops owned products and marks hits in one shuffle.
-    new = (
-        candidates.unionByName(bought.drop("category"), allowMissingColumns=True)
-        .groupBy("customer_id", "product_sku")
-        .agg(
-            F.max("score").alias("score"),
-            F.expr("count_if(owned) > 0 AS owned"),
-            F.expr("count_if(bought_later) > 0 AS bought_later"),
-        )
-        .where("score IS NOT NULL AND NOT owned")
+
+
+def _candidates(owned: DataFrame, top: int) -> DataFrame:
+    """For every customer and each of their shelves, at least its first ``top`` new products, with their ``score``."""
+    shelves, block = _shelves(owned), ["shelf", "block"]
+    taken = materialize(
+        salted_join(owned.select("customer_id", "product_sku"), shelves, ["product_sku"])
+        .groupBy("customer_id", *block)
+        .agg(F.expr("bit_or(shiftleft(1L, place)) AS taken"))
     )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_sku")
-    ranked = new.select(
-        "customer_id", F.row_number().over(best_first).alias("recommendation_rank"), "product_sku", "bought_later"
+    holdings = materialize(taken.groupBy("customer_id", "shelf").agg(F.sum(F.bit_count("taken")).alias("held")))
+    visits = holdings.selectExpr("*", f"explode(sequence(0L, (held + {top - 1}) div {_BLOCK})) AS block")
+    displays = shelves.groupBy(*block, "shelf_buyers").agg(
+        F.sort_array(F.collect_list(F.struct("place", "product_sku", "buyers"))).alias("products")
     )
-    return ranked.where(F.col("recommendation_rank") <= top)
 
-
-def _leading_ranks(holdings: DataFrame, top: int) -> DataFrame:
-    """Each holding once per ``rank`` up to held + top. A reseller's many ranks are listed in parallel blocks."""
-    last_rank = f"held + {top}"
-    blocks = holdings.selectExpr("*", f"explode(sequence(1L, {last_rank}, {_RANKS_PER_BLOCK})) AS first_rank")
-    return blocks.repartition(shuffle_partitions(blocks), "customer_id", "first_rank").selectExpr(
-        "* EXCEPT (first_rank)",
-        f"explode(sequence(first_rank, least(first_rank + {_RANKS_PER_BLOCK - 1}, {last_rank}))) AS rank",
+    informed_visits = visits.join(taken, ["customer_id", *block], "left").fillna(0, "taken")
+    own_taste = F.expr(f"IF(shelf = '{_WHOLE_RANGE}', 0, held / shelf_buyers)")
+    return (
+        salted_join(informed_visits, displays, block, hot=hot_keys(visits, block))
+        .selectExpr("*", f"inline(slice(products, 1, bit_count(taken) + {top}))")
+        .where("getbit(taken, place) = 0")
+        .select("customer_id", "product_sku", (F.col("buyers") * (own_taste + _shop_taste(holdings))).alias("score"))
     )
 
 
