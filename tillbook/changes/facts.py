@@ -9,7 +9,7 @@ from tillbook.changes.feeds import SALES_CORRECTIONS, admit
 from tillbook.functions.amounts import money, or_zero, total, total_or_zero
 from tillbook.functions.dates import month_start
 from tillbook.model import mart
-from tillbook.operators.relations import without_keys
+from tillbook.operators.joins import without_keys
 from tillbook.storage.scratch import materialize
 from tillbook.storage.warehouse import DELETED, Transaction, Warehouse
 

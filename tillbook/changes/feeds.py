@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tillbook.model.mart import LINE_KEY
 from tillbook.model.staging import stage_customers, stage_sales
-from tillbook.operators.relations import any_null, latest_per_key, without_keys
+from tillbook.operators.joins import without_keys
+from tillbook.operators.relations import any_null, latest_per_key
 from tillbook.session import together
 from tillbook.storage.warehouse import DELETED, Transaction, Warehouse
 

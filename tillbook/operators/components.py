@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.joins import salted_join
 from tillbook.operators.skew import HotKeys, hot_keys
+from tillbook.session import together
 from tillbook.storage.scratch import materialize
 
 
@@ -20,16 +21,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Throughout, a link leads from a node to a smaller one, its anchor.
     directed = edges.toDF("one", "other").selectExpr("greatest(one, other) AS node", "least(one, other) AS anchor")
     links = materialize(directed.where("node != anchor").distinct())
-    while not _are_stars(links):
-        hubs = hot_keys(_ends(links), ["id"])
+    settled, hubs = _inspect(links)
+    while not settled:
         links = materialize(_small_star(_large_star(links, hubs), hubs))
+        settled, hubs = _inspect(links)
     sizes = links.groupBy("anchor").agg(F.expr("count(*) + 1 AS size"))
-    members = salted_join(links, sizes, ["anchor"]).unionByName(sizes.withColumn("node", F.col("anchor")))
+    members = salted_join(links, sizes, ["anchor"], hot=hubs).unionByName(sizes.withColumn("node", F.col("anchor")))
     return members.selectExpr("node", "anchor AS component", "size")
 
 
-def _ends(links: DataFrame) -> DataFrame:
-    return links.selectExpr("posexplode(array(node, anchor)) AS (is_anchor, id)")
+def _inspect(links: DataFrame) -> tuple[bool, HotKeys]:
+    """Whether every node has a single anchor and is not an anchor itself, and which nodes are hubs."""
+    ends = links.selectExpr("posexplode(array(node, anchor)) AS (is_anchor, id)")
+    roles = ends.groupBy("id").agg(F.expr("min(is_anchor) = 0 AND count(*) > 1 AS unsettled"))
+    return tuple(together(links.sparkSession, roles.where("unsettled").isEmpty, lambda: hot_keys(ends, ["id"])))
 
 
 def _least_anchors(links: DataFrame) -> DataFrame:
@@ -46,9 +51,3 @@ def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Leave every node only its least anchor, and link its other anchors to that one."""
     joined = salted_join(links, _least_anchors(links), ["node"], hot=hubs)
     return joined.selectExpr("IF(anchor = least, node, anchor) AS node", "least AS anchor").distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node has a single anchor and is not an anchor itself."""
-    roles = _ends(links).groupBy("id").agg(F.expr("min(is_anchor) = 0 AND count(*) > 1 AS unsettled"))
-    return roles.where("unsettled").isEmpty()

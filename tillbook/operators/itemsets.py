@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.relations import having_keys, same_key, stack
+from tillbook.operators.joins import broadcast_if_few
+from tillbook.operators.relations import stack
 from tillbook.storage.scratch import materialize
 
 PIECE_SIZE = 256
@@ -55,16 +56,17 @@ def frequent_sets(packed: DataFrame, min_count: int, max_size: int) -> DataFrame
     only propose their union. Such siblings are at most the frequent items, which for a ``min_count`` of one in k
     baskets are at most k times the mean basket size.
     """
-    frequent_items = item_counts(packed).where(F.col("count") >= min_count).select("item")
-    candidates = _pair_occurrences(packed, min_count, frequent_items).selectExpr("basket", "array(a, b) AS items")
+    frequent_items = materialize(item_counts(packed).where(F.col("count") >= min_count).select("item"))
+    among = broadcast_if_few(frequent_items, frequent_items.count())
+    candidates = _pair_occurrences(packed, min_count, among).selectExpr("basket", "array(a, b) AS items")
     levels = []
     for size in range(2, max_size + 1):
         frequent = materialize(candidates.groupBy("items").count().where(F.col("count") >= min_count))
         levels.append(frequent)
-        if size == max_size or frequent.count() <= size:
+        if size == max_size or (found := frequent.count()) <= size:
             break
         siblings = (
-            having_keys(candidates, frequent.select("items"))
+            candidates.join(broadcast_if_few(frequent, found), "items", "left_semi")
             .groupBy("basket", F.slice("items", 1, size - 1).alias("prefix"))
             .agg(F.sort_array(F.collect_list(F.element_at("items", -1))).alias("items"))
         )
@@ -87,8 +89,8 @@ def _pair_occurrences(packed: DataFrame, min_count: int, among: DataFrame | None
     large = packed.where("pieces > 1").selectExpr("basket", "pieces", "piece", "explode(items) AS item")
     has_large_baskets = not large.isEmpty()
     if among is not None:
-        pairs = having_keys(having_keys(pairs, among.toDF("a")), among.toDF("b"))
-        large = having_keys(large, among)
+        pairs = pairs.join(among.toDF("a"), "a", "left_semi").join(among.toDF("b"), "b", "left_semi")
+        large = large.join(among, "item", "left_semi")
     return _with_large_baskets(pairs, large, min_count) if has_large_baskets else pairs
 
 
@@ -101,9 +103,8 @@ def _with_large_baskets(small_pairs: DataFrame, members: DataFrame, min_count: i
     proposed = small_pairs.unionByName(_pairs_across_pieces(members.join(spared, ["basket", "item"], "left_anti")))
     ends = proposed.select("a", "b").distinct().selectExpr("a", "b", "explode(array(a, b)) AS item")
     confirmed = (
-        ends.alias("ends")
-        .join(spared.alias("spared"), same_key("ends", "spared", ["item"]))
-        .selectExpr("basket", "a", "b", "IF(ends.item = a, b, a) AS item")
+        ends.join(spared, "item")
+        .selectExpr("basket", "a", "b", "IF(item = a, b, a) AS item")
         .join(members, ["basket", "item"], "left_semi")
     )
     return proposed.unionByName(confirmed.select("basket", "a", "b").distinct())

@@ -1,10 +1,14 @@
-"""Joins of many rows to a lookup: broadcast if the lookup is measurably small, salted if a key may be hot."""
+"""Joins of many rows to a lookup: broadcast if the lookup is measurably small, salted if a key may be hot.
+
+Adaptive execution splits hot keys too, but judges them by compressed bytes, so it can miss many copies of one row.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,19 +18,45 @@ from tillbook.storage import files
 
 BROADCAST_BYTES = 8 * 2**20
 BROADCAST_FILES = 64
+BROADCAST_ROWS = 100_000
 
 STREAM_SHARDS = 32
 """A stream can't be sampled in advance, so each of its keys is split this many ways."""
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left", sample_from: DataFrame | None = None
+) -> DataFrame:
     """Join a batch or a stream to a lookup, which is broadcast if its files are small and salted otherwise.
 
-    The lookup must have no more rows than its files, as is the case for a cleaned or aggregated table.
+    The lookup must have no more rows than its files, as is the case for a cleaned or aggregated table. If the rows
+    are costly to compute, pass a cheaper frame with the same hot keys as ``sample_from``.
     """
     if _has_small_files(lookup):
         return rows.join(F.broadcast(lookup), list(key), how)
-    return salted_join(rows, lookup, key, how)
+    return salted_join(rows, lookup, key, how, None if sample_from is None else hot_keys(sample_from, key))
+
+
+def join_null_safe(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left", sample_from: DataFrame | None = None
+) -> DataFrame:
+    """``join_lookup`` with null equalling null, as it does between the fields of two structs."""
+
+    def keyed(frame: DataFrame) -> DataFrame:
+        return frame.withColumn("_key", F.struct(*key))
+
+    sampled = keyed(rows if sample_from is None else sample_from)
+    return join_lookup(keyed(rows), keyed(lookup).drop(*key), ["_key"], how, sampled).drop("_key")
+
+
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all its columns, null equalling null."""
+    return join_null_safe(rows, keys, keys.columns, "left_semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``having_keys`` leaves out."""
+    return join_null_safe(rows, keys, keys.columns, "left_anti")
 
 
 def _has_small_files(lookup: DataFrame) -> bool:
@@ -36,6 +66,11 @@ def _has_small_files(lookup: DataFrame) -> bool:
     return sum(files.size(lookup.sparkSession, unquote(source)) for source in sources) <= BROADCAST_BYTES
 
 
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Mark a frame of keys for broadcast if its ``count`` of rows is small. Spark can't tell that of a checkpoint."""
+    return F.broadcast(keys) if count <= BROADCAST_ROWS else keys
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
@@ -44,25 +79,36 @@ def salted_join(
     The rows of a hot key are dealt out to shards, and its lookup rows are copied to each. ``hot`` defaults to
     ``hot_keys(rows, key)``, which reads the key columns now.
     """
-    if rows.isStreaming:
-        sides = [side.withColumn("_shards", F.lit(STREAM_SHARDS)) for side in (rows, lookup)]
-    else:
+    if not rows.isStreaming:
         hot = hot_keys(rows, key) if hot is None else hot
         if not hot:
             return rows.join(lookup, list(key), how)
-        sides = [_with_shard_count(side, key, hot) for side in (rows, lookup)]
 
-    dealt = sides[0].select(*rows.columns, F.pmod(_salt(rows), F.col("_shards")).alias("_shard"))
-    copied = sides[1].select(*lookup.columns, F.expr("explode(sequence(0L, _shards - 1)) AS _shard"))
+    salted = _with_shard_count(rows.select("*", _salt(rows).alias("_salt")), key, hot)
+    dealt = salted.select(*rows.columns, F.expr("pmod(_salt, _shards) AS _shard"))
+    every_shard = F.expr("explode(sequence(0L, _shards - 1)) AS _shard")
+    copied = _with_shard_count(lookup, key, hot).select(*lookup.columns, every_shard)
     return dealt.join(copied, [*key, "_shard"], how).drop("_shard")
 
 
-def _with_shard_count(rows: DataFrame, key: Sequence[str], hot: HotKeys) -> DataFrame:
+def _with_shard_count(rows: DataFrame, key: Sequence[str], hot: HotKeys | None) -> DataFrame:
+    if hot is None:
+        return rows.withColumn("_shards", F.lit(STREAM_SHARDS))
     # This broadcast has at most MAX_HOT_KEYS rows.
     listed = F.broadcast(small_frame(rows.sparkSession, hot.shards.items(), "_key_hash bigint, _shards int"))
     return rows.withColumn("_key_hash", key_hash(key)).join(listed, "_key_hash", "left").fillna(1, "_shards")
 
 
 def _salt(rows: DataFrame) -> Column:
-    """The input partition splits even identical rows and, unlike a random number, stays the same on a retry."""
-    return F.spark_partition_id() + F.hash(*rows.columns).cast("long")
+    """A number that differs even between identical rows and, unlike a random one, stays the same on a retry."""
+    return F.xxhash64(*rows.columns, F.spark_partition_id(), _place_in_file(rows))
+
+
+def _place_in_file(rows: DataFrame) -> Column:
+    """A row's position in its Parquet file, or 0 for rows that don't come straight from one."""
+    try:
+        place = rows.metadataColumn("_metadata")["row_index"]
+        rows.select(place)
+    except AnalysisException:
+        return F.lit(0)
+    return place

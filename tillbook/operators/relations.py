@@ -1,4 +1,4 @@
-"""Unions, key filters and latest-row selection."""
+"""Unions, null counts and latest-row selection."""
 
 from __future__ import annotations
 
@@ -30,25 +30,6 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return rows.selectExpr(*(f"max(`{name}`) AS `{name}`" for name in rows.columns))
 
 
-def same_key(left: str, right: str, key: Sequence[str]) -> Column:
-    """Join condition for two aliased frames in which null equals null.
-
-    Spark shuffles both sides anew for such a join instead of reusing an aggregate's partitioning. That is the plan
-    shape in which adaptive execution can split the partition of a hot key.
-    """
-    return F.expr(" AND ".join(f"{left}.`{name}` <=> {right}.`{name}`" for name in key))
-
-
-def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``keys`` in all its columns, null equalling null."""
-    return rows.alias("given").join(keys.alias("listed"), same_key("given", "listed", keys.columns), "left_semi")
-
-
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that ``having_keys`` leaves out."""
-    return rows.alias("given").join(keys.alias("listed"), same_key("given", "listed", keys.columns), "left_anti")
-
-
 def any_null(columns: Sequence[str]) -> Column:
     """Whether one of the columns is null."""
     return F.expr(" OR ".join(f"`{name}` IS NULL" for name in columns))

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SHARD = 50_000
-"""A key with more rows than this is hot, and is worked on in shards of at least this size."""
+HOT_ROWS = 50_000
+"""A key with more rows than this is hot."""
 
 MAX_HOT_KEYS = 10_000
 """At most this many keys are listed. Each of the others then holds less than 1/10,000 of the rows."""
 
-_SAMPLED_PER_SHARD = 50
-_SHARDS_PER_PARTITION = 4
+_SAMPLED_PER_HOT_KEY = 50
+
+# Shards fall on tasks at random, so it takes several per task to load them evenly.
+_SHARDS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -41,16 +42,15 @@ def key_hash(key: Sequence[str]) -> Column:
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
-    """Estimate the hot keys from a sample, now, in one pass over the key columns."""
-    fraction = min(1.0, _SAMPLED_PER_SHARD / ROWS_PER_SHARD)
-    per_shard = ROWS_PER_SHARD * fraction
+    """Estimate the hot keys from a sample, now, in one pass over the key columns. Each sampled row earns a shard."""
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / HOT_ROWS)
     counts = rows.select(*key).sample(fraction, seed=0).groupBy(key_hash(key)).count()
-    hottest = counts.where(F.col("count") > per_shard).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    most_shards = _SHARDS_PER_PARTITION * shuffle_partitions(rows)
-    return HotKeys({hashed: min(math.ceil(count / per_shard), most_shards) for hashed, count in hottest.collect()})
+    hottest = counts.where(F.col("count") > HOT_ROWS * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    most_shards = _SHARDS_PER_TASK * _shuffle_tasks(rows)
+    return HotKeys({hashed: min(count, most_shards) for hashed, count in hottest.collect()})
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
+def _shuffle_tasks(rows: DataFrame) -> int:
     """The number of tasks over which the frame's session spreads a shuffle, before it merges small ones."""
     settings = rows.sparkSession.conf
     initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillbook.model.mart import names_several_customers
 from tillbook.operators import itemsets
 from tillbook.operators.joins import salted_join
-from tillbook.operators.relations import same_key
+from tillbook.operators.skew import hot_keys
+from tillbook.storage.scratch import materialize
 
 MIN_ORDERS = 5
 MIN_SUPPORT = Fraction(1, 2000)
@@ -32,13 +33,14 @@ def baskets(lines: DataFrame) -> DataFrame:
 def affinity_pairs(lines: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
     """Every pair of products found in at least ``min_orders`` baskets, with confidence both ways and lift."""
     packed = baskets(lines)
-    pairs = itemsets.frequent_pairs(packed, min_orders).toDF("sku_a", "sku_b", "pair_orders")
+    pairs = found = materialize(itemsets.frequent_pairs(packed, min_orders)).toDF("sku_a", "sku_b", "pair_orders")
     for side in "ab":
-        sold = itemsets.item_counts(packed).toDF(f"sku_{side}", f"orders_{side}")
-        matched = pairs.alias("pairs").join(sold.alias("sold"), same_key("pairs", "sold", [f"sku_{side}"]))
-        pairs = matched.select("pairs.*", f"orders_{side}")
+        key, sold = [f"sku_{side}"], itemsets.item_counts(packed).toDF(f"sku_{side}", f"orders_{side}")
+        pairs = salted_join(pairs, sold, key, hot=hot_keys(found, key))
     return pairs.selectExpr(
-        "*",
+        *found.columns,
+        "orders_a",
+        "orders_b",
         "pair_orders / orders_a AS confidence_a_to_b",
         "pair_orders / orders_b AS confidence_b_to_a",
         f"double(pair_orders) * {itemsets.basket_count(packed)} / (double(orders_a) * orders_b) AS lift",

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.operators.relations import having_keys, same_key
+from tillbook.operators.joins import having_keys, join_null_safe
 from tillbook.session import concurrently
 from tillbook.storage import catalog, files
 from tillbook.storage.manifest import Manifest, TableEntry, latest_manifest, write_manifest
@@ -62,16 +62,14 @@ class Snapshot:
         table = self.tables[name]
         schema = StructType.fromJson(table.schema)
         stored_schema = StructType(list(schema)).add(DELETED, "boolean").add(_UPSERT_NUMBER, "integer")
-        rows = self._scan(stored_schema if table.upserts else schema, table.folders + table.upserts)
-        if keys is not None:
-            rows = having_keys(rows, keys)
+        stored = self._scan(stored_schema if table.upserts else schema, table.folders + table.upserts)
+        rows = stored if keys is None else having_keys(stored, keys)
         if not table.upserts:
             return rows
 
         newest = self._scan(stored_schema, table.upserts).groupBy(table.key).agg(F.max(_UPSERT_NUMBER).alias("_newest"))
-        outdated = same_key("stored", "newest", table.key) & ~F.col(_UPSERT_NUMBER).eqNullSafe(F.col("_newest"))
-        present = rows.where(f"{DELETED} IS NOT TRUE")
-        return present.alias("stored").join(newest.alias("newest"), outdated, "left_anti").select(schema.names)
+        is_current = f"{_UPSERT_NUMBER} <=> _newest AND {DELETED} IS NOT TRUE"
+        return join_null_safe(rows, newest, table.key, sample_from=stored).where(is_current).select(schema.names)
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
