@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.shops import awkward_shop, write_shop
-from tests.support import CLUSTER_SETTINGS, TINY_SHARD
+from tests.support import CLUSTER_SETTINGS, FEW_HOT_ROWS
 from tillbook.model.tables import Shop
 from tillbook.operators import skew
 from tillbook.session import build_session
@@ -79,4 +79,4 @@ def configure(spark):
 def as_on_a_cluster(configure, monkeypatch):
     """Make small data take the routes of large data: no automatic broadcast, many partitions, and hot keys salted."""
     configure(CLUSTER_SETTINGS)
-    monkeypatch.setattr(skew, "ROWS_PER_SHARD", TINY_SHARD)
+    monkeypatch.setattr(skew, "HOT_ROWS", FEW_HOT_ROWS)

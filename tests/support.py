@@ -13,7 +13,7 @@ CLUSTER_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "7",
 }
-TINY_SHARD = 10
+FEW_HOT_ROWS = 10
 
 
 def run_sql(folder, query):
@@ -85,7 +85,12 @@ def run_all(spark, job, names, settings=None):
         return {name: pool.submit(in_own_session, name) for name in names}
 
 
+def physical_plan(frame):
+    """The frame's physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(frame):
     """Run the frame and return the physical plan that adaptive execution settled on."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(frame).split("== Initial Plan ==")[0]

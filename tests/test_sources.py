@@ -1,6 +1,7 @@
 """Reading CSV. All broken text in here is made up for the test."""
 
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -29,6 +30,15 @@ def test_round_trip_keeps_every_value(spark, tmp_path, name):
     assert rows(read_csv(spark, str(tmp_path / name), SOURCES[name])) == rows(written)
 
 
+@pytest.mark.parametrize("large_file_bytes", [csv_files.LARGE_FILE_BYTES, 0])
+def test_round_trip_keeps_texts_that_look_like_syntax(spark, tmp_path, monkeypatch, large_file_bytes):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", large_file_bytes)
+    texts = [None, "", " ", "\t", '"', '""', '\\"', ",", "\r", "\n", "\n\n", "\r\n", "#", "\ufeff", "\x00", "\u2028", "'"]
+    written = raw_frame(spark, "tax_amount", list(product(texts, texts)))
+    write_csv(written, str(tmp_path / "texts"))
+    assert rows(read_csv(spark, str(tmp_path / "texts"), SOURCES["tax_amount"])) == rows(written)
+
+
 @pytest.mark.parametrize("header", ["Category,GST", "\ufeffCategory,GST", '\ufeff"Category","GST"'])
 @pytest.mark.parametrize("end", ["\n", "\r\n"])
 def test_dialect(read, header, end):
