@@ -17,7 +17,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs run faster without the optimising compiler and a concurrent collector.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "2",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }

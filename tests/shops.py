@@ -180,5 +180,5 @@ def awkward_shop(seed, orders=400):
                 for number, head in enumerate(chance.choices([*heads[:25], ("new", "7", day())], k=200))
             ]
         ),
-        "customer_updates": with_copies([(number, datetime.fromisoformat(moment()), *person()) for number in range(150)]),
+        "customer_updates": with_copies([(n, datetime.fromisoformat(moment()), *person()) for n in range(150)]),
     }

@@ -71,13 +71,14 @@ def test_corrections_rework_only_their_orders_and_months(spark, shop_of, warehou
     at_close = warehouse.snapshot().tables
     corrected = deliver(*changes)
 
-    assert rows(warehouse[facts.ORDERS], "transaction_id", "transaction_date", "order_revenue", "customer_variants") == [
+    orders = warehouse[facts.ORDERS]
+    assert rows(orders, "transaction_id", "transaction_date", "order_revenue", "customer_variants") == [
         ("confirmed", date(2019, 4, 5), 10, 1),
         ("moved", date(2019, 5, 5), 5, 1),
         ("settled", date(2019, 6, 5), 20, 1),
         ("untouched", date(2019, 1, 5), 10, 1),
     ]
-    assert rows(warehouse[facts.ORDERS_BY_MONTH].drop(facts.MONTH)) == rows(warehouse[facts.ORDERS])
+    assert rows(warehouse[facts.ORDERS_BY_MONTH].drop(facts.MONTH)) == rows(orders)
     (written,) = corrected[facts.ORDERS].upserts
     assert ("untouched",) not in rows(spark.read.parquet(f"{warehouse.root}/{written}"), "transaction_id")
     kept = set(at_close[facts.ORDERS_BY_MONTH].folders) & set(corrected[facts.ORDERS_BY_MONTH].folders)

@@ -26,7 +26,7 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
-    lookup = small_frame(spark, [(0, "x"), (0, "y"), (2, "z"), (None, "null"), (-1, "unused")], "key long, found string")
+    lookup = small_frame(spark, [(0, "x"), (0, "y"), (2, "z"), (None, "null"), (-1, "unused")], "key long, name string")
     assert rows(salted_join(skewed, lookup, ["key"], how)) == rows(skewed.join(lookup, "key", how))
 
 

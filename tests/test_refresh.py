@@ -43,7 +43,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, run, tmp_path, warehouse, capsy
         ("fact_orders: customer_id missing in dim_customer (non-conflicted)",)
     ]
     assert run("update-customers", f"{deliveries}/customer_updates.parquet", warehouse.root) == 0
-    assert run("query", "orphan_references", warehouse.root, "--output", tmp_path / "orphans") == 0
+    assert run("query", "orphan_key_values", warehouse.root, "--output", tmp_path / "orphans") == 0
     assert pq.read_table(tmp_path / "orphans").num_rows == 0
 
     assert rows(refresh.full_refresh(spark, sources, warehouse.root, "shop")) == [

@@ -33,7 +33,8 @@ def test_round_trip_keeps_every_value(spark, tmp_path, name):
 @pytest.mark.parametrize("large_file_bytes", [csv_files.LARGE_FILE_BYTES, 0])
 def test_round_trip_keeps_texts_that_look_like_syntax(spark, tmp_path, monkeypatch, large_file_bytes):
     monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", large_file_bytes)
-    texts = [None, "", " ", "\t", '"', '""', '\\"', ",", "\r", "\n", "\n\n", "\r\n", "#", "\ufeff", "\x00", "\u2028", "'"]
+    texts = [None, "", " ", "\t", '"', '""', '\\"', ",", "\r", "\n", "\n\n", "\r\n", "#", "'"]
+    texts += ["\ufeff", "\x00", "\u2028"]
     written = raw_frame(spark, "tax_amount", list(product(texts, texts)))
     write_csv(written, str(tmp_path / "texts"))
     assert rows(read_csv(spark, str(tmp_path / "texts"), SOURCES["tax_amount"])) == rows(written)

@@ -23,11 +23,11 @@ def attribute_revenue(orders: DataFrame, marketing: DataFrame) -> DataFrame:
     Spark reduces the days to sums of products per weekday. These few numbers are exact and are solved as fractions,
     so no tolerance has to decide whether the solution is unique.
     """
-    revenue = dated_orders(orders).groupBy(F.col("transaction_date").alias("day")).agg(total("order_revenue").alias("y"))
+    revenue = dated_orders(orders).groupBy("transaction_date").agg(total("order_revenue")).toDF("day", "revenue")
     spend = marketing.groupBy(F.col("spend_date").alias("day")).agg(
         *(total(F.when(F.col("channel") == channel, F.col("spend"))).alias(channel) for channel in CHANNELS)
     )
-    terms = [*CHANNELS, f"CAST(unix_date(day) AS {MONEY})", "y"]
+    terms = [*CHANNELS, f"CAST(unix_date(day) AS {MONEY})", "revenue"]
     products = ", ".join("array(" + ", ".join(f"sum({one} * {other})" for other in terms) + ")" for one in terms)
     weekdays = (
         revenue.join(spend, "day")

@@ -57,5 +57,5 @@ def _weekday_profile(history: DataFrame) -> tuple[int, list[float]]:
     mean = sum(totals) / history_days
     if not mean:
         return history_days, [1.0] * 7
-    occurrences = [(history_days + day) // 7 for day in range(7)]
-    return history_days, [(sold / mean + _PRIOR_WEEKS) / (seen + _PRIOR_WEEKS) for sold, seen in zip(totals, occurrences)]
+    weeks = [(history_days + day) // 7 for day in range(7)]
+    return history_days, [(sold / mean + _PRIOR_WEEKS) / (seen + _PRIOR_WEEKS) for sold, seen in zip(totals, weeks)]

@@ -20,6 +20,9 @@ LINE_KEY = ("transaction_id", "product_sku")
 # The coupon statuses with which a line gets its discount.
 COUPON_TAKEN = "coupon_status IN ('Used', 'Clicked')"
 
+# The value of a line's goods before discount and tax.
+GROSS = "CAST(quantity * avg_price AS DECIMAL(22,4))"
+
 # Each marketing channel with the staged column that holds its spend.
 CHANNELS = {"Offline": "offline_spend", "Online": "online_spend"}
 
@@ -79,13 +82,12 @@ def price_lines(lines: DataFrame, tax: DataFrame, coupons: DataFrame) -> DataFra
     matched = join_lookup(taxed, offers, ["product_category", "month_num"]).selectExpr(
         "* EXCEPT (month_num, offer)", f"coalesce(IF({COUPON_TAKEN}, offer, NULL), 0.00000) AS discount"
     )
-    # These two casts lose nothing. They keep the product within 38 digits, beyond which Spark gives up decimal places.
-    gross = "CAST(quantity * avg_price AS DECIMAL(22,4))"
+    # Casting both operands loses nothing and keeps their product within 38 digits, beyond which Spark drops decimals.
     factor = "CAST((1 - discount) * (1 + coalesce(gst_rate, 0.000000)) AS DECIMAL(14,11))"
     return matched.selectExpr(
         "*",
         "CAST(discount AS DECIMAL(10,4)) AS discount_rate_applied",
-        f"CAST({gross} * {factor} + coalesce(delivery_charges, 0.0000) AS {MONEY}) AS invoice_value",
+        f"CAST({GROSS} * {factor} + coalesce(delivery_charges, 0.0000) AS {MONEY}) AS invoice_value",
     )
 
 

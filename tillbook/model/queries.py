@@ -1,4 +1,7 @@
-"""Each staging and mart table as a query on a data folder. A broken primary key is logged as a warning."""
+"""Each staging and mart table as a query on a data folder.
+
+A broken primary key is logged as a warning. With ``strict``, an impossible date or rate fails instead of giving null.
+"""
 
 from __future__ import annotations
 
@@ -13,9 +16,9 @@ def _stored_and_checked(shop: Shop, name: str) -> DataFrame:
     return report_broken_key(name, Warehouse.temporary(shop.spark).store(name, shop[name]))
 
 
-def stg_online_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_online_sales(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Sales lines with trimmed ids and labels, real dates and a standard coupon status."""
-    return Shop(spark, data_dir)["stg_online_sales"]
+    return Shop(spark, data_dir, strict)["stg_online_sales"]
 
 
 def stg_customer_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,14 +31,14 @@ def stg_discount_coupon(spark: SparkSession, data_dir: str) -> DataFrame:
     return Shop(spark, data_dir)["stg_discount_coupon"]
 
 
-def stg_tax_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_tax_amount(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The numeric tax rate of each category."""
-    return Shop(spark, data_dir)["stg_tax_amount"]
+    return Shop(spark, data_dir, strict)["stg_tax_amount"]
 
 
-def stg_marketing_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_marketing_spend(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Daily marketing spend with real dates."""
-    return Shop(spark, data_dir)["stg_marketing_spend"]
+    return Shop(spark, data_dir, strict)["stg_marketing_spend"]
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Staging: clean and type each raw row on its own. No row is added, dropped or shuffled.
 
 Every function takes a batch or a streaming frame. Unreadable values become null; in ``strict`` mode impossible
-dates and tax rates that are not numbers fail the job instead.
+dates and tax rates that are not numbers fail the job instead. Columns named in ``keep`` pass through.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def _coupon_status(column: str) -> Column:
 
 
 def stage_sales(raw: DataFrame, strict: bool = False, keep: Sequence[str] = ()) -> DataFrame:
-    """Trim ids and labels, parse the date and standardise the coupon status. ``keep`` columns pass through."""
+    """Trim ids and labels, parse the date and standardise the coupon status."""
     return raw.select(
         label("customerid").alias("customer_id"),
         label("transaction_id").alias("transaction_id"),
@@ -48,7 +48,7 @@ def stage_sales(raw: DataFrame, strict: bool = False, keep: Sequence[str] = ())
 
 
 def stage_customers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Trim id and location and give gender a consistent case. ``keep`` columns pass through."""
+    """Trim id and location and give gender a consistent case."""
     return raw.select(
         label("customerid").alias("customer_id"),
         title_case(F.trim("gender")).alias("gender"),
@@ -58,7 +58,7 @@ def stage_customers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def stage_coupons(raw: DataFrame) -> DataFrame:
+def stage_coupons(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Trim the coupon calendar's labels and number its months."""
     month = label("month")
     return raw.select(
@@ -67,17 +67,20 @@ def stage_coupons(raw: DataFrame) -> DataFrame:
         label("product_category").alias("product_category"),
         label("coupon_code").alias("coupon_code"),
         "discount_pct",
+        *keep,
     )
 
 
-def stage_tax(raw: DataFrame, strict: bool = False) -> DataFrame:
+def stage_tax(raw: DataFrame, strict: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Turn each category's tax percentage from text into a rate."""
     return raw.select(
         label("product_category").alias("product_category"),
         parse_percent_rate(F.col("gst"), strict).alias("gst_rate"),
+        *keep,
     )
 
 
-def stage_spend(raw: DataFrame, strict: bool = False) -> DataFrame:
+def stage_spend(raw: DataFrame, strict: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Give the daily marketing spend real dates."""
-    return raw.select(parse_export_date(F.col("date"), strict).alias("spend_date"), "offline_spend", "online_spend")
+    day = parse_export_date(F.col("date"), strict)
+    return raw.select(day.alias("spend_date"), "offline_spend", "online_spend", *keep)

@@ -64,12 +64,14 @@ PRIMARY_KEYS = {name: table.key for name, table in MART.items() if table.key}
 class Shop:
     """The shop's tables in a folder, which holds Parquet exports, a warehouse, or both.
 
-    ``shop[name]`` reads the table if it is stored there, and otherwise derives it lazily from its inputs.
+    ``shop[name]`` reads the table if it is stored there, and otherwise derives it lazily from its inputs. If
+    ``strict``, deriving fails on impossible dates and tax rates that are not numbers.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, strict: bool = False):
         self.spark = spark
         self.folder = str(folder)
+        self.strict = strict
         self._stored = Warehouse(spark, self.folder).snapshot()
         self._frames: dict[str, DataFrame] = {}
 
@@ -84,7 +86,7 @@ class Shop:
         if name == "fact_orders":
             return mart.fact_orders(self["fact_sales_line"], sample_from=self._cheapest_lines())
         if name in MODEL:
-            return MODEL[name].over(self)
+            return MODEL[name].over(self, self.strict)
         return read_export(self.spark, self.folder, name)
 
     def _cheapest_lines(self) -> DataFrame:

@@ -28,10 +28,13 @@ def load_sales_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.load_sales_files(Warehouse.temporary(spark), Shop(spark, data_dir)["sales_csv_records"])
 
 
-def build_staging_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the five staging tables, and count their rows and nulls."""
+def build_staging_layer(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Store the five staging tables, and count their rows and nulls.
+
+    With ``strict``, an impossible date or a tax rate that is not a number fails the build.
+    """
     shop, warehouse = Shop(spark, data_dir), Warehouse.temporary(spark)
-    building.build(warehouse, STAGING, shop)
+    building.build(warehouse, STAGING, shop, strict)
     return census.staging_census(shop, warehouse.snapshot())
 
 

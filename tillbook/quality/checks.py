@@ -14,8 +14,8 @@ from tillbook.functions.amounts import MONEY, total
 from tillbook.model.mart import CHANNELS
 from tillbook.model.tables import PRIMARY_KEYS, Tables
 from tillbook.operators.relations import stack
+from tillbook.quality.foreign_keys import FOREIGN_KEYS
 from tillbook.quality.keys import repeated_keys
-from tillbook.quality.references import REFERENCES
 from tillbook.sources.schemas import SOURCES
 
 # The conditions that no fact row should meet, by table and by their wording in the report.
@@ -75,10 +75,10 @@ def revenue_reconciliation(line_fact: DataFrame, orders: DataFrame) -> DataFrame
 def referential_integrity(tables: Tables) -> DataFrame:
     """Count fact rows whose product, customer or date is missing from its dimension."""
     counts = stack(
-        reference.missing_values(tables).selectExpr(
-            f"'{reference.check_name}' AS check_name", "coalesce(sum(count), 0) AS orphan_rows"
+        foreign_key.missing_values(tables).selectExpr(
+            f"'{foreign_key.check_name}' AS check_name", "coalesce(sum(count), 0) AS orphan_rows"
         )
-        for reference in REFERENCES
+        for foreign_key in FOREIGN_KEYS
     )
     return with_status(counts, "orphan_rows")
 

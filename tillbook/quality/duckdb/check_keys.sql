@@ -11,7 +11,10 @@ FROM (
     ),
     (
       'fact_sales_line: duplicate (transaction_id, product_sku)',
-      (SELECT count(*) FILTER (n > 1) FROM (SELECT count(*) AS n FROM fact_sales_line GROUP BY transaction_id, product_sku))
+      (
+        SELECT count(*) FILTER (n > 1)
+        FROM (SELECT count(*) AS n FROM fact_sales_line GROUP BY transaction_id, product_sku)
+      )
     ),
     (
       'fact_orders: duplicate transaction_id',
@@ -19,7 +22,10 @@ FROM (
     ),
     (
       'fact_marketing_daily: duplicate (spend_date, channel)',
-      (SELECT count(*) FILTER (n > 1) FROM (SELECT count(*) AS n FROM fact_marketing_daily GROUP BY spend_date, channel))
+      (
+        SELECT count(*) FILTER (n > 1)
+        FROM (SELECT count(*) AS n FROM fact_marketing_daily GROUP BY spend_date, channel)
+      )
     ),
     (
       'dim_customer: duplicate customer_id',

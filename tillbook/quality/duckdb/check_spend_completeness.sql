@@ -3,7 +3,10 @@ FROM (
   VALUES
     (
       'fact_marketing_daily: spend_date missing Online or Offline',
-      (SELECT count(*) FILTER (n != 2) FROM (SELECT count(DISTINCT channel) AS n FROM fact_marketing_daily GROUP BY spend_date))
+      (
+        SELECT count(*) FILTER (n != 2)
+        FROM (SELECT count(DISTINCT channel) AS n FROM fact_marketing_daily GROUP BY spend_date)
+      )
     ),
     (
       'fact_marketing_daily: unknown channel value',

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillbook.functions.amounts import share, total
-from tillbook.model.tables import Tables
-from tillbook.operators.relations import stack
+from tillbook.model.tables import STAGING, Tables
+from tillbook.operators.relations import small_frame, stack
 from tillbook.sources.schemas import SOURCES
 
 # Raw columns from which staging makes a column of another name.
 STAGED_AS = {"customerid": "customer_id", "month": "month_num", "gst": "gst_rate", "date": "spend_date"}
 
+_TEXT_COLUMNS = [
+    (source, field.name) for source, schema in SOURCES.items() for field in schema if field.dataType == StringType()
+]
+
 
 def conflict_summary(orders: DataFrame) -> DataFrame:
     """Orders and revenue by the number of customers an order names, showing how much the KPIs leave out."""
@@ -45,33 +49,39 @@ def lookup_coverage(lines: DataFrame, tax: DataFrame, coupons: DataFrame) -> Dat
     )
 
 
-def column_profile(tables: Tables) -> DataFrame:
+def column_profile(raw: Tables) -> DataFrame:
     """Nulls and distinct values of every raw text column, before and after staging."""
-    columns = [
-        (source, field.name) for source, schema in SOURCES.items() for field in schema if field.dataType == StringType()
-    ]
-
-    def cells(source: str, staged: bool) -> DataFrame:
-        values = (
-            f"named_struct('position', {position}, 'value', string(`{STAGED_AS.get(name, name) if staged else name}`))"
-            for position, (table, name) in enumerate(columns)
-            if table == source
-        )
-        rows = tables[f"stg_{source}" if staged else source]
-        return rows.selectExpr(f"{staged} AS staged", f"inline(array({', '.join(values)}))")
-
-    all_cells = stack(cells(source, staged) for source in SOURCES for staged in (False, True))
     figures = (
-        all_cells.groupBy("position", "value")
-        .agg(F.expr("count_if(NOT staged) AS raw_rows"), F.expr("count_if(staged) AS staged_rows"))
+        stack(_staged_values(source, raw[source]) for source in SOURCES)
+        .groupBy("position", "value")
+        .agg(*(F.sum(count).alias(count) for count in ("row_count", "raw_nulls", "filled")))
         .groupBy("position")
         .agg(
-            F.expr("sum(raw_rows) FILTER (WHERE value IS NULL) AS raw_nulls"),
-            F.expr("sum(staged_rows) FILTER (WHERE value IS NULL) AS staged_nulls"),
-            F.expr("count(value) FILTER (WHERE raw_rows > 0) AS raw_distinct"),
-            F.expr("count(value) FILTER (WHERE staged_rows > 0) AS staged_distinct"),
+            F.sum("raw_nulls").alias("raw_nulls"),
+            F.expr("sum(row_count) FILTER (WHERE value IS NULL) AS staged_nulls"),
+            F.sum("filled").alias("raw_distinct"),
+            F.count("value").alias("staged_distinct"),
         )
     )
-    listed = ", ".join(f"({position}, '{table}', '{name}')" for position, (table, name) in enumerate(columns))
-    names = figures.sparkSession.sql(f"VALUES {listed} AS columns(position, table_name, column_name)")
+    numbered = [(position, *column) for position, column in enumerate(_TEXT_COLUMNS)]
+    names = small_frame(figures.sparkSession, numbered, "position int, table_name string, column_name string")
     return names.join(figures, "position", "left").drop("position").fillna(0)
+
+
+def _staged_values(source: str, rows: DataFrame) -> DataFrame:
+    """One row per text column and raw value, with the ``value`` that staging makes of it.
+
+    Staging cleans each column on its own, so it is enough to stage the distinct values, one column per row.
+    """
+    texts = {name: position for position, (table, name) in enumerate(_TEXT_COLUMNS) if table == source}
+    position = F.coalesce(*(F.when(F.grouping(name) == 0, position) for name, position in texts.items()))
+    values = rows.groupingSets([[name] for name in texts], *texts).agg(
+        position.alias("position"),
+        F.count("*").alias("row_count"),
+        *(F.lit(None).alias(name) for name in rows.columns if name not in texts),
+    )
+    values = values.withColumn("filled", F.coalesce(*texts).isNotNull().cast("int"))
+    staged = STAGING[f"stg_{source}"].build(values, keep=("position", "row_count", "filled"))
+    value = F.coalesce(*(F.col(STAGED_AS.get(name, name)).cast("string") for name in texts))
+    raw_nulls = F.expr("row_count * (1 - filled) AS raw_nulls")
+    return staged.select("position", value.alias("value"), "row_count", "filled", raw_nulls)

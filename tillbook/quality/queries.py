@@ -7,7 +7,7 @@ from collections import ChainMap
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.model.tables import Shop, Tables
-from tillbook.quality import checks, keys, profiles, references
+from tillbook.quality import checks, foreign_keys, keys, profiles
 from tillbook.quality.quarantine import quarantine
 from tillbook.storage.warehouse import Warehouse
 
@@ -49,9 +49,9 @@ def check_spend_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.spend_completeness(Shop(spark, data_dir)["fact_marketing_daily"])
 
 
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products, customers and dates behind a failed referential check, so that their source can be mended."""
-    return references.orphan_values(_mart(spark, data_dir))
+    return foreign_keys.orphan_values(_mart(spark, data_dir))
 
 
 def broken_key_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
-WITH activity AS (SELECT DISTINCT customer_id, month_start_date AS active_month, month_index FROM dated_customer_orders),
+WITH activity AS (
+  SELECT DISTINCT customer_id, month_start_date AS active_month, month_index FROM dated_customer_orders
+),
 moves AS (
   SELECT active_month, month_index, was_active
   FROM activity
-  FULL JOIN (SELECT customer_id, (active_month + INTERVAL 1 MONTH)::DATE AS active_month, true AS was_active FROM activity)
+  FULL JOIN
+    (SELECT customer_id, (active_month + INTERVAL 1 MONTH)::DATE AS active_month, true AS was_active FROM activity)
     USING (customer_id, active_month)
 )
 SELECT

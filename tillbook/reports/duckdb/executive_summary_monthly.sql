@@ -6,7 +6,8 @@ WITH months AS (
     sum(order_revenue)::DECIMAL(18,2) AS revenue,
     (round(100 * sum(order_revenue) / nullif(count(order_revenue), 0)) / 100)::DECIMAL(18,2) AS avg_order_value,
     ifnull(sum(order_revenue) FILTER (customer_id IS NOT NULL AND month_index = 0), 0)::DECIMAL(18,2) AS new_revenue,
-    ifnull(sum(order_revenue) FILTER (customer_id IS NOT NULL AND month_index > 0), 0)::DECIMAL(18,2) AS existing_revenue,
+    ifnull(sum(order_revenue) FILTER (customer_id IS NOT NULL AND month_index > 0), 0)::DECIMAL(18,2)
+      AS existing_revenue,
     ifnull(sum(order_revenue) FILTER (customer_id IS NULL), 0)::DECIMAL(18,2) AS guest_revenue
   FROM undisputed_orders
   WHERE transaction_date IS NOT NULL

@@ -8,8 +8,9 @@ FROM (
   SELECT
     cohort_month,
     active_customers AS cohort_size,
-    unnest(generate_series(0, datediff('month', cohort_month, (SELECT max(month_start_date) FROM dated_customer_orders))))
-      AS month_index
+    unnest(
+      generate_series(0, datediff('month', cohort_month, (SELECT max(month_start_date) FROM dated_customer_orders)))
+    ) AS month_index
   FROM cohort_retention
   WHERE cohort_retention.month_index = 0
 )

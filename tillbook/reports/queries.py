@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.model.tables import Shop
-from tillbook.reports import baskets, customers, estimates, overview, retention, revenue
+from tillbook.reports import baskets, cube, customers, estimates, overview, retention, revenue
 from tillbook.storage.warehouse import Warehouse
 
 
@@ -30,7 +30,7 @@ def rolling_30_day_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and customers for every combination of month, category and customer location."""
     shop = Shop(spark, data_dir)
-    return revenue.revenue_cube(shop.priced(), shop["dim_customer"])
+    return cube.revenue_cube(shop.priced(), shop["dim_customer"])
 
 
 def invoice_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,18 @@
-"""Revenue pages: by month, by trailing period, by dashboard slice, by invoice part, by coupon and by product."""
+"""Revenue pages: by month, by trailing period, by invoice part, by coupon and by product."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import money, percentage, quotient, share, total, total_or_zero
 from tillbook.functions.dates import month_start
 from tillbook.kpis.definitions import kpi
-from tillbook.model.mart import COUPON_TAKEN, customer_attributes, dated_orders
+from tillbook.model.mart import COUPON_TAKEN, GROSS, dated_orders
 
 # The exact parts of a priced line's invoice value. The cast loses nothing and leaves room for all decimal places.
-_GROSS = "CAST(quantity * avg_price AS DECIMAL(22,4))"
-_DISCOUNT = f"{_GROSS} * discount"
-_TAX = f"{_GROSS} * CAST((1 - discount) * gst_rate AS DECIMAL(14,11))"
+_DISCOUNT = f"{GROSS} * discount"
+_TAX = f"{GROSS} * CAST((1 - discount) * gst_rate AS DECIMAL(14,11))"
 
 
 def executive_summary(orders: DataFrame, marketing: DataFrame) -> DataFrame:
@@ -87,65 +86,9 @@ def rolling_kpis(orders: DataFrame, marketing: DataFrame, days: int = 30) -> Dat
     return periods.where("is_sales_day").drop("is_sales_day").withColumn("roas", quotient("revenue", "marketing_spend"))
 
 
-def revenue_cube(priced: DataFrame, customers: DataFrame) -> DataFrame:
-    """Orders, customers, units and revenue of undisputed orders for every subset of month, category and location.
-
-    ``rollup_level`` adds 4 if month is rolled up, 2 if category is and 1 if location is.
-
-    Exact distinct counts come from rolling up step by step: lines to orders, orders to customers, customers to
-    locations. A customer has one location, so counts add up over locations and only four subsets are carried along.
-    """
-    cell = ["rollup_level", "month_start_date", "product_category"]
-    amounts = [F.sum("units").alias("units"), total("revenue").alias("revenue")]
-
-    order_parts = (
-        priced.where("transaction_id IS NOT NULL")
-        .groupBy("transaction_id", month_start("transaction_date").alias("month"), "product_category")
-        .agg(
-            F.min("customer_id").alias("least_customer"),
-            F.max("customer_id").alias("greatest_customer"),
-            F.sum("quantity").alias("units"),
-            total("invoice_value").alias("revenue"),
-        )
-    )
-    # However many lines an order has, this window sees one row per month and category.
-    whole_order = Window.partitionBy("transaction_id")
-    per_order = (
-        order_parts.withColumns(
-            {
-                "customer_id": F.min("least_customer").over(whole_order),
-                "greatest_customer": F.max("greatest_customer").over(whole_order),
-            }
-        )
-        .where("customer_id <=> greatest_customer")
-        .selectExpr("*", "explode(array(0, 2, 4, 6)) AS rollup_level")
-        .groupBy(
-            "transaction_id",
-            "customer_id",
-            "rollup_level",
-            F.expr("IF(rollup_level & 4 = 0, month, NULL) AS month_start_date"),
-            F.expr("IF(rollup_level & 2 = 0, product_category, NULL) AS product_category"),
-        )
-        .agg(*amounts)
-    )
-    return (
-        per_order.groupBy("customer_id", *cell)
-        .agg(F.count("*").alias("orders"), *amounts)
-        .join(customer_attributes(customers), "customer_id", "left")
-        .selectExpr("*", "explode(array(0, 1)) AS all_locations")
-        .groupBy(
-            F.expr("rollup_level + all_locations AS rollup_level"),
-            "month_start_date",
-            "product_category",
-            F.expr("IF(all_locations = 0, location, NULL) AS location"),
-        )
-        .agg(F.sum("orders").alias("orders"), F.count("customer_id").alias("customers"), *amounts)
-    )
-
-
 def invoice_breakdown(priced: DataFrame) -> DataFrame:
     """Each month's and category's revenue as goods, discount, tax and delivery, and what rounding each line adds."""
-    parts = {"gross": _GROSS, "discount": _DISCOUNT, "gst": _TAX, "delivery": "delivery_charges"}
+    parts = {"gross": GROSS, "discount": _DISCOUNT, "gst": _TAX, "delivery": "delivery_charges"}
     explained = "gross_amount - discount_amount + gst_amount + delivery_amount"
     return (
         priced.dropna(subset=["quantity", "avg_price"])
@@ -162,7 +105,7 @@ def invoice_breakdown(priced: DataFrame) -> DataFrame:
 def coupon_effectiveness(priced: DataFrame) -> DataFrame:
     """Per coupon code: the lines it was offered on, how many took it, and their customers, revenue and discount."""
 
-    def if_taken(value: str):
+    def if_taken(value: str) -> Column:
         return F.expr(f"IF({COUPON_TAKEN}, {value}, NULL)")
 
     per_customer = (
