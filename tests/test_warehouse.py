@@ -74,6 +74,26 @@ def test_appended_folders_stay_few_and_the_largest_is_never_rewritten(warehouse,
     assert warehouse["table"].distinct().count() == warehouse["table"].count() == 1006
 
 
+def test_an_appended_row_outlives_earlier_upserts_but_not_later_ones(warehouse, frame, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_APPENDS", 2)
+    with warehouse.transaction() as work:
+        work.append("table", frame(("a", 1), ("b", 1)))
+        work.upsert("table", frame(("a", 2), ("b", 2)), ["id"])
+        for key in "ab":
+            work.append("table", frame((key, 3)))
+        work.upsert("table", frame(("b", 4)), ["id"])
+    assert rows(warehouse["table"]) == [("a", 2), ("a", 3), ("b", 4)]
+
+
+def test_a_catalog_that_has_lost_a_table_gets_it_back_with_the_next_commit(spark, warehouse, frame):
+    with warehouse.transaction() as work:
+        work.replace("table", frame(("a", 1)))
+        work.expose("table", "forgetful.exposed")
+    spark.sql("DROP DATABASE forgetful CASCADE")
+    warehouse.store("table", frame(("a", 2)))
+    assert rows(spark.table("forgetful.exposed")) == [("a", 2)]
+
+
 def test_only_the_listed_partitions_are_replaced(spark, warehouse):
     first, second, third = (date(2019, month, 1) for month in (1, 2, 3))
 

@@ -92,14 +92,14 @@ class Shop:
     def _cheapest_lines(self) -> DataFrame:
         return self["fact_sales_line" if "fact_sales_line" in self._stored else "stg_online_sales"]
 
-    def table_names(self) -> list[str]:
+    def table_names(self) -> set[str]:
         """The tables that are stored or exported in the folder, and those that can be derived from them."""
         exported = [name for name in SCHEMAS if has_export(self.spark, self.folder, name)]
         names = {*self._stored.tables, *exported}
         for name, table in MODEL.items():
             if names.issuperset(table.inputs):
                 names.add(name)
-        return sorted(names)
+        return names
 
     def raw_tables(self) -> dict[str, DataFrame]:
         """The five tables from which all others are built."""

@@ -30,8 +30,9 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def ensure_database(spark: SparkSession, database: str, location: str) -> None:
-    """Create the database at the location unless it exists."""
+def ensure_database_of(spark: SparkSession, name: str, location: str) -> None:
+    """Create the name's database at the location unless it exists."""
+    database, _, _ = name.partition(".")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(location)}")
 
 

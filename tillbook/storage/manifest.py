@@ -8,6 +8,7 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tillbook.storage import files
 
@@ -29,6 +30,11 @@ class TableEntry:
     sql_names: list[str] = field(default_factory=list)
     """The names under which SQL reads the table."""
 
+    @property
+    def columns(self) -> StructType:
+        """The ``schema`` in Spark's terms."""
+        return StructType.fromJson(self.schema)
+
 
 @dataclass(frozen=True)
 class Manifest:

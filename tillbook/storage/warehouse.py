@@ -36,7 +36,8 @@ MAX_UPSERTS = 32
 MAX_APPENDS = 64
 """Appended folders that a table collects before the smaller half of them is merged."""
 
-_UPSERT_NUMBER = "_upsert_number"
+# Hidden column: how many upserts a table had once a row was written. Null counts as 0.
+_GENERATION = "_generation"
 _PARTITION = "partition"
 
 
@@ -60,16 +61,19 @@ class Snapshot:
         if name not in self:
             raise KeyError(f"no table {name} in {self.root}")
         table = self.tables[name]
-        schema = StructType.fromJson(table.schema)
-        stored_schema = StructType(list(schema)).add(DELETED, "boolean").add(_UPSERT_NUMBER, "integer")
-        stored = self._scan(stored_schema if table.upserts else schema, table.folders + table.upserts)
-        rows = stored if keys is None else having_keys(stored, keys)
         if not table.upserts:
-            return rows
+            stored = self._scan(table.columns, table.folders)
+            return stored if keys is None else having_keys(stored, keys)
+
+        stored = self._scan_with_history(table, table.folders + table.upserts)
+        rows = stored if keys is None else having_keys(stored, keys)
+        upserts = self._scan_with_history(table, table.upserts)
+        newest = upserts.groupBy(table.key).agg(F.max(_GENERATION).alias("_newest"))
+        is_current = f"(_newest IS NULL OR {_GENERATION} >= _newest) AND {DELETED} IS NOT TRUE"
+        return join_null_safe(rows, newest, table.key, sample_from=stored).where(is_current).select(table.columns.names)
 
-        newest = self._scan(stored_schema, table.upserts).groupBy(table.key).agg(F.max(_UPSERT_NUMBER).alias("_newest"))
-        is_current = f"{_UPSERT_NUMBER} <=> _newest AND {DELETED} IS NOT TRUE"
-        return join_null_safe(rows, newest, table.key, sample_from=stored).where(is_current).select(schema.names)
+    def _scan_with_history(self, table: TableEntry, folders: Sequence[str]) -> DataFrame:
+        return self._scan(table.columns.add(DELETED, "boolean").add(_GENERATION, "integer"), folders)
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
@@ -119,11 +123,9 @@ class Transaction(Snapshot):
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without partitions, creating it if need be, and return the added rows as stored."""
         table = self._unpartitioned(name, rows)
-        if table.upserts:
-            table = self.compact(name)
-        elif len(table.folders) >= MAX_APPENDS:
+        if len(table.folders) >= MAX_APPENDS:
             table = self._merge_smaller_half(name, table)
-        folder = self._write(name, rows)
+        folder = self._write(name, rows.withColumn(_GENERATION, F.lit(len(table.upserts))))
         self.tables[name] = replace(table, folders=[*table.folders, folder])
         return self._scan(rows.schema, [folder])
 
@@ -139,7 +141,7 @@ class Transaction(Snapshot):
             return self.append(name, rows)
         if len(table.upserts) >= MAX_UPSERTS or (table.upserts and table.key != list(key)):
             table = self.compact(name)
-        folder = self._write(name, rows.withColumn(_UPSERT_NUMBER, F.lit(len(table.upserts))))
+        folder = self._write(name, rows.withColumn(_GENERATION, F.lit(len(table.upserts) + 1)))
         upserts = [*table.upserts, folder]
         self.tables[name] = replace(table, schema=content.schema.jsonValue(), upserts=upserts, key=list(key))
         return self._scan(rows.schema, [folder])
@@ -168,7 +170,7 @@ class Transaction(Snapshot):
     def _merge_smaller_half(self, name: str, table: TableEntry) -> TableEntry:
         by_size = sorted(table.folders, key=lambda folder: files.size(self.spark, f"{self.root}/{folder}"))
         half = len(by_size) // 2
-        merged = self._write(name, self._scan(StructType.fromJson(table.schema), by_size[:half]))
+        merged = self._write(name, self._scan_with_history(table, by_size[:half]))
         return replace(table, folders=[*by_size[half:], merged])
 
     def _unpartitioned(self, name: str, rows: DataFrame) -> TableEntry:
@@ -262,6 +264,7 @@ class Warehouse:
 
             for sql_name, name in exposed.items():
                 if table := lasting.get(sql_name):
-                    catalog.point_at(self.spark, sql_name, f"{self.root}/{table.folders[0]}", work[name].schema)
+                    catalog.ensure_database_of(self.spark, sql_name, f"{self.root}/_catalog")
+                    catalog.point_at(self.spark, sql_name, f"{self.root}/{table.folders[0]}", table.columns)
                 else:
                     work[name].createOrReplaceTempView(sql_name)
