@@ -1,4 +1,4 @@
-"""Keeping the stored line and order facts in step with sales corrections, by reworking only the orders they touch."""
+"""Keeping the stored line and order facts in step with corrected and new lines, reworking only their orders."""
 
 from __future__ import annotations
 
@@ -48,27 +48,41 @@ def apply_corrections(warehouse: Warehouse, delivery: DataFrame, tax: DataFrame,
             return
         priced = mart.price_lines(winners, tax, coupons)
         work.upsert(LINES, priced.select(*mart.LINE_FACT_COLUMNS, F.col("is_deleted").alias(DELETED)), mart.LINE_KEY)
-        _extend_dimensions(work, winners.where("NOT is_deleted"))
+        _follow_lines(work, winners, added=winners.where("NOT is_deleted"))
 
-        reworked = _rework_orders(work, winners.select("transaction_id").distinct())
-        if ORDERS in work:
-            reworked = work.upsert(ORDERS, reworked, ["transaction_id"])
-        if ORDERS_BY_MONTH in work:
-            _restate_months(work, materialize(reworked))
+
+def append_lines(work: Transaction, priced: DataFrame) -> None:
+    """Add priced lines to the line fact, and bring the orders and any stored months and dimensions in step."""
+    appended = work.append(LINES, priced.select(*mart.LINE_FACT_COLUMNS))
+    _follow_lines(work, appended, added=priced)
+    if ORDERS not in work:
+        work.replace(ORDERS, mart.fact_orders(work[LINES]))
+
+
+def _follow_lines(work: Transaction, changed: DataFrame, added: DataFrame) -> None:
+    """Update the stored tables that derive from the lines, after some have ``changed`` and some of these were added."""
+    _extend_dimensions(work, added)
+    if ORDERS not in work and ORDERS_BY_MONTH not in work:
+        return
+    reworked = _rework_orders(work, changed.select("transaction_id").distinct())
+    reworked = work.upsert(ORDERS, reworked, ["transaction_id"]) if ORDERS in work else materialize(reworked)
+    if ORDERS_BY_MONTH in work:
+        _restate_months(work, reworked)
 
 
 def _extend_dimensions(work: Transaction, new_lines: DataFrame) -> None:
-    """Add the days and products that only the corrections know, so that no fact row is left without its dimension."""
+    """Add the days and products that only the new lines know, so that no fact row is left without its dimension."""
     dimensions = {"dim_date": (mart.dim_date, "date"), "dim_product": (mart.dim_product, "product_sku")}
     for name, (build, key) in dimensions.items():
         if name in work:
-            work.append(name, without_keys(build(new_lines), work[name].select(key)))
+            work.append(name, without_keys(build(new_lines), work[name].select(key).distinct()))
 
 
 def _rework_orders(work: Transaction, touched: DataFrame) -> DataFrame:
     """The touched orders as their stored lines now make them. One that has no lines left is marked ``DELETED``."""
-    regrouped = mart.orders_in_two_steps(work.read(LINES, touched))
-    return touched.join(regrouped, "transaction_id", "left").withColumn(DELETED, F.isnull("distinct_skus"))
+    regrouped = mart.orders_in_two_steps(work.read(LINES, touched)).withColumnRenamed("transaction_id", "regrouped_id")
+    matched = touched.join(regrouped, F.expr("transaction_id <=> regrouped_id"), "left").drop("regrouped_id")
+    return matched.withColumn(DELETED, F.isnull("distinct_skus"))
 
 
 def _restate_months(work: Transaction, reworked: DataFrame) -> None:
