@@ -11,6 +11,8 @@ import pytest
 from tests.shops import awkward_shop, line, write_shop
 from tests.support import ask, rows, run_all
 from tillbook.learning import CUTOFF, queries, recommendations
+from tillbook.learning.next_quarter import customer_value
+from tillbook.model.tables import Shop
 from tillbook.registry import all_queries
 
 # Each predictive query with the columns that only the past may influence.
@@ -103,6 +105,21 @@ def test_predicted_value_beats_the_mean_and_finds_the_best_customers(results_on,
     assert revenue_of_top_fifth("predicted_revenue") >= 0.9 * revenue_of_top_fifth("previous_revenue")
 
 
+def test_neither_a_reseller_nor_a_giant_order_upsets_the_values(spark, medium_dir):
+    orders = Shop(spark, medium_dir).orders()
+    unusual = spark.range(73_101).selectExpr(
+        "string(-id) AS transaction_id",
+        "IF(id = 0, 'one giant order', 'reseller') AS customer_id",
+        "date_add(DATE '2019-01-01', int(IF(id = 0, 600, id % 731))) AS transaction_date",
+        "CAST(IF(id = 0, 1e7, 50) AS DECIMAL(18,2)) AS order_revenue",
+        "false AS is_customer_id_conflicted",
+    )
+    scored = customer_value(orders.unionByName(unusual)).toPandas().set_index("customer_id").astype(float)
+    reseller, others = scored.loc["reseller"], scored.drop("reseller").sum()
+    assert reseller.predicted_revenue == pytest.approx(reseller.actual_revenue, rel=0.1)
+    assert 0.5 <= others.predicted_revenue / others.actual_revenue <= 2
+
+
 def test_segments_cover_the_scored_customers_and_keep_equals_together(results_on, folder):
     found = results_on(folder, "customer_segments")
     measures = ["recency_days", "frequency", "monetary"]
@@ -194,6 +211,15 @@ def test_the_forecast_beats_last_week(results_on, medium_dir):
     assert errors.forecast_revenue <= 0.95 * errors.naive_revenue
 
 
+def test_the_forecast_keeps_the_weekly_rhythm_and_ignores_one_outsized_day(spark, shop_of):
+    open_days = [day for day in pd.date_range("2019-01-01", "2020-10-28") if day.day_name() != "Sunday"]
+    sales = [line("o", day=f"{day:%m/%d/%Y}", price="100") for day in open_days]
+    folder = shop_of(online_sales=[*sales, line("o", day="9/28/2020", price="1000000")]).folder
+    found = queries.forecast_category_revenue(spark, folder)
+    for actual, forecast in rows(found, "actual_revenue", "forecast_revenue"):
+        assert forecast == pytest.approx(float(actual), abs=5)
+
+
 @pytest.fixture(scope="module")
 def other_future_dir(tmp_path_factory):
     """The dirty shop with many more sales from the cutoff on."""

@@ -14,6 +14,9 @@ from tillbook.storage.scratch import materialize
 # The weekday profile is blended with this many weeks of a flat one.
 _PRIOR_WEEKS = 4
 
+# For its level, a category's days count up to this quantile of its daily revenue.
+_USUAL_DAYS = 0.99
+
 
 def forecast_categories(
     priced: DataFrame, cutoff: date = CUTOFF, days: int = 28, half_life_days: float = 28
@@ -21,7 +24,7 @@ def forecast_categories(
     """Each category's revenue on the ``days`` from the cutoff: actual, naive (the last such weekday) and forecast.
 
     The forecast is the category's exponentially smoothed level times a weekday factor. Small categories are too
-    noisy to have factors of their own, so all share those of the whole shop.
+    noisy to have factors of their own, so all share those of the whole shop. Neither follows a single outsized day.
     """
     daily = materialize(
         priced.groupBy("product_category", F.datediff("transaction_date", F.lit(cutoff)).alias("day"))
@@ -33,8 +36,10 @@ def forecast_categories(
     # Days without sales have no row but count as 0, so the weights are summed over the calendar.
     weights = decay * (1 - decay**history_days) / (1 - decay)
 
-    categories = daily.groupBy("product_category").agg(
-        F.expr(f"sum(revenue * pow({decay}, -day)) FILTER (WHERE day < 0) / {weights} AS level"),
+    ceiling = f"percentile(IF(day < 0, revenue, NULL), {_USUAL_DAYS}) OVER (PARTITION BY product_category)"
+    capped = daily.selectExpr("*", f"least(revenue, {ceiling}) AS usual_revenue")
+    categories = capped.groupBy("product_category").agg(
+        F.expr(f"sum(usual_revenue * pow({decay}, -day)) FILTER (WHERE day < 0) / {weights} AS level"),
         F.expr("map_from_entries(collect_list((day, revenue)) FILTER (WHERE day >= -7)) AS around_cutoff"),
     )
     return (
@@ -52,8 +57,10 @@ def forecast_categories(
 
 def _weekday_profile(history: DataFrame) -> tuple[int, list[float]]:
     """The length of the history in days, and the factors of the seven weekdays, starting with that of the cutoff."""
-    per_weekday = (f"greatest(double(sum(revenue) FILTER (WHERE pmod(day, 7) = {day})), 0)" for day in range(7))
-    history_days, *totals = history.selectExpr("coalesce(-min(day), 1)", *per_weekday).first()
+    on_weekdays = [f"FILTER (WHERE pmod(day, 7) = {day})" for day in range(7)]
+    usual_totals = (f"greatest(median(revenue) {only} * count(*) {only}, 0)" for only in on_weekdays)
+    whole_shop = history.groupBy("day").agg(F.sum("revenue").alias("revenue"))
+    history_days, *totals = whole_shop.selectExpr("coalesce(-min(day), 1)", *usual_totals).first()
     mean = sum(totals) / history_days
     if not mean:
         return history_days, [1.0] * 7

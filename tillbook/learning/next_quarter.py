@@ -6,6 +6,7 @@ quarter on. They are generalised linear models, which Spark fits in a handful of
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
@@ -18,13 +19,12 @@ from tillbook.learning import CUTOFF
 from tillbook.model.mart import customer_orders
 from tillbook.storage.scratch import materialize
 
-_QUARTER_DAYS = 91
-
-# Orders per day. The 30 extra days keep a first order of last week from looking like a weekly habit.
+# Orders per day, and per quarter. The 30 extra days keep a first order of last week from looking like a weekly habit.
 _PACE = "orders / (age_days + 30)"
+_ORDERS_AT_PACE = f"91 * {_PACE}"
 
 # Logarithms keep a reseller with millions of orders from dominating the fit.
-_FEATURES = {
+_CHURN_FEATURES = {
     "log_recency": "ln(1 + recency_days)",
     "log_age": "ln(1 + age_days)",
     "log_orders": "ln(orders)",
@@ -33,9 +33,21 @@ _FEATURES = {
     "log_orders_overdue": f"ln(1 + {_PACE} * recency_days)",
 }
 
-# A customer's mean order value is blended with this many orders of the shop-wide mean.
+# For a large and steady buyer, all of these are small beside the orders of a quarter.
+_CHANGE_FEATURES = {
+    "orders_below_pace": f"{_ORDERS_AT_PACE} - quarter_orders",
+    "orders_in_doubt": f"{_ORDERS_AT_PACE} * (1 - 1 / (1 + {_PACE} * (recency_days - 1)))",
+    "log_orders_at_pace": f"ln(1 + {_ORDERS_AT_PACE})",
+    "log_quarter_orders": "ln(1 + quarter_orders)",
+    "log_orders": "ln(orders)",
+}
+
+# A customer's mean order value is blended with this many typical orders.
 _PRIOR_ORDERS = 5
 
+# A customer's largest order counts as this many typical ones at most. The rest is not expected to recur.
+_ONE_OFF_ORDERS = 50
+
 
 def customer_snapshots(orders: DataFrame, cutoff: date) -> DataFrame:
     """Each customer's past and next quarter as seen at the cutoff and, if ``is_training``, a quarter before it.
@@ -58,6 +70,7 @@ def customer_snapshots(orders: DataFrame, cutoff: date) -> DataFrame:
         F.count_if(during(-3, 0)).alias("quarter_orders"),
         F.count_if(during(-12, 0)).alias("year_orders"),
         total_or_zero(F.when(past, revenue)).alias("revenue"),
+        F.max(F.when(past, revenue)).alias("largest_order"),
         total_or_zero(F.when(during(-3, 0), revenue)).alias("previous_revenue"),
         F.count_if(during(0, 3)).alias("actual_orders"),
         total_or_zero(F.when(during(0, 3), revenue)).alias("actual_revenue"),
@@ -65,15 +78,11 @@ def customer_snapshots(orders: DataFrame, cutoff: date) -> DataFrame:
     return materialize(snapshots.where("orders > 0"))
 
 
-def _predict(snapshots: DataFrame, label: str, untrained: str, **model) -> DataFrame:
+def _predict(snapshots: DataFrame, label: str, features: Mapping[str, str], untrained: str, **model) -> DataFrame:
     """The customers at the cutoff with a ``prediction`` of the label, or ``untrained`` if none is a quarter old."""
-    prepared = snapshots.selectExpr(
-        "*",
-        f"double({label}) AS label",
-        f"ln({_PACE} * {_QUARTER_DAYS}) AS log_orders_at_own_pace",
-        *(f"{feature} AS {name}" for name, feature in _FEATURES.items()),
-    )
-    prepared = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(prepared)
+    named = (f"{feature} AS {name}" for name, feature in features.items())
+    prepared = snapshots.selectExpr("*", f"double({label}) AS label", *named)
+    prepared = VectorAssembler(inputCols=list(features), outputCol="features").transform(prepared)
     training, current = prepared.where("is_training"), prepared.where("NOT is_training")
     if training.isEmpty():
         return current.withColumn("prediction", F.expr(untrained))
@@ -85,7 +94,8 @@ def churn_probability(orders: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     scored = _predict(
         customer_snapshots(orders, cutoff),
         label="actual_orders = 0",
-        untrained="exp(-exp(log_orders_at_own_pace))",
+        features=_CHURN_FEATURES,
+        untrained=f"exp(-{_ORDERS_AT_PACE})",
         family="binomial",
     )
     return scored.selectExpr(
@@ -96,20 +106,28 @@ def churn_probability(orders: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
 def customer_value(orders: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """Each customer's revenue in the last quarter and in the next, actual and predicted.
 
-    A Poisson regression learns how far a customer's orders will depart from their own pace so far. The orders it
-    expects are valued at the customer's mean order value, drawn towards the shop's if there are few.
+    A linear regression learns how a customer's orders will differ from last quarter's. Errors count relative to the
+    customer's size, so that no reseller dominates the fit. The expected orders are valued at the customer's mean
+    order value, drawn towards the typical one if there are few.
     """
     snapshots = customer_snapshots(orders, cutoff)
     scored = _predict(
-        snapshots,
+        snapshots.withColumn("weight", F.expr(f"pow(1 + {_ORDERS_AT_PACE} + quarter_orders, -2)")),
         label="actual_orders",
-        untrained="exp(log_orders_at_own_pace)",
-        family="poisson",
-        offsetCol="log_orders_at_own_pace",
-    )
-    spent = "double(greatest(revenue, 0))"
-    shop_mean = snapshots.where("NOT is_training").selectExpr(f"sum({spent}) / sum(orders)").first()[0] or 0
-    order_value = f"({spent} + {_PRIOR_ORDERS * shop_mean}) / (orders + {_PRIOR_ORDERS})"
-    return scored.selectExpr(
-        "customer_id", "previous_revenue", "actual_revenue", f"prediction * {order_value} AS predicted_revenue"
+        features=_CHANGE_FEATURES,
+        untrained=_ORDERS_AT_PACE,
+        offsetCol="quarter_orders",
+        weightCol="weight",
     )
+    typical = _typical_order_value(snapshots.where("NOT is_training"))
+    one_off = F.greatest(F.col("largest_order") - _ONE_OFF_ORDERS * typical, F.lit(0))
+    recurring = F.greatest(F.col("revenue") - one_off, F.lit(0))
+    order_value = (recurring + _PRIOR_ORDERS * typical) / (F.col("orders") + _PRIOR_ORDERS)
+    predicted = F.greatest("prediction", F.lit(0)) * order_value
+    return scored.select("customer_id", "previous_revenue", "actual_revenue", predicted.alias("predicted_revenue"))
+
+
+def _typical_order_value(customers: DataFrame) -> float:
+    """The mean of a log-normal fitted to the customers' mean order values, which one outsized order barely moves."""
+    logs = customers.where("revenue > 0").selectExpr("ln(revenue / orders) AS value")
+    return logs.selectExpr("coalesce(exp(avg(value) + var_pop(value) / 2), 0)").first()[0]
