@@ -19,10 +19,10 @@ def parse_export_date(text: Column, strict: bool = False) -> Column:
 
     A well-formed day that doesn't exist, such as ``2/30/2019``, gives null too, or fails if ``strict``.
     """
-    year = F.substring_index(text, "/", -1)
-    month_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    year = F.substring(text, -4, 4)
+    month_day = F.replace(F.substring(text, 1, F.length(text) - len("/YYYY")), F.lit("/"), F.lit("-"))
     # Casting year-month-day takes half the time of a date pattern and throws nothing for bad days.
-    day = F.when(year != "0000", F.concat_ws("-", year, month_day).try_cast("date"))
+    day = F.when(~text.endswith("0000"), F.concat_ws("-", year, month_day).try_cast("date"))
     return F.when(text.rlike(_MONTH_DAY_YEAR), or_fail(day, text, "impossible date") if strict else day)
 
 

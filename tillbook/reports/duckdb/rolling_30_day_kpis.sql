@@ -1,4 +1,4 @@
-SELECT *, (round(10000 * revenue / nullif(100 * marketing_spend, 0)) / 100)::DECIMAL(18,2) AS roas
+SELECT *, (round(10000 * revenue::DECIMAL(38,2) / nullif(100 * marketing_spend, 0)) / 100)::DECIMAL(18,2) AS roas
 FROM (
   SELECT
     report_date,
