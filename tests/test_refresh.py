@@ -67,6 +67,22 @@ def test_the_list_of_queries_gives_their_purposes(capsys):
     assert "The headline figures" in capsys.readouterr().out
 
 
+def test_a_query_takes_parameters(run, tmp_path):
+    exports, output = write_shop(tmp_path, **sound_shop()), tmp_path / "scores"
+    assert run("query", "rfm_scores", exports, "--set", "as_of=2019-01-20", "--output", output) == 0
+    assert pq.read_table(output, columns=["customer_id", "recency_days"]).to_pydict() == {
+        "customer_id": ["1"],
+        "recency_days": [5],
+    }
+
+
+@pytest.mark.parametrize("assignment, complaint", [("as_of=1", "it takes: strict"), ("strict=maybe", "neither true")])
+def test_a_wrong_parameter_is_explained(capsys, assignment, complaint):
+    with pytest.raises(SystemExit):
+        main(["query", "stg_tax_amount", "nowhere", "--set", assignment])
+    assert complaint in capsys.readouterr().err
+
+
 def test_a_malformed_source_leaves_all_raw_tables_as_they_were(spark, tmp_path, warehouse):
     loading.load_raw(warehouse, read_sources(spark, write_csv_sources(tmp_path / "good", **sound_shop())))
     before = warehouse.snapshot().tables

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.changes import facts, feeds
 from tillbook.model.tables import Shop
 from tillbook.plans import loading, publishing, refresh
-from tillbook.registry import all_queries
+from tillbook.registry import all_queries, default_parameters, parse_parameters
 from tillbook.session import build_session
 from tillbook.sources.csv_files import write_csv
 from tillbook.sources.exports import read_delivery
@@ -96,7 +96,7 @@ def _unused(spark: SparkSession, given: Namespace) -> None:
 
 def _query(spark: SparkSession, given: Namespace) -> None:
     """Run one of the queries that "list" shows."""
-    _deliver(all_queries()[given.name](spark, given.folder), given)
+    _deliver(all_queries()[given.name](spark, given.folder, **given.parameters), given)
 
 
 def _sql(spark: SparkSession, given: Namespace) -> None:
@@ -131,6 +131,7 @@ _ARGUMENTS = {
     "--interval": dict(help='keep running with a batch this often, e.g. "1 minute", instead of ending when caught up'),
     "--files-per-batch": dict(type=int, default=FILES_PER_BATCH, help="default: %(default)s"),
     "--state-partitions": dict(type=int, help="fixed at the first start; default: the shuffle partitions"),
+    "--set": dict(action="append", default=[], metavar="NAME=VALUE", help="change a parameter of the query"),
     "--output": dict(help=f"write the whole result to this new folder instead of showing {SHOWN_ROWS} rows"),
     "--format": dict(choices=("parquet", "csv", "json", "orc"), default="parquet", help="default: %(default)s"),
 }
@@ -145,7 +146,7 @@ _COMMANDS = {
     "update-customers": (_update_customers, "delivery", "warehouse"),
     "stream": (_stream, "table", "landing", "warehouse", "--interval", "--files-per-batch", "--state-partitions"),
     "unused": (_unused, "warehouse"),
-    "query": (_query, "name", "folder", "--output", "--format"),
+    "query": (_query, "name", "folder", "--set", "--output", "--format"),
     "sql": (_sql, "statement", "folder", "--output", "--format"),
 }
 
@@ -154,11 +155,18 @@ def _purpose(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _list() -> None:
+    """List the ready-made queries with their purposes and parameters."""
+    for name, query in all_queries().items():
+        defaults = "".join(f" [{parameter}={value}]" for parameter, value in default_parameters(query).items())
+        print(f"{name:33}{_purpose(query)}{defaults}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as local[*]; default: what spark-submit was given")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    commands.add_parser("list", help="List the ready-made queries.")
+    commands.add_parser("list", help=_purpose(_list))
     for name, (run, *arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=_purpose(run), description=_purpose(run))
         command.set_defaults(run=run)
@@ -169,11 +177,16 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    given = _parser().parse_args(arguments)
+    parser = _parser()
+    given = parser.parse_args(arguments)
     if given.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:33}{_purpose(query)}")
+        _list()
         return 0
+    if given.command == "query":
+        try:
+            given.parameters = parse_parameters(all_queries()[given.name], given.set)
+        except ValueError as mistake:
+            parser.error(str(mistake))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     return given.run(build_session(given.master), given) or 0

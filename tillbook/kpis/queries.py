@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.kpis.definitions import kpi
+from tillbook.kpis.definitions import FIRST_PERIOD, kpi
 from tillbook.model.tables import Shop
 
 
@@ -33,9 +35,12 @@ def month1_retention_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi("month1_retention_trend", Shop(spark, data_dir).orders(revenue=False))
 
 
-def month1_retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def month1_retention_summary(
+    spark: SparkSession, data_dir: str, period_start: date = FIRST_PERIOD[0], period_end: date = FIRST_PERIOD[1]
+) -> DataFrame:
     """Average month-1 retention of the first half-year's cohorts and of all later ones."""
-    return kpi("month1_retention_summary", Shop(spark, data_dir).orders(revenue=False))
+    orders = Shop(spark, data_dir).orders(revenue=False)
+    return kpi("month1_retention_summary", orders, first_period=(period_start, period_end))
 
 
 def monthly_marketing_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,26 +1,29 @@
-"""Each model as a query on a data folder, with its default cutoff."""
+"""Each model as a query on a data folder. Only sales before its ``cutoff`` or ``as_of`` day inform it."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.learning import activity, attribution, forecast, next_quarter, recommendations, segments
+from tillbook.learning import CUTOFF, activity, attribution, forecast, next_quarter, recommendations, segments
 from tillbook.model.tables import Shop
+from tillbook.reports.customers import AS_OF
 
 
-def project_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_customer_activity(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How many of today's customers will be active or dormant in each of the next twelve months."""
-    return activity.project_activity(Shop(spark, data_dir).orders(revenue=False))
+    return activity.project_activity(Shop(spark, data_dir).orders(revenue=False), as_of)
 
 
-def churn_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_probability(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """How likely each customer is to buy nothing in the next quarter."""
-    return next_quarter.churn_probability(Shop(spark, data_dir).orders(revenue=False))
+    return next_quarter.churn_probability(Shop(spark, data_dir).orders(revenue=False), cutoff)
 
 
-def predict_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_customer_value(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each customer's predicted revenue in the next quarter."""
-    return next_quarter.customer_value(Shop(spark, data_dir).orders())
+    return next_quarter.customer_value(Shop(spark, data_dir).orders(), cutoff)
 
 
 def marketing_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,17 +32,17 @@ def marketing_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.attribute_revenue(shop.orders(), shop["fact_marketing_daily"])
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Five learned segments of customers who are alike in recency, frequency and money."""
-    return segments.customer_segments(Shop(spark, data_dir).orders())
+    return segments.customer_segments(Shop(spark, data_dir).orders(), as_of)
 
 
-def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_products(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Ten products that are new to each customer, to win a repeat order."""
     shop = Shop(spark, data_dir)
-    return recommendations.recommend(shop["stg_online_sales"], shop.orders(revenue=False))
+    return recommendations.recommend(shop["stg_online_sales"], shop.orders(revenue=False), cutoff)
 
 
-def forecast_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_category_revenue(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each category's daily revenue four weeks ahead, beside what happened."""
-    return forecast.forecast_categories(Shop(spark, data_dir).priced())
+    return forecast.forecast_categories(Shop(spark, data_dir).priced(), cutoff)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import importlib
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,3 +22,28 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, query in vars(module).items()
         if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def default_parameters(query: Callable) -> dict[str, Any]:
+    """The parameters that a query takes beyond session and folder, with their defaults."""
+    _, _, *parameters = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters}
+
+
+def parse_parameters(query: Callable, assignments: Iterable[str]) -> dict[str, Any]:
+    """Read ``name=value`` texts as keyword arguments for the query, each in the type of its default."""
+    defaults, parsed = default_parameters(query), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in defaults:
+            raise ValueError(f"{query.__name__} has no parameter {name}; it takes: {', '.join(defaults) or 'none'}")
+        parsed[name] = _parse(text, type(defaults[name]))
+    return parsed
+
+
+def _parse(text: str, kind: type) -> Any:
+    if kind is bool:
+        if text.lower() not in ("true", "false"):
+            raise ValueError(f"neither true nor false: {text!r}")
+        return text.lower() == "true"
+    return kind.fromisoformat(text) if issubclass(kind, date) else kind(text)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.kpis.definitions import FIRST_PERIOD
 from tillbook.model.tables import Shop
 from tillbook.reports import baskets, cube, customers, estimates, overview, retention, revenue
 from tillbook.storage.warehouse import Warehouse
@@ -58,9 +61,11 @@ def lifecycle_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.lifecycle_curve(Shop(spark, data_dir).orders(revenue=False))
 
 
-def month1_retention_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def month1_retention_lift(
+    spark: SparkSession, data_dir: str, period_start: date = FIRST_PERIOD[0], period_end: date = FIRST_PERIOD[1]
+) -> DataFrame:
     """How much better or worse later cohorts come back in their second month than those of the first half-year."""
-    return retention.month1_lift(Shop(spark, data_dir).orders(revenue=False))
+    return retention.month1_lift(Shop(spark, data_dir).orders(revenue=False), (period_start, period_end))
 
 
 def retention_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +95,9 @@ def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.repurchase_intervals(Shop(spark, data_dir).orders(revenue=False))
 
 
-def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_scores(spark: SparkSession, data_dir: str, as_of: date = customers.AS_OF) -> DataFrame:
     """Every customer scored from 1 to 5 on recency, frequency and money."""
-    return customers.rfm_scores(Shop(spark, data_dir).orders())
+    return customers.rfm_scores(Shop(spark, data_dir).orders(), as_of)
 
 
 def linked_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +105,9 @@ def linked_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.linked_clusters(Shop(spark, data_dir)["stg_online_sales"])
 
 
-def product_affinity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_affinity_pairs(spark: SparkSession, data_dir: str, min_orders: int = baskets.MIN_ORDERS) -> DataFrame:
     """Pairs of products that are bought together, with confidence and lift, for cross-selling."""
-    return baskets.affinity_pairs(Shop(spark, data_dir)["stg_online_sales"])
+    return baskets.affinity_pairs(Shop(spark, data_dir)["stg_online_sales"], min_orders)
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
