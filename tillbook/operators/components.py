@@ -18,6 +18,14 @@ from tillbook.storage.scratch import materialize
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For two columns of linked ids: each ``node`` linked to another, its ``component``'s least id and its ``size``."""
+    links = component_links(edges)
+    sizes = links.groupBy("anchor").agg(F.expr("count(*) + 1 AS size"))
+    members = salted_join(links, sizes, ["anchor"]).unionByName(sizes.withColumn("node", F.col("anchor")))
+    return members.selectExpr("node", "anchor AS component", "size")
+
+
+def component_links(edges: DataFrame) -> DataFrame:
+    """For two columns of linked ids: each ``node`` but the least of its component, and that one as ``anchor``."""
     # Throughout, a link leads from a node to a smaller one, its anchor.
     directed = edges.toDF("one", "other").selectExpr("greatest(one, other) AS node", "least(one, other) AS anchor")
     links = materialize(directed.where("node != anchor").distinct())
@@ -25,9 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not settled:
         links = materialize(_small_star(_large_star(links, hubs), hubs))
         settled, hubs = _inspect(links)
-    sizes = links.groupBy("anchor").agg(F.expr("count(*) + 1 AS size"))
-    members = salted_join(links, sizes, ["anchor"], hot=hubs).unionByName(sizes.withColumn("node", F.col("anchor")))
-    return members.selectExpr("node", "anchor AS component", "size")
+    return links
 
 
 def _inspect(links: DataFrame) -> tuple[bool, HotKeys]:

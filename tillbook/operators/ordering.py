@@ -28,8 +28,13 @@ def running_totals(
     This equals a window over the whole group, but runs in one task per slice: each slice is summed on its own and
     then raised by the sum of the slices before it. ``order`` must leave no ties within a group.
     """
-    sliced = ordered_slices(rows, [*within, *order])
+    return totals_over_slices(ordered_slices(rows, [*within, *order]), order, amounts, within).drop(SLICE)
 
+
+def totals_over_slices(
+    sliced: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column], within: Sequence[str] = ()
+) -> DataFrame:
+    """``running_totals`` for rows that already have their ``SLICE``, which they keep for further totals."""
     all_slices = Window.partitionBy(*within)
     earlier_slices = all_slices.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sliced.groupBy(*within, SLICE).agg(
@@ -43,4 +48,4 @@ def running_totals(
         for name, amount in amounts.items()
     }
     joined = sliced.join(offsets, [*within, SLICE])
-    return joined.withColumns(running).drop(SLICE, *(f"_before_{name}" for name in amounts))
+    return joined.withColumns(running).drop(*(f"_before_{name}" for name in amounts))

@@ -45,9 +45,19 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     """Estimate the hot keys from a sample, now, in one pass over the key columns. Each sampled row earns a shard."""
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / HOT_ROWS)
     counts = rows.select(*key).sample(fraction, seed=0).groupBy(key_hash(key)).count()
-    hottest = counts.where(F.col("count") > HOT_ROWS * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    most_shards = _SHARDS_PER_TASK * _shuffle_tasks(rows)
-    return HotKeys({hashed: min(count, most_shards) for hashed, count in hottest.collect()})
+    return _hottest(counts.where(F.col("count") > HOT_ROWS * fraction))
+
+
+def counted_hot_keys(groups: DataFrame, key: Sequence[str], size: str) -> HotKeys:
+    """The hot keys among groups whose number of rows is already known, in column ``size``."""
+    shards = F.ceil(F.col(size) * min(1.0, _SAMPLED_PER_HOT_KEY / HOT_ROWS))
+    return _hottest(groups.where(F.col(size) > HOT_ROWS).select(key_hash(key), shards))
+
+
+def _hottest(wanted_shards: DataFrame) -> HotKeys:
+    hottest = wanted_shards.toDF("key_hash", "shards").orderBy(F.desc("shards")).limit(MAX_HOT_KEYS)
+    most_shards = _SHARDS_PER_TASK * _shuffle_tasks(wanted_shards)
+    return HotKeys({hashed: min(shards, most_shards) for hashed, shards in hottest.collect()})
 
 
 def _shuffle_tasks(rows: DataFrame) -> int:

@@ -46,13 +46,13 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, location: str, text: str) -> None:
+def create(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is an error."""
     unfinished = f"{location}.{uuid.uuid4().hex}.tmp"
     system, path = _locate(spark, unfinished)
     stream = system.create(path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     rename(spark, unfinished, location)

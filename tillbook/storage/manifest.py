@@ -51,7 +51,7 @@ def _location(root: str, number: int) -> str:
 
 def write_manifest(spark: SparkSession, root: str, manifest: Manifest) -> None:
     """Store the manifest. It appears whole or not at all, and its number must be unused."""
-    files.create_text(spark, _location(root, manifest.number), json.dumps(asdict(manifest)))
+    files.create(spark, _location(root, manifest.number), json.dumps(asdict(manifest)).encode())
 
 
 def latest_manifest(spark: SparkSession, root: str, known: Manifest) -> Manifest:

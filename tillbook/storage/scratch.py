@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,6 +32,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, now, and cut their lineage with a reliable checkpoint."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows once, now, and cut their lineage with a reliable checkpoint.
+
+    Nothing can need the shuffles behind a checkpoint again, so they are freed at once unless the session objects.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    if spark.conf.get(_FREE_SHUFFLES_SETTING, None) is not None:
+        return rows.checkpoint()
+    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        return rows.checkpoint()
+    finally:
+        spark.conf.unset(_FREE_SHUFFLES_SETTING)
