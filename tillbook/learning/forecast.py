@@ -14,17 +14,15 @@ from tillbook.storage.scratch import materialize
 # The weekday profile is blended with this many weeks of a flat one.
 _PRIOR_WEEKS = 4
 
-# For its level, a category's days count up to this quantile of its daily revenue.
-_USUAL_DAYS = 0.99
-
 
 def forecast_categories(
-    priced: DataFrame, cutoff: date = CUTOFF, days: int = 28, half_life_days: float = 28
+    priced: DataFrame, cutoff: date = CUTOFF, days: int = 28, half_life_days: float = 28, usual_days: float = 0.99
 ) -> DataFrame:
     """Each category's revenue on the ``days`` from the cutoff: actual, naive (the last such weekday) and forecast.
 
     The forecast is the category's exponentially smoothed level times a weekday factor. Small categories are too
-    noisy to have factors of their own, so all share those of the whole shop. Neither follows a single outsized day.
+    noisy to have factors of their own, so all share those of the whole shop. Neither follows a single outsized day:
+    for the level, a day counts up to the ``usual_days`` quantile of its category's days, so 1 counts all in full.
     """
     daily = materialize(
         priced.groupBy("product_category", F.datediff("transaction_date", F.lit(cutoff)).alias("day"))
@@ -36,7 +34,7 @@ def forecast_categories(
     # Days without sales have no row but count as 0, so the weights are summed over the calendar.
     weights = decay * (1 - decay**history_days) / (1 - decay)
 
-    ceiling = f"percentile(IF(day < 0, revenue, NULL), {_USUAL_DAYS}) OVER (PARTITION BY product_category)"
+    ceiling = f"percentile(IF(day < 0, revenue, NULL), {usual_days}) OVER (PARTITION BY product_category)"
     capped = daily.selectExpr("*", f"least(revenue, {ceiling}) AS usual_revenue")
     categories = capped.groupBy("product_category").agg(
         F.expr(f"sum(usual_revenue * pow({decay}, -day)) FILTER (WHERE day < 0) / {weights} AS level"),

@@ -45,9 +45,6 @@ _CHANGE_FEATURES = {
 # A customer's mean order value is blended with this many typical orders.
 _PRIOR_ORDERS = 5
 
-# A customer's largest order counts as this many typical ones at most. The rest is not expected to recur.
-_ONE_OFF_ORDERS = 50
-
 
 def customer_snapshots(orders: DataFrame, cutoff: date) -> DataFrame:
     """Each customer's past and next quarter as seen at the cutoff and, if ``is_training``, a quarter before it.
@@ -103,12 +100,13 @@ def churn_probability(orders: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     )
 
 
-def customer_value(orders: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
+def customer_value(orders: DataFrame, cutoff: date = CUTOFF, one_off_orders: float = 50.0) -> DataFrame:
     """Each customer's revenue in the last quarter and in the next, actual and predicted.
 
     A linear regression learns how a customer's orders will differ from last quarter's. Errors count relative to the
     customer's size, so that no reseller dominates the fit. The expected orders are valued at the customer's mean
-    order value, drawn towards the typical one if there are few.
+    order value, drawn towards the typical one if there are few. The largest order counts as ``one_off_orders`` typical
+    ones at most, as the rest of it is not expected to recur.
     """
     snapshots = customer_snapshots(orders, cutoff)
     scored = _predict(
@@ -120,7 +118,7 @@ def customer_value(orders: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
         weightCol="weight",
     )
     typical = _typical_order_value(snapshots.where("NOT is_training"))
-    one_off = F.greatest(F.col("largest_order") - _ONE_OFF_ORDERS * typical, F.lit(0))
+    one_off = F.greatest(F.col("largest_order") - one_off_orders * typical, F.lit(0))
     recurring = F.greatest(F.col("revenue") - one_off, F.lit(0))
     order_value = (recurring + _PRIOR_ORDERS * typical) / (F.col("orders") + _PRIOR_ORDERS)
     predicted = F.greatest("prediction", F.lit(0)) * order_value
