@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.ui.retainedStages": "5000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[4]", settings)
@@ -28,14 +29,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_dir(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

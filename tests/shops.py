@@ -68,7 +68,7 @@ def raw_frame(spark, name, rows):
 
 
 def write_shop(folder, **tables):
-    """Write all eight deliveries as Parquet exports, empty where no rows are given, and return the folder."""
+    """Write all deliveries as Parquet exports, empty where no rows are given, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
@@ -101,7 +101,7 @@ BAD_NUMBERS = ['""', " 1", "1.", ".5", "1e3", "two", "2147483648", "1.23456", "
 
 
 def awkward_shop(seed, orders=400):
-    """All eight deliveries, dense with nulls, blanks, repeats, ties, conflicts and edge values."""
+    """All deliveries, dense with nulls, blanks, repeats, ties, conflicts and edge values."""
     chance = random.Random(seed)
     pick = chance.choice
 
@@ -137,6 +137,9 @@ def awkward_shop(seed, orders=400):
         days, times = ["2019-02-03", "2019-07-05", "2020-03-01", "2020-12-31"], ["00:00", "00:00:01", "18:30"]
         return f"{pick(days)} {pick(times)}"
 
+    def rate_change(change_id):
+        return change_id, datetime.fromisoformat(moment()), datetime.fromisoformat(moment())
+
     def record(flawed):
         fields = [pick(GOOD_NUMBERS if 6 <= position < 9 else RECORD_FIELDS) for position in range(10)]
         if flawed:
@@ -181,4 +184,13 @@ def awkward_shop(seed, orders=400):
             ]
         ),
         "customer_updates": with_copies([(n, datetime.fromisoformat(moment()), *person()) for n in range(150)]),
+        "tax_changes": with_copies(
+            [(*rate_change(n), mostly(pick(CATEGORIES)), pick(["5%", " 7 %", "exempt", None])) for n in range(12)]
+        ),
+        "coupon_changes": with_copies(
+            [
+                (*rate_change(n), mostly(pick(months)), mostly(pick(CATEGORIES)), pick("XZ"), pick(["10", "0.5", None]))
+                for n in range(40)
+            ]
+        ),
     }

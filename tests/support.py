@@ -1,7 +1,9 @@
 """Comparing results with plain SQL, running many small jobs at once, and looking at plans."""
 
+import uuid
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import duckdb
 
@@ -94,3 +96,21 @@ def executed_plan(frame):
     """Run the frame and return the physical plan that adaptive execution settled on."""
     frame.collect()
     return physical_plan(frame).split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def row_traffic(spark):
+    """Counts the rows that the jobs of the block have ``read``, ``shuffled`` and ``written``."""
+    context, counts = spark.sparkContext._jsc.sc(), Counter()
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "measured")
+    try:
+        yield counts
+    finally:
+        context.clearJobGroup()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(stage):
+            done = context.statusStore().lastStageAttempt(stage)
+            counts.update(read=done.inputRecords(), shuffled=done.shuffleWriteRecords(), written=done.outputRecords())

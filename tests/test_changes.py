@@ -8,10 +8,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.shops import correction, line, raw_frame
-from tests.support import ask, assert_same, expected, in_order, rows
+from tests.support import ask, assert_same, expected, in_order, physical_plan, row_traffic, rows
 from tillbook.changes import facts, queries
 from tillbook.changes.feeds import CUSTOMER_UPDATES, SALES_CORRECTIONS, merge, rejected_table
-from tillbook.model.tables import Shop
+from tillbook.kpis.definitions import kpi
+from tillbook.model.mart import price_lines
+from tillbook.model.tables import MODEL, Shop
+from tillbook.operators import joins
+from tillbook.plans import building, loading, publishing, updating
+from tillbook.registry import all_queries
 
 
 def newer_then_older_then_newer(changes):
@@ -67,7 +72,6 @@ def test_corrections_rework_only_their_orders_and_months(spark, shop_of, warehou
         return warehouse.snapshot().tables
 
     facts.store_facts(warehouse, shop[facts.LINES])
-    facts.close_months(warehouse)
     at_close = warehouse.snapshot().tables
     corrected = deliver(*changes)
 
@@ -78,17 +82,77 @@ def test_corrections_rework_only_their_orders_and_months(spark, shop_of, warehou
         ("settled", date(2019, 6, 5), 20, 1),
         ("untouched", date(2019, 1, 5), 10, 1),
     ]
-    assert rows(warehouse[facts.ORDERS_BY_MONTH].drop(facts.MONTH)) == rows(orders)
-    (written,) = corrected[facts.ORDERS].upserts
-    assert ("untouched",) not in rows(spark.read.parquet(f"{warehouse.root}/{written}"), "transaction_id")
-    kept = set(at_close[facts.ORDERS_BY_MONTH].folders) & set(corrected[facts.ORDERS_BY_MONTH].folders)
-    assert sorted(folder[-10:] for folder in kept) == ["2019-01-01", "2019-04-01"]
+    assert "Join" not in physical_plan(kpi("exec_kpis", orders))
+    for name, months in {facts.ORDERS: ["2019-01-01", "2019-04-01"], facts.LINES: ["2019-01-01"]}.items():
+        assert sorted(folder[-10:] for folder in set(at_close[name].folders) & set(corrected[name].folders)) == months
 
     replayed = deliver(*changes, correction(0, "2019-12-31", line("cancelled")))
-    for name in (facts.LINES, facts.ORDERS, facts.ORDERS_BY_MONTH):
+    for name in (facts.LINES, facts.ORDERS):
         assert replayed[name] == corrected[name]
 
 
+def test_a_delivery_too_large_to_broadcast_shuffles_no_history(spark, shop_of, warehouse, configure, monkeypatch):
+    shop = shop_of(online_sales=[line("0")])
+    lookups = shop["stg_tax_amount"], shop["stg_discount_coupon"]
+    history = shop["stg_online_sales"].withColumn("transaction_id", F.explode(F.sequence(F.lit(1), F.lit(50_000))))
+    history = history.withColumn("transaction_id", F.col("transaction_id").cast("string"))
+    facts.store_facts(warehouse, price_lines(history, *lookups))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    changes = [correction(n, "2020-01-01", line(str(n), price="20")) for n in range(1, 11)]
+    with row_traffic(spark) as traffic:
+        facts.apply_corrections(warehouse, raw_frame(spark, "sales_corrections", changes), *lookups)
+    assert traffic["read"] > 50_000 and 0 < traffic["shuffled"] < 500
+    assert rows(warehouse[facts.ORDERS].groupBy("order_revenue").count()) == [(10, 49_990), (20, 10)]
+
+
+def test_rate_changes_in_any_order_give_one_result(spark, awkward_dir, warehouse):
+    shop = Shop(spark, awkward_dir)
+    facts.store_facts(warehouse, shop[facts.LINES])
+    for arrival in ("year(effective_at) > 2019", "year(effective_at) = 2019", "true"):
+        before = warehouse.snapshot().tables
+        updating.apply_feeds(warehouse, {name: shop[name].where(arrival) for name in ("tax_changes", "coupon_changes")})
+    assert warehouse.snapshot().tables[facts.LINES] == before[facts.LINES]
+    wanted_lines = expected(awkward_dir, "fact_sales_line__repriced")
+    assert_same(warehouse[facts.LINES].select(wanted_lines.column_names).toArrow(), wanted_lines)
+    assert_same(warehouse[facts.ORDERS].toArrow(), expected(awkward_dir, "fact_orders__repriced"))
+
+
+def test_a_rate_change_by_hand(spark, shop_of, warehouse):
+    sales = [line("early", day="1/5/2019"), line("same day", day="2/5/2019"), *[line("twice", day="2/6/2019")] * 2]
+    shop = shop_of(
+        online_sales=sales,
+        tax_amount=[("Garden", "10%"), ("Garden", "20%")],
+        tax_changes=[(1, datetime(2019, 2, 5, 12), datetime(2019, 3, 1), "Garden", "50%")],
+        sales_corrections=[correction(1, "2020-01-01", line("added later", day="3/1/2019"))],
+    )
+    facts.store_facts(warehouse, shop[facts.LINES])
+    january, _ = warehouse.snapshot().tables[facts.LINES].folders
+    for feed in ("tax_changes", "sales_corrections"):
+        updating.apply_feeds(warehouse, {feed: shop[feed]}, lookups=shop)
+    revenues = {"early": 23, "same day": 23, "twice": 30, "added later": 15}
+    assert dict(rows(warehouse[facts.ORDERS], "transaction_id", "order_revenue")) == revenues
+    assert january in warehouse.snapshot().tables[facts.LINES].folders
+
+
+def test_after_all_feeds_and_their_replay_everything_equals_a_fresh_build(spark, awkward_dir, warehouse):
+    shop = Shop(spark, awkward_dir)
+    loading.load_raw(warehouse, shop)
+    building.resume(warehouse)
+    publishing.publish_tables(warehouse)
+    feeds = {name: shop[name] for name in ("sales_csv_records", "sales_corrections", "customer_updates")}
+    updating.apply_feeds(warehouse, feeds)
+    once = warehouse.snapshot().tables
+    updating.apply_feeds(warehouse, feeds)
+    assert all(warehouse.snapshot().tables[name] == once[name] for name in ["online_sales", *MODEL])
+
+    for name in ("dim_date", "dim_product", "fact_sales_line", "fact_orders"):
+        assert_same(spark.table(name).toArrow(), expected(awkward_dir, f"{name}__merged"))
+    for name in ("invoice_breakdown", "coupon_effectiveness", "top_products_by_month", "shop_overview"):
+        assert_same(all_queries()[name](spark, warehouse.root).toArrow(), expected(awkward_dir, f"{name}__merged"))
+
+
 def test_the_history_of_a_customer_who_fills_several_slices(spark, shop_of, as_on_a_cluster):
     places = ["Ash"] * 60 + [None] * 3 + ["Elm", "Ash"] * 10 + [None] * 50 + ["Oak"]
     updates = [(n, datetime(2019, 1, 1) + timedelta(hours=n), "7", "F", place, 1) for n, place in enumerate(places)]

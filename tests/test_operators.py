@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import in_order, rows
-from tillbook.operators import itemsets, skew
+from tillbook.operators import itemsets, joins, key_sets, relations, skew
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import salted_join
 from tillbook.operators.ordering import running_totals
-from tillbook.operators.relations import small_frame
+from tillbook.operators.relations import repeat_rows, small_frame
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -36,6 +36,27 @@ def test_copies_of_one_row_are_joined_in_several_tasks(spark, skewed):
     assert len(tasks) > 1
 
 
+def test_copies_that_a_shuffle_brought_together_are_spread_again(spark, skewed):
+    joined = salted_join(skewed.repartition("key"), spark.range(600).toDF("key"), ["key"])
+    tasks = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.key == 0)
+    assert tasks.total() == 200 and max(tasks.values()) < 70
+
+
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
+def test_a_key_set_divides_rows_exactly(spark, skewed, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    listed = [None, 0, 0, 2, -1]
+    keys, given = key_sets.KeySet(small_frame(spark, zip(listed), "key long")), rows(skewed)
+    assert rows(keys.matching(skewed)) == [row for row in given if row[0] in listed]
+    assert rows(keys.others(skewed)) == [row for row in given if row[0] not in listed]
+
+
+def test_rows_are_repeated_in_batches(spark, monkeypatch):
+    monkeypatch.setattr(relations, "_COPIES_AT_ONCE", 3)
+    counted = small_frame(spark, [("none", 0), ("three", 3), ("seven", 7)], "name string, copies long")
+    assert Counter(rows(repeat_rows(counted, "copies"))) == {("three",): 3, ("seven",): 7}
+
+
 def test_all_rows_count_as_hot_when_the_hot_keys_are_too_many_to_list(skewed, monkeypatch):
     assert skewed.where(skew.hot_keys(skewed, ["key"]).may_include(["key"])).count() == 240
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
@@ -82,4 +103,11 @@ def test_frequent_sets_are_exact_with_baskets_in_several_pieces(spark, monkeypat
 def test_a_basket_with_every_item_confirms_pairs_without_listing_its_own(spark):
     everything = spark.range(50_000).selectExpr("-1L AS basket", "id AS item", "50000 AS size")
     ordinary = spark.range(8).selectExpr("id div 2 AS basket", "id % 2 AS item", "2 AS size")
-    assert rows(itemsets.frequent_pairs(itemsets.pack(everything.union(ordinary)), 5)) == [(0, 1, 5)]
+    singles = spark.range(200_000).selectExpr("id + 10 AS basket", "id div 4 AS item", "1 AS size")
+    assert rows(itemsets.frequent_pairs(itemsets.pack(everything.union(ordinary).union(singles)), 5)) == [(0, 1, 5)]
+
+
+def test_items_that_are_sold_once_make_no_pairs(spark):
+    packed = itemsets.pack(spark.range(5000).selectExpr("id div 250 AS basket", "id AS item", "250 AS size"))
+    pairs, _ = itemsets._pairs(packed, 5)
+    assert pairs.isEmpty()

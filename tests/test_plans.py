@@ -7,15 +7,22 @@ import pytest
 
 from tests.support import executed_plan
 from tillbook.kpis.definitions import kpi
-from tillbook.model.tables import STAGING, Shop
+from tillbook.model.mart import LINE_FACT_COLUMNS
+from tillbook.model.tables import MODEL, STAGING, Shop
 from tillbook.operators import joins
+from tillbook.operators.key_sets import KeySet
 from tillbook.registry import all_queries
 
 
 @pytest.fixture
 def plan_of(spark, small_dir, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
-    return lambda name: executed_plan(all_queries()[name](spark, small_dir))
+
+    def plan(name):
+        frame = Shop(spark, small_dir)[name] if name in MODEL else all_queries()[name](spark, small_dir)
+        return executed_plan(frame.select(*LINE_FACT_COLUMNS) if name == "fact_sales_line" else frame)
+
+    return plan
 
 
 def shuffles(plan):
@@ -31,6 +38,13 @@ def test_orders_take_one_shuffle(plan_of):
     assert shuffles(plan_of("fact_orders")) == ["hashpartitioning"]
 
 
+def test_a_lookup_of_many_rows_is_not_broadcast_however_well_it_compresses(spark, warehouse, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keys = warehouse.store("keys", spark.range(joins.BROADCAST_ROWS + 1).selectExpr("7L AS id"))
+    assert "Broadcast" not in executed_plan(joins.join_lookup(spark.range(9), keys, ["id"], "left_semi"))
+    assert not re.search("Broadcast.*LeftSemi", executed_plan(KeySet(keys).matching(spark.range(9))))
+
+
 def test_lookups_are_broadcast_only_while_they_are_small(plan_of, monkeypatch):
     assert plan_of("invoice_breakdown").count("BroadcastHashJoin") == 2
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
@@ -61,13 +75,11 @@ def test_the_conflict_filter_reaches_the_stored_orders(spark, small_dir, warehou
 def test_copies_of_a_stored_row_are_looked_up_and_superseded_in_several_tasks(
     spark, warehouse, as_on_a_cluster, monkeypatch
 ):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    with warehouse.transaction() as work:
-        work.replace("table", spark.range(0, 600, numPartitions=4).selectExpr("IF(id % 3 = 0, NULL, id) AS key"))
-        looked_up = work.read("table", spark.sql("VALUES (NULL), (1L) AS keys(key)"))
-        work.upsert("table", spark.range(5).toDF("key"), ["key"])
-    for frame in (looked_up, warehouse["table"]):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    table = warehouse.store("table", spark.range(0, 600, numPartitions=4).selectExpr("IF(id % 3 = 0, NULL, id) AS key"))
+    looked_up = KeySet(spark.sql("VALUES (NULL), (1L) AS keys(key)")).matching(table)
+    assert "SortMergeJoin" in executed_plan(looked_up)
+    for frame in (looked_up, KeySet(spark.range(5).toDF("key")).others(table)):
         placed = frame.selectExpr("key", "spark_partition_id() AS task").collect()
         copies_per_task = Counter(task for key, task in placed if key is None)
-        assert "SortMergeJoin" in executed_plan(frame)
         assert copies_per_task.total() == 200 and max(copies_per_task.values()) <= 100

@@ -1,5 +1,6 @@
 """Loading, building, resuming, gating and publishing, through the command line where it has a command for them."""
 
+from datetime import timedelta
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -7,12 +8,15 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tests.shops import correction, line, sound_shop, write_csv_sources, write_shop
+from tests.shops import arrow_table, correction, line, sound_shop, write_csv_sources, write_shop
 from tests.support import rows
 from tillbook.cli import main
 from tillbook.kpis.definitions import FACTS, KPIS
-from tillbook.model.tables import MODEL, PRIMARY_KEYS, STAGING, Shop
-from tillbook.plans import building, loading, publishing, refresh
+from tillbook.model.tables import MART, MODEL, STAGING, Shop
+from tillbook.plans import building, loading, publishing, refresh, updating
+from tillbook.quality import screening
+from tillbook.quality.checks import referential_integrity
+from tillbook.reports import queries as reports
 from tillbook.sources.csv_files import read_sources
 from tillbook.sources.schemas import SOURCES
 from tillbook.storage.warehouse import Transaction, Warehouse
@@ -87,17 +91,74 @@ def test_a_malformed_source_leaves_all_raw_tables_as_they_were(spark, tmp_path,
     loading.load_raw(warehouse, read_sources(spark, write_csv_sources(tmp_path / "good", **sound_shop())))
     before = warehouse.snapshot().tables
     broken = write_csv_sources(tmp_path / "bad", **sound_shop() | {"customer_data": [("1", "F", "Ash", "long")]})
-    with pytest.raises(Py4JJavaError, match="customer_data.csv"):
+    with pytest.raises((Py4JJavaError, PySparkException), match="customer_data.csv"):
         loading.load_raw(warehouse, read_sources(spark, broken))
     assert warehouse.snapshot().tables == before
 
 
-def test_a_file_with_one_bad_record_is_reported_and_not_loaded(run, tmp_path, warehouse, caplog):
+def sales_files(**texts):
+    records = [(f"{name}.csv", number, text) for name in texts for number, text in enumerate(texts[name], 1)]
+    return [(n, *record) for n, record in enumerate(records)]
+
+
+def test_reruns_leave_no_extra_rows_on_disk(spark, shop_of, tmp_path):
+    shop = shop_of(**sound_shop(), sales_corrections=[correction(1, "2019-03-01", line("o1", price="11"))])
+    warehouse = Warehouse(spark, tmp_path, grace=timedelta(0))
+
+    def rows_on_disk_after_a_rebuild():
+        loading.load_raw(warehouse, shop)
+        building.resume(warehouse)
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+
+    first, second = rows_on_disk_after_a_rebuild(), rows_on_disk_after_a_rebuild()
+    updating.apply_feeds(warehouse, {"sales_corrections": shop["sales_corrections"]})
+    assert first == second == rows_on_disk_after_a_rebuild()
+    assert warehouse.unused_folders() == []
+
+
+def test_corrections_streams_and_deliveries_leave_one_revenue(spark, run, shop_of, tmp_path, warehouse):
+    loading.load_raw(warehouse, shop_of(**sound_shop()))
+    building.resume(warehouse)
+    sale = "1,o1,1/15/2019,C,thing,Garden,1,{},0,No".format
+    first = shop_of(
+        sales_corrections=[correction(1, "2019-03-01", line("o3", "2", "2/1/2019", price="8"))],
+        sales_csv_records=sales_files(a=["header", sale(100)], b=["header", sale("many")]),
+    )
+    second = shop_of(sales_csv_records=sales_files(a=["header", sale(100)], b=["header", sale(1000)]))
+    (tmp_path / "landing").mkdir()
+    pq.write_table(arrow_table("online_sales", [line("o9", price="10000")]), tmp_path / "landing" / "new.parquet")
+
+    assert run("correct-sales", f"{first.folder}/sales_corrections.parquet", warehouse.root) == 0
+    assert run("stream", "fact_sales_line", tmp_path / "landing", warehouse.root) == 0
+    for delivery, refused in ((first, [("b.csv",)]), (second, [])):
+        assert run("load-records", f"{delivery.folder}/sales_csv_records.parquet", warehouse.root) == 0
+        assert rows(warehouse[loading.REFUSED_FILES], "file_name") == refused
+
+    revenues = [
+        reports.invoice_breakdown(spark, warehouse.root).select("revenue"),
+        reports.shop_overview(spark, warehouse.root).select("invoiced_revenue"),
+        warehouse["fact_sales_line"].select("invoice_value"),
+        warehouse["fact_orders"].select("order_revenue"),
+    ]
+    assert {sum(amount for (amount,) in amounts.collect()) for amounts in revenues} == {Decimal("11144.50")}
+    assert warehouse["online_sales"].count() == warehouse["stg_online_sales"].count() == 6
+
+
+def test_a_mart_built_after_quarantine_passes_every_check(spark, run, awkward_dir, warehouse):
+    loading.load_raw(warehouse, Shop(spark, awkward_dir))
+    assert run("resume", warehouse.root, "--quarantine") == 0
+    assert rows(warehouse[refresh.VERDICTS].groupBy("check_status").count()) == [("PASS", 25)]
+    quarantined = warehouse[screening.quarantined("stg_online_sales")]
+    reasons = {"null_key", "repeated_key", "surplus_copy", *screening.FAULTS["stg_online_sales"]}
+    assert {reason for (reason,) in rows(quarantined, "reason")} == reasons
+    together = warehouse[screening.accepted("stg_online_sales")].union(quarantined.drop("reason"))
+    assert rows(together) == rows(warehouse["stg_online_sales"])
+
+
+def test_a_file_with_one_bad_record_is_reported_and_not_loaded(shop_of, warehouse, caplog):
     good = "c,t,day,sku,thing,Toys,1,2,3,Used"
-    texts = {"sound.csv": ["header", good, good], "flawed.csv": ["header", good, "header"]}
-    records = [(name, number, text) for name in texts for number, text in enumerate(texts[name], 1)]
-    folder = write_shop(tmp_path / "in", sales_csv_records=[(n, *record) for n, record in enumerate(records)])
-    assert run("load-records", f"{folder}/sales_csv_records.parquet", warehouse.root) == 0
+    shop = shop_of(sales_csv_records=sales_files(sound=["header", good, good], flawed=["header", good, "header"]))
+    loading.load_sales_files(warehouse, shop["sales_csv_records"])
     assert rows(warehouse[loading.DELIVERED_SALES], "file_name") == [("sound.csv",)] * 2
     assert rows(warehouse[loading.REFUSED_FILES]) == [("flawed.csv", 2, 1, 3, "REFUSED")]
     assert "refused 1 sales files" in caplog.text
@@ -113,11 +174,11 @@ def test_resuming_redoes_the_interrupted_table_and_no_finished_one(spark, shop_o
     raw = shop_of(**sound_shop()).raw_tables()
     replace = Transaction.replace
 
-    def die_halfway_through_the_orders(work, name, table):
+    def die_halfway_through_the_orders(work, name, table, partition_by):
         if name == "fact_orders":
-            replace(work, name, table.limit(1))
+            replace(work, name, table.limit(1), partition_by)
             raise SystemExit
-        return replace(work, name, table)
+        return replace(work, name, table, partition_by)
 
     with monkeypatch.context() as patch, pytest.raises(SystemExit):
         patch.setattr(Transaction, "replace", die_halfway_through_the_orders)
@@ -136,9 +197,13 @@ def test_resuming_redoes_the_interrupted_table_and_no_finished_one(spark, shop_o
 
 
 def test_a_refused_build_names_its_tables_and_changes_nothing(spark, run, tmp_path, warehouse, caplog):
-    assert run("promote", write_shop(tmp_path / "sound", **sound_shop()), warehouse.root) == 0
+    assert run("promote", write_shop(tmp_path / "sound", **sound_shop()), warehouse.root, "--database", "served") == 0
     published = warehouse.snapshot().tables
-    assert set(published) == set(PRIMARY_KEYS)
+    assert set(published) == set(MART)
+    dashboard = spark.newSession()
+    by_name = {name: dashboard.table(f"served.{name}") for name in MART}
+    assert [table.count() for table in by_name.values()] == [2, 2, 2, 4, 3, 4]
+    assert rows(referential_integrity(by_name), "check_status") == [("PASS",)] * 5
 
     flawed = write_shop(tmp_path / "flawed", **sound_shop() | {"customer_data": [("1",), ("1",), ("2",)]})
     assert run("promote", flawed, warehouse.root) == 1
@@ -147,6 +212,7 @@ def test_a_refused_build_names_its_tables_and_changes_nothing(spark, run, tmp_pa
 
     publishing.publish_if_keys_hold(warehouse, publishing.screened(spark, Shop(spark, flawed)))
     assert rows(warehouse["dim_customer"], "customer_id") == [("2",)]
+    assert rows(dashboard.table("served.dim_customer"), "customer_id") == [("2",)]
 
 
 def test_views_show_the_current_facts(spark, shop_of, warehouse):
@@ -154,5 +220,5 @@ def test_views_show_the_current_facts(spark, shop_of, warehouse):
     assert publishing.publish_views(warehouse) == publishing.publish_views(warehouse) == [f"vw_{name}" for name in KPIS]
     with warehouse.transaction() as work:
         doubled = work["fact_orders"].where("transaction_id = 'o3'").replace("o3", "o4")
-        work.upsert("fact_orders", doubled, ["transaction_id"])
+        work.append("fact_orders", doubled)
     assert rows(spark.table("vw_customer_lifetime_stats")) == [("1", 2, Decimal("36.50")), ("2", 2, 14)]

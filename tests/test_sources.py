@@ -5,24 +5,31 @@ from itertools import product
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import PySparkException
 
 from tests.shops import awkward_shop, raw_frame
-from tests.support import CLUSTER_SETTINGS, executed_plan, in_order, rows
-from tillbook.sources import csv_files, sales_records
+from tests.support import in_order, row_traffic, rows
+from tillbook.sources import quoted_lines, sales_records
 from tillbook.sources.csv_files import read_csv, write_csv
 from tillbook.sources.schemas import SOURCES
 
+FAILURES = (Py4JJavaError, PySparkException)
+
 
 @pytest.fixture
 def read(spark, tmp_path):
-    def read_text(name, text, **options):
-        (tmp_path / "source.csv").write_bytes(text.encode())
-        return read_csv(spark, str(tmp_path / "source.csv"), SOURCES[name], **options)
+    def read_text(name, text):
+        (tmp_path / "source.csv").write_bytes(text.encode(errors="surrogateescape"))
+        return read_csv(spark, str(tmp_path / "source.csv"), SOURCES[name])
 
     return read_text
 
 
+@pytest.fixture(params=["128m", "7"], ids=["whole", "split"])
+def any_block_size(request, configure):
+    configure({"spark.sql.files.maxPartitionBytes": request.param})
+
+
 @pytest.mark.parametrize("name", SOURCES)
 def test_round_trip_keeps_every_value(spark, tmp_path, name):
     written = raw_frame(spark, name, awkward_shop(seed=2)[name])
@@ -30,9 +37,9 @@ def test_round_trip_keeps_every_value(spark, tmp_path, name):
     assert rows(read_csv(spark, str(tmp_path / name), SOURCES[name])) == rows(written)
 
 
-@pytest.mark.parametrize("large_file_bytes", [csv_files.LARGE_FILE_BYTES, 0])
-def test_round_trip_keeps_texts_that_look_like_syntax(spark, tmp_path, monkeypatch, large_file_bytes):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", large_file_bytes)
+@pytest.mark.parametrize("block_bytes", ["128m", "101"])
+def test_round_trip_keeps_texts_that_look_like_syntax(spark, tmp_path, configure, block_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
     texts = [None, "", " ", "\t", '"', '""', '\\"', ",", "\r", "\n", "\n\n", "\r\n", "#", "'"]
     texts += ["\ufeff", "\x00", "\u2028"]
     written = raw_frame(spark, "tax_amount", list(product(texts, texts)))
@@ -55,44 +62,46 @@ def test_dialect(read, header, end):
     assert rows(read("tax_amount", end.join([header, *records]))) == in_order(records.values())
 
 
-MALFORMED = ["1,F,Ash", "1,F,Ash,3,extra", "1,F,Ash,three", "1,F,Ash,2147483648", '1,"F"x,Ash,3']
+MALFORMED = {
+    "customer_data": ["1,F,Ash", "1,F,Ash,3,extra", "1,F,Ash,three", "1,F,Ash,2147483648", '1,"F"x,Ash,3'],
+    "marketing_spend": ['1/1/2019,"12,50",1', '1/1/2019,"1,2,3",1', "1/1/2019,1.23456,1", "1/1/2019,1e3,1"],
+    "tax_amount": ['A,"1%\nB,2%\nC,3%', '27" Screens,1%', '27" Screens,1%\n32" Screens,2%', "A,1%\n\nB,2%", "\udcff,1"],
+}
 
 
-@pytest.mark.parametrize("record", MALFORMED)
-@pytest.mark.parametrize("line_breaks", [True, False])
-def test_a_malformed_record_fails_the_load(read, record, line_breaks):
-    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
-        read("customer_data", f"a,b,c,d\n2,M,Elm,5\n{record}\n", line_breaks=line_breaks).collect()
+@pytest.mark.parametrize("name, text", [(name, text) for name in MALFORMED for text in MALFORMED[name]], ids=ascii)
+def test_a_malformed_record_fails_the_load(read, any_block_size, name, text):
+    with pytest.raises(FAILURES, match="malformed record in .*source.csv"):
+        read(name, f"header\n{text}\n").collect()
 
 
-@pytest.mark.parametrize("record", MALFORMED)
-def test_a_malformed_record_fails_a_load_by_lines(read, record):
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD_IN_PARSING|Unescaped quote"):
-        read("customer_data", f"a,b,c,d\r\n2,M,Elm,5\r\n{record}\r\n").collect()
+@pytest.mark.parametrize("text", ["\na,b\nToys,5\n", "a,b\rToys,5\rGarden,7\r", '"a,b\nToys,5\n'])
+def test_a_file_that_does_not_start_with_a_header_line_fails_the_load(read, any_block_size, text):
+    with pytest.raises(FAILURES, match="malformed header in .*source.csv"):
+        read("tax_amount", text).collect()
 
 
-def test_an_unclosed_quote_fails_a_load_by_lines(read):
-    with pytest.raises(SparkRuntimeException, match="unclosed quote in .*source.csv"):
-        read("tax_amount", 'a,b\r\nToys,"5\r\nGarden,7\r\n').collect()
+def test_a_stray_quote_fails_before_it_gathers_the_file(read, any_block_size, monkeypatch):
+    monkeypatch.setattr(quoted_lines, "MAX_RECORD_BYTES", 20)
+    with pytest.raises(FAILURES, match="unclosed quote or overlong record in .*source.csv"):
+        read("tax_amount", 'a,b\r\nToys,"5\r\n' + "Garden,7\r\n" * 3).collect()
 
 
-def test_a_large_file_with_line_breaks_is_split_and_put_together_again(spark, tmp_path, configure, monkeypatch):
-    sales = awkward_shop(seed=3)["online_sales"] + [{"product_sku": '"\n' * 3000, "coupon_status": "\n\n"}]
-    for name, part in {"large": sales[10:], "small": sales[:10]}.items():
-        write_csv(raw_frame(spark, "online_sales", part).coalesce(1), str(tmp_path / f"_{name}"))
-        (tmp_path / f"{name}.csv").write_bytes(next((tmp_path / f"_{name}").glob("*.csv")).read_bytes())
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 5000)
-    configure({**CLUSTER_SETTINGS, "spark.sql.files.maxPartitionBytes": "4000"})
-    loaded = read_csv(spark, str(tmp_path), SOURCES["online_sales"])
-    assert "from_csv" in executed_plan(loaded)
-    assert rows(loaded) == rows(raw_frame(spark, "online_sales", sales))
+def test_a_file_loads_the_same_whatever_lies_beside_it(spark, tmp_path, any_block_size):
+    texts = ['"a\r\nb",c\r\n"x\r\ny",1\r\n', 'a,b\n"u\nlike,a record\n",2', "a,b\n", ""]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    assert rows(read_csv(spark, str(tmp_path), SOURCES["tax_amount"])) == [("u\nlike,a record\n", "2"), ("x\r\ny", "1")]
 
 
-def test_a_file_without_line_breaks_in_fields_is_split_over_tasks(read, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "2000"})
-    loaded = read("tax_amount", "a,b\n" + "".join(f'{n:04},""\n' for n in range(1000)), line_breaks=False)
-    assert loaded.rdd.getNumPartitions() > 1
-    assert rows(loaded) == [(f"{n:04}", "") for n in range(1000)]
+def test_a_large_file_is_split_and_only_records_across_its_blocks_are_shuffled(spark, tmp_path, configure):
+    sales = awkward_shop(seed=3)["online_sales"] + [{"product_sku": '"\n' * 9000, "coupon_status": "\n\n"}]
+    write_csv(raw_frame(spark, "online_sales", sales).coalesce(1), str(tmp_path / "sales"))
+    configure({"spark.sql.files.maxPartitionBytes": "8000", "spark.sql.execution.arrow.maxBytesPerBatch": "3000"})
+    with row_traffic(spark) as traffic:
+        loaded = rows(read_csv(spark, str(tmp_path / "sales"), SOURCES["online_sales"]))
+    assert loaded == rows(raw_frame(spark, "online_sales", sales))
+    assert 0 < traffic["shuffled"] < len(sales) / 20
 
 
 def record(quantity="1", price="2", description="d", status="s"):

@@ -1,16 +1,19 @@
 """Stored tables change all together or not at all."""
 
-from datetime import date
+import shutil
+from datetime import date, timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows
+from tillbook.changes.merging import folders_of, replace_keys
+from tillbook.operators.key_sets import KeySet
 from tillbook.operators.relations import small_frame
 from tillbook.storage import files, scratch
-from tillbook.storage import warehouse as warehouse_module
-from tillbook.storage.warehouse import DELETED, ConcurrentWriteError, Warehouse
+from tillbook.storage.warehouse import FOLDER, ConcurrentWriteError, Warehouse
 
 
 @pytest.fixture
@@ -47,8 +50,13 @@ def test_the_second_of_two_writers_to_a_table_is_refused(warehouse, frame):
     assert rows(warehouse["table"]) == [("quick", 1)]
 
 
-def test_upserts_replace_delete_and_revive_keys_across_a_compaction(warehouse, frame, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_UPSERTS", 2)
+def plain_rows(warehouse, name):
+    """What any Parquet reader finds in the table's folders."""
+    folders = warehouse.snapshot().tables[name].folders
+    return rows(warehouse.spark.read.parquet(*(f"{warehouse.root}/{folder}" for folder in folders)))
+
+
+def test_keys_are_replaced_deleted_and_revived_in_plain_files(warehouse, frame):
     warehouse.store("table", frame(("a", 1), ("a", 2), ("b", 3), (None, 4), ("kept", 5), ("kept", 5)))
     steps = [
         ([("a", 6), ("b", None), ("unknown", None)], [("a", 6), ("kept", 5), ("kept", 5), (None, 4)]),
@@ -57,32 +65,38 @@ def test_upserts_replace_delete_and_revive_keys_across_a_compaction(warehouse, f
     ]
     for changes, wanted in steps:
         with warehouse.transaction() as work:
-            work.upsert("table", frame(*changes).withColumn(DELETED, F.isnull("value")), ["id"])
-        assert rows(warehouse["table"]) == wanted
-    assert len(warehouse.snapshot().tables["table"].upserts) == 1
+            replace_keys(work, "table", KeySet(frame(*changes).select("id")), frame(*changes).dropna(subset="value"))
+        assert rows(warehouse["table"]) == plain_rows(warehouse, "table") == wanted
 
 
-def test_appended_folders_stay_few_and_the_largest_is_never_rewritten(warehouse, frame, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_APPENDS", 4)
+def test_replacing_keys_leaves_the_folders_without_them_alone(warehouse, frame):
     with warehouse.transaction() as work:
-        work.append("table", frame(*((f"bulk {n}", n) for n in range(1000))))
-        (largest,) = work.tables["table"].folders
-        for number in range(6):
-            work.append("table", frame(("single", number)))
-    folders = warehouse.snapshot().tables["table"].folders
-    assert len(folders) <= 4 and largest in folders
-    assert warehouse["table"].distinct().count() == warehouse["table"].count() == 1006
+        for part in ([("a", 1), ("b", 1)], [("a", 2)], [("b", 3)]):
+            work.append("table", frame(*part))
+        appended = work.tables["table"].folders
+        replace_keys(work, "table", KeySet(frame(("b", 4)).select("id")), frame(("b", 4)))
+    assert rows(warehouse["table"]) == [("a", 1), ("a", 2), ("b", 4)]
+    assert set(appended) & set(work.tables["table"].folders) == {appended[1]}
+
+
+def test_only_folders_that_this_application_wrote_are_ever_removed(spark, tmp_path, frame):
+    Warehouse(spark, tmp_path / "first").store("table", frame(("inherited", 1)))
+    shutil.copytree(tmp_path / "first", tmp_path / "second")
+    warehouse = Warehouse(spark, tmp_path / "second", grace=timedelta(0))
+    (inherited,) = (tmp_path / "second" / "table").iterdir()
+    for value in (2, 3):
+        with warehouse.transaction() as work:
+            work.replace("table", frame(("a", value), ("b", value)), partition_by="id")
+    assert rows(warehouse["table"]) == [("a", 3), ("b", 3)]
+    assert len(list(inherited.parent.iterdir())) == 2
+    assert [Path(folder.removeprefix("file:")) for folder in warehouse.unused_folders()] == [inherited]
 
 
-def test_an_appended_row_outlives_earlier_upserts_but_not_later_ones(warehouse, frame, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_APPENDS", 2)
+def test_the_folders_of_a_dropped_side_table_are_listed_as_unused(warehouse, frame):
     with warehouse.transaction() as work:
-        work.append("table", frame(("a", 1), ("b", 1)))
-        work.upsert("table", frame(("a", 2), ("b", 2)), ["id"])
-        for key in "ab":
-            work.append("table", frame((key, 3)))
-        work.upsert("table", frame(("b", 4)), ["id"])
-    assert rows(warehouse["table"]) == [("a", 2), ("a", 3), ("b", 4)]
+        work.append("table.notes", frame(("a", 1)))
+    warehouse.store("table", frame(("a", 1)))
+    assert warehouse.unused_folders() == [f"{warehouse.root}/{work.tables['table.notes'].folders[0]}"]
 
 
 def test_a_catalog_that_has_lost_a_table_gets_it_back_with_the_next_commit(spark, warehouse, frame):
@@ -94,7 +108,7 @@ def test_a_catalog_that_has_lost_a_table_gets_it_back_with_the_next_commit(spark
     assert rows(spark.table("forgetful.exposed")) == [("a", 2)]
 
 
-def test_only_the_listed_partitions_are_replaced(spark, warehouse):
+def test_only_the_listed_partitions_are_rewritten(spark, warehouse):
     first, second, third = (date(2019, month, 1) for month in (1, 2, 3))
 
     def months(*given):
@@ -102,8 +116,13 @@ def test_only_the_listed_partitions_are_replaced(spark, warehouse):
 
     with warehouse.transaction() as work:
         work.replace("table", months((first, 1), (second, 1), (None, 1)), partition_by="month")
-        work.replace_partitions("table", months((first, 2), (third, 2), (None, 2)), [second, third, None])
-    assert rows(warehouse["table"]) == [(first, 1), (third, 2), (None, 2)]
+        work.expose("table", "monthly.exposed")
+        untouched = rows(work.located("table").where(F.col("month") == first), FOLDER)
+        others = folders_of(work.located("table").where(~F.col("month").eqNullSafe(first)))
+        work.rewrite("table", others, months((None, 2)), months((third, 2)))
+    wanted = [(first, 1), (third, 2), (None, 2)]
+    assert rows(warehouse["table"]) == plain_rows(warehouse, "table") == rows(spark.table("monthly.exposed")) == wanted
+    assert rows(work.located("table").where(F.col("month") == first), FOLDER) == untouched
 
 
 def test_a_split_may_leave_a_table_empty(warehouse, frame):

@@ -1,102 +1,114 @@
-"""Keeping the stored line and order facts in step with corrected and new lines, reworking only their orders."""
+"""Keeping the stored line and order facts in step with new, corrected and repriced lines.
+
+Both facts are stored by month. A change scans them for its keys but shuffles only the orders that it touches, and
+rewrites only the months in which something changed.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.changes import rates
 from tillbook.changes.feeds import SALES_CORRECTIONS, admit
+from tillbook.changes.merging import folders_of, replace_keys
 from tillbook.functions.amounts import money, or_zero, total, total_or_zero
 from tillbook.functions.dates import month_start
 from tillbook.model import mart
-from tillbook.operators.joins import without_keys
+from tillbook.operators.key_sets import KeySet
+from tillbook.session import concurrently, together
 from tillbook.storage.scratch import materialize
-from tillbook.storage.warehouse import DELETED, Transaction, Warehouse
+from tillbook.storage.warehouse import FOLDER, Transaction, Warehouse
 
 LINES = "fact_sales_line"
 ORDERS = "fact_orders"
-ORDERS_BY_MONTH = "fact_orders_by_month"
-MONTH = "month_start_date"
-
 
-def _with_month(orders: DataFrame) -> DataFrame:
-    return orders.withColumn(MONTH, month_start("transaction_date"))
+_DIMENSIONS = {"dim_date": mart.dim_date, "dim_product": mart.dim_product}
 
 
 def store_facts(warehouse: Warehouse, line_fact: DataFrame) -> None:
-    """Store the line fact and the order fact made from it, forgetting any corrections applied before."""
+    """Store the line fact and the order fact made from it, forgetting any changes applied before."""
     with warehouse.transaction() as work:
-        work.replace(ORDERS, mart.fact_orders(work.replace(LINES, line_fact)))
+        work.replace(ORDERS, mart.fact_orders(work.replace(LINES, line_fact, mart.BY_MONTH)), mart.BY_MONTH)
 
 
-def close_months(warehouse: Warehouse) -> DataFrame:
-    """Store the orders as they stand, in one partition per month, and return them. Later corrections restate these."""
+def apply_corrections(warehouse: Warehouse, delivery: DataFrame, tax: DataFrame, coupons: DataFrame) -> None:
+    """``correct_lines`` in a commit of its own."""
     with warehouse.transaction() as work:
-        orders = work[ORDERS] if ORDERS in work else mart.fact_orders(work[LINES])
-        return work.replace(ORDERS_BY_MONTH, _with_month(orders), partition_by=MONTH)
+        correct_lines(work, delivery, tax, coupons)
 
 
-def apply_corrections(warehouse: Warehouse, delivery: DataFrame, tax: DataFrame, coupons: DataFrame) -> None:
-    """Apply a raw delivery to the line fact and, where they are stored, to the orders, closed months and dimensions.
+def correct_lines(work: Transaction, delivery: DataFrame, tax: DataFrame, coupons: DataFrame) -> None:
+    """Apply a raw delivery to both facts and, where they are stored, to the dates and products.
 
-    Corrected lines are priced by their new category and month. The stored facts are scanned, but only the touched
-    orders are grouped and written. All tables change in one commit, and a replayed delivery changes none.
+    Corrected lines are priced by their new category and month. A replayed delivery changes nothing.
     """
-    with warehouse.transaction() as work:
-        winners = admit(work, LINES, SALES_CORRECTIONS, delivery)
-        if winners.isEmpty():
-            return
-        priced = mart.price_lines(winners, tax, coupons)
-        work.upsert(LINES, priced.select(*mart.LINE_FACT_COLUMNS, F.col("is_deleted").alias(DELETED)), mart.LINE_KEY)
-        _follow_lines(work, winners, added=winners.where("NOT is_deleted"))
+    winners = admit(work, LINES, SALES_CORRECTIONS, delivery)
+    if not (corrected := KeySet(winners.select(*mart.LINE_KEY))):
+        return
+    added = materialize(rates.at_current_rates(work, mart.price_lines(winners.where("NOT is_deleted"), tax, coupons)))
+    touched = KeySet(winners.select("transaction_id"))
+    their_lines = corrected.others(touched.matching(work[LINES])).unionByName(added)
+
+    def correct_lines_and_dimensions() -> None:
+        replace_keys(work, LINES, corrected, added)
+        _rebuild_dimensions(work, work[LINES], keep_stored=False)
+
+    together(work.spark, correct_lines_and_dimensions, lambda: _rework_orders(work, touched, their_lines))
 
 
 def append_lines(work: Transaction, priced: DataFrame) -> None:
-    """Add priced lines to the line fact, and bring the orders and any stored months and dimensions in step."""
-    appended = work.append(LINES, priced.select(*mart.LINE_FACT_COLUMNS))
-    _follow_lines(work, appended, added=priced)
-    if ORDERS not in work:
-        work.replace(ORDERS, mart.fact_orders(work[LINES]))
+    """Add priced lines to the line fact, and bring the orders and any stored dates and products in step."""
+    appended = work.append(LINES, rates.at_current_rates(work, priced), mart.BY_MONTH)
+
+    def follow_with_orders() -> None:
+        if ORDERS in work:
+            touched = KeySet(materialize(appended.select("transaction_id").distinct()))
+            _rework_orders(work, touched, touched.matching(work[LINES]))
+        else:
+            work.replace(ORDERS, mart.fact_orders(work[LINES]), mart.BY_MONTH)
 
+    together(work.spark, follow_with_orders, lambda: _rebuild_dimensions(work, appended, keep_stored=True))
 
-def _follow_lines(work: Transaction, changed: DataFrame, added: DataFrame) -> None:
-    """Update the stored tables that derive from the lines, after some have ``changed`` and some of these were added."""
-    _extend_dimensions(work, added)
-    if ORDERS not in work and ORDERS_BY_MONTH not in work:
+
+def change_rates(work: Transaction, tax_changes: DataFrame, coupon_changes: DataFrame) -> None:
+    """Record raw deliveries of rate changes, reprice the stored lines that they alter, and rework those orders.
+
+    Lines that arrive or are corrected later are priced by the recorded changes as well.
+    """
+    if not rates.record_changes(work, tax_changes, coupon_changes):
         return
-    reworked = _rework_orders(work, changed.select("transaction_id").distinct())
-    reworked = work.upsert(ORDERS, reworked, ["transaction_id"]) if ORDERS in work else materialize(reworked)
-    if ORDERS_BY_MONTH in work:
-        _restate_months(work, reworked)
+    outdated = materialize(rates.outdated(work, work.located(LINES)).select("transaction_id", FOLDER).distinct())
+    if folders := folders_of(outdated):
+        work.rewrite(LINES, folders, rates.at_current_rates(work, work.read(LINES, folders)))
+        touched = KeySet(outdated.select("transaction_id"))
+        _rework_orders(work, touched, touched.matching(work[LINES]))
 
 
-def _extend_dimensions(work: Transaction, new_lines: DataFrame) -> None:
-    """Add the days and products that only the new lines know, so that no fact row is left without its dimension."""
-    dimensions = {"dim_date": (mart.dim_date, "date"), "dim_product": (mart.dim_product, "product_sku")}
-    for name, (build, key) in dimensions.items():
-        if name in work:
-            work.append(name, without_keys(build(new_lines), work[name].select(key).distinct()))
+def _rebuild_dimensions(work: Transaction, lines: DataFrame, keep_stored: bool) -> None:
+    """Make the stored dates and products those of the lines, beside the present ones if lines were only added."""
 
+    def rebuild(name: str) -> None:
+        found = _DIMENSIONS[name](lines)
+        work.replace(name, found.unionByName(work[name]).distinct() if keep_stored else found)
 
-def _rework_orders(work: Transaction, touched: DataFrame) -> DataFrame:
-    """The touched orders as their stored lines now make them. One that has no lines left is marked ``DELETED``."""
-    regrouped = mart.orders_in_two_steps(work.read(LINES, touched)).withColumnRenamed("transaction_id", "regrouped_id")
-    matched = touched.join(regrouped, F.expr("transaction_id <=> regrouped_id"), "left").drop("regrouped_id")
-    return matched.withColumn(DELETED, F.isnull("distinct_skus"))
+    concurrently(work.spark, rebuild, [name for name in _DIMENSIONS if name in work])
 
 
-def _restate_months(work: Transaction, reworked: DataFrame) -> None:
-    """Replace the months in which an order changed, came or left. One that is left without orders is cleared."""
-    touched = reworked.select("transaction_id")
-    before = work.read(ORDERS_BY_MONTH, touched)
-    after = _with_month(reworked.where(~F.col(DELETED)).drop(DELETED))
-    on_one_side_only = before.unionByName(after).groupBy(after.columns).count().where("count = 1")
-    months = [row[MONTH] for row in on_one_side_only.select(MONTH).distinct().collect()]
-    work.replace_partitions(ORDERS_BY_MONTH, without_keys(work[ORDERS_BY_MONTH], touched).unionByName(after), months)
+def _rework_orders(work: Transaction, touched: KeySet, their_lines: DataFrame) -> None:
+    """Group the touched orders anew from all their current lines, and store those that changed, came or left."""
+    regrouped = mart.orders_in_two_steps(their_lines)
+    both = touched.matching(work.located(ORDERS)).unionByName(regrouped, allowMissingColumns=True)
+    sides = both.groupBy(regrouped.columns).agg(F.count("*").alias("sides"), F.max(FOLDER).alias(FOLDER))
+    differences = materialize(sides.where("sides = 1"))
+    if changed := KeySet(differences.select("transaction_id")):
+        folders = folders_of(differences)
+        current = differences.where(F.isnull(FOLDER)).select(regrouped.columns)
+        work.rewrite(ORDERS, folders, changed.others(work.read(ORDERS, folders)), current)
 
 
 def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each month's undisputed orders and revenue in two states of the closed months, and the change in revenue."""
+    """Each month's undisputed orders and revenue in two states of the order fact, and the change in revenue."""
     sides = ("before", "after")
     both = before.withColumn("side", F.lit("before")).unionByName(after.withColumn("side", F.lit("after")))
 
@@ -105,7 +117,7 @@ def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
 
     return (
         mart.undisputed(both)
-        .groupBy(MONTH)
+        .groupBy(month_start("transaction_date").alias("month_start_date"))
         .agg(
             *(F.count(on(side, "transaction_id")).alias(f"orders_{side}") for side in sides),
             *(total_or_zero(on(side, "order_revenue")).alias(f"revenue_{side}") for side in sides),

@@ -8,12 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.changes.merging import append_unseen, replace_keys
 from tillbook.model.mart import LINE_KEY
 from tillbook.model.staging import stage_customers, stage_sales
-from tillbook.operators.joins import without_keys
+from tillbook.operators.key_sets import KeySet
 from tillbook.operators.relations import any_null, latest_per_key
 from tillbook.session import together
-from tillbook.storage.warehouse import DELETED, Transaction, Warehouse
+from tillbook.storage.scratch import materialize
+from tillbook.storage.warehouse import Transaction, Warehouse
 
 IS_LATE = "received_at > changed_at + INTERVAL 24 HOURS"
 """The condition under which a sales correction counts as late."""
@@ -60,8 +62,9 @@ def rejected_table(target: str) -> str:
 
 def with_changes(rows: DataFrame, feed: Feed, winners: DataFrame) -> DataFrame:
     """The rows after the changes: a winner removes all rows of its key and, unless it deletes, adds its own."""
+    winners = materialize(winners)
     added = winners.where("NOT is_deleted").select(rows.columns)
-    return without_keys(rows, winners.select(*feed.key)).unionByName(added)
+    return KeySet(winners.select(*feed.key)).others(rows).unionByName(added)
 
 
 def admit(work: Transaction, target: str, feed: Feed, delivery: DataFrame) -> DataFrame:
@@ -71,26 +74,32 @@ def admit(work: Transaction, target: str, feed: Feed, delivery: DataFrame) -> Da
     nothing, and an old change that arrives late can't revive a deleted row.
     """
     ledger = f"{target}.applied_changes"
-    winners = feed.winners(delivery)
-    if ledger in work:
-        applied = work[ledger].select(*feed.key, F.struct(*feed.order).alias("applied"))
-        is_newer = F.isnull("applied") | (F.struct(*feed.order) > F.col("applied"))
-        winners = winners.join(applied, list(feed.key), "left").where(is_newer).select(winners.columns)
 
-    stored_winners, _ = together(
-        work.spark,
-        lambda: work.upsert(ledger, winners, feed.key),
-        lambda: work.upsert(rejected_table(target), feed.unusable(delivery), [feed.id_column]),
-    )
-    return stored_winners
+    def book_winners() -> DataFrame:
+        winners = feed.winners(delivery)
+        if ledger in work:
+            winners = materialize(winners)
+            earlier = KeySet(winners.select(*feed.key)).matching(work[ledger].select(*feed.key, *feed.order))
+            applied = earlier.groupBy(*feed.key).agg(F.max(F.struct(*feed.order)).alias("applied"))
+            is_newer = F.isnull("applied") | (F.struct(*feed.order) > F.col("applied"))
+            winners = winners.join(applied, list(feed.key), "left").where(is_newer).select(winners.columns)
+        return work.append(ledger, winners)
 
+    def book_unusable() -> None:
+        append_unseen(work, rejected_table(target), feed.unusable(delivery), feed.id_column)
 
-def merge(warehouse: Warehouse, target: str, feed: Feed, delivery: DataFrame) -> DataFrame:
-    """Insert, replace and delete rows of a stored table as a raw delivery says, and return the table.
+    return together(work.spark, book_winners, book_unusable)[0]
 
-    Changed rows carry the id of their change. Only they are written, and a failure leaves the table as it was.
-    """
+
+def merge_into(work: Transaction, target: str, feed: Feed, delivery: DataFrame) -> None:
+    """Insert, replace and delete rows of a stored table as a raw delivery says. Each keeps the id of its change."""
+    winners = admit(work, target, feed, delivery)
+    added = winners.where("NOT is_deleted").drop("changed_at", "is_deleted")
+    replace_keys(work, target, KeySet(winners.select(*feed.key)), added)
+
+
+def merge(warehouse: Warehouse, target: str, feed: Feed, delivery: DataFrame) -> DataFrame:
+    """``merge_into`` in a commit of its own, so that a failure leaves the table as it was. Returns the table."""
     with warehouse.transaction() as work:
-        winners = admit(work, target, feed, delivery)
-        work.upsert(target, winners.drop("changed_at").withColumnRenamed("is_deleted", DELETED), feed.key)
+        merge_into(work, target, feed, delivery)
     return warehouse[target]

@@ -5,9 +5,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.changes import dimensions, facts
 from tillbook.changes.feeds import CUSTOMER_UPDATES, IS_LATE, SALES_CORRECTIONS, merge, with_changes
+from tillbook.model.mart import price_lines
 from tillbook.model.tables import Shop
 from tillbook.storage.warehouse import Warehouse
 
@@ -45,28 +47,38 @@ def incremental_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restate_monthly_revenue(spark: SparkSession, data_dir: str, close: datetime = CLOSE) -> DataFrame:
     """Close the months with the corrections received until then, apply the rest, and show each month's change."""
-    shop = Shop(spark, data_dir)
-    warehouse = _warehouse_with(shop, facts.LINES)
+    shop, warehouse = Shop(spark, data_dir), Warehouse.temporary(spark)
     rates = shop["stg_tax_amount"], shop["stg_discount_coupon"]
     in_time = f"received_at < TIMESTAMP_NTZ '{close}'"
 
+    facts.store_facts(warehouse, shop[facts.LINES])
     facts.apply_corrections(warehouse, shop["sales_corrections"].where(in_time), *rates)
-    at_close = facts.close_months(warehouse)
+    at_close = warehouse[facts.ORDERS]
     facts.apply_corrections(warehouse, shop["sales_corrections"].where(f"NOT ({in_time})"), *rates)
-    return facts.restatement(at_close, warehouse[facts.ORDERS_BY_MONTH])
+    return facts.restatement(at_close, warehouse[facts.ORDERS])
+
+
+def rebuild_after_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both sales facts, reprice what changed tax rates and coupons cover, and give each order then and now."""
+    shop, warehouse = Shop(spark, data_dir), Warehouse.temporary(spark)
+    facts.store_facts(warehouse, shop[facts.LINES])
+    with warehouse.transaction() as work:
+        facts.change_rates(work, shop["tax_changes"], shop["coupon_changes"])
+    before = work.before[facts.ORDERS].selectExpr("transaction_id AS earlier_id", "order_revenue AS revenue_before")
+    return work[facts.ORDERS].join(before, F.expr("transaction_id <=> earlier_id")).drop("earlier_id")
 
 
 def reconcile_stale_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose revenue no longer agrees with their corrected lines."""
     shop = Shop(spark, data_dir)
     winners = SALES_CORRECTIONS.winners(shop["sales_corrections"])
-    corrected = with_changes(shop["stg_online_sales"], SALES_CORRECTIONS, winners)
-    return facts.stale_orders(shop.orders(), shop.priced(corrected))
+    lines = with_changes(shop["stg_online_sales"], SALES_CORRECTIONS, winners)
+    return facts.stale_orders(shop.orders(), price_lines(lines, shop["stg_tax_amount"], shop["stg_discount_coupon"]))
 
 
 def resolve_product_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repaired product dimension with one current description and category per product."""
-    return dimensions.current_product_attributes(Shop(spark, data_dir)["stg_online_sales"])
+    return dimensions.current_product_attributes(Shop(spark, data_dir).lines())
 
 
 def _location_entries(shop: Shop) -> DataFrame:

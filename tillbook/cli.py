@@ -13,13 +13,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.changes import facts, feeds
 from tillbook.model.tables import Shop
-from tillbook.plans import loading, publishing, refresh
+from tillbook.plans import loading, publishing, refresh, updating
 from tillbook.registry import all_queries, default_parameters, parse_parameters
 from tillbook.session import build_session
 from tillbook.sources.csv_files import write_csv
-from tillbook.sources.exports import read_delivery
+from tillbook.sources.exports import has_export, read_delivery, read_export
+from tillbook.sources.schemas import FEEDS
 from tillbook.storage.warehouse import Warehouse
 from tillbook.streaming.jobs import STREAMS
 from tillbook.streaming.runner import FILES_PER_BATCH, Runner
@@ -32,13 +32,14 @@ FAILED = 1
 
 def _refresh(spark: SparkSession, given: Namespace) -> None:
     """Rebuild the raw, staging and mart layers from the five CSV sources, publish the views and validate."""
-    options = dict(database=given.database, strict=given.strict, line_breaks=not given.single_line)
+    options = dict(database=given.database, strict=given.strict, quarantine=given.quarantine)
     refresh.full_refresh(spark, given.sources, given.warehouse, **options).show(vertical=True)
 
 
 def _resume(spark: SparkSession, given: Namespace) -> None:
     """Finish a refresh that stopped after its load, keeping the tables that it completed."""
-    refresh.finish_refresh(Warehouse(spark, given.warehouse), given.database, given.strict).show(vertical=True)
+    warehouse = Warehouse(spark, given.warehouse)
+    refresh.finish_refresh(warehouse, given.database, given.strict, given.quarantine).show(vertical=True)
 
 
 def _validate(spark: SparkSession, given: Namespace) -> int | None:
@@ -49,7 +50,7 @@ def _validate(spark: SparkSession, given: Namespace) -> int | None:
 
 
 def _promote(spark: SparkSession, given: Namespace) -> int | None:
-    """Copy the keyed mart tables to a serving warehouse and publish its views, but only if all primary keys hold."""
+    """Copy the star schema to a serving warehouse and publish it with its views, but only if all primary keys hold."""
     shop, serving = Shop(spark, given.folder), Warehouse(spark, given.warehouse)
     try:
         publishing.publish_if_keys_hold(serving, publishing.screened(spark, shop) if given.screen else shop)
@@ -60,25 +61,34 @@ def _promote(spark: SparkSession, given: Namespace) -> int | None:
     return None
 
 
-def _load_records(spark: SparkSession, given: Namespace) -> None:
-    """Parse a delivery of unparsed sales files, and show the files that are refused."""
+def _apply(spark: SparkSession, given: Namespace, feed: str) -> Warehouse:
     warehouse = Warehouse(spark, given.warehouse)
-    loading.load_sales_files(warehouse, read_delivery(spark, given.delivery, "sales_csv_records"))
-    warehouse[loading.REFUSED_FILES].show(SHOWN_ROWS, truncate=False)
+    updating.apply_feeds(warehouse, {feed: read_delivery(spark, given.delivery, feed)})
+    return warehouse
+
+
+def _load_records(spark: SparkSession, given: Namespace) -> None:
+    """Add a delivery of unparsed sales files to all layers, each file once, and show the files that are refused."""
+    _apply(spark, given, "sales_csv_records")[loading.REFUSED_FILES].show(SHOWN_ROWS, truncate=False)
 
 
 def _correct_sales(spark: SparkSession, given: Namespace) -> None:
     """Apply a delivery of sales corrections to the stored facts."""
-    warehouse, delivery = Warehouse(spark, given.warehouse), read_delivery(spark, given.delivery, "sales_corrections")
-    facts.apply_corrections(warehouse, delivery, warehouse["stg_tax_amount"], warehouse["stg_discount_coupon"])
-    if given.staged_lines:
-        feeds.merge(warehouse, "stg_online_sales", feeds.SALES_CORRECTIONS, delivery)
+    _apply(spark, given, "sales_corrections")
 
 
 def _update_customers(spark: SparkSession, given: Namespace) -> None:
     """Upsert a delivery of customer updates into the stored customer dimension."""
-    delivery = read_delivery(spark, given.delivery, "customer_updates")
-    feeds.merge(Warehouse(spark, given.warehouse), "dim_customer", feeds.CUSTOMER_UPDATES, delivery)
+    _apply(spark, given, "customer_updates")
+
+
+def _update(spark: SparkSession, given: Namespace) -> int | None:
+    """Apply all feeds in a folder in one commit, rate changes included, and reconcile the two sales facts."""
+    warehouse = Warehouse(spark, given.warehouse)
+    present = [name for name in FEEDS if has_export(spark, given.feeds, name)]
+    updating.apply_feeds(warehouse, {name: read_export(spark, given.feeds, name) for name in present})
+    log.info("applied: %s", ", ".join(present) or "nothing")
+    return None if updating.reconcile(warehouse.snapshot()) else FAILED
 
 
 def _stream(spark: SparkSession, given: Namespace) -> None:
@@ -119,15 +129,15 @@ _ARGUMENTS = {
     "warehouse": dict(help="location of the stored tables"),
     "folder": dict(help="a warehouse, or a folder of Parquet exports"),
     "delivery": dict(help="Parquet file or folder"),
+    "feeds": dict(help=f"folder with any of these, each <name>.parquet: {', '.join(FEEDS)}"),
     "landing": dict(help="folder in which new files arrive"),
     "table": dict(choices=STREAMS, help="the table to keep"),
     "name": dict(choices=all_queries(), metavar="name", help="the query"),
     "statement": dict(help="the SQL text"),
     "--database": dict(help="keep the KPI views in this database of the catalog, for other applications"),
     "--strict": dict(action="store_true", help="fail on impossible dates and tax rates that are not numbers"),
-    "--single-line": dict(action="store_true", help="no field holds a line break, so large files may be split"),
+    "--quarantine": dict(action="store_true", help="set faulty source rows aside and build the mart from the rest"),
     "--screen": dict(action="store_true", help="leave out the rows that break a key"),
-    "--staged-lines": dict(action="store_true", help="also correct the staged lines, which reports by category read"),
     "--interval": dict(help='keep running with a batch this often, e.g. "1 minute", instead of ending when caught up'),
     "--files-per-batch": dict(type=int, default=FILES_PER_BATCH, help="default: %(default)s"),
     "--state-partitions": dict(type=int, help="fixed at the first start; default: the shuffle partitions"),
@@ -137,13 +147,14 @@ _ARGUMENTS = {
 }
 
 _COMMANDS = {
-    "refresh": (_refresh, "sources", "warehouse", "--database", "--strict", "--single-line"),
-    "resume": (_resume, "warehouse", "--database", "--strict"),
+    "refresh": (_refresh, "sources", "warehouse", "--database", "--strict", "--quarantine"),
+    "resume": (_resume, "warehouse", "--database", "--strict", "--quarantine"),
     "validate": (_validate, "warehouse"),
     "promote": (_promote, "folder", "warehouse", "--screen", "--database"),
     "load-records": (_load_records, "delivery", "warehouse"),
-    "correct-sales": (_correct_sales, "delivery", "warehouse", "--staged-lines"),
+    "correct-sales": (_correct_sales, "delivery", "warehouse"),
     "update-customers": (_update_customers, "delivery", "warehouse"),
+    "update": (_update, "feeds", "warehouse"),
     "stream": (_stream, "table", "landing", "warehouse", "--interval", "--files-per-batch", "--state-partitions"),
     "unused": (_unused, "warehouse"),
     "query": (_query, "name", "folder", "--set", "--output", "--format"),

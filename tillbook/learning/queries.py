@@ -21,9 +21,11 @@ def churn_probability(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF)
     return next_quarter.churn_probability(Shop(spark, data_dir).orders(revenue=False), cutoff)
 
 
-def predict_customer_value(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def predict_customer_value(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, one_off_orders: float = 50.0
+) -> DataFrame:
     """Each customer's predicted revenue in the next quarter."""
-    return next_quarter.customer_value(Shop(spark, data_dir).orders(), cutoff)
+    return next_quarter.customer_value(Shop(spark, data_dir).orders(), cutoff, one_off_orders)
 
 
 def marketing_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +42,11 @@ def customer_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
 def recommend_products(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Ten products that are new to each customer, to win a repeat order."""
     shop = Shop(spark, data_dir)
-    return recommendations.recommend(shop["stg_online_sales"], shop.orders(revenue=False), cutoff)
+    return recommendations.recommend(shop.lines(), shop.orders(revenue=False), cutoff)
 
 
-def forecast_category_revenue(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def forecast_category_revenue(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, usual_days: float = 0.99
+) -> DataFrame:
     """Each category's daily revenue four weeks ahead, beside what happened."""
-    return forecast.forecast_categories(Shop(spark, data_dir).priced(), cutoff)
+    return forecast.forecast_categories(Shop(spark, data_dir)["fact_sales_line"], cutoff, usual_days=usual_days)

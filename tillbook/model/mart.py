@@ -37,6 +37,20 @@ LINE_FACT_COLUMNS = (
     "discount_rate_applied",
     "invoice_value",
 )
+"""The line fact as dashboards see it."""
+
+PRICING_COLUMNS = (
+    "product_description",
+    "product_category",
+    "coupon_status",
+    "coupon_code",
+    "discount",
+    "is_first_tax",
+    "is_first_coupon",
+)
+"""What a stored line holds besides, so that reports, dimensions and repricing need nothing but the line fact."""
+
+BY_MONTH = "trunc(transaction_date, 'month')"
 
 
 def dim_date(lines: DataFrame) -> DataFrame:
@@ -70,30 +84,52 @@ def dim_product(lines: DataFrame) -> DataFrame:
 
 
 def price_lines(lines: DataFrame, tax: DataFrame, coupons: DataFrame) -> DataFrame:
-    """Add to each staged line its category's tax, its month's coupon and the resulting invoice value.
+    """The line fact: each staged line with its category's tax, its month's coupon and the resulting invoice value.
 
-    invoice_value = quantity x price x (1 - discount) x (1 + tax) + delivery, rounded once. Missing rates and
-    delivery count as 0. A line comes once per matching tax row and coupon row. ``lines`` may be a stream.
+    A line comes once per matching tax row and coupon row, and ``is_first_tax`` and ``is_first_coupon`` mark one match
+    of each. ``discount`` is the unrounded rate. ``lines`` may be a stream.
     """
+    rates = tax.selectExpr("*", "row_number() OVER (PARTITION BY product_category ORDER BY gst_rate) AS tax_match")
     offers = coupons.selectExpr(
-        "product_category", "month_num", "coupon_code", "CAST(discount_pct / 100 AS DECIMAL(6,5)) AS offer"
+        "product_category",
+        "month_num",
+        "coupon_code",
+        "discount_pct",
+        "row_number() OVER (PARTITION BY product_category, month_num ORDER BY coupon_code, discount_pct) coupon_match",
     )
-    taxed = join_lookup(lines.selectExpr("*", "month(transaction_date) AS month_num"), tax, ["product_category"])
+    taxed = join_lookup(lines.selectExpr("*", "month(transaction_date) AS month_num"), rates, ["product_category"])
     matched = join_lookup(taxed, offers, ["product_category", "month_num"]).selectExpr(
-        "* EXCEPT (month_num, offer)", f"coalesce(IF({COUPON_TAKEN}, offer, NULL), 0.00000) AS discount"
+        "*",
+        f"{discount_from('discount_pct')} AS discount",
+        "coalesce(tax_match, 1) = 1 AS is_first_tax",
+        "coalesce(coupon_match, 1) = 1 AS is_first_coupon",
     )
+    return with_invoice_value(matched).select(*LINE_FACT_COLUMNS, *PRICING_COLUMNS)
+
+
+def discount_from(percent: str) -> str:
+    """SQL for the rate that a line gets off, given SQL for the percentage of its coupon."""
+    return f"coalesce(IF({COUPON_TAKEN}, CAST({percent} * 0.01 AS DECIMAL(6,5)), NULL), 0.00000)"
+
+
+def with_invoice_value(lines: DataFrame) -> DataFrame:
+    """Set ``invoice_value`` = quantity x price x (1 - discount) x (1 + tax) + delivery, rounded once.
+
+    Missing tax and delivery count as 0. ``discount_rate_applied`` is the discount rounded for display.
+    """
     # Casting both operands loses nothing and keeps their product within 38 digits, beyond which Spark drops decimals.
     factor = "CAST((1 - discount) * (1 + coalesce(gst_rate, 0.000000)) AS DECIMAL(14,11))"
-    return matched.selectExpr(
-        "*",
-        "CAST(discount AS DECIMAL(10,4)) AS discount_rate_applied",
-        f"CAST({GROSS} * {factor} + coalesce(delivery_charges, 0.0000) AS {MONEY}) AS invoice_value",
+    return lines.withColumns(
+        {
+            "discount_rate_applied": F.expr("CAST(discount AS DECIMAL(10,4))"),
+            "invoice_value": F.expr(f"CAST({GROSS} * {factor} + coalesce(delivery_charges, 0.0000) AS {MONEY})"),
+        }
     )
 
 
-def fact_sales_line(lines: DataFrame, tax: DataFrame, coupons: DataFrame) -> DataFrame:
-    """One row per priced line; see ``price_lines``."""
-    return price_lines(lines, tax, coupons).select(*LINE_FACT_COLUMNS)
+def sales_lines(line_fact: DataFrame) -> DataFrame:
+    """Each sales line of the line fact once, however many tax and coupon rows it matched."""
+    return line_fact.where("is_first_tax AND is_first_coupon")
 
 
 def fact_orders(line_fact: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:

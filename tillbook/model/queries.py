@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.model.mart import LINE_FACT_COLUMNS
 from tillbook.model.tables import Shop
-from tillbook.quality.keys import report_broken_key, report_lines_without_order
+from tillbook.quality.keys import report_broken_key, report_order_without_id
 from tillbook.storage.warehouse import Warehouse
 
 
@@ -57,15 +58,16 @@ def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_sales_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sales line with its tax, discount and exact invoice value."""
-    return report_broken_key("fact_sales_line", Shop(spark, data_dir)["fact_sales_line"])
+    """Store every sales line with its tax, discount and exact invoice value, check their key and return them."""
+    lines = Shop(spark, data_dir)["fact_sales_line"].select(*LINE_FACT_COLUMNS)
+    return report_broken_key("fact_sales_line", Warehouse.temporary(spark).store("fact_sales_line", lines))
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Priced lines rolled up to orders, flagging those that several customers claim."""
-    shop = Shop(spark, data_dir)
-    report_lines_without_order(shop["stg_online_sales"])
-    return shop["fact_orders"]
+    """Store the priced lines rolled up to orders, flagging those that several customers claim, and return them."""
+    orders = Warehouse.temporary(spark).store("fact_orders", Shop(spark, data_dir)["fact_orders"])
+    report_order_without_id(orders)
+    return orders
 
 
 def fact_marketing_daily(spark: SparkSession, data_dir: str) -> DataFrame:

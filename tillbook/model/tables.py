@@ -22,12 +22,13 @@ class Tables(Protocol):
 
 @dataclass(frozen=True)
 class Definition:
-    """How a table is built, and its primary key if it has one."""
+    """How a table is built, its primary key if it has one, and the SQL expression by which it is divided if so."""
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     key: tuple[str, ...] = ()
     has_strict_mode: bool = False
+    partition_by: str | None = None
 
     def over(self, tables: Tables, strict: bool = False) -> DataFrame:
         """The table as a lazy query on its inputs."""
@@ -48,9 +49,14 @@ MART = {
     "dim_customer": Definition(mart.dim_customer, ("stg_customer_data",), key=("customer_id",)),
     "dim_product": Definition(mart.dim_product, ("stg_online_sales",), key=("product_sku",)),
     "fact_sales_line": Definition(
-        mart.fact_sales_line, ("stg_online_sales", "stg_tax_amount", "stg_discount_coupon"), key=mart.LINE_KEY
+        mart.price_lines,
+        ("stg_online_sales", "stg_tax_amount", "stg_discount_coupon"),
+        key=mart.LINE_KEY,
+        partition_by=mart.BY_MONTH,
+    ),
+    "fact_orders": Definition(
+        mart.fact_orders, ("fact_sales_line",), key=("transaction_id",), partition_by=mart.BY_MONTH
     ),
-    "fact_orders": Definition(mart.fact_orders, ("fact_sales_line",), key=("transaction_id",)),
     "fact_marketing_daily": Definition(
         mart.fact_marketing_daily, ("stg_marketing_spend",), key=("spend_date", "channel")
     ),
@@ -59,6 +65,7 @@ MART = {
 MODEL = STAGING | MART
 
 PRIMARY_KEYS = {name: table.key for name, table in MART.items() if table.key}
+PARTITIONS = {name: table.partition_by for name, table in MART.items() if table.partition_by}
 
 
 class Shop:
@@ -105,10 +112,11 @@ class Shop:
         """The five tables from which all others are built."""
         return {name: self[name] for name in SOURCES}
 
-    def priced(self, lines: DataFrame | None = None) -> DataFrame:
-        """Staged lines, by default the shop's own, with all their columns and their tax, coupon and invoice value."""
-        lines = self["stg_online_sales"] if lines is None else lines
-        return mart.price_lines(lines, self["stg_tax_amount"], self["stg_discount_coupon"])
+    def lines(self) -> DataFrame:
+        """Each current sales line with its staged columns: from the stored line fact, which changes reach, if any."""
+        if "fact_sales_line" in self._stored:
+            return mart.sales_lines(self["fact_sales_line"])
+        return self["stg_online_sales"]
 
     def orders(self, revenue: bool = True) -> DataFrame:
         """The orders by the cheapest route. A job that needs no ``revenue`` skips pricing and its lookups."""

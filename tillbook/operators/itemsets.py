@@ -1,5 +1,7 @@
 """Exact counts of the items that share baskets, without listing all pairs of a large basket.
 
+Items that are too rare to be in any result are taken out first.
+
 A basket of up to ``PIECE_SIZE`` items lists its own pairs, which is a bounded amount of work per item. A larger one
 is kept in pieces and goes through a prefix filter first: a pair that occurs in n baskets still occurs in one after
 each item has been taken out of its n - 1 largest. So an outsized basket only confirms pairs that others propose.
@@ -10,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import broadcast_if_few
+from tillbook.operators.joins import salted_join
+from tillbook.operators.key_sets import KeySet
 from tillbook.operators.relations import stack
 from tillbook.storage.scratch import materialize
 
@@ -29,9 +32,12 @@ def pack(members: DataFrame) -> DataFrame:
     numbered = members.selectExpr(
         "basket", "item", f"int(ceil(size / {PIECE_SIZE})) AS pieces", "pmod(hash(item), pieces) AS piece"
     )
-    return materialize(
-        numbered.groupBy("basket", "pieces", "piece").agg(F.sort_array(F.collect_set("item")).alias("items"))
-    )
+    return _gathered(numbered)
+
+
+def _gathered(members: DataFrame) -> DataFrame:
+    items = F.sort_array(F.collect_set("item")).alias("items")
+    return materialize(members.groupBy("basket", "pieces", "piece").agg(items))
 
 
 def basket_count(packed: DataFrame) -> int:
@@ -46,7 +52,8 @@ def item_counts(packed: DataFrame) -> DataFrame:
 
 def frequent_pairs(packed: DataFrame, min_count: int) -> DataFrame:
     """All items ``a`` < ``b`` with the ``count`` of baskets that hold both, if it reaches ``min_count``."""
-    return _pair_occurrences(packed, min_count).groupBy("a", "b").count().where(F.col("count") >= min_count)
+    _, counts = _pairs(packed, min_count)
+    return counts.where(F.col("count") >= min_count)
 
 
 def frequent_sets(packed: DataFrame, min_count: int, max_size: int) -> DataFrame:
@@ -56,24 +63,33 @@ def frequent_sets(packed: DataFrame, min_count: int, max_size: int) -> DataFrame
     only propose their union. Such siblings are at most the frequent items, which for a ``min_count`` of one in k
     baskets are at most k times the mean basket size.
     """
-    frequent_items = materialize(item_counts(packed).where(F.col("count") >= min_count).select("item"))
-    among = broadcast_if_few(frequent_items, frequent_items.count())
-    candidates = _pair_occurrences(packed, min_count, among).selectExpr("basket", "array(a, b) AS items")
+    pairs, counts = _pairs(packed, min_count)
+    candidates = pairs.selectExpr("basket", "array(a, b) AS items")
+    counts = counts.selectExpr("array(a, b) AS items", "count")
     levels = []
     for size in range(2, max_size + 1):
-        frequent = materialize(candidates.groupBy("items").count().where(F.col("count") >= min_count))
+        frequent = materialize(counts.where(F.col("count") >= min_count))
         levels.append(frequent)
-        if size == max_size or (found := frequent.count()) <= size:
+        if size == max_size or frequent.count() <= size:
             break
         siblings = (
-            candidates.join(broadcast_if_few(frequent, found), "items", "left_semi")
+            KeySet(frequent.select("items"))
+            .matching(candidates)
             .groupBy("basket", F.slice("items", 1, size - 1).alias("prefix"))
             .agg(F.sort_array(F.collect_list(F.element_at("items", -1))).alias("items"))
         )
         candidates = materialize(_own_pairs(siblings).selectExpr("basket", "concat(prefix, array(a, b)) AS items"))
+        counts = candidates.groupBy("items").count()
     return stack(levels)
 
 
+def _without_rare_items(packed: DataFrame, min_count: int) -> DataFrame:
+    """The baskets that can hold a pair, with only the items that are in at least ``min_count`` baskets."""
+    frequent = KeySet(materialize(item_counts(packed).where(F.col("count") >= min_count).select("item")))
+    members = packed.where("size(items) > 1 OR pieces > 1").selectExpr("* EXCEPT (items)", "explode(items) AS item")
+    return _gathered(frequent.matching(members))
+
+
 def _own_pairs(rows: DataFrame) -> DataFrame:
     """Each row once per pair ``a`` < ``b`` of its sorted ``items``."""
     return (
@@ -83,31 +99,29 @@ def _own_pairs(rows: DataFrame) -> DataFrame:
     )
 
 
-def _pair_occurrences(packed: DataFrame, min_count: int, among: DataFrame | None = None) -> DataFrame:
-    """Rows of (basket, a, b), complete for every pair, of the items ``among``, that can reach ``min_count``."""
+def _pairs(packed: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
+    """Rows of (basket, a, b) and of (a, b, count), both complete for every pair that can reach ``min_count``."""
+    packed = _without_rare_items(packed, min_count)
     pairs = _own_pairs(packed.where("pieces = 1").select("basket", "items"))
     large = packed.where("pieces > 1").selectExpr("basket", "pieces", "piece", "explode(items) AS item")
-    has_large_baskets = not large.isEmpty()
-    if among is not None:
-        pairs = pairs.join(among.toDF("a"), "a", "left_semi").join(among.toDF("b"), "b", "left_semi")
-        large = large.join(among, "item", "left_semi")
-    return _with_large_baskets(pairs, large, min_count) if has_large_baskets else pairs
-
+    if large.isEmpty():
+        return pairs, pairs.groupBy("a", "b").count()
 
-def _with_large_baskets(small_pairs: DataFrame, members: DataFrame, min_count: int) -> DataFrame:
-    """Add the occurrences in large baskets, given as one row per item, to those in small ones."""
     largest_first = Window.partitionBy("item").orderBy(F.desc("pieces"), "basket")
-    ranked = members.withColumn("place", F.row_number().over(largest_first))
+    ranked = large.withColumn("place", F.row_number().over(largest_first))
     spared = materialize(ranked.where(F.col("place") <= min(min_count - 1, _MAX_SPARED)).select("basket", "item"))
+    pairs = pairs.unionByName(_pairs_across_pieces(large.join(spared, ["basket", "item"], "left_anti")))
+    proposed = materialize(pairs.groupBy("a", "b").count())
 
-    proposed = small_pairs.unionByName(_pairs_across_pieces(members.join(spared, ["basket", "item"], "left_anti")))
-    ends = proposed.select("a", "b").distinct().selectExpr("a", "b", "explode(array(a, b)) AS item")
-    confirmed = (
-        ends.join(spared, "item")
+    confirmed = materialize(
+        salted_join(proposed.selectExpr("a", "b", "explode(array(a, b)) AS item"), spared, ["item"])
         .selectExpr("basket", "a", "b", "IF(item = a, b, a) AS item")
-        .join(members, ["basket", "item"], "left_semi")
+        .join(large, ["basket", "item"], "left_semi")
+        .select("basket", "a", "b")
+        .distinct()
     )
-    return proposed.unionByName(confirmed.select("basket", "a", "b").distinct())
+    counts = proposed.union(confirmed.selectExpr("a", "b", "1L")).groupBy("a", "b").agg(F.sum("count").alias("count"))
+    return pairs.unionByName(confirmed), counts
 
 
 def _pairs_across_pieces(members: DataFrame) -> DataFrame:

@@ -24,51 +24,32 @@ STREAM_SHARDS = 32
 """A stream can't be sampled in advance, so each of its keys is split this many ways."""
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left", sample_from: DataFrame | None = None
-) -> DataFrame:
-    """Join a batch or a stream to a lookup, which is broadcast if its files are small and salted otherwise.
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a batch or a stream to a lookup: broadcast if its Parquet files hold few rows and bytes, else salted.
 
-    The lookup must have no more rows than its files, as is the case for a cleaned or aggregated table. If the rows
-    are costly to compute, pass a cheaper frame with the same hot keys as ``sample_from``.
+    The lookup must have no more rows than its files, as is the case for a cleaned or aggregated table.
     """
     if _has_small_files(lookup):
         return rows.join(F.broadcast(lookup), list(key), how)
-    return salted_join(rows, lookup, key, how, None if sample_from is None else hot_keys(sample_from, key))
-
-
-def join_null_safe(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left", sample_from: DataFrame | None = None
-) -> DataFrame:
-    """``join_lookup`` with null equalling null, as it does between the fields of two structs."""
-
-    def keyed(frame: DataFrame) -> DataFrame:
-        return frame.withColumn("_key", F.struct(*key))
-
-    sampled = keyed(rows if sample_from is None else sample_from)
-    return join_lookup(keyed(rows), keyed(lookup).drop(*key), ["_key"], how, sampled).drop("_key")
-
-
-def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``keys`` in all its columns, null equalling null."""
-    return join_null_safe(rows, keys, keys.columns, "left_semi")
-
-
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that ``having_keys`` leaves out."""
-    return join_null_safe(rows, keys, keys.columns, "left_anti")
+    return salted_join(rows, lookup, key, how)
 
 
 def _has_small_files(lookup: DataFrame) -> bool:
     sources = lookup.inputFiles()
-    if not 0 < len(sources) <= BROADCAST_FILES:
+    if not 0 < len(sources) <= BROADCAST_FILES or not all(source.endswith(".parquet") for source in sources):
         return False
-    return sum(files.size(lookup.sparkSession, unquote(source)) for source in sources) <= BROADCAST_BYTES
+    rows, sizes = zip(*(files.parquet_size(lookup.sparkSession, unquote(source)) for source in sources))
+    return sum(rows) <= BROADCAST_ROWS and sum(sizes) <= BROADCAST_BYTES
+
+
+def are_few(count: int) -> bool:
+    """Whether so many rows of keys may be broadcast."""
+    return count <= BROADCAST_ROWS
 
 
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     """Mark a frame of keys for broadcast if its ``count`` of rows is small. Spark can't tell that of a checkpoint."""
-    return F.broadcast(keys) if count <= BROADCAST_ROWS else keys
+    return F.broadcast(keys) if are_few(count) else keys
 
 
 def salted_join(
@@ -84,8 +65,7 @@ def salted_join(
         if not hot:
             return rows.join(lookup, list(key), how)
 
-    salted = _with_shard_count(rows.select("*", _salt(rows).alias("_salt")), key, hot)
-    dealt = salted.select(*rows.columns, F.expr("pmod(_salt, _shards) AS _shard"))
+    dealt = _with_shard_count(_with_salt(rows), key, hot).select(*rows.columns, F.expr("pmod(_salt, _shards) _shard"))
     every_shard = F.expr("explode(sequence(0L, _shards - 1)) AS _shard")
     copied = _with_shard_count(lookup, key, hot).select(*lookup.columns, every_shard)
     return dealt.join(copied, [*key, "_shard"], how).drop("_shard")
@@ -99,9 +79,18 @@ def _with_shard_count(rows: DataFrame, key: Sequence[str], hot: HotKeys | None)
     return rows.withColumn("_key_hash", key_hash(key)).join(listed, "_key_hash", "left").fillna(1, "_shards")
 
 
-def _salt(rows: DataFrame) -> Column:
-    """A number that differs even between identical rows and, unlike a random one, stays the same on a retry."""
-    return F.xxhash64(*rows.columns, F.spark_partition_id(), _place_in_file(rows))
+def _with_salt(rows: DataFrame) -> DataFrame:
+    """Add a number that differs even between identical rows and, unlike a random one, stays the same on a retry.
+
+    A batch is sorted within its partitions and then numbered, as shuffled rows arrive in no fixed order. A stream
+    can't be sorted, and uses the rows' places in their files.
+    """
+    content = F.xxhash64(*rows.columns)
+    if rows.isStreaming:
+        return rows.select("*", F.xxhash64(content, F.spark_partition_id(), _place_in_file(rows)).alias("_salt"))
+    null_pattern = F.xxhash64(*map(F.isnull, rows.columns))
+    ordered = rows.sortWithinPartitions(content, null_pattern)
+    return ordered.withColumn("_salt", F.xxhash64(F.monotonically_increasing_id()))
 
 
 def _place_in_file(rows: DataFrame) -> Column:

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillbook.operators.skew import shuffle_tasks
+
+_COPIES_AT_ONCE = 100_000
+
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few Python rows as a frame. Going through Arrow spares Spark a Python worker and tells it their size."""
@@ -19,14 +23,22 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.createDataFrame(table, schema)
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, with columns matched by name."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def stack(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of all frames, with columns matched by name. With ``fill_missing``, one that a frame lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
+
+
+def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its ``count`` column says, without that column. Very many copies are made in many tasks."""
+    starts = F.expr(f"explode(sequence(0L, {count} - 1, {_COPIES_AT_ONCE}))")
+    batches = rows.where(F.col(count) > 0).withColumn("_start", starts).repartition(shuffle_tasks(rows))
+    copies = F.expr(f"explode(sequence(1L, least({count} - _start, {_COPIES_AT_ONCE})))")
+    return batches.withColumn("_copy", copies).drop(count, "_start", "_copy")
 
 
 def side_by_side(*summaries: DataFrame) -> DataFrame:
     """The columns of several one-row frames in one row."""
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), summaries)
+    rows = stack(summaries, fill_missing=True)
     return rows.selectExpr(*(f"max(`{name}`) AS `{name}`" for name in rows.columns))
 
 

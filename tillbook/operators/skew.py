@@ -56,11 +56,11 @@ def counted_hot_keys(groups: DataFrame, key: Sequence[str], size: str) -> HotKey
 
 def _hottest(wanted_shards: DataFrame) -> HotKeys:
     hottest = wanted_shards.toDF("key_hash", "shards").orderBy(F.desc("shards")).limit(MAX_HOT_KEYS)
-    most_shards = _SHARDS_PER_TASK * _shuffle_tasks(wanted_shards)
+    most_shards = _SHARDS_PER_TASK * shuffle_tasks(wanted_shards)
     return HotKeys({hashed: min(shards, most_shards) for hashed, shards in hottest.collect()})
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
+def shuffle_tasks(rows: DataFrame) -> int:
     """The number of tasks over which the frame's session spreads a shuffle, before it merges small ones."""
     settings = rows.sparkSession.conf
     initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

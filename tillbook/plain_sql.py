@@ -2,6 +2,9 @@
 
 Each statement lies in a ``duckdb`` folder beside the code that it checks, and reads the raw tables or other
 statements by name. None of them is used to compute a result.
+
+A name like ``fact_orders__merged`` means that statement in a scenario: whatever it reads, directly or not, is taken
+from the statement with the same suffix where there is one, such as ``stg_online_sales__merged``.
 """
 
 from __future__ import annotations
@@ -10,6 +13,8 @@ import re
 from functools import cache
 from pathlib import Path
 
+_READS = re.compile(r"(?<=\bFROM |\bJOIN )\w+")
+
 
 @cache
 def definitions() -> dict[str, str]:
@@ -22,11 +27,22 @@ def statement(name: str, **replaced: str) -> str:
     known = definitions() | replaced
     steps: dict[str, str] = {}
 
+    def varies(step: str, suffix: str) -> bool:
+        others = set(_READS.findall(known.get(step, ""))) - {step}
+        return step + suffix in known or any(varies(used, suffix) for used in others)
+
+    def text_of(step: str) -> str | None:
+        if step in known or "__" not in step:
+            return known.get(step)
+        base, suffix = re.split("(?=__)", step)
+        return _READS.sub(lambda used: used[0] + suffix * varies(used[0], suffix), known[base])
+
     def include(step: str) -> None:
-        for used in re.findall(r"\b(?:FROM|JOIN) (\w+)", known[step]):
-            if used in known and used not in steps and used != step:
+        text = text_of(step)
+        for used in _READS.findall(text):
+            if used not in steps and used != step and text_of(used):
                 include(used)
-        steps[step] = f"{step} AS (\n{known[step]}\n)"
+        steps[step] = f"{step} AS (\n{text}\n)"
 
     include(name)
     return "WITH " + ",\n".join(steps.values()) + f"\nSELECT * FROM {name}"

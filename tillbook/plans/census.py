@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.amounts import MONEY, total
-from tillbook.model.tables import MART, Tables
+from tillbook.functions.amounts import MONEY, or_zero, total
+from tillbook.model.tables import MART, STAGING, Tables
 from tillbook.operators.relations import any_null, null_count, stack
 from tillbook.plans.building import finished_tables
+from tillbook.quality import screening
+from tillbook.quality.foreign_keys import orphan_values
 from tillbook.quality.keys import mart_key_faults
 from tillbook.sources.schemas import SOURCES
+from tillbook.storage.catalog import sql_name
 from tillbook.storage.warehouse import Warehouse
 
 # The column in which each fact holds its money.
@@ -54,17 +57,59 @@ def staging_census(raw: Tables, staged: Tables) -> DataFrame:
     return stack(map(source_rows, SOURCES)).join(stack(map(figures, SOURCES)), "table_name")
 
 
+def table_census(tables: Tables, names: Iterable[str]) -> DataFrame:
+    """Per named table: its rows, and the money in it if it is a fact."""
+    return stack(
+        tables[name].select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), _amount(name))
+        for name in names
+    )
+
+
+def _amount(name: str) -> Column:
+    return (total(FACT_AMOUNTS[name]) if name in FACT_AMOUNTS else F.lit(None).cast(MONEY)).alias("amount")
+
+
 def mart_census(tables: Tables) -> DataFrame:
-    """Per mart table: its rows, the money in it if it is a fact, and whether its primary key holds if it has one."""
+    """The ``table_census`` of the mart, and whether each table's primary key holds if it has one."""
+    keys = mart_key_faults(tables).selectExpr("table_name", "null_key_rows + duplicate_keys = 0 AS key_holds")
+    return table_census(tables, MART).join(keys, "table_name", "left")
+
+
+def growth_census(before: Tables, after: Tables, names: Sequence[str]) -> DataFrame:
+    """The ``table_census`` of two states of a warehouse, side by side."""
+    then = table_census(before, names).toDF("table_name", "rows_before", "amount_before")
+    now = table_census(after, names).toDF("table_name", "rows_after", "amount_after")
+    both = then.join(now, "table_name")
+    return both.select("table_name", "rows_before", "rows_after", "amount_before", "amount_after")
+
+
+def quarantine_census(tables: Tables) -> DataFrame:
+    """The accepted and quarantined rows of each staging table, and the ``table_census`` of the mart."""
 
     def figures(name: str) -> DataFrame:
-        amount = total(FACT_AMOUNTS[name]) if name in FACT_AMOUNTS else F.lit(None).cast(MONEY)
-        return tables[name].select(
-            F.lit(name).alias("table_name"), F.count("*").alias("row_count"), amount.alias("amount")
+        parts = [tables[screening.accepted(name)], tables[screening.quarantined(name)]]
+        return stack(parts, fill_missing=True).selectExpr(
+            f"'{name}' AS table_name", "count_if(reason IS NULL) AS row_count", "count(reason) AS quarantined_rows"
         )
 
-    keys = mart_key_faults(tables).selectExpr("table_name", "null_key_rows + duplicate_keys = 0 AS key_holds")
-    return stack(map(figures, MART)).join(keys, "table_name", "left")
+    return stack([*map(figures, STAGING), table_census(tables, MART)], fill_missing=True)
+
+
+def published_census(spark: SparkSession, database: str) -> DataFrame:
+    """Per mart table as a session finds it by name: its rows and nulls, and for a fact its money and its orphans."""
+    tables = {name: spark.table(sql_name(name, database)) for name in MART}
+    orphans = orphan_values(tables).groupBy("fact_table").sum("fact_rows").toDF("table_name", "orphans")
+    figures = stack(
+        rows.select(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            null_count(rows.columns).alias("null_values"),
+            _amount(name),
+        )
+        for name, rows in tables.items()
+    )
+    orphan_rows = F.when(F.col("table_name").isin(*FACT_AMOUNTS), or_zero("orphans"))
+    return figures.join(orphans, "table_name", "left").select(*figures.columns, orphan_rows.alias("orphan_rows"))
 
 
 def build_census(warehouse: Warehouse) -> DataFrame:

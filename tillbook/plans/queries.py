@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections import ChainMap
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.kpis.definitions import FACTS
 from tillbook.model.tables import MART, MODEL, STAGING, Shop, Tables
 from tillbook.operators.relations import small_frame
-from tillbook.plans import building, census, loading, publishing
+from tillbook.plans import building, census, loading, publishing, refresh, updating
 from tillbook.quality.checks import validation_suite
 from tillbook.storage.scratch import scratch_folder
 from tillbook.storage.warehouse import Warehouse
@@ -86,3 +87,38 @@ def assert_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     full = offer("full", Shop(spark, data_dir))
     offer("screened", publishing.screened(spark, full))
     return small_frame(spark, report, _GATE_REPORT)
+
+
+def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the screened mart by name, offer the full one after it, and report what another session then reads."""
+    built, serving, database = Warehouse.temporary(spark), Warehouse.temporary(spark), f"mart_{uuid.uuid4().hex}"
+    building.build(built, MART, Shop(spark, data_dir))
+    publishing.publish_if_keys_hold(serving, publishing.screened(spark, built.snapshot()))
+    publishing.publish_tables(serving, database)
+    try:
+        publishing.publish_if_keys_hold(serving, built.snapshot())
+    except publishing.BrokenKeysError as refusal:
+        log.warning("refused the full build: %s", refusal)
+    report = census.published_census(spark.newSession(), database)
+    return small_frame(spark, report.collect(), report.schema.toDDL())
+
+
+def refresh_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside the faulty rows of all five sources, build and validate a mart of the rest, and count both."""
+    warehouse = Warehouse.temporary(spark)
+    loading.load_raw(warehouse, Shop(spark, data_dir))
+    refresh.build_from_accepted(warehouse)
+    refresh.record_validation(warehouse)
+    return census.quarantine_census(warehouse.snapshot())
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all layers, apply sales files, corrections and customer updates, and compare each month's revenues."""
+    shop, warehouse = Shop(spark, data_dir), Warehouse.temporary(spark)
+    loading.load_raw(warehouse, shop)
+    building.resume(warehouse)
+    publishing.publish_views(warehouse)
+    feeds = ("sales_csv_records", "sales_corrections", "customer_updates")
+    updating.apply_feeds(warehouse, {name: shop[name] for name in feeds})
+    updating.reconcile(warehouse.snapshot())
+    return updating.monthly_agreement(warehouse.snapshot())

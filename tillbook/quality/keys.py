@@ -60,7 +60,8 @@ def is_broken(faults: Row) -> bool:
 def describe(faults: Row) -> str:
     """A row of ``key_faults`` in words."""
     key = ", ".join(PRIMARY_KEYS[faults.table_name])
-    return f"{faults.table_name} ({key}): {faults.null_key_rows} rows with a null key, {faults.duplicate_keys} repeated"
+    counts = {"rows with a null key": faults.null_key_rows, "repeated": faults.duplicate_keys}
+    return f"{faults.table_name} ({key}): " + ", ".join(f"{count} {fault}" for fault, count in counts.items() if count)
 
 
 def log_broken_keys(faults: DataFrame) -> list[str]:
@@ -77,9 +78,9 @@ def report_broken_key(name: str, rows: DataFrame) -> DataFrame:
     return rows
 
 
-def report_lines_without_order(lines: DataFrame) -> None:
-    """Warn if a line has no transaction id, the only key fault that orders grouped from these lines can have."""
-    if not lines.where("transaction_id IS NULL").isEmpty():
+def report_order_without_id(orders: DataFrame) -> None:
+    """Warn of a null transaction id, the only key fault that orders fresh from grouping can have."""
+    if not orders.where("transaction_id IS NULL").isEmpty():
         log.warning("broken primary key in fact_orders (transaction_id): the lines without an id form one order")
 
 

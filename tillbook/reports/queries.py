@@ -15,7 +15,7 @@ from tillbook.storage.warehouse import Warehouse
 def shop_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period, lines, categories, customers, orders, conflicts, invoiced revenue and spend days in the data."""
     shop = Shop(spark, data_dir)
-    return overview.shop_overview(shop["stg_online_sales"], shop.orders(), shop["stg_marketing_spend"])
+    return overview.shop_overview(shop.lines(), shop.orders(), shop["stg_marketing_spend"])
 
 
 def executive_summary_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,22 +33,22 @@ def rolling_30_day_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and customers for every combination of month, category and customer location."""
     shop = Shop(spark, data_dir)
-    return cube.revenue_cube(shop.priced(), shop["dim_customer"])
+    return cube.revenue_cube(shop["fact_sales_line"], shop["dim_customer"])
 
 
 def invoice_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's revenue per category, broken into goods, discount, tax and delivery."""
-    return revenue.invoice_breakdown(Shop(spark, data_dir).priced())
+    return revenue.invoice_breakdown(Shop(spark, data_dir)["fact_sales_line"])
 
 
 def coupon_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each coupon code was taken up, what it cost and what revenue it touched."""
-    return revenue.coupon_effectiveness(Shop(spark, data_dir).priced())
+    return revenue.coupon_effectiveness(Shop(spark, data_dir)["fact_sales_line"])
 
 
 def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling products of every category and month."""
-    return revenue.top_products(Shop(spark, data_dir).priced())
+    return revenue.top_products(Shop(spark, data_dir)["fact_sales_line"])
 
 
 def cohort_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,17 +102,17 @@ def rfm_scores(spark: SparkSession, data_dir: str, as_of: date = customers.AS_OF
 
 def linked_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of customer ids that conflicted orders tie together."""
-    return customers.linked_clusters(Shop(spark, data_dir)["stg_online_sales"])
+    return customers.linked_clusters(Shop(spark, data_dir).lines())
 
 
 def product_affinity_pairs(spark: SparkSession, data_dir: str, min_orders: int = baskets.MIN_ORDERS) -> DataFrame:
     """Pairs of products that are bought together, with confidence and lift, for cross-selling."""
-    return baskets.affinity_pairs(Shop(spark, data_dir)["stg_online_sales"], min_orders)
+    return baskets.affinity_pairs(Shop(spark, data_dir).lines(), min_orders)
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of two to five products that often share an order, as candidates for bundles."""
-    return baskets.frequent_sets(Shop(spark, data_dir)["stg_online_sales"])
+    return baskets.frequent_sets(Shop(spark, data_dir).lines())
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,4 +134,4 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers and products that hold 1% of the sales lines or more."""
-    return estimates.heavy_keys(Shop(spark, data_dir)["stg_online_sales"])
+    return estimates.heavy_keys(Shop(spark, data_dir).lines())

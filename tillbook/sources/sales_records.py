@@ -1,61 +1,27 @@
 """Delivered sales files that arrive unparsed, one row per record. A file is loaded wholly or not at all.
 
-Spark's CSV parser forgives stray quotes and rounds or reformats numbers, so records are matched against the exact
-layout instead. Every record is judged on its own, whatever the size of its file.
+Every record is judged on its own by the grammar in ``records``, whatever the size of its file.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tillbook.operators.joins import join_lookup
+from tillbook.operators.key_sets import KeySet
+from tillbook.sources.records import is_malformed, split_fields, typed_values
 from tillbook.sources.schemas import SOURCES
 
 _LAYOUT = SOURCES["online_sales"]
 
-# Possessive quantifiers keep matching linear and off the stack for fields of any length.
-_ANY_FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
-
-
-def _field_pattern(kind: T.DataType) -> str:
-    if isinstance(kind, T.DecimalType):
-        number = rf"[+-]?[0-9]{{1,{kind.precision - kind.scale}}}(?:\.[0-9]{{1,{kind.scale}}})?"
-    elif isinstance(kind, T.IntegerType):
-        number = "[+-]?[0-9]++"
-    else:
-        return f"(?:{_ANY_FIELD})"
-    return f'(?:{number}|"{number}"|)'
-
-
-_RECORD = r"\A" + ",".join(_field_pattern(field.dataType) for field in _LAYOUT) + r"\z"
-
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Each record with ``is_header``, ``is_bad`` and its ten typed values, which only mean something if neither."""
-    fields = f"regexp_extract_all(record_text || ',', r'({_ANY_FIELD}),')"
-    split = records.selectExpr(
-        "* EXCEPT (record_text)",
-        "record_no = 1 AS is_header",
-        f"IF(record_text RLIKE r'{_RECORD}', {fields}, NULL) AS fields",
-    )
-
-    def value(position: int) -> str:
-        field = f"fields[{position}]"
-        unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-        text = f"""CASE WHEN startswith({field}, '"') THEN {unquoted} WHEN {field} != '' THEN {field} END"""
-        return f"try_cast({text} AS {_LAYOUT[position].dataType.simpleString()})"
-
-    overflows = " OR ".join(
-        f"(fields[{position}] != '' AND {value(position)} IS NULL)"
-        for position, field in enumerate(_LAYOUT)
-        if isinstance(field.dataType, T.IntegerType)
-    )
-    return split.selectExpr(
+    fields = f"{split_fields('record_text', _LAYOUT)} AS fields"
+    return records.selectExpr("* EXCEPT (record_text)", "record_no = 1 AS is_header", fields).selectExpr(
         "* EXCEPT (fields)",
-        f"NOT is_header AND (fields IS NULL OR {overflows}) AS is_bad",
-        *(f"{value(position)} AS {name}" for position, name in enumerate(_LAYOUT.names)),
+        f"NOT is_header AND {is_malformed('fields', _LAYOUT)} AS is_bad",
+        *typed_values("fields", _LAYOUT),
     )
 
 
@@ -75,5 +41,5 @@ def audit_files(records: DataFrame) -> DataFrame:
 
 def accepted_lines(records: DataFrame, refused_files: DataFrame) -> DataFrame:
     """The typed rows of all other files, each with its record id and file name."""
-    accepted = join_lookup(records, refused_files.select("file_name"), ["file_name"], "left_anti")
+    accepted = KeySet(refused_files.select("file_name")).others(records)
     return parse_records(accepted).where("NOT is_header").select("record_id", "file_name", *_LAYOUT.names)

@@ -24,14 +24,14 @@ _SALES_LINE = dict(
     coupon_status=_TEXT,
 )
 _CUSTOMER = dict(customerid=_TEXT, gender=_TEXT, location=_TEXT, tenure_months=T.IntegerType())
+_COUPON = dict(month=_TEXT, product_category=_TEXT, coupon_code=_TEXT, discount_pct=T.DecimalType(6, 3))
+_TAX = dict(product_category=_TEXT, gst=_TEXT)
 
 SOURCES = {
     "online_sales": _layout(**_SALES_LINE),
     "customer_data": _layout(**_CUSTOMER),
-    "discount_coupon": _layout(
-        month=_TEXT, product_category=_TEXT, coupon_code=_TEXT, discount_pct=T.DecimalType(6, 3)
-    ),
-    "tax_amount": _layout(product_category=_TEXT, gst=_TEXT),
+    "discount_coupon": _layout(**_COUPON),
+    "tax_amount": _layout(**_TAX),
     "marketing_spend": _layout(date=_TEXT, offline_spend=_AMOUNT, online_spend=_AMOUNT),
 }
 """The five exports from which a refresh starts."""
@@ -42,6 +42,8 @@ FEEDS = {
         change_id=T.LongType(), changed_at=_MOMENT, received_at=_MOMENT, is_deleted=T.BooleanType(), **_SALES_LINE
     ),
     "customer_updates": _layout(update_id=T.LongType(), changed_at=_MOMENT, **_CUSTOMER),
+    "tax_changes": _layout(change_id=T.LongType(), effective_at=_MOMENT, received_at=_MOMENT, **_TAX),
+    "coupon_changes": _layout(change_id=T.LongType(), effective_at=_MOMENT, received_at=_MOMENT, **_COUPON),
 }
 """What arrives between refreshes."""
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+
+from tillbook.storage.manifest import TableEntry
 
 
 def sql_name(name: str, database: str | None) -> str:
@@ -30,18 +31,21 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def ensure_database_of(spark: SparkSession, name: str, location: str) -> None:
-    """Create the name's database at the location unless it exists."""
-    database, _, _ = name.partition(".")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(location)}")
-
-
-def point_at(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:
-    """Make a table of the catalog read the Parquet folder from now on. Views that use the table follow."""
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
-    else:
-        spark.catalog.createTable(name, path=folder, source="parquet", schema=schema)
+def point_names_at(spark: SparkSession, root: str, table: TableEntry) -> None:
+    """Make all SQL names of a stored table read its present folders. Views that use these names follow."""
+    for name, columns in table.sql_names.items():
+        if not is_lasting(name):
+            rows = spark.read.schema(table.columns).parquet(*(f"{root}/{folder}" for folder in table.folders))
+            rows.select(columns).createOrReplaceTempView(name)
+            continue
+        database, _, _ = name.partition(".")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(f'{root}/_catalog')}")
+        if table.folders:
+            pattern = f"{root}/{{{','.join(table.folders)}}}".replace("`", "``")
+            define_view(spark, name, f"SELECT `{'`, `'.join(columns)}` FROM parquet.`{pattern}`")
+        else:
+            nulls = (f"CAST(NULL AS {table.columns[column].dataType.simpleString()}) `{column}`" for column in columns)
+            define_view(spark, name, f"SELECT {', '.join(nulls)} WHERE false")
 
 
 def define_view(spark: SparkSession, name: str, query: str) -> None:

@@ -7,38 +7,45 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """Hadoop's file system and path for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The location with its scheme and absolute path."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.makeQualified(path).toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.exists(path)
 
 
-def size(spark: SparkSession, location: str) -> int:
-    """The bytes of a file, or of all files below a folder."""
-    system, path = _locate(spark, location)
-    return system.getContentSummary(path).getLength()
+def parquet_size(spark: SparkSession, location: str) -> tuple[int, int]:
+    """The rows of one Parquet file, from its footer, and its bytes."""
+    system, path = locate(spark, location)
+    file = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, system.getConf())
+    options = getattr(spark._jvm, "org.apache.parquet.HadoopReadOptions").builder(system.getConf()).build()
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file, options)
+    try:
+        return reader.getRecordCount(), file.getLength()
+    finally:
+        reader.close()
 
 
 def subfolders(spark: SparkSession, location: str) -> list[str]:
     """The sorted names of the folders directly inside a folder."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return sorted(entry.getPath().getName() for entry in system.listStatus(path) if entry.isDirectory())
 
 
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     stream = system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -49,7 +56,7 @@ def read_text(spark: SparkSession, location: str) -> str:
 def create(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is an error."""
     unfinished = f"{location}.{uuid.uuid4().hex}.tmp"
-    system, path = _locate(spark, unfinished)
+    system, path = locate(spark, unfinished)
     stream = system.create(path, False)
     try:
         stream.write(content)
@@ -60,8 +67,8 @@ def create(spark: SparkSession, location: str, content: bytes) -> None:
 
 def rename(spark: SparkSession, location: str, new_location: str) -> None:
     """Give a file or folder another name, which must be unused."""
-    system, path = _locate(spark, location)
-    _, new_path = _locate(spark, new_location)
+    system, path = locate(spark, location)
+    _, new_path = locate(spark, new_location)
     if system.exists(new_path) or not system.rename(path, new_path):
         raise FileExistsError(new_location)
 
@@ -69,7 +76,7 @@ def rename(spark: SparkSession, location: str, new_location: str) -> None:
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder with a new, unique name. It alone is removed when the application ends."""
     location = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     system.mkdirs(path)
     system.deleteOnExit(path)
     return location

@@ -20,15 +20,11 @@ class TableEntry:
     schema: dict[str, Any]
     folders: list[str] = field(default_factory=list)
 
-    partition_column: str | None = None
-    """If set, each of the ``folders`` holds one value of this column."""
+    partition_by: str | None = None
+    """If set, each of the ``folders`` holds one value of this SQL expression."""
 
-    upserts: list[str] = field(default_factory=list)
-    """Folders whose rows take the place of older rows with the same ``key``."""
-    key: list[str] = field(default_factory=list)
-
-    sql_names: list[str] = field(default_factory=list)
-    """The names under which SQL reads the table."""
+    sql_names: dict[str, list[str]] = field(default_factory=dict)
+    """The names under which SQL reads the table, each with the columns that it shows."""
 
     @property
     def columns(self) -> StructType:
@@ -44,6 +40,11 @@ class Manifest:
     tables: dict[str, TableEntry] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def folders(self) -> set[str]:
+        """The folders of all tables."""
+        return {folder for table in self.tables.values() for folder in table.folders}
+
 
 def _location(root: str, number: int) -> str:
     return f"{root}/_manifests/{number:010d}.json"

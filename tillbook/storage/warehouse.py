@@ -1,44 +1,38 @@
 """Named Parquet tables under one location, changed all together or not at all.
 
 Overwriting a Parquet folder destroys the old table before the new one exists. So every write goes to a new folder,
-``<root>/<table>/<unique name>``, and becomes visible when the next manifest lists it. A job that dies leaves only
-folders that nothing refers to.
+``<root>/<table>/<unique name>``, and becomes visible when the next manifest lists it. That list is all there is to a
+table: its rows are what ``spark.read.parquet`` finds in its folders.
 
-One application writes to a location at a time; any number may read. Nothing is ever deleted here:
-``Warehouse.unused_folders`` tells a retention policy what it may remove.
+One application writes to a location at a time; any number may read.
 """
 
 from __future__ import annotations
 
+import re
 import threading
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
-from datetime import date
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillbook.operators.joins import having_keys, join_null_safe
 from tillbook.session import concurrently
 from tillbook.storage import catalog, files
 from tillbook.storage.manifest import Manifest, TableEntry, latest_manifest, write_manifest
+from tillbook.storage.retention import OWN_FOLDERS
 from tillbook.storage.scratch import scratch_folder
 
-DELETED = "_deleted"
-"""Boolean column of an upsert: a row that has it set removes its key and adds nothing."""
+GRACE = timedelta(hours=6)
+"""How long a superseded folder stays for the readers that are still at work on it."""
 
-MAX_UPSERTS = 32
-"""Upserts that a table collects before it is rewritten as one folder."""
+FOLDER = "_folder"
 
-MAX_APPENDS = 64
-"""Appended folders that a table collects before the smaller half of them is merged."""
-
-# Hidden column: how many upserts a table had once a row was written. Null counts as 0.
-_GENERATION = "_generation"
 _PARTITION = "partition"
+_WRITE_NAME = "[0-9a-f]{32}"
 
 
 class Snapshot:
@@ -54,29 +48,19 @@ class Snapshot:
         return name in self.tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.read(name)
-
-    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
-        """The table's rows; with ``keys``, only those that agree with one of its rows in all its columns."""
         if name not in self:
             raise KeyError(f"no table {name} in {self.root}")
-        table = self.tables[name]
-        if not table.upserts:
-            stored = self._scan(table.columns, table.folders)
-            return stored if keys is None else having_keys(stored, keys)
-
-        stored = self._scan_with_history(table, table.folders + table.upserts)
-        rows = stored if keys is None else having_keys(stored, keys)
-        upserts = self._scan_with_history(table, table.upserts)
-        newest = upserts.groupBy(table.key).agg(F.max(_GENERATION).alias("_newest"))
-        is_current = f"(_newest IS NULL OR {_GENERATION} >= _newest) AND {DELETED} IS NOT TRUE"
-        return join_null_safe(rows, newest, table.key, sample_from=stored).where(is_current).select(table.columns.names)
+        return self.read(name, self.tables[name].folders)
 
-    def _scan_with_history(self, table: TableEntry, folders: Sequence[str]) -> DataFrame:
-        return self._scan(table.columns.add(DELETED, "boolean").add(_GENERATION, "integer"), folders)
+    def read(self, name: str, folders: Collection[str]) -> DataFrame:
+        """The rows in some of a table's folders."""
+        reader = self.spark.read.schema(self.tables[name].columns)
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
+    def located(self, name: str) -> DataFrame:
+        """The table's rows, each with the ``FOLDER`` in which it lies."""
+        folder = F.regexp_extract("_metadata.file_path", f"/({_WRITE_NAME}(?:/{_PARTITION}=[^/]*)?)/[^/]*$", 1)
+        return self[name].select("*", F.concat(F.lit(f"{name}/"), folder).alias(FOLDER))
 
 
 class Transaction(Snapshot):
@@ -88,78 +72,49 @@ class Transaction(Snapshot):
     def __init__(self, spark: SparkSession, root: str, manifest: Manifest):
         super().__init__(spark, root, manifest)
         self.before = Snapshot(spark, root, manifest)
+        self.written: list[str] = []
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Store the rows as the whole table, if wanted in one folder per value of a date column, and return them.
+        """Store the rows as the whole table, if wanted in one folder per value of a SQL expression, and return them.
 
         Side tables, named ``<name>.<anything>``, describe the replaced rows and are dropped with them.
         """
-        folders = self._write_partitions(name, rows, partition_by) if partition_by else [self._write(name, rows)]
+        folders = self._write(name, _gathered(rows, partition_by), bool(partition_by))
         self._define(name, TableEntry(rows.schema.jsonValue(), folders, partition_by))
         return self[name]
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+    def replace_all(self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, str] | None = None) -> None:
         """Replace several tables, writing them at the same time."""
-        concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
+        concurrently(self.spark, lambda name: self.replace(name, tables[name], (partition_by or {}).get(name)), tables)
 
     def replace_split(self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]) -> None:
         """Replace several tables in one pass: a row goes to the table that ``destination`` names, in its columns."""
-        folder = self._write(next(iter(columns)), rows.withColumn(_PARTITION, destination), _PARTITION)
-        written = files.subfolders(self.spark, f"{self.root}/{folder}")
+        folders = self._write(next(iter(columns)), rows.withColumn(_PARTITION, destination), True)
         for name, kept in columns.items():
-            own = [f"{folder}/{part}" for part in written if part == f"{_PARTITION}={name}"]
+            own = [folder for folder in folders if folder.endswith(f"/{_PARTITION}={name}")]
             self._define(name, TableEntry(rows.select(*kept).schema.jsonValue(), own))
 
-    def replace_partitions(self, name: str, rows: DataFrame, days: Collection[date | None]) -> None:
-        """Rewrite only the partitions of the given days, each with its share of ``rows``, which may be none."""
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Add rows to a table, creating it if need be with ``partition_by``, and return the added rows as stored."""
+        table = self.tables.get(name) or TableEntry(rows.schema.jsonValue(), partition_by=partition_by)
+        folders = self._write(name, _gathered(rows, table.partition_by), bool(table.partition_by))
+        self.tables[name] = replace(table, folders=table.folders + folders)
+        return self.read(name, folders)
+
+    def rewrite(self, name: str, folders: Collection[str], kept: DataFrame, added: DataFrame | None = None) -> None:
+        """Swap some of a table's folders for the rows ``kept`` from them, which aren't shuffled, and any ``added``."""
         table = self.tables[name]
-        column = F.col(table.partition_column)
-        is_listed = column.isin([day for day in days if day]) | (column.isNull() & F.lit(None in days))
-        written = self._write_partitions(name, rows.where(is_listed), table.partition_column)
-        replaced = {f"{_PARTITION}={day}" for day in days}
-        kept = [folder for folder in table.folders if folder.rpartition("/")[2] not in replaced]
-        self.tables[name] = replace(table, folders=kept + written)
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table without partitions, creating it if need be, and return the added rows as stored."""
-        table = self._unpartitioned(name, rows)
-        if len(table.folders) >= MAX_APPENDS:
-            table = self._merge_smaller_half(name, table)
-        folder = self._write(name, rows.withColumn(_GENERATION, F.lit(len(table.upserts))))
-        self.tables[name] = replace(table, folders=[*table.folders, folder])
-        return self._scan(rows.schema, [folder])
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Let the rows take the place of all stored rows with their key, null equalling null, and return them.
-
-        Only these rows are written, however large the table is. A column that they add is null in older rows. See
-        also ``DELETED``.
-        """
-        content = rows.drop(DELETED)
-        table = self._unpartitioned(name, content)
-        if name not in self and DELETED not in rows.columns:
-            return self.append(name, rows)
-        if len(table.upserts) >= MAX_UPSERTS or (table.upserts and table.key != list(key)):
-            table = self.compact(name)
-        folder = self._write(name, rows.withColumn(_GENERATION, F.lit(len(table.upserts) + 1)))
-        upserts = [*table.upserts, folder]
-        self.tables[name] = replace(table, schema=content.schema.jsonValue(), upserts=upserts, key=list(key))
-        return self._scan(rows.schema, [folder])
-
-    def compact(self, name: str) -> TableEntry:
-        """Rewrite a table that has collected appends or upserts as one folder. Its rows stay the same."""
+        rows = kept.withColumn(_PARTITION, F.expr(table.partition_by)) if table.partition_by else kept
+        if added is not None:
+            rows = rows.unionByName(_gathered(added, table.partition_by), allowMissingColumns=True)
+        written = self._write(name, rows, bool(table.partition_by))
+        untouched = [folder for folder in table.folders if folder not in folders]
+        self.tables[name] = replace(table, schema=rows.drop(_PARTITION).schema.jsonValue(), folders=untouched + written)
+
+    def expose(self, name: str, sql_name: str, columns: Sequence[str] | None = None) -> None:
+        """Keep a table, or some of its columns, readable in SQL under this name after this and every later commit."""
         table = self.tables[name]
-        if not table.partition_column and (table.upserts or len(table.folders) != 1):
-            self.tables[name] = replace(table, folders=[self._write(name, self[name])], upserts=[])
-        return self.tables[name]
-
-    def expose(self, name: str, sql_name: str) -> None:
-        """Keep a table without partitions readable in SQL under this name, after this commit and every later one.
-
-        A table of the catalog is a single folder, so one that is exposed there is compacted whenever it changes.
-        """
-        table = self._unpartitioned(name, self[name])
-        self.tables[name] = replace(table, sql_names=sorted({*table.sql_names, sql_name}))
+        self.tables[name] = replace(table, sql_names=table.sql_names | {sql_name: list(columns or table.columns.names)})
 
     def _define(self, name: str, table: TableEntry) -> None:
         self.tables[name] = replace(table, sql_names=self.tables[name].sql_names) if name in self else table
@@ -167,28 +122,19 @@ class Transaction(Snapshot):
             if other.startswith(f"{name}."):
                 del self.tables[other]
 
-    def _merge_smaller_half(self, name: str, table: TableEntry) -> TableEntry:
-        by_size = sorted(table.folders, key=lambda folder: files.size(self.spark, f"{self.root}/{folder}"))
-        half = len(by_size) // 2
-        merged = self._write(name, self._scan_with_history(table, by_size[:half]))
-        return replace(table, folders=[*by_size[half:], merged])
-
-    def _unpartitioned(self, name: str, rows: DataFrame) -> TableEntry:
-        table = self.tables.get(name) or TableEntry(rows.schema.jsonValue())
-        if table.partition_column:
-            raise ValueError(f"{name} is partitioned and can only be replaced, as a whole or by partition")
-        return table
+    def _write(self, name: str, rows: DataFrame, is_partitioned: bool) -> list[str]:
+        write = f"{name}/{uuid.uuid4().hex}"
+        location = f"{self.root}/{write}"
+        rows.write.parquet(location, partitionBy=_PARTITION if is_partitioned else None)
+        folders = [f"{write}/{part}" for part in files.subfolders(self.spark, location)] if is_partitioned else [write]
+        self.written += folders or [write]
+        OWN_FOLDERS.note(location, [f"{self.root}/{folder}" for folder in folders or [write]])
+        return folders
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
-        return folder
 
-    def _write_partitions(self, name: str, rows: DataFrame, column: str) -> list[str]:
-        labelled = rows.withColumn(_PARTITION, F.coalesce(F.col(column).cast("string"), F.lit(str(None))))
-        # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
-        folder = self._write(name, labelled.hint("rebalance", _PARTITION), _PARTITION)
-        return [f"{folder}/{partition}" for partition in files.subfolders(self.spark, f"{self.root}/{folder}")]
+def _gathered(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Rebalancing gives each partition few files, yet spreads a large one over many tasks."""
+    return rows.withColumn(_PARTITION, F.expr(partition_by)).hint("rebalance", _PARTITION) if partition_by else rows
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -196,11 +142,15 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class Warehouse:
-    """The tables stored under ``root``. ``warehouse[name]`` reads the latest committed state of one."""
+    """The tables stored under ``root``. ``warehouse[name]`` reads the latest committed state of one.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Folders that this application wrote are removed once no table has used them for the ``grace`` period.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, grace: timedelta = GRACE):
         self.spark = spark
         self.root = files.qualified(spark, str(root))
+        self.grace = grace
         self._manifest = Manifest()
         self._lock = threading.RLock()
 
@@ -222,9 +172,15 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect writes and commit them together when the block ends without an exception."""
-        work = Transaction(self.spark, self.root, self._latest())
-        yield work
-        self._commit(work)
+        start = self._latest()
+        work = Transaction(self.spark, self.root, start)
+        try:
+            yield work
+            self._commit(work)
+        finally:
+            unused = {*start.folders, *work.written} - self._latest().folders
+            OWN_FOLDERS.release(f"{self.root}/{folder}" for folder in unused)
+        OWN_FOLDERS.remove_due(self.spark, self.root, self.grace)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a single table and return it as stored."""
@@ -232,15 +188,14 @@ class Warehouse:
             return work.replace(name, rows)
 
     def unused_folders(self) -> list[str]:
-        """The folders of the current tables that are superseded or abandoned. Ask while no job is writing."""
-        tables = self._latest().tables
-        used = {tuple(folder.split("/")[:2]) for table in tables.values() for folder in table.folders + table.upserts}
-        return [
-            f"{self.root}/{name}/{folder}"
-            for name in sorted(tables.keys() & files.subfolders(self.spark, self.root))
-            for folder in files.subfolders(self.spark, f"{self.root}/{name}")
-            if (name, folder) not in used
-        ]
+        """The superseded and abandoned folders, also of dropped tables. Ask while no job is writing."""
+        used, unused = self._latest().folders, []
+        for name in files.subfolders(self.spark, self.root):
+            for write in filter(re.compile(_WRITE_NAME).fullmatch, files.subfolders(self.spark, f"{self.root}/{name}")):
+                whole = f"{name}/{write}"
+                parts = {f"{whole}/{part}" for part in files.subfolders(self.spark, f"{self.root}/{whole}")}
+                unused += sorted(parts - used) if used & {whole, *parts} else [whole]
+        return [f"{self.root}/{folder}" for folder in unused]
 
     def _latest(self) -> Manifest:
         with self._lock:
@@ -250,21 +205,13 @@ class Warehouse:
     def _commit(self, work: Transaction) -> None:
         before = work.before
         changed = {name for name in before.tables | work.tables if before.tables.get(name) is not work.tables.get(name)}
-        exposed = {sql_name: name for name in changed if name in work for sql_name in work.tables[name].sql_names}
-        lasting = {sql_name: work.compact(name) for sql_name, name in exposed.items() if catalog.is_lasting(sql_name)}
         marks = {name: value for name, value in work.marks.items() if before.marks.get(name) != value}
-
         with self._lock:
             latest = self._latest()
             if overtaken := sorted(name for name in changed if latest.tables.get(name) != before.tables.get(name)):
                 raise ConcurrentWriteError(f"changed by another writer: {', '.join(overtaken)}")
             tables = {name: table for name, table in latest.tables.items() if name not in changed}
-            tables |= {name: work.tables[name] for name in changed if name in work}
-            write_manifest(self.spark, self.root, Manifest(latest.number + 1, tables, latest.marks | marks))
-
-            for sql_name, name in exposed.items():
-                if table := lasting.get(sql_name):
-                    catalog.ensure_database_of(self.spark, sql_name, f"{self.root}/_catalog")
-                    catalog.point_at(self.spark, sql_name, f"{self.root}/{table.folders[0]}", table.columns)
-                else:
-                    work[name].createOrReplaceTempView(sql_name)
+            stored = {name: work.tables[name] for name in changed if name in work}
+            write_manifest(self.spark, self.root, Manifest(latest.number + 1, tables | stored, latest.marks | marks))
+            for table in stored.values():
+                catalog.point_names_at(self.spark, self.root, table)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.sources.schemas import SCHEMAS
+from tillbook.storage import files
 from tillbook.storage.warehouse import Transaction, Warehouse
 
 FILES_PER_BATCH = 1000
@@ -41,6 +43,10 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     return seen.agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new")).where("_is_new").drop("_is_new")
 
 
+class ForeignCheckpointError(RuntimeError):
+    """A stream's checkpoint isn't the one under which its table was written, so rows would be lost or doubled."""
+
+
 @dataclass(frozen=True)
 class Runner:
     """Starts streams that write to a warehouse.
@@ -57,23 +63,34 @@ class Runner:
         """Start or resume the named stream. ``apply`` gets the new or updated rows of each batch.
 
         Its writes are committed together with the number of the batch. If Spark repeats a batch after a failure,
-        that number shows whether the writes are there already.
+        that number shows whether the writes are there already. Numbers start anew with every checkpoint, so the
+        checkpoint's id is committed too, and a stream whose checkpoint was lost or swapped refuses to run.
         """
-        mark = f"last_batch:{name}"
+        mark, checkpoint = f"last_batch:{name}", f"{self.warehouse.root}/_streams/{name}"
+
+        def last_batch() -> int:
+            progress = self.warehouse.snapshot().marks.get(mark)
+            if progress and progress["checkpoint_id"] != _checkpoint_id(self.warehouse.spark, checkpoint):
+                raise ForeignCheckpointError(
+                    f"{name} was written with another checkpoint than {checkpoint}:"
+                    " restore that one, or replay the landing folder into a new warehouse"
+                )
+            return progress["batch"] if progress else -1
 
         def commit_once(batch: DataFrame, batch_id: int) -> None:
-            if batch_id <= self.warehouse.snapshot().marks.get(mark, -1):
+            if batch_id <= last_batch():
                 # Spark rebuilds the state of a repeated batch only if its rows are consumed.
                 batch.write.format("noop").mode("append").save()
                 return
             with self.warehouse.transaction() as work:
                 apply(work, batch)
-                work.marks[mark] = batch_id
+                work.marks[mark] = {"checkpoint_id": _checkpoint_id(work.spark, checkpoint), "batch": batch_id}
 
+        last_batch()
         writer = rows.writeStream.outputMode("update").foreachBatch(commit_once)
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
         with _session_settings(rows.sparkSession, self._settings(rows.sparkSession)):
-            return writer.option("checkpointLocation", f"{self.warehouse.root}/_streams/{name}").start()
+            return writer.option("checkpointLocation", checkpoint).start()
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:
         settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
@@ -82,6 +99,12 @@ class Runner:
         return settings
 
 
+def _checkpoint_id(spark: SparkSession, checkpoint: str) -> str | None:
+    """The id that Spark gave the query when it made the checkpoint."""
+    metadata = f"{checkpoint}/metadata"
+    return json.loads(files.read_text(spark, metadata))["id"] if files.exists(spark, metadata) else None
+
+
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they can be put back straight afterwards."""
