@@ -77,7 +77,7 @@ def repeated_lines(documents: DataFrame, match: LineMatch = LineMatch()) -> Data
     exact = copies.where(F.struct(*_PLACE) != F.col("first")).selectExpr(*_PLACE, "true AS is_exact")
 
     sharing = materialize(_in_shared_buckets(distinct.select("first.*", "keys"), match.max_edits))
-    near = _near_repeats(sharing.join(lines, _PLACE).withColumn("rest", F.col("line")), match)
+    near = _near_repeats(sharing.join(lines, _PLACE).distinct().withColumn("rest", F.col("line")), match)
     return exact.unionByName(near.withColumn("is_exact", F.lit(False)))
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import STEP, bounds, mix, owners, token_hashes
 from tillbook.llm.frames import id_and_text
 from tillbook.llm.workers import prepare_workers
+from tillbook.operators.joins import salted_join
 from tillbook.storage.scratch import materialize
 
 BLOCK_BYTES = 3 * 2**20
@@ -69,9 +70,12 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame, model: Ngr
     target. With an empty target all scores are 0. Other columns are ignored, and no documents give no rows.
     """
     prepare_workers(documents.sparkSession)
-    size = documents.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW)).first()[0]
+    texts = id_and_text(documents)
+    row_bytes = F.octet_length("text") + _BYTES_PER_ROW
+    by_id = texts.groupBy("doc_id").agg(F.sum(row_bytes).alias("bytes"), F.count("*").alias("count"))
+    size, has_heavy_id = by_id.selectExpr("sum(bytes)", f"bool_or(count > 1 AND bytes > {BLOCK_BYTES})").first()
     block_count = math.ceil((size or 1) / BLOCK_BYTES)
-    blocks = _blocks(id_and_text(documents), target, block_count).groupBy("block")
+    blocks = _blocks(texts, target, block_count, has_heavy_id).groupBy("block")
 
     def count(block: pa.Table) -> pa.Table:
         return _count_block(model.order, math.ceil(block_count / _BLOCKS_PER_SHARD), block)
@@ -85,11 +89,21 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame, model: Ngr
     return blocks.cogroup(replies.select("block", "shard", "counts").groupBy("block")).applyInArrow(score, _SCORES)
 
 
-def _blocks(texts: DataFrame, target: DataFrame, block_count: int) -> DataFrame:
-    """The texts with their ``block``. Target ids travel there as rows without text, which spares the texts a join."""
+def _blocks(texts: DataFrame, target: DataFrame, block_count: int, has_heavy_id: bool) -> DataFrame:
+    """The texts with their ``block``. Target ids travel there as rows without text, which spares the texts a join.
+
+    If the rows of one id would overfill a block, rows are instead marked by a salted join and dealt out one by one.
+    """
     marks = target.selectExpr("bigint(doc_id) AS doc_id").where("doc_id IS NOT NULL").distinct()
-    rows = texts.unionByName(marks, allowMissingColumns=True)
-    return rows.withColumn("block", F.expr(f"int(pmod(xxhash64(coalesce(doc_id, xxhash64(text))), {block_count}))"))
+
+    def dealt(rows: DataFrame, by: str) -> DataFrame:
+        return rows.withColumn("block", F.expr(f"int(pmod(xxhash64({by}), {block_count}))"))
+
+    if not has_heavy_id:
+        return dealt(texts.unionByName(marks, allowMissingColumns=True), "doc_id")
+    marked = salted_join(texts, marks.withColumn("is_marked", F.lit(True)), ["doc_id"], "left")
+    placed = materialize(dealt(marked, "monotonically_increasing_id()"))
+    return placed.unionByName(placed.where("is_marked").drop("text"), allowMissingColumns=True).drop("is_marked")
 
 
 class _Block:

@@ -58,7 +58,7 @@ def near_duplicate_groups(documents: DataFrame, method: MinHash = MinHash()) ->
     originals, copies = _collapse_equal_sets(sketched.where("doc_id IS NOT NULL AND n_shingles > 0"))
 
     buckets = materialize(_shared_buckets(originals, method))
-    in_buckets = texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
+    in_buckets = texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
     sets = materialize(shingle_sets(in_buckets, method.words))
 
     followers = buckets.where("doc_id != pivot")
