@@ -57,3 +57,9 @@ def in_groups(rows: DataFrame, key: str, *summaries: str, having: str = "members
     summarised = rows.groupBy(key).agg(F.count("*").alias("members"), *map(F.expr, summaries))
     groups = materialize(summarised.where(having))
     return salted_join(rows, groups, [key], hot=counted_hot_keys(groups, [key], "members"))
+
+
+def hash_sample(rows: DataFrame, id_column: str, size: int) -> DataFrame:
+    """At most ``size`` rows, those whose ids hash lowest. Only about twice as many leave their tasks."""
+    share = 2 * size / max(1, rows.count())
+    return rows.where(F.xxhash64(id_column) <= (share - 0.5) * 2.0**64).orderBy(F.xxhash64(id_column)).limit(size)

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import as_lists
+from tillbook.llm.frames import hash_sample
 from tillbook.llm.router import Router, fit_router
 from tillbook.llm.workers import prepare_workers
 from tillbook.storage.scratch import materialize
@@ -46,7 +47,7 @@ class VectorIndex:
 def build_index(rows: DataFrame, partitions: int = 64, sample_rows: int = 8192) -> VectorIndex:
     """Index every row. The partitions are learned from at most ``sample_rows``, those whose ids hash lowest."""
     prepare_workers(rows.sparkSession)
-    sample = _sample(_well_formed(rows), sample_rows)["embedding"]
+    sample = hash_sample(_well_formed(rows), "vec_id", sample_rows).toArrow()["embedding"]
     if len(sample):
         lengths = pc.list_value_length(sample)
         dimensions = pc.mode(lengths)[0]["mode"].as_py()
@@ -66,7 +67,8 @@ def recall_by_probes(index: VectorIndex, queries: DataFrame, k: int = 10, sample
 
     It is measured on at most ``sample_queries`` queries, those whose ids hash lowest, and is 1 without any.
     """
-    sample, dimensions = _sample(_usable(queries, index.router), sample_queries), len(index.router.centre)
+    sample = hash_sample(_usable(queries, index.router), "vec_id", sample_queries).toArrow()
+    dimensions = len(index.router.centre)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (found for batch in batches for found in _nearest(sample, pa.table(batch), dimensions, k))
@@ -125,10 +127,6 @@ def _usable(rows: DataFrame, router: Router) -> DataFrame:
     return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _sample(rows: DataFrame, count: int) -> pa.Table:
-    return rows.orderBy(F.xxhash64("vec_id"), "embedding").limit(count).toArrow()
-
-
 def _sizes(rows: DataFrame, router: Router) -> np.ndarray:
     counts = dict(rows.groupBy("partition").count().collect())
     return np.array([counts.get(partition, 0) for partition in range(router.weights.shape[1])])

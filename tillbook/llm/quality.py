@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.frames import restore_row, whole_row, whole_text
+from tillbook.llm.frames import hash_sample, restore_row, whole_row, whole_text
 from tillbook.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
 from tillbook.llm.workers import prepare_workers
 
@@ -80,7 +80,7 @@ def fit_quality_model(
     prepare_workers(documents.sparkSession)
     usable = labels.selectExpr("doc_id", "int(label) AS label").where("doc_id IS NOT NULL AND label IN (0, 1)")
     once = usable.groupBy("doc_id").agg(F.min("label").alias("label"))
-    chosen = F.broadcast(once.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    chosen = F.broadcast(hash_sample(once, "doc_id", max_examples))
     measured = documents.select("doc_id", "text").join(chosen, "doc_id").withColumn("found", _statistics())
     examples = measured.groupBy("doc_id", "label").agg(F.min("found").alias("found"))
     table = examples.select("doc_id", "label", "found.*").toArrow().sort_by("doc_id")
