@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.ui.retainedStages": "5000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[4]", settings)

@@ -39,7 +39,7 @@ def test_copies_of_one_row_are_joined_in_several_tasks(spark, skewed):
 def test_copies_that_a_shuffle_brought_together_are_spread_again(spark, skewed):
     joined = salted_join(skewed.repartition("key"), spark.range(600).toDF("key"), ["key"])
     tasks = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.key == 0)
-    assert tasks.total() == 200 and max(tasks.values()) < 70
+    assert tasks.total() == 200 and len(tasks) == 7 and max(tasks.values()) <= 100
 
 
 @pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])

@@ -1,7 +1,8 @@
 WITH new_tax AS (
   SELECT
     change_id, effective_at, nullif(trim(product_category, ' '), '') AS category,
-    if(regexp_full_match(number, '[+-]?[0-9]{1,3}(\.[0-9]+)?'), number::DECIMAL(30,20) * 0.01, NULL)::DECIMAL(8,6) AS rate
+    if(regexp_full_match(number, '[+-]?[0-9]{1,3}(\.[0-9]+)?'), number::DECIMAL(30,20) * 0.01, NULL)::DECIMAL(8,6)
+      AS rate
   FROM (SELECT *, trim(replace(gst, '%', ''), ' ') AS number FROM tax_changes)
 ), covered AS (
   SELECT

@@ -40,7 +40,8 @@ class OwnFolders:
         """Remove the released parts below a root whose grace period is over."""
         with self._lock:
             latest = time.monotonic() - grace.total_seconds()
-            for part in [part for part, at in self._released_at.items() if at <= latest and part.startswith(f"{root}/")]:
+            due = [part for part, at in self._released_at.items() if at <= latest and part.startswith(f"{root}/")]
+            for part in due:
                 del self._released_at[part]
                 write = self._write_of.pop(part)
                 if left := self._parts_left.pop(write) - 1:
