@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import threading
+import uuid
 import zipfile
 from pathlib import Path
 
@@ -26,7 +27,7 @@ def prepare_workers(spark: SparkSession) -> None:
     context = spark.sparkContext
     with _lock:
         if context.applicationId not in _supplied_applications:
-            location = f"{scratch_folder(spark, 'code')}/tillbook-workers.zip"
+            location = f"{scratch_folder(spark, 'code')}/tillbook-{uuid.uuid4().hex}.zip"
             files.create(spark, location, _zipped_library())
             context.addPyFile(files.qualified(spark, location))
             _supplied_applications.add(context.applicationId)
