@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import broadcast_if_few
+from tillbook.operators.key_sets import KeySet
 from tillbook.operators.ordering import ordered_slices, totals_over_slices
 from tillbook.storage.scratch import materialize
 
@@ -95,13 +95,12 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
 
 def _with_part(messages: DataFrame, prefixes: DataFrame, turns_per_part: int) -> DataFrame:
     """Only the messages of long conversations have to look their part up; all others are in part 0."""
-    long_ids = prefixes.where(F.col("position") == turns_per_part + 1).select("conv_id")
-    long_ids = broadcast_if_few(long_ids, long_ids.count())
+    long = KeySet(prefixes.where(F.col("position") == turns_per_part + 1).select("conv_id"))
     parts = prefixes.where(F.col("turns") > turns_per_part).selectExpr(
         "conv_id", *_ORDER, f"(position - 1) DIV {turns_per_part} AS part"
     )
-    short = messages.join(long_ids, "conv_id", "left_anti").withColumn("part", F.lit(0).cast("bigint"))
-    return short.unionByName(messages.join(long_ids, "conv_id", "left_semi").join(parts, ["conv_id", *_ORDER]))
+    short = long.others(messages).withColumn("part", F.lit(0).cast("bigint"))
+    return short.unionByName(long.matching(messages).join(parts, ["conv_id", *_ORDER])) if long else short
 
 
 def _halves(message: Column, template: ChatTemplate) -> tuple[Column, Column]:
