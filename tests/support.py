@@ -98,19 +98,24 @@ def executed_plan(frame):
     return physical_plan(frame).split("== Initial Plan ==")[0]
 
 
+def rows_moved(spark, job_group):
+    """The rows that the finished jobs of a group have ``read``, ``shuffled`` and ``written``."""
+    context, tracker, counts = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), Counter()
+    context.listenerBus().waitUntilEmpty()
+    for stage in {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(stage):
+            done = context.statusStore().lastStageAttempt(stage)
+            counts.update(read=done.inputRecords(), shuffled=done.shuffleWriteRecords(), written=done.outputRecords())
+    return counts
+
+
 @contextmanager
 def row_traffic(spark):
-    """Counts the rows that the jobs of the block have ``read``, ``shuffled`` and ``written``."""
-    context, counts = spark.sparkContext._jsc.sc(), Counter()
-    group = uuid.uuid4().hex
+    """The ``rows_moved`` by the block, filled in when it ends."""
+    group, counts = uuid.uuid4().hex, Counter()
     spark.sparkContext.setJobGroup(group, "measured")
     try:
         yield counts
     finally:
-        context.clearJobGroup()
-    context.listenerBus().waitUntilEmpty()
-    tracker = spark.sparkContext.statusTracker()
-    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
-        if tracker.getStageInfo(stage):
-            done = context.statusStore().lastStageAttempt(stage)
-            counts.update(read=done.inputRecords(), shuffled=done.shuffleWriteRecords(), written=done.outputRecords())
+        spark.sparkContext._jsc.clearJobGroup()
+    counts.update(rows_moved(spark, group))

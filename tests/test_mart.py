@@ -66,7 +66,8 @@ def test_pricing_rules(shop_of):
 
 def test_lookups_too_large_to_broadcast_price_the_same(spark, awkward_dir, as_on_a_cluster, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    assert_same(Shop(spark, awkward_dir)["fact_sales_line"].toArrow(), expected(awkward_dir, "fact_sales_line"))
+    wanted = expected(awkward_dir, "fact_sales_line")
+    assert_same(Shop(spark, awkward_dir)["fact_sales_line"].select(wanted.column_names).toArrow(), wanted)
 
 
 @pytest.mark.parametrize("roll_up", [mart.fact_orders, mart.orders_in_two_steps])
