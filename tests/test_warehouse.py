@@ -1,6 +1,8 @@
 """Stored tables change all together or not at all."""
 
+import os
 import shutil
+import time
 from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -137,6 +139,20 @@ def test_scratch_folders_lie_in_the_sessions_checkpoint_folder(spark):
     assert Warehouse.temporary(spark).root.startswith(files.qualified(spark, shared))
 
 
+def test_a_checkpoint_frees_the_shuffles_behind_it(spark):
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {name for disk in disks for _, _, names in os.walk(disk) for name in names if name.startswith("shuffle")}
+
+    before, deadline = shuffle_files(), time.monotonic() + 20
+    grouped = spark.range(1000).groupBy(F.col("id") % 7).count()
+    assert len(scratch.materialize(grouped).collect()) == 7
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -38,10 +38,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     shared_folder(spark)
-    if spark.conf.get(_FREE_SHUFFLES_SETTING, None) is not None:
-        return rows.checkpoint()
-    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
-    try:
-        return rows.checkpoint()
-    finally:
-        spark.conf.unset(_FREE_SHUFFLES_SETTING)
+    if spark.conf.get(_FREE_SHUFFLES_SETTING, None) is None:
+        # A frame takes the setting over when it is made, not when it runs.
+        spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+        try:
+            rows = rows.select("*")
+        finally:
+            spark.conf.unset(_FREE_SHUFFLES_SETTING)
+    return rows.checkpoint()
