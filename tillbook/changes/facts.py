@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.changes import rates
 from tillbook.changes.feeds import SALES_CORRECTIONS, admit
-from tillbook.changes.merging import folders_of, replace_keys
+from tillbook.changes.merging import folders_of
 from tillbook.functions.amounts import money, or_zero, total, total_or_zero
 from tillbook.functions.dates import month_start
 from tillbook.model import mart
@@ -44,17 +44,21 @@ def correct_lines(work: Transaction, delivery: DataFrame, tax: DataFrame, coupon
     Corrected lines are priced by their new category and month. A replayed delivery changes nothing.
     """
     winners = admit(work, LINES, SALES_CORRECTIONS, delivery)
-    if not (corrected := KeySet(winners.select(*mart.LINE_KEY))):
+    corrected, touched = concurrently(work.spark, KeySet, [winners.select(*mart.LINE_KEY), winners[["transaction_id"]]])
+    if not corrected:
         return
-    added = materialize(rates.at_current_rates(work, mart.price_lines(winners.where("NOT is_deleted"), tax, coupons)))
-    touched = KeySet(winners.select("transaction_id"))
-    their_lines = corrected.others(touched.matching(work[LINES])).unionByName(added)
+    priced = rates.at_current_rates(work, mart.price_lines(winners.where("NOT is_deleted"), tax, coupons))
+    added, of_touched = concurrently(work.spark, materialize, [priced, touched.matching(work.located(LINES))])
 
     def correct_lines_and_dimensions() -> None:
-        replace_keys(work, LINES, corrected, added)
+        folders = folders_of(corrected.matching(of_touched))
+        work.rewrite(LINES, folders, corrected.others(work.read(LINES, folders)), added)
         _rebuild_dimensions(work, work[LINES], keep_stored=False)
 
-    together(work.spark, correct_lines_and_dimensions, lambda: _rework_orders(work, touched, their_lines))
+    def correct_orders() -> None:
+        _rework_orders(work, touched, corrected.others(of_touched.drop(FOLDER)).unionByName(added))
+
+    together(work.spark, correct_lines_and_dimensions, correct_orders)
 
 
 def append_lines(work: Transaction, priced: DataFrame) -> None:

@@ -30,7 +30,7 @@ def replace_keys(work: Transaction, name: str, keys: KeySet, rows: DataFrame) ->
         return
     folders = table.folders
     if len(folders) > 1 and not gains_columns:
-        folders = folders_of(keys.matching(work.located(name)))
+        folders = folders_of(keys.matching(work.located(name).select(*keys.columns, FOLDER)))
     work.rewrite(name, folders, keys.others(work.read(name, folders)), rows)
 
 

@@ -22,10 +22,11 @@ class KeySet:
     """The rows of a stored or checkpointed frame as keys, compared in all its columns with null equalling null.
 
     The keys are counted. Few are broadcast. Many are summed up in a Bloom filter of bounded size, and only the rows
-    that pass it are shuffled for the exact join.
+    that pass it are set aside, now, and shuffled for the exact join.
     """
 
     def __init__(self, keys: DataFrame):
+        self.columns = keys.columns
         self._key = F.struct(*keys.columns).alias("_key")
         self._keys = keys.select(self._key)
         self._count = keys.count()
@@ -47,7 +48,7 @@ class KeySet:
     def _joined(self, rows: DataFrame, how: str) -> DataFrame:
         if are_few(self._count):
             return rows.select("*", self._key).join(F.broadcast(self._keys), "_key", how).select(rows.columns)
-        candidates = self._probed(rows).where(_PASSES).select(*rows.columns, "_key")
+        candidates = materialize(self._probed(rows).where(_PASSES).select(*rows.columns, "_key"))
         return salted_join(candidates, self._keys.distinct(), ["_key"], how).select(rows.columns)
 
     def _probed(self, rows: DataFrame) -> DataFrame:
