@@ -1,3 +1,3 @@
 """Retention and revenue analytics for an online shop, built on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -39,7 +39,7 @@ def apply_corrections(warehouse: Warehouse, delivery: DataFrame, tax: DataFrame,
 
 
 def correct_lines(work: Transaction, delivery: DataFrame, tax: DataFrame, coupons: DataFrame) -> None:
-    """Apply a raw delivery to both facts and, where they are stored, to the dates and products.
+    """Apply a raw delivery to the line fact and, where they are stored, to the orders, dates and products.
 
     Corrected lines are priced by their new category and month. A replayed delivery changes nothing.
     """
@@ -101,6 +101,8 @@ def _rebuild_dimensions(work: Transaction, lines: DataFrame, keep_stored: bool)
 
 def _rework_orders(work: Transaction, touched: KeySet, their_lines: DataFrame) -> None:
     """Group the touched orders anew from all their current lines, and store those that changed, came or left."""
+    if ORDERS not in work:
+        return
     regrouped = mart.orders_in_two_steps(their_lines)
     both = touched.matching(work.located(ORDERS)).unionByName(regrouped, allowMissingColumns=True)
     sides = both.groupBy(regrouped.columns).agg(F.count("*").alias("sides"), F.max(FOLDER).alias(FOLDER))
