@@ -149,7 +149,8 @@ def _pairs_across_components(sets: DataFrame, percent: int) -> DataFrame:
     def reaches(overlap: str, other_size: str) -> str:
         return f"{other_size} <= size AND {100 + percent}L * {overlap} >= {percent}L * (size + {other_size})"
 
-    shingles = sets.selectExpr("doc_id", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
+    sized = sets.withColumn("size", F.size("shingles"))
+    shingles = sized.selectExpr("doc_id", "component", "size", "explode(shingles) AS shingle")
     common_first = Window.partitionBy("doc_id").orderBy(F.desc("members"), "shingle")
     ranked = _across_components(shingles, "shingle").withColumn("overlap", F.row_number().over(common_first))
     prefixes = materialize(
