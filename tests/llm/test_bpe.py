@@ -1,8 +1,11 @@
 """Encoding and decoding give what the tokenizers library gives."""
 
 import json
+import random
+import string
 from functools import cache
 from hashlib import sha256
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +62,16 @@ def test_any_texts_encode_as_in_the_library(name, kind, texts):
     assert found.to_pylist() == [library_ids(name, text) for text in texts]
 
 
+@pytest.mark.parametrize("name", VOCABULARIES)
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, "ha", "oool", "!!!!!?.", "-" * 40 + "=", "éあ"])
+def test_a_long_word_encodes_as_in_the_library_in_few_passes(name, letters):
+    word = "".join(random.Random(0).choices(letters, k=50_000))
+    with patch.object(MergeTable, "_pair_ranks", autospec=True, side_effect=MergeTable._pair_ranks) as ranked:
+        found = loaded(bpe.BpeEncoder, name).encode(pa.array([word]))[0]
+    assert found.tolist() == library_ids(name, word)
+    assert ranked.call_count < 500
+
+
 def test_a_full_cache_stays_bounded_and_right(monkeypatch):
     monkeypatch.setattr(chunks, "CACHED_CHUNKS", 20)
     encoder = bpe.BpeEncoder(tokenizer_file())

@@ -24,22 +24,28 @@ class MergeTable:
         self._keys = np.append(keys[order], np.iinfo(np.int64).max)
         self._ranks = np.append(ranks[order], np.int32(_NO_MERGE))
         self._merged = merged.astype(np.int32)
+        self._reach = _longest_token(rules)
 
     def merge(self, symbols: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge a flat array of symbols, given the ascending word number of each. Returns both for the tokens.
 
-        In each pass every word merges all occurrences of its lowest-ranked pair, and words without one leave.
+        In each pass every word merges all occurrences of its lowest-ranked pair, and words without one leave. A long word
+        also merges the pairs that nothing can get ahead of, so that the passes don't grow with its length.
         """
         symbols = symbols.copy()
         ranks = self._pair_ranks(symbols, words, np.arange(len(symbols)))
         finished = [(symbols[:0], words[:0])]
         while len(symbols):
             starts = np.flatnonzero(np.diff(words, prepend=-1))
-            lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(words)))
+            lengths = np.diff(starts, append=len(words))
+            lowest = np.repeat(np.minimum.reduceat(ranks, starts), lengths)
             stays = lowest != _NO_MERGE
             finished.append((symbols[~stays], words[~stays]))
 
-            merging = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
+            is_due = stays & (ranks == lowest)
+            if lengths.max() > 2 * self._reach:
+                is_due |= _is_unrivalled(ranks, self._reach)
+            merging = _without_overlaps(np.flatnonzero(is_due))
             symbols[merging] = self._merged[ranks[merging]]
             stays[merging + 1] = False
             ranks[merging] = -1
@@ -62,6 +68,28 @@ class MergeTable:
         return np.where(is_rule, self._ranks[found], _NO_MERGE)
 
 
+def _longest_token(rules: np.ndarray) -> int:
+    """The most symbols that can end up in one token."""
+    lengths: dict[int, int] = {}
+    for left, right, merged in rules.tolist():
+        lengths[merged] = max(lengths.get(merged, 0), lengths.get(left, 1) + lengths.get(right, 1))
+    return max(lengths.values(), default=1)
+
+
+def _is_unrivalled(ranks: np.ndarray, reach: int) -> np.ndarray:
+    """Whether each pair is certain to merge, because no pair within a token's ``reach`` ranks lower.
+
+    A token that took one of its symbols first would have to grow from such a pair. In a run like "aaaa" the first
+    pair decides which of the others merge, so they wait for it.
+    """
+    nearby, width = np.pad(ranks, reach, constant_values=_NO_MERGE), 1
+    while step := min(width, 2 * reach + 1 - width):
+        nearby, width = np.minimum(nearby[:-step], nearby[step:]), width + step
+    is_lowest = (ranks == nearby) & (ranks != _NO_MERGE)
+    run_starts = np.flatnonzero(np.diff(ranks, prepend=-1))
+    return is_lowest & np.repeat(is_lowest[run_starts], np.diff(run_starts, append=len(ranks)))
+
+
 def _without_overlaps(positions: np.ndarray) -> np.ndarray:
     """Of consecutive positions, as in "aaaa", every other one from the left."""
     run_starts = np.maximum.accumulate(np.where(np.diff(positions, prepend=-2) > 1, positions, 0))
