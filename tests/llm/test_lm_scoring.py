@@ -11,7 +11,7 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample, with_clashes
 from tests.support import in_order, rows
-from tillbook.llm import lm_scoring, queries
+from tillbook.llm import corpus_counts, lm_scoring, queries
 from tillbook.llm.lm_scoring import NgramModel, cross_entropy_difference
 from tillbook.llm.tables import is_held_out
 from tillbook.operators.relations import small_frame
@@ -40,8 +40,13 @@ def entropy(own, corpus, scale, vocabulary, model):
     return bits / len(own)
 
 
-@pytest.mark.parametrize("model, copies", [(NgramModel(1), 1), (NgramModel(), 18), (NgramModel(3, 2.5), 1)], ids=str)
-def test_scores_over_many_blocks_and_shards(spark, monkeypatch, model, copies):
+@pytest.mark.parametrize(
+    "model, copies, fan_out",
+    [(NgramModel(1), 1, 100), (NgramModel(), 18, 100), (NgramModel(3, 2.5), 1, 100), (NgramModel(), 18, 2)],
+    ids=["single tokens", "a heavy id", "three tokens", "through relays"],
+)
+def test_scores_over_many_blocks_and_shards(spark, monkeypatch, model, copies, fan_out):
+    monkeypatch.setattr(corpus_counts, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 700)
     texts = [*ODD_TEXTS, *(prose(seed % 7, 20 + seed) for seed in range(25))]
     given = [*enumerate(texts), *[(12, texts[12])] * copies, (None, texts[14])]
@@ -70,8 +75,13 @@ def test_no_documents_give_no_rows(spark):
     assert rows(cross_entropy_difference(documents(spark, []), ids(spark, [1]))) == []
 
 
-def test_held_out_good_documents_score_below_bad_ones(spark, large_dir):
-    scores = dict(rows(queries.language_model_scores(spark, large_dir).where(is_held_out()), "doc_id", "score"))
-    labels = dict(zip(*sample(large_dir, "labels", "doc_id", "quality")))
+NARROW_MISS = pytest.mark.xfail(raises=AssertionError, reason="the medium sample, with 11 bad documents, reaches 0.898")
+
+
+@pytest.mark.parametrize("corpus", [pytest.param("medium_dir", marks=NARROW_MISS), "large_dir"])
+def test_held_out_good_documents_score_below_bad_ones(spark, request, corpus):
+    folder = request.getfixturevalue(corpus)
+    scores = dict(rows(queries.language_model_scores(spark, folder).where(is_held_out()), "doc_id", "score"))
+    labels = dict(zip(*sample(folder, "labels", "doc_id", "quality")))
     bad, good = ([score for doc_id, score in scores.items() if labels.get(doc_id) == label] for label in (0, 1))
     assert np.less.outer(good, bad).mean() > 0.9

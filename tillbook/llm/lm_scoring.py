@@ -5,8 +5,7 @@ have the same order, smoothing and vocabulary, and the background's counts are s
 document is scored with its own counts left out, so that none profits from being remembered.
 
 The models hold every n-gram of every document and are never in one place. Documents are dealt into blocks of a few
-megabytes. A block sends its distinct n-grams, counted and packed, to the shards that own them, and gets their corpus
-counts back. So the commonest n-gram costs one entry per block, and a task holds one block or shard at a time.
+megabytes, and each block is scored with the corpus counts of its own n-grams, which ``corpus_counts`` fetches.
 """
 
 from __future__ import annotations
@@ -18,11 +17,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import STEP, bounds, mix, owners, token_hashes
+from tillbook.llm.corpus_counts import Totals, received_counts, sum_over_blocks
 from tillbook.llm.frames import id_and_text
 from tillbook.llm.workers import prepare_workers
 from tillbook.operators.joins import salted_join
@@ -31,14 +30,11 @@ from tillbook.storage.scratch import materialize
 BLOCK_BYTES = 3 * 2**20
 
 _BYTES_PER_ROW = 32
-_BLOCKS_PER_SHARD = 2
 
 # Class 0 is white space, 1 letters and digits of any script, and 2 ASCII punctuation.
 _BYTE_CLASSES = bytes(0 if byte <= 32 else 1 if byte > 127 or chr(byte).isalnum() else 2 for byte in range(256))
 _END_OF_TEXT = np.uint64(0)
 
-_REQUEST = "shard int, block int, ngrams binary"
-_REPLY = "shard int, block int, counts binary, vocabulary bigint, background_tokens bigint, target_tokens bigint"
 _SCORES = (
     "doc_id bigint, in_target boolean, n_tokens bigint, target_entropy double, background_entropy double, score double"
 )
@@ -76,17 +72,12 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame, model: Ngr
     size, has_heavy_id = by_id.selectExpr("sum(bytes)", f"bool_or(count > 1 AND bytes > {BLOCK_BYTES})").first()
     block_count = math.ceil((size or 1) / BLOCK_BYTES)
     blocks = _blocks(texts, target, block_count, has_heavy_id).groupBy("block")
-
-    def count(block: pa.Table) -> pa.Table:
-        return _count_block(model.order, math.ceil(block_count / _BLOCKS_PER_SHARD), block)
-
-    replies = materialize(blocks.applyInArrow(count, _REQUEST).groupBy("shard").applyInArrow(_sum_shard, _REPLY))
-    totals = tuple(replies.groupBy().sum("vocabulary", "background_tokens", "target_tokens").first())
+    replies, totals = sum_over_blocks(blocks, block_count, lambda block: _Block(block, model.order).tally())
 
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
-        return _score_block(model, *totals, block, answered)
+        return _score_block(model, totals, _Block(block, model.order), *received_counts(answered))
 
-    return blocks.cogroup(replies.select("block", "shard", "counts").groupBy("block")).applyInArrow(score, _SCORES)
+    return blocks.cogroup(replies).applyInArrow(score, _SCORES)
 
 
 def _blocks(texts: DataFrame, target: DataFrame, block_count: int, has_heavy_id: bool) -> DataFrame:
@@ -131,46 +122,16 @@ class _Block:
         self.keys, at = np.unique(np.concatenate(ngrams), return_inverse=True)
         self.at = at.reshape(order, len(tokens))
 
-
-def _count_block(order: int, shard_count: int, rows: pa.Table) -> pa.Table:
-    """One row per shard: the block's keys in that shard's range, with their background and target counts."""
-    block = _Block(rows, order)
-    selections = (block.at, block.at[:, np.repeat(block.in_target, block.lengths)])
-    counts = [np.bincount(at.ravel(), minlength=len(block.keys)) for at in selections]
-    shards, starts = np.unique((block.keys >> 32) * shard_count >> 32, return_index=True)
-    parts = np.split(np.array([block.keys.view(np.int64), *counts]), starts, axis=1)[1:]
-    return pa.table(
-        {
-            "shard": shards.astype(np.int32),
-            "block": pa.repeat(rows["block"][0], len(shards)),
-            "ngrams": pa.array([_pack(part) for part in parts], pa.binary()),
-        }
-    )
-
-
-def _sum_shard(requests: pa.Table) -> pa.Table:
-    """Answer each request with the corpus counts of its keys. The first answer also carries the shard's totals."""
-    parts = [_unpack(request.as_py(), 3) for request in requests["ngrams"]]
-    edges = bounds([part.shape[1] for part in parts])
-    asked, *counts = np.concatenate(parts, axis=1)
-    parts.clear()
-    keys, at = np.unique(asked, return_inverse=True)
-    sums = np.array([np.bincount(at, count) for count in counts], np.int64)
-    answers = [_pack(sums[:, at[start:end]]) for start, end in pairwise(edges)]
-
-    is_token = keys & 1 == 1
-    totals = np.zeros((3, len(requests)), np.int64)
-    totals[:, 0] = is_token.sum(), *sums[:, is_token].sum(axis=1)
-    columns = [requests["shard"], requests["block"], pa.array(answers, pa.binary()), *totals]
-    return pa.table(columns, names=["shard", "block", "counts", "vocabulary", "background_tokens", "target_tokens"])
+    def tally(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ``keys``, and how often each occurs in all of the block and in its target documents."""
+        selections = (self.at, self.at[:, np.repeat(self.in_target, self.lengths)])
+        return self.keys, np.array([np.bincount(at.ravel(), minlength=len(self.keys)) for at in selections])
 
 
 def _score_block(
-    model: NgramModel, vocabulary: int, background_tokens: int, target_tokens: int, rows: pa.Table, replies: pa.Table
+    model: NgramModel, totals: Totals, block: _Block, background_counts: np.ndarray, target_counts: np.ndarray
 ) -> pa.Table:
-    block = _Block(rows, model.order)
-    answers = [_unpack(reply.as_py(), 2) for reply in replies.sort_by("shard")["counts"]]
-    background_counts, target_counts = np.concatenate([np.zeros((2, 0), np.int64), *answers], axis=1)
+    vocabulary, background_tokens, target_tokens = totals
     document = owners(block.lengths)
     own_counts = [_occurrences(document * len(block.keys) + at) for at in block.at]
 
@@ -196,14 +157,3 @@ def _score_block(
 def _occurrences(values: np.ndarray) -> np.ndarray:
     _, at, counts = np.unique(values, return_inverse=True, return_counts=True)
     return counts.astype(np.int32)[at]
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Rows of 64-bit numbers, compressed with like bytes together: the high ones of counts and sorted keys repeat."""
-    by_byte = np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(len(numbers), -1, 8)
-    return zstandard.compress(np.ascontiguousarray(by_byte.swapaxes(1, 2)), 1)
-
-
-def _unpack(packed: bytes, rows: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(rows, 8, -1)
-    return np.ascontiguousarray(planes.swapaxes(1, 2)).view("<i8").reshape(rows, -1)
