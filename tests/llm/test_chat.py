@@ -55,6 +55,17 @@ def test_a_long_conversation_is_hashed_across_tasks_and_rendered_in_parts(spark,
     assert "".join(row[2] for row in found[:3]) == "".join(f"{role}:{text};" for _, _, role, text in dialogue(1, texts))
 
 
+def test_short_snapshots_and_copies_are_found_in_long_conversations(spark, as_on_a_cluster):
+    logged_often = dialogue(4, "xy") * 30
+    frame = log(spark, dialogue(1, "abc") + dialogue(2, "abcdefg") + dialogue(3, "xy") + logged_often)
+    found = rows(format_chats(frame, turns_per_part=4), "conv_id", "turns", "copies", "part")
+    assert found == [(2, 7, 1, 0), (2, 7, 1, 1), (3, 2, 2, 0)]
+
+
+def test_the_texts_are_shuffled_once(spark, as_on_a_cluster):
+    assert physical_plan(format_chats(log(spark, dialogue(1, "ab")))).count("hashpartitioning(") == 1
+
+
 def test_an_empty_log(spark):
     assert rows(format_chats(log(spark, []))) == []
 

@@ -13,15 +13,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.key_sets import KeySet
 from tillbook.operators.ordering import ordered_slices, totals_over_slices
 from tillbook.storage.scratch import materialize
 
+TURNS_PER_PART = 1024
+"""A conversation of more rows than this is long: it is hashed across tasks and rendered in several rows."""
+
 _ORDER = ["turn", "role", "digest"]
 _PREFIX = ["position", "running_high", "running_low"]
+_HASHED = ["conv_id", "turns", *_ORDER, *_PREFIX]
 
 
 @dataclass(frozen=True)
@@ -39,21 +43,30 @@ def maximal_conversations(log: DataFrame) -> DataFrame:
 
     Of equal conversations the least id stays; ``copies`` says how many there were.
     """
-    return _maximal(_prefixes(_messages(log)))
+    return _maximal(_prefixes_and_parts(_messages(log), TURNS_PER_PART)[0])
 
 
-def format_chats(log: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024) -> DataFrame:
+def format_chats(
+    log: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
     """Render the ``maximal_conversations``: their columns, a ``part`` number, its ``text`` and its ``trained_spans``.
 
     A conversation of more than ``turns_per_part`` messages goes on in further rows, whose texts add up to the whole.
     Spans run from ``start`` to before ``end``, in characters from 0, and cover a message with its closing mark.
     """
-    messages = _messages(log)
-    prefixes = _prefixes(messages)
-    parts = _with_part(messages, prefixes, turns_per_part).groupBy("conv_id", "part")
-    gathered = parts.agg(F.sort_array(F.collect_set(F.struct(*_ORDER, "text"))).alias("messages"))
-    wanted = _maximal(prefixes).withColumn("part", F.expr(f"explode(sequence(0L, (turns - 1) DIV {turns_per_part}))"))
-    return gathered.join(wanted, ["conv_id", "part"]).select(
+    if turns_per_part < 1:
+        raise ValueError("a part must hold at least one turn")
+    prefixes, messages = _prefixes_and_parts(_messages(log), turns_per_part)
+    every_part = F.expr(f"explode(sequence(0L, (turns - 1) DIV {turns_per_part}))")
+    wanted = materialize(_maximal(prefixes)).withColumn("part", every_part)
+    # The wanted parts travel with the messages as rows without text. A join would shuffle the texts a second time.
+    parts = messages.unionByName(wanted, allowMissingColumns=True).groupBy("conv_id", "part")
+    gathered = parts.agg(
+        F.max("turns").alias("turns"),
+        F.max("copies").alias("copies"),
+        F.sort_array(F.collect_set(F.when(F.isnotnull("text"), F.struct(*_ORDER, "text")))).alias("messages"),
+    )
+    return gathered.where("turns IS NOT NULL").select(
         "conv_id",
         "turns",
         "copies",
@@ -73,17 +86,45 @@ def _messages(log: DataFrame) -> DataFrame:
     return filled.withColumn("digest", F.unhex(F.md5("text")))
 
 
-def _prefixes(messages: DataFrame) -> DataFrame:
-    """Each message, without its text, with its ``position`` and a 128-bit hash of its conversation up to there."""
+def _prefixes_and_parts(messages: DataFrame, turns_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """Each message's ``position`` with a 128-bit hash of its conversation up to there, and the messages by ``part``.
+
+    Short and long conversations get the same hashes, so a short snapshot is found in a long conversation.
+    """
+    sizes = messages.groupBy("conv_id").count()
+    long = KeySet(materialize(sizes.where(F.col("count") > turns_per_part).select("conv_id")))
+    short = (long.others(messages) if long else messages).withColumn("part", F.lit(0).cast("bigint"))
+    if not long:
+        return _hashed_in_one_task(short), short
+
+    spread = long.matching(messages)
+    prefixes = _hashed_across_tasks(spread)
+    parts = prefixes.selectExpr("conv_id", *_ORDER, f"(position - 1) DIV {turns_per_part} AS part")
+    placed = spread.distinct().join(parts, ["conv_id", *_ORDER])
+    return _hashed_in_one_task(short).unionByName(prefixes), short.unionByName(placed)
+
+
+def _terms() -> dict[str, Column]:
+    """What a message adds to each half of the rolling hash. Sums can be taken in slices, which a chain can't."""
+    return {half: F.xxhash64(F.lit(half), "position", "role", "digest").cast("decimal(20)") for half in ("high", "low")}
+
+
+def _hashed_in_one_task(messages: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("conv_id").orderBy(*_ORDER)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    once = messages.select("conv_id", *_ORDER).repartition("conv_id").distinct()
+    placed = once.withColumns(
+        {"position": F.row_number().over(in_order).cast("bigint"), "turns": F.count("*").over(whole)}
+    )
+    running = {f"running_{half}": F.sum(term).over(in_order) for half, term in _terms().items()}
+    return placed.withColumns(running).select(_HASHED)
 
-    def term(seed: int) -> Column:
-        return F.xxhash64(F.lit(seed), "position", "role", "digest").cast("decimal(20)")
 
+def _hashed_across_tasks(messages: DataFrame) -> DataFrame:
     sliced = ordered_slices(messages.select("conv_id", *_ORDER).distinct(), ["conv_id", *_ORDER])
     counted = totals_over_slices(sliced, _ORDER, {"turns": F.lit(1)}, ["conv_id"])
     placed = counted.withColumnsRenamed({"running_turns": "position", "total_turns": "turns"})
-    hashed = totals_over_slices(placed, ["position"], {"high": term(0), "low": term(1)}, ["conv_id"])
-    return materialize(hashed.select("conv_id", "turns", *_ORDER, *_PREFIX))
+    return materialize(totals_over_slices(placed, ["position"], _terms(), ["conv_id"]).select(_HASHED))
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
@@ -93,16 +134,6 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     return distinct.join(continued, _PREFIX, "left_anti").selectExpr("conv_id", "position AS turns", "copies")
 
 
-def _with_part(messages: DataFrame, prefixes: DataFrame, turns_per_part: int) -> DataFrame:
-    """Only the messages of long conversations have to look their part up; all others are in part 0."""
-    long = KeySet(prefixes.where(F.col("position") == turns_per_part + 1).select("conv_id"))
-    parts = prefixes.where(F.col("turns") > turns_per_part).selectExpr(
-        "conv_id", *_ORDER, f"(position - 1) DIV {turns_per_part} AS part"
-    )
-    short = long.others(messages).withColumn("part", F.lit(0).cast("bigint"))
-    return short.unionByName(long.matching(messages).join(parts, ["conv_id", *_ORDER])) if long else short
-
-
 def _halves(message: Column, template: ChatTemplate) -> tuple[Column, Column]:
     """A rendered message as its header and the rest."""
     header = F.concat(F.lit(template.before_role), message["role"], F.lit(template.after_role))
