@@ -29,8 +29,8 @@ class MergeTable:
     def merge(self, symbols: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge a flat array of symbols, given the ascending word number of each. Returns both for the tokens.
 
-        In each pass every word merges all occurrences of its lowest-ranked pair, and words without one leave. A long word
-        also merges the pairs that nothing can get ahead of, so that the passes don't grow with its length.
+        In each pass every word merges all occurrences of its lowest-ranked pair, and words without one leave.
+        A long word also merges the pairs that nothing can get ahead of, so that it needs few passes too.
         """
         symbols = symbols.copy()
         ranks = self._pair_ranks(symbols, words, np.arange(len(symbols)))
