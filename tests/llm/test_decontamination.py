@@ -7,7 +7,7 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample, with_clashes
 from tests.support import rows
 from tillbook.llm import decontamination, queries
-from tillbook.llm.decontamination import find_leaks, flag_leaks
+from tillbook.llm.decontamination import Overlap, find_leaks, flag_leaks, stand_ins
 from tillbook.operators.relations import small_frame
 
 WALK = "{} walks {} {} and pays {} for a map, then {} joins for {} {}. How far has {} walked by then?"
@@ -61,6 +61,50 @@ def test_odd_rows_long_texts_and_items_split_over_documents(spark):
     assert sorted(spans, key=str) == [(50, 200_000, 200_014), (51, 0, 14), (51, 0, 14), (None, 0, 14)]
 
 
+@pytest.fixture
+def joined_pairs(monkeypatch):
+    """Collects how many pairs of a document and an item each search joins."""
+    counts, join = [], decontamination._hits
+
+    def counted(*arguments):
+        hits = join(*arguments)
+        counts.append(hits.select("doc_id", "item_id").distinct().count())
+        return hits
+
+    monkeypatch.setattr(decontamination, "_hits", counted)
+    return counts
+
+
+@pytest.mark.parametrize("broadcast_rows", [decontamination.BROADCAST_ROWS, 0])
+def test_a_shared_instruction_counts_without_pairing_all_who_share_it(spark, monkeypatch, joined_pairs, broadcast_rows):
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast_rows)
+    instruction = "Read the passage below and answer with a single letter."
+    items = {number: f"{instruction} {prose(100 + number, 20)}" for number in range(40)}
+    opening = " ".join(items[7].split()[:13])
+    texts = [(number, f"{instruction} Good luck! {prose(number)}") for number in range(60)]
+    given = documents(spark, [*texts, (70, items[5]), (71, opening), (71, opening), (None, opening)])
+    for overlap in (Overlap(), Overlap(boilerplate_items=41)):
+        leaks = find_leaks(given, benchmark(spark, items.items()), overlap)
+        assert set(rows(leaks, "doc_id", "item_id", "covered_tokens")) == {(70, 5, 30), (71, 7, 13), (None, 7, 13)}
+    assert joined_pairs[0] < 2 * 63 and joined_pairs[1] == 63 * 40
+
+
+def test_variants_of_one_question_are_listed_under_their_stand_ins(spark):
+    def variant(number, last_name=None):
+        name = "An" + "n" * number + "a"
+        return WALK.format(name, 100 + number, "km", f"${200 + number}", f"{name}ben", number, "km", last_name or name)
+
+    items = [(number, variant(number, "Finn" if number > 20 else None)) for number in range(1, 24)]
+    items = benchmark(spark, [*items, (50, PASSAGE)])
+    assert rows(stand_ins(items)) == [(number, 21 if number > 20 else 1) for number in range(1, 24)]
+
+    given = documents(spark, [variant(30), variant(30, "Dora"), variant(9)])
+    assert rows(find_leaks(given, items), "doc_id", "item_id") == [(0, 1), (1, 21), (2, 1), (2, 9)]
+    held = [range(1, 21), range(21, 24), range(1, 21)]
+    every_pair = rows(find_leaks(given, items, Overlap(boilerplate_items=24)), "doc_id", "item_id")
+    assert every_pair == [(doc_id, item_id) for doc_id, item_ids in enumerate(held) for item_id in item_ids]
+
+
 def test_empty_tables(spark):
     assert rows(flag_leaks(documents(spark, [QUESTION]), benchmark(spark, []))) == [(0, False, [])]
     assert rows(flag_leaks(documents(spark, []), benchmark(spark, [(1, QUESTION)]))) == []

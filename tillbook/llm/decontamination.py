@@ -6,6 +6,9 @@ value, and different names stay different.
 
 A Bloom filter of bounded size keeps the windows that match nothing out of the join, so the search reads the corpus
 once and shuffles none of its texts, however large the benchmark is.
+
+Instructions and templates that many items share are boilerplate. Items with the same boilerplate are joined through
+one stand-in, so that a document which quotes it isn't paired with each of them.
 """
 
 from __future__ import annotations
@@ -15,10 +18,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.frames import id_and_text, map_texts, restore_row, whole_row, whole_text
+from tillbook.llm.frames import id_and_text, in_groups, map_texts, restore_row, whole_row, whole_text
 from tillbook.llm.templates import KIND_BITS, NAME, WINDOW_COLUMNS, TemplateEncoder
 from tillbook.operators.joins import BROADCAST_ROWS, broadcast_if_few, salted_join
 from tillbook.storage.scratch import materialize
@@ -37,36 +40,41 @@ class Overlap:
     """A document holds an item if windows of ``window`` tokens cover ``min_tokens`` of the item, or ``min_share``.
 
     A shorter item must occur whole. One of fewer than ``shortest_item`` tokens is no evidence and is ignored.
+    A window of ``boilerplate_items`` items or more is boilerplate. It is evidence like any other; see ``stand_ins``.
     """
 
     window: int = 8
     min_tokens: int = 13
     min_share: float = 0.7
     shortest_item: int = 5
+    boilerplate_items: int = 16
 
     def __post_init__(self) -> None:
         if not 1 <= self.shortest_item <= self.window:
             raise ValueError("the shortest item must have at least one token, and no more than a window")
 
+    def needed_tokens(self) -> Column:
+        """How many of an item's ``item_tokens`` must be covered."""
+        return F.ceil(F.least(F.lit(self.min_tokens), F.col("item_tokens") * self.min_share))
+
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """One row for each ``doc_id`` and the ``item_id`` of a benchmark item (``item_id``, ``text``) that it holds.
 
     ``covered_tokens`` of the ``item_tokens`` were found, between the document's tokens ``start`` and ``end``, with
     ``changed_slots`` of the item's values replaced. Whole texts are searched; null and empty ones hold nothing. Rows
-    that share a ``doc_id``, also a null one, are one document. Equal items count once, under their least id. Other
-    columns are ignored, and if either table is empty, so is the result.
+    that share a ``doc_id``, also a null one, are one document. Equal items count once, under their least id. Items
+    of which a document holds only boilerplate are listed under their ``stand_ins``. Other columns are ignored, and if
+    either table is empty, so is the result.
     """
     expected = materialize(_item_windows(benchmark, overlap))
     by_size = dict(expected.groupBy("size").count().collect())
     count = sum(by_size.values())
     found = _document_windows(documents, sorted(by_size) or [overlap.window], _bloom_filter(expected, count))
-    if count <= BROADCAST_ROWS:
-        hits = found.join(F.broadcast(expected), "window")
-    else:
-        hits = salted_join(materialize(found), expected, ["window"])
+    hits = _hits(found, expected, _boilerplate(expected, overlap), count <= BROADCAST_ROWS)
 
-    alignments = hits.groupBy("doc_id", *_ITEM, F.expr("position - item_position"), F.expr("size(slots) > 0")).agg(
+    alignment = [F.expr("position - item_position"), F.expr("size(slots) > 0"), "as_stand_in"]
+    alignments = hits.groupBy("doc_id", *_ITEM, *alignment).agg(
         F.expr("flatten(collect_set(sequence(item_position, item_position + size - 1))) AS covered"),
         F.expr("array_distinct(flatten(collect_set(zip_with(item_slots, slots, (old, new) -> (old, new))))) AS swaps"),
         F.expr("min(position) AS start"),
@@ -84,8 +92,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Ov
             F.max("end").alias("end"),
         )
     )
-    needed = F.least(F.lit(overlap.min_tokens), F.col("item_tokens") * overlap.min_share)
-    return leaks.where(F.col("covered_tokens") >= needed).drop("item_digest")
+    return leaks.where(F.col("covered_tokens") >= overlap.needed_tokens()).drop("item_digest")
+
+
+def stand_ins(benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """The ``item_id`` of each item with boilerplate, and its ``stand_in_id``, the least with the same boilerplate."""
+    boilerplate = _boilerplate(materialize(_item_windows(benchmark, overlap)), overlap)
+    return boilerplate.selectExpr("item_id", "stand_in.item_id AS stand_in_id").distinct()
 
 
 def flag_leaks(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -119,6 +132,56 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     return windows.where(f"size = least(tokens, {overlap.window})").withColumnsRenamed(renamed)
 
 
+def _boilerplate(expected: DataFrame, overlap: Overlap) -> DataFrame:
+    """The item windows that are boilerplate, each with the ``stand_in`` of its item.
+
+    Items share a stand-in if their boilerplate has one shape: the same windows at the same distances, with values
+    repeated in the same slots, and as many tokens needed. Nothing else decides whether a document holds it.
+    """
+    sharing = "count(DISTINCT item_digest) AS items"
+    common = in_groups(expected, "window", sharing, having=f"items >= {overlap.boilerplate_items}")
+    common = materialize(common.select(expected.columns))
+    shape = F.xxhash64(
+        "parts.window",
+        F.expr("transform(parts.item_position, at -> at - parts[0].item_position)"),
+        F.expr("transform(slots, value -> array_position(slots, value))"),
+        overlap.needed_tokens(),
+    )
+    shaped = (
+        common.groupBy(_ITEM)
+        .agg(F.expr("sort_array(collect_list(struct(item_position, window, item_slots))) AS parts"))
+        .withColumn("slots", F.flatten("parts.item_slots"))
+        .select("item_id", "item_digest", shape.alias("shape"))
+    )
+    items = in_groups(shaped, "shape", "min(struct(item_id, item_digest)) AS stand_in", having="true")
+    return materialize(common.join(items.select("item_digest", "stand_in"), "item_digest"))
+
+
+def _hits(found: DataFrame, expected: DataFrame, boilerplate: DataFrame, may_broadcast: bool) -> DataFrame:
+    """Pairs of equal document and item windows.
+
+    Boilerplate is compared once ``as_stand_in``, and again only for items of which the document holds something else.
+    """
+    has_boilerplate = not boilerplate.isEmpty()
+    if has_boilerplate or not may_broadcast:
+        found = materialize(found)
+
+    def among(windows: DataFrame, as_stand_in: bool) -> DataFrame:
+        marked = windows.select(*expected.columns, F.lit(as_stand_in).alias("as_stand_in"))
+        return found.join(F.broadcast(marked), "window") if may_broadcast else salted_join(found, marked, ["window"])
+
+    if not has_boilerplate:
+        return among(expected, False)
+    own = materialize(among(expected.join(boilerplate, ["item_digest", "window"], "left_anti"), False))
+    shared = among(boilerplate.where("item_digest = stand_in.item_digest"), True)
+
+    # In a struct, a null id equals itself.
+    document = F.struct("doc_id").alias("document")
+    asked = salted_join(own.select(document, "item_digest").distinct(), boilerplate, ["item_digest"])
+    completing = asked.join(found.distinct().select("*", document), ["document", "window"])
+    return own.unionByName(shared).unionByName(completing.withColumn("as_stand_in", F.lit(False)).select(own.columns))
+
+
 def _bloom_filter(windows: DataFrame, count: int) -> np.ndarray:
     """Each hash sets four bits of the one word that its lowest bits name."""
     size = min(MAX_FILTER_WORDS, max(_MIN_FILTER_WORDS, 4 << count.bit_length()))
