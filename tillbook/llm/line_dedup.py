@@ -43,7 +43,7 @@ class LineMatch:
 
     max_edits: int = 2
     min_length: int = 16
-    max_bucket: int = 4096
+    max_bucket: int = 256
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_edits < self.min_length:
