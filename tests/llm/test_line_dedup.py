@@ -21,13 +21,17 @@ def is_close(one, other, edits):
 
 
 def brute_force(texts, match):
-    found, earlier = [], set()
+    found, earlier, earlier_long = [], set(), set()
     for doc_id, text in enumerate(texts):
         for number, line in enumerate((text or "").split("\n")):
-            if len(line) >= match.min_length and line.strip(" \t\r"):
-                if any(is_close(line, other, match.max_edits) for other in earlier):
+            if line.strip(" \t\r"):
+                is_long = len(line) >= match.min_length
+                is_near = is_long and any(is_close(line, other, match.max_edits) for other in earlier_long)
+                if line in earlier or is_near:
                     found.append((doc_id, number, line in earlier))
                 earlier.add(line)
+                if is_long:
+                    earlier_long.add(line)
     return found
 
 
@@ -71,6 +75,13 @@ def test_crowded_buckets_are_divided_without_losing_a_match(spark, as_on_a_clust
     assert rows(repeated_lines(documents(spark, texts), match)) == brute_force(texts, match)
 
 
+def test_a_short_line_goes_if_it_is_equal_but_not_if_it_is_only_close(spark, as_on_a_cluster):
+    texts = [f"{prose(number)}\nRead more\n\nPage {number}" for number in range(40)]
+    found = rows(drop_repeated_lines(documents(spark, texts)))
+    shortened = [(number, f"{prose(number)}\n\nPage {number}", [1], 0) for number in range(1, 40)]
+    assert found == [(0, texts[0], [], 0), *shortened]
+
+
 def test_texts_are_rewritten_and_other_columns_kept(spark):
     notice, long, blank = "All rights reserved 2019.", prose(1, 200_000), " " * 20
     given = [
@@ -86,7 +97,7 @@ def test_texts_are_rewritten_and_other_columns_kept(spark):
     assert found.columns == [*frame.columns, "near_repeats"]
     assert rows(found, "doc_id", "text", "removed_lines", "near_repeats", "removed") == [
         (*given[0], [], 0, "my removed"),
-        (2, f"short\n\n{blank}\n{long[:-9]}\n", [2, 4], 2, "my removed"),
+        (2, f"\n{blank}\n{long[:-9]}\n", [0, 2, 4], 2, "my removed"),
         *[(3, "A line of its very own.", [1], 0, "my removed")] * 2,
         (4, "", [0], 0, "my removed"),
         (5, None, [], 0, "my removed"),

@@ -36,7 +36,7 @@ _ROWS_PER_BATCH = 10_000
 
 @dataclass(frozen=True)
 class LineMatch:
-    """Lines of at least ``min_length`` characters match if at most ``max_edits`` edits lie between them.
+    """Equal lines always match. Those of at least ``min_length`` characters also do across ``max_edits`` edits.
 
     ``max_bucket`` is the size above which a bucket is divided further. It affects the work, never the result.
     """
@@ -54,18 +54,19 @@ def repeated_lines(documents: DataFrame, match: LineMatch = LineMatch()) -> Data
     """The ``doc_id`` and ``line_no``, from 0, of every line that matches an earlier one, and whether ``is_exact``.
 
     Lines end at line feeds and may have any length. Earlier means a lesser id, then a lesser number, whether or not
-    that line is a repeat itself. Short and blank lines, null texts and rows without id take no part. Rows that share
-    an id are one document: they don't repeat each other's lines in the same place. Other columns are ignored.
+    that line is a repeat itself. Blank lines, null texts and rows without id take no part. Rows that share an id are
+    one document: they don't repeat each other's lines in the same place. Other columns are ignored.
     """
     prepare_workers(documents.sparkSession)
     lines = (
         id_and_text(documents)
         .where("doc_id IS NOT NULL")
         .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where((F.length("line") >= match.min_length) & (F.btrim("line", F.lit(" \t\r")) != ""))
+        .where(F.btrim("line", F.lit(" \t\r")) != "")
     )
+    is_long = f"length(line) >= {match.min_length}"
     keyed = _with_keys(lines.selectExpr("*", "line AS rest", "0L AS bucket"), match.max_edits)
-    hashed = materialize(keyed.selectExpr(*_PLACE, "unhex(md5(line)) AS digest", "keys"))
+    hashed = materialize(keyed.selectExpr(*_PLACE, "unhex(md5(line)) AS digest", f"IF({is_long}, keys, NULL) AS keys"))
     distinct = materialize(
         hashed.groupBy("digest").agg(
             F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("members"), F.first("keys").alias("keys")
@@ -77,7 +78,8 @@ def repeated_lines(documents: DataFrame, match: LineMatch = LineMatch()) -> Data
     exact = copies.where(F.struct(*_PLACE) != F.col("first")).selectExpr(*_PLACE, "true AS is_exact")
 
     sharing = materialize(_in_shared_buckets(distinct.select("first.*", "keys"), match.max_edits))
-    near = _near_repeats(sharing.join(lines, _PLACE).distinct().withColumn("rest", F.col("line")), match)
+    candidates = sharing.join(lines.where(is_long), _PLACE).distinct()
+    near = _near_repeats(candidates.withColumn("rest", F.col("line")), match)
     return exact.unionByName(near.withColumn("is_exact", F.lit(False)))
 
 
