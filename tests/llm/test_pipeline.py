@@ -65,5 +65,11 @@ def test_each_stage_takes_effect(spark, corpus_of, tmp_path):
     }
 
 
+def test_an_exact_copy_with_a_short_line_leaves_no_stub(spark, corpus_of):
+    original = f"{prose(1)}\n\nThe end.\n{prose(2)}"
+    encoded = corpus_pipeline.run(spark, corpus_of([original, prose(3), original, original], []))
+    assert rows(encoded, "doc_id") == [(0,), (1,)]
+
+
 def test_an_empty_corpus(spark, corpus_of):
     assert rows(corpus_pipeline.run(spark, corpus_of([], []))) == []
