@@ -13,6 +13,7 @@ from tillbook.operators.relations import small_frame
 WALK = "{} walks {} {} and pays {} for a map, then {} joins for {} {}. How far has {} walked by then?"
 QUESTION = WALK.format("Anna", 12, "km", "$3.50", "Ben", 5, "km", "Anna")
 PASSAGE = prose(1, 40)
+MEAN = "Find the mean of"
 
 
 def benchmark(spark, items):
@@ -23,6 +24,10 @@ def around(text):
     return f"{prose(2)} {text} {prose(3)}"
 
 
+def listing(words, numbers):
+    return f"{words} {', '.join(map(str, numbers))}"
+
+
 @pytest.mark.parametrize("broadcast_rows", [decontamination.BROADCAST_ROWS, 0])
 def test_what_counts_as_a_leak(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast_rows)
@@ -50,6 +55,21 @@ def test_what_counts_as_a_leak(spark, monkeypatch, broadcast_rows):
     ]
 
 
+def test_windows_of_mostly_numbers_extend_a_match_but_neither_make_nor_undo_one(spark):
+    items = [listing(MEAN, range(12, 40, 3)), listing("Sort", range(20)), listing(PASSAGE, [*range(9), 0])]
+    cases = {
+        listing(MEAN, range(50, 60)): (0, 14, 10),
+        listing("Scores", range(100, 400)): None,
+        f"{listing(MEAN, range(50, 55))} and {listing('also', range(60, 80))}": None,
+        listing(PASSAGE, [*range(50, 59), 50]): (2, 50, 9),
+        listing(PASSAGE, range(50, 60)): (2, 45, 5),
+    }
+    leaks = find_leaks(documents(spark, list(map(around, cases))), benchmark(spark, list(enumerate(items))))
+    assert rows(leaks, "doc_id", "item_id", "covered_tokens", "changed_slots") == [
+        (doc_id, *leak) for doc_id, leak in enumerate(cases.values()) if leak
+    ]
+
+
 def test_odd_rows_long_texts_and_items_split_over_documents(spark):
     item = prose(4, 14)
     halves = [" ".join(item.split()[:7]), " ".join(item.split()[7:])]

@@ -2,7 +2,8 @@
 
 Windows of documents and items are joined on their hashes, both as they stand and as templates. Template windows that
 line up are believed only if their slots are filled consistently: one value of the item is always replaced by the same
-value, and different names stay different.
+value, and different names stay different. One of them must have enough fixed words to anchor the match. Windows that
+are mostly slots then extend it; they are looked up only where the anchor puts them, as any table of numbers has them.
 
 A Bloom filter of bounded size keeps the windows that match nothing out of the join, so the search reads the corpus
 once and shuffles none of its texts, however large the benchmark is.
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.frames import id_and_text, in_groups, map_texts, restore_row, whole_row, whole_text
-from tillbook.llm.templates import KIND_BITS, NAME, WINDOW_COLUMNS, TemplateEncoder
+from tillbook.llm.templates import KIND_BITS, MIN_FIXED_WORDS, NAME, WINDOW_COLUMNS, TemplateEncoder
 from tillbook.operators.joins import BROADCAST_ROWS, broadcast_if_few, salted_join
 from tillbook.storage.scratch import materialize
 
@@ -33,6 +34,10 @@ _MIN_FILTER_WORDS = 2**12
 _FILTER_SHIFTS = (40, 46, 52, 58)
 
 _ITEM = ["item_id", "item_digest", "item_tokens"]
+_IS_ANCHOR = f"(size(item_slots) = 0 OR size - size(item_slots) >= {MIN_FIXED_WORDS})"
+
+# In a struct, a null id equals itself.
+_DOCUMENT = "struct(doc_id) AS document"
 
 
 @dataclass(frozen=True)
@@ -73,7 +78,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Ov
     found = _document_windows(documents, sorted(by_size) or [overlap.window], _bloom_filter(expected, count))
     hits = _hits(found, expected, _boilerplate(expected, overlap), count <= BROADCAST_ROWS)
 
-    alignment = [F.expr("position - item_position"), F.expr("size(slots) > 0"), "as_stand_in"]
+    alignment = [F.expr("position - item_position"), F.expr("size(slots) > 0"), "as_stand_in", "is_extended"]
     alignments = hits.groupBy("doc_id", *_ITEM, *alignment).agg(
         F.expr("flatten(collect_set(sequence(item_position, item_position + size - 1))) AS covered"),
         F.expr("array_distinct(flatten(collect_set(zip_with(item_slots, slots, (old, new) -> (old, new))))) AS swaps"),
@@ -161,25 +166,53 @@ def _hits(found: DataFrame, expected: DataFrame, boilerplate: DataFrame, may_bro
     """Pairs of equal document and item windows.
 
     Boilerplate is compared once ``as_stand_in``, and again only for items of which the document holds something else.
+    Anchors are given alone and, where ``is_extended``, with the windows that line up with them. So slots that are
+    filled inconsistently beyond the anchors don't undo the anchors' own evidence.
     """
-    has_boilerplate = not boilerplate.isEmpty()
-    if has_boilerplate or not may_broadcast:
+    extensible = expected.where(f"NOT {_IS_ANCHOR}").select("item_digest")
+    has_boilerplate, may_extend = not boilerplate.isEmpty(), not extensible.isEmpty()
+    if has_boilerplate or may_extend or not may_broadcast:
         found = materialize(found)
 
-    def among(windows: DataFrame, as_stand_in: bool) -> DataFrame:
-        marked = windows.select(*expected.columns, F.lit(as_stand_in).alias("as_stand_in"))
-        return found.join(F.broadcast(marked), "window") if may_broadcast else salted_join(found, marked, ["window"])
-
-    if not has_boilerplate:
-        return among(expected, False)
-    own = materialize(among(expected.join(boilerplate, ["item_digest", "window"], "left_anti"), False))
-    shared = among(boilerplate.where("item_digest = stand_in.item_digest"), True)
-
-    # In a struct, a null id equals itself.
-    document = F.struct("doc_id").alias("document")
-    asked = salted_join(own.select(document, "item_digest").distinct(), boilerplate, ["item_digest"])
-    completing = asked.join(found.distinct().select("*", document), ["document", "window"])
-    return own.unionByName(shared).unionByName(completing.withColumn("as_stand_in", F.lit(False)).select(own.columns))
+    def among(rows: DataFrame, windows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(windows), "window") if may_broadcast else salted_join(rows, windows, ["window"])
+
+    def marked(windows: DataFrame, as_stand_in: bool) -> DataFrame:
+        return windows.select(*expected.columns, F.lit(as_stand_in).alias("as_stand_in"))
+
+    compared = marked(expected, False)
+    if has_boilerplate:
+        rare = marked(expected.join(boilerplate, ["item_digest", "window"], "left_anti"), False)
+        standing_in = marked(boilerplate.where("item_digest = stand_in.item_digest"), True)
+        compared = compared.unionByName(standing_in)
+        own = materialize(among(found, rare.where(_IS_ANCHOR)))
+        pairs = own.selectExpr(_DOCUMENT, "item_digest")
+        if may_extend:
+            extending = rare.where(f"NOT {_IS_ANCHOR}").select("window", "item_digest").distinct()
+            hinted = among(found.select("doc_id", "window").distinct(), extending)
+            pairs = pairs.union(hinted.selectExpr(_DOCUMENT, "item_digest"))
+        asked = salted_join(pairs.distinct(), marked(boilerplate.where(_IS_ANCHOR), False), ["item_digest"])
+        completing = asked.join(found.distinct().selectExpr("*", _DOCUMENT), ["document", "window"])
+        shared = among(found, standing_in.where(_IS_ANCHOR))
+        anchors = own.unionByName(shared).unionByName(completing.select(own.columns))
+    else:
+        anchors = among(found, compared.where(_IS_ANCHOR))
+
+    anchors = anchors.withColumn("is_extended", F.lit(False))
+    if not may_extend:
+        return anchors
+    anchors = materialize(anchors)
+    templates = compared.where("size(item_slots) > 0").join(extensible.distinct(), "item_digest", "left_semi")
+    return anchors.unionByName(_extended(anchors, found, templates))
+
+
+def _extended(anchors: DataFrame, found: DataFrame, templates: DataFrame) -> DataFrame:
+    """The hits of those item ``templates`` that a document has just where one of the ``anchors`` puts them."""
+    item = ["item_digest", "as_stand_in"]
+    aligned = anchors.where("size(slots) > 0").selectExpr(_DOCUMENT, *item, "position - item_position AS shift")
+    asked = salted_join(aligned.distinct(), templates, item).withColumn("position", F.expr("item_position + shift"))
+    hits = asked.join(found.distinct().selectExpr("*", _DOCUMENT), ["document", "position", "window"])
+    return hits.withColumn("is_extended", F.lit(True)).select(anchors.columns)
 
 
 def _bloom_filter(windows: DataFrame, count: int) -> np.ndarray:

@@ -22,7 +22,7 @@ KIND_BITS = 3
 """A token is a hash of its value, with its kind in these bits."""
 
 MIN_FIXED_WORDS = 3
-"""A window with fewer words beside its slots says too little to count as a template."""
+"""A template window with fewer words beside its slots says too little to anchor a match. It can only extend one."""
 
 WINDOW_COLUMNS = "tokens int, position int, size int, window bigint, slots array<bigint>"
 
@@ -82,8 +82,8 @@ class TemplateEncoder(ChunkEncoder):
                 "window": hashes[at].view(np.int64),
                 "slots": as_lists(slots[ranges(first_slot, slot_count)], slot_count),
             }
-            is_telling = (slot_count > 0) & (size - slot_count >= MIN_FIXED_WORDS) if is_template else True
-            parts.append(pa.record_batch(found).filter(is_telling & (at + size <= edges[row + 1])))
+            is_new = slot_count > 0 if is_template else True
+            parts.append(pa.record_batch(found).filter(is_new & (at + size <= edges[row + 1])))
         return pa.concat_batches(parts)
 
 
