@@ -7,7 +7,7 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample, with_clashes
 from tests.support import rows
 from tillbook.llm import decontamination, queries
-from tillbook.llm.decontamination import Overlap, find_leaks, flag_leaks, stand_ins
+from tillbook.llm.decontamination import Overlap, drop_leaks, find_leaks, flag_leaks, stand_ins
 from tillbook.operators.relations import small_frame
 
 WALK = "{} walks {} {} and pays {} for a map, then {} joins for {} {}. How far has {} walked by then?"
@@ -109,7 +109,7 @@ def test_a_shared_instruction_counts_without_pairing_all_who_share_it(spark, mon
     assert joined_pairs[0] < 2 * 63 and joined_pairs[1] == 63 * 40
 
 
-def test_variants_of_one_question_are_listed_under_their_stand_ins(spark):
+def test_variants_of_one_question_are_all_listed_whatever_their_number(spark):
     def variant(number, last_name=None):
         name = "An" + "n" * number + "a"
         return WALK.format(name, 100 + number, "km", f"${200 + number}", f"{name}ben", number, "km", last_name or name)
@@ -119,10 +119,27 @@ def test_variants_of_one_question_are_listed_under_their_stand_ins(spark):
     assert rows(stand_ins(items)) == [(number, 21 if number > 20 else 1) for number in range(1, 24)]
 
     given = documents(spark, [variant(30), variant(30, "Dora"), variant(9)])
-    assert rows(find_leaks(given, items), "doc_id", "item_id") == [(0, 1), (1, 21), (2, 1), (2, 9)]
     held = [range(1, 21), range(21, 24), range(1, 21)]
-    every_pair = rows(find_leaks(given, items, Overlap(boilerplate_items=24)), "doc_id", "item_id")
-    assert every_pair == [(doc_id, item_id) for doc_id, item_ids in enumerate(held) for item_id in item_ids]
+    every_pair = rows(find_leaks(given, items, Overlap(boilerplate_items=24)))
+    assert [leak[:2] for leak in every_pair] == [(doc_id, item) for doc_id, ids in enumerate(held) for item in ids]
+    assert rows(find_leaks(given, items)) == every_pair
+
+
+def test_stand_ins_change_no_leak_where_items_differ_beyond_their_boilerplate(spark):
+    texts = [listing(MEAN, range(start, start + 6)) for start in range(3)]
+    texts += [f"{listing(MEAN, range(10, 15))} and 20, 21, 22"]
+    texts += [f"{QUESTION} {prose(20 + number, 8).lower()} says Anna" for number in range(3)]
+    items = benchmark(spark, list(enumerate(texts)))
+    retold = WALK.format("Carl", 9, "miles", "€8", "Dora", 7, "miles", "Carl")
+    given = [(0, listing(MEAN, range(1, 7))), (1, f"{listing(MEAN, range(50, 55))} and 60, 61, 62"), (2, prose(2))]
+    # The last name contradicts the first item with this question, but says nothing about the other two.
+    given = documents(spark, [*given, (None, f"{retold} {prose(20, 8).lower()} says Finn")])
+    grouped = Overlap(boilerplate_items=3)
+    leaks = rows(find_leaks(given, items, grouped))
+    held = {0: [0, 1, 2], 1: [0, 1, 2, 3], None: [5, 6]}
+    assert [leak[:2] for leak in leaks] == [(doc_id, item) for doc_id, ids in held.items() for item in ids]
+    assert leaks == rows(find_leaks(given, items))
+    assert rows(drop_leaks(given, items, grouped), "doc_id") == [(2,)]
 
 
 def test_empty_tables(spark):

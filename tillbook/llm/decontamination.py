@@ -9,7 +9,7 @@ A Bloom filter of bounded size keeps the windows that match nothing out of the j
 once and shuffles none of its texts, however large the benchmark is.
 
 Instructions and templates that many items share are boilerplate. Items with the same boilerplate are joined through
-one stand-in, so that a document which quotes it isn't paired with each of them.
+one stand-in, so that a document which quotes it is paired with each of them only if that makes it a leak.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ class Overlap:
     """A document holds an item if windows of ``window`` tokens cover ``min_tokens`` of the item, or ``min_share``.
 
     A shorter item must occur whole. One of fewer than ``shortest_item`` tokens is no evidence and is ignored.
-    A window of ``boilerplate_items`` items or more is boilerplate. It is evidence like any other; see ``stand_ins``.
+    A window of ``boilerplate_items`` items or more is boilerplate. That affects the work, never the result.
     """
 
     window: int = 8
@@ -68,36 +68,23 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Ov
 
     ``covered_tokens`` of the ``item_tokens`` were found, between the document's tokens ``start`` and ``end``, with
     ``changed_slots`` of the item's values replaced. Whole texts are searched; null and empty ones hold nothing. Rows
-    that share a ``doc_id``, also a null one, are one document. Equal items count once, under their least id. Items
-    of which a document holds only boilerplate are listed under their ``stand_ins``. Other columns are ignored, and if
-    either table is empty, so is the result.
+    that share a ``doc_id``, also a null one, are one document. Equal items count once, under their least id. Other
+    columns are ignored, and if either table is empty, so is the result.
     """
-    expected = materialize(_item_windows(benchmark, overlap))
-    by_size = dict(expected.groupBy("size").count().collect())
-    count = sum(by_size.values())
-    found = _document_windows(documents, sorted(by_size) or [overlap.window], _bloom_filter(expected, count))
-    hits = _hits(found, expected, _boilerplate(expected, overlap), count <= BROADCAST_ROWS)
-
-    alignment = [F.expr("position - item_position"), F.expr("size(slots) > 0"), "as_stand_in", "is_extended"]
-    alignments = hits.groupBy("doc_id", *_ITEM, *alignment).agg(
-        F.expr("flatten(collect_set(sequence(item_position, item_position + size - 1))) AS covered"),
-        F.expr("array_distinct(flatten(collect_set(zip_with(item_slots, slots, (old, new) -> (old, new))))) AS swaps"),
-        F.expr("min(position) AS start"),
-        F.expr("max(position + size) AS end"),
+    leaks, members = _search(documents, benchmark, overlap)
+    if members is not None:
+        # Items of one shape differ only in their values, which correspond by their order.
+        own_value = "member.slots[array_position(stand_in_slots, swap.old) - 1]"
+        own_swap = f"named_struct('old', {own_value}, 'new', swap.new)"
+        of_member = {name: F.col("member")[name] for name in _ITEM}
+        of_member["fillings"] = F.expr(f"transform(fillings, swaps -> transform(swaps, swap -> {own_swap}))")
+        behind = salted_join(leaks.where("as_stand_in"), members, ["item_digest"])
+        behind = behind.where("NOT array_contains(compared_apart, member.item_digest)").withColumns(of_member)
+        leaks = leaks.where("NOT as_stand_in").unionByName(behind.select(leaks.columns))
+    changed = "array_max(transform(fillings, swaps -> size(filter(swaps, swap -> swap.old != swap.new))))"
+    return leaks.selectExpr(
+        "doc_id", "item_id", "item_tokens", "covered_tokens", f"{changed} AS changed_slots", "start", "end"
     )
-    names = f"filter(swaps.new, value -> value & {KIND_BITS} = {NAME})"
-    is_consistent = f"size(array_distinct(swaps.old)) = size(swaps) AND size(array_distinct({names})) = size({names})"
-    leaks = (
-        alignments.where(is_consistent)
-        .groupBy("doc_id", *_ITEM)
-        .agg(
-            F.expr("size(array_distinct(flatten(collect_set(array_distinct(covered))))) AS covered_tokens"),
-            F.expr("max(size(filter(swaps, swap -> swap.old != swap.new))) AS changed_slots"),
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-        )
-    )
-    return leaks.where(F.col("covered_tokens") >= overlap.needed_tokens()).drop("item_digest")
 
 
 def stand_ins(benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -120,12 +107,74 @@ def flag_leaks(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Ov
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The documents in which ``find_leaks`` finds nothing, unchanged."""
-    leaking = materialize(find_leaks(documents, benchmark, overlap).selectExpr("doc_id AS leaking_id").distinct())
+    leaks, _ = _search(documents, benchmark, overlap)
+    leaking = materialize(leaks.selectExpr("doc_id AS leaking_id").distinct())
     leaking = broadcast_if_few(leaking, leaking.count())
     rows = documents.select(whole_row(), "doc_id")
     return restore_row(rows.join(leaking, F.expr("doc_id <=> leaking_id"), "left_anti"))
 
 
+def _search(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame | None]:
+    """The leaks and, if there is boilerplate, each ``member`` that a stand-in's ``item_digest`` stands for.
+
+    A leak ``as_stand_in`` holds for all members but those ``compared_apart`` with the document, and for at least one.
+    """
+    expected = materialize(_item_windows(benchmark, overlap))
+    by_size = dict(expected.groupBy("size").count().collect())
+    count = sum(by_size.values())
+    found = _document_windows(documents, sorted(by_size) or [overlap.window], _bloom_filter(expected, count))
+    boilerplate = _boilerplate(expected, overlap)
+    matches = _matches(_hits(found, expected, boilerplate, count <= BROADCAST_ROWS))
+    is_leak = (F.col("covered_tokens") >= overlap.needed_tokens()) & (F.size("fillings") > 0)
+    if boilerplate.isEmpty():
+        return matches.where(is_leak), None
+
+    matches, members = materialize(matches.selectExpr("*", _DOCUMENT)), _members(boilerplate)
+    groups = members.selectExpr("member.item_digest", "item_digest AS stand_in_digest", "members")
+    apart = (
+        salted_join(matches.where("NOT as_stand_in").select("document", "item_digest"), groups, ["item_digest"])
+        .groupBy("document", F.col("stand_in_digest"))
+        .agg(F.collect_set("item_digest").alias("compared_apart"), F.max("members").alias("members"))
+        .selectExpr("document", "stand_in_digest AS item_digest", "compared_apart", "members")
+    )
+    leaks = matches.where(is_leak).join(apart, ["document", "item_digest"], "left")
+    leaks = leaks.where("NOT as_stand_in OR members IS NULL OR size(compared_apart) < members").drop("members")
+    return materialize(leaks.withColumn("compared_apart", F.expr("coalesce(compared_apart, array())"))), members
+
+
+def _matches(hits: DataFrame) -> DataFrame:
+    """For each compared document and item, what their consistent alignments cover, and their ``fillings`` of slots."""
+    alignment = [F.expr("position - item_position"), F.expr("size(slots) > 0"), "as_stand_in", "is_extended"]
+    alignments = hits.groupBy("doc_id", *_ITEM, *alignment).agg(
+        F.expr("flatten(collect_set(sequence(item_position, item_position + size - 1))) AS covered"),
+        F.expr("array_distinct(flatten(collect_set(zip_with(item_slots, slots, (old, new) -> (old, new))))) AS swaps"),
+        F.expr("min(position) AS start"),
+        F.expr("max(position + size) AS end"),
+    )
+    names = f"filter(swaps.new, value -> value & {KIND_BITS} = {NAME})"
+    is_consistent = f"size(array_distinct(swaps.old)) = size(swaps) AND size(array_distinct({names})) = size({names})"
+    covered = "collect_set(IF(is_consistent, array_distinct(covered), NULL))"
+    return (
+        alignments.withColumn("is_consistent", F.expr(is_consistent))
+        .groupBy("doc_id", *_ITEM, "as_stand_in")
+        .agg(
+            F.expr(f"size(array_distinct(flatten({covered}))) AS covered_tokens"),
+            F.expr("collect_set(IF(is_consistent, swaps, NULL)) AS fillings"),
+            F.expr("min(IF(is_consistent, start, NULL)) AS start"),
+            F.expr("max(IF(is_consistent, end, NULL)) AS end"),
+        )
+    )
+
+
+def _members(boilerplate: DataFrame) -> DataFrame:
+    """Each stand-in's ``item_digest`` with each ``member`` of its ``members``, and the values in their boilerplate."""
+    slots = "flatten(sort_array(collect_list(struct(item_position, window, item_slots))).item_slots)"
+    items = boilerplate.groupBy(*_ITEM, "stand_in").agg(F.expr(f"array_distinct({slots}) AS slots"))
+    items = items.select("stand_in.item_digest", F.struct(*_ITEM, "slots").alias("member"))
+    of_stand_in = "first(member.slots) FILTER (WHERE member.item_digest = item_digest) AS stand_in_slots"
+    return materialize(in_groups(items, "item_digest", of_stand_in, having="true"))
+
+
 def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     items = benchmark.groupBy(whole_text()).agg(F.min("item_id").cast("bigint").alias("item_id"))
     windows = map_texts(
