@@ -61,6 +61,16 @@ def test_sizes_and_checksums_of_odd_documents(spark, tmp_path):
     assert all(0 <= shard < 40 and grown in (shard, 40) for *_, shard, _, grown in found)
 
 
+def test_sizes_and_checksums_are_those_of_the_texts_that_reach_the_shards(spark, tmp_path, monkeypatch):
+    def truncating(*arguments):
+        return assign_shards(*arguments).withColumn("text", F.expr("left(text, 4)"))
+
+    # The text is made up, and damaged on purpose on its way.
+    monkeypatch.setattr(queries, "assign_shards", truncating)
+    documents(spark, ["kept and lost"]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows(queries.document_shards(spark, str(tmp_path)), "size", "text_crc32") == [(20, zlib.crc32(b"kept"))]
+
+
 def test_no_rows_and_impossible_weights(spark):
     assert rows(assign_shards(documents(spark, []), "doc_id", [1])) == []
     for weights in ([], [0], [1, -1], [float("nan")]):

@@ -78,14 +78,16 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in one of forty equal shards, and its shard once another is added."""
-    records = read_table(spark, folder, "documents").selectExpr(
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    records = assign_shards(documents, "doc_id", [1.0] * SHARDS).selectExpr(
         "doc_id",
         f"bigint(coalesce(octet_length(text), 0)) + {RECORD_OVERHEAD_BYTES} AS size",
         "crc32(coalesce(text, '')) AS text_crc32",
         "'key' AS law",
+        "shard",
+        "slot",
     )
-    sharded = assign_shards(records, "doc_id", [1.0] * SHARDS)
-    return sharded.withColumn("grown_shard", shard_of("doc_id", [1.0] * (SHARDS + 1)))
+    return records.withColumn("grown_shard", shard_of("doc_id", [1.0] * (SHARDS + 1)))
 
 
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
