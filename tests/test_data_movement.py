@@ -52,6 +52,17 @@ def test_quarantine_shuffles_a_sound_line_only_to_count_its_key(spark, shop, war
     assert traffic["shuffled"] < 1.2 * LINES
 
 
+def test_shuffle_tasks_follow_the_size_of_a_table_and_chosen_sizes_stay(spark, shop, monkeypatch):
+    monkeypatch.setattr(session, "_STORED_BYTES_PER_SHUFFLE_TASK", 1000)
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.maxPartitionBytes", "5m")
+    read_export(own, shop.folder, "online_sales")
+    smaller = read_export(own, shop.folder, "customer_data")
+    assert skew.shuffle_tasks(smaller) == Path(shop.folder, "online_sales.parquet").stat().st_size // 1000 > 2
+    assert own.conf.get("spark.sql.files.maxPartitionBytes") == "5m"
+    assert own.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+
+
 @pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
 def test_a_key_set_marks_each_row_once(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)

@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses, and concurrent submission of independent jobs."""
+"""The Spark session that the command line uses, the size of tasks, and concurrent submission of independent jobs."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tillbook.operators.skew import shuffle_tasks
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -23,6 +25,14 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# A sales line takes about 12 bytes in Parquet and 250 in memory, so Spark's own sizes give a task gigabytes of rows.
+_TASK_DEFAULTS = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+_STORED_BYTES_PER_SHUFFLE_TASK = 8 * 2**20
+_SHUFFLE_TASKS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master and sizing are left to ``spark-submit`` unless given."""
@@ -30,6 +40,32 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give the session those of the settings for which it has no value of its own."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the stored bytes from which the rows are made. It is very large if Spark can't tell."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(number).stats().sizeInBytes()) for number in range(inputs.size()))
+
+
+def in_bounded_tasks(table: DataFrame) -> DataFrame:
+    """Return a table read from Parquet, with its session set so that more rows make more tasks, not larger ones.
+
+    Adaptive execution merges small partitions but never splits those of an aggregate. So shuffles start with a number
+    of partitions that follows the largest table read so far.
+    """
+    set_defaults(table.sparkSession, _TASK_DEFAULTS)
+    tasks = input_bytes(table) // _STORED_BYTES_PER_SHUFFLE_TASK
+    if tasks > shuffle_tasks(table):
+        table.sparkSession.conf.set(_SHUFFLE_TASKS_SETTING, tasks)
+    return table
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item at the same time, so that small tables don't queue behind large ones.
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.session import in_bounded_tasks
 from tillbook.sources.schemas import SCHEMAS
 from tillbook.storage import files
 
 
 def read_delivery(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read a Parquet file or folder with the declared schema of the named kind of delivery."""
-    return spark.read.schema(SCHEMAS[name]).parquet(location)
+    return in_bounded_tasks(spark.read.schema(SCHEMAS[name]).parquet(location))
 
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
