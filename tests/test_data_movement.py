@@ -26,6 +26,7 @@ LINES = 2000
 @pytest.fixture(autouse=True)
 def as_for_large_tables(configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("tillbook.storage.warehouse.GATHERED_BYTES", 1000)
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +53,30 @@ def test_quarantine_shuffles_a_sound_line_only_to_count_its_key(spark, shop, war
     assert traffic["shuffled"] < 1.2 * LINES
 
 
+def test_storing_by_month_shuffles_nothing(spark, shop, warehouse):
+    with row_traffic(spark) as traffic, warehouse.transaction() as work:
+        work.replace("lines", shop["stg_online_sales"], mart.BY_MONTH)
+        work.append("lines", shop["stg_online_sales"])
+    assert (traffic["shuffled"], traffic["written"], len(work.tables["lines"].folders)) == (0, 2 * (LINES + 3), 24)
+
+
+def test_a_small_table_gets_one_file_per_month(shop, warehouse, monkeypatch):
+    monkeypatch.undo()
+    with warehouse.transaction() as work:
+        assert len(work.replace("lines", shop["stg_online_sales"].repartition(3), mart.BY_MONTH).inputFiles()) == 12
+
+
+def test_tables_are_stored_with_zstd_unless_the_session_names_a_codec(shop, warehouse, configure):
+    def stored_codec():
+        warehouse.store("lines", shop["stg_online_sales"])
+        folder = Path(warehouse.root.removeprefix("file:"), *warehouse.snapshot().tables["lines"].folders)
+        return pq.read_metadata(next(folder.glob("*.parquet"))).row_group(0).column(0).compression
+
+    assert stored_codec() == "ZSTD"
+    configure({"spark.sql.parquet.compression.codec": "snappy"})
+    assert stored_codec() == "SNAPPY"
+
+
 def test_shuffle_tasks_follow_the_size_of_a_table_and_chosen_sizes_stay(spark, shop, monkeypatch):
     monkeypatch.setattr(session, "_STORED_BYTES_PER_SHUFFLE_TASK", 1000)
     own = spark.newSession()
