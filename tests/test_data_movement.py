@@ -53,6 +53,12 @@ def test_quarantine_shuffles_a_sound_line_only_to_count_its_key(spark, shop, war
     assert traffic["shuffled"] < 1.2 * LINES
 
 
+def test_screening_by_key_shuffles_a_sound_line_only_to_count_its_key(spark, shop):
+    with row_traffic(spark) as traffic:
+        assert len(keys.screen(shop["stg_online_sales"], mart.LINE_KEY).collect()) == LINES - 1
+    assert traffic["shuffled"] < 1.2 * LINES
+
+
 def test_storing_by_month_shuffles_nothing(spark, shop, warehouse):
     with row_traffic(spark) as traffic, warehouse.transaction() as work:
         work.replace("lines", shop["stg_online_sales"], mart.BY_MONTH)

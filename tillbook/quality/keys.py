@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 
 from tillbook.model.tables import PRIMARY_KEYS, Tables
-from tillbook.operators.joins import salted_join
+from tillbook.operators.key_sets import KeySet
 from tillbook.operators.relations import any_null, stack
+from tillbook.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -85,6 +86,9 @@ def report_order_without_id(orders: DataFrame) -> None:
 
 
 def screen(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Only the rows whose key is filled and occurs once. No copy of a repeated key stays."""
+    """Only the rows whose key is filled and occurs once. No copy of a repeated key stays.
+
+    The repeated keys are found now, from the key columns alone. The table as a whole is not shuffled.
+    """
     keyed = rows.where(~any_null(key))
-    return salted_join(keyed, repeated_keys(keyed, key), key, "left_anti").select(rows.columns)
+    return KeySet(materialize(repeated_keys(keyed, key))).others(keyed)
