@@ -94,6 +94,11 @@ def test_shuffle_tasks_follow_the_size_of_a_table_and_chosen_sizes_stay(spark, s
     assert own.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
 
 
+def test_the_sets_of_an_order_are_not_shuffled(shop):
+    _, _, before_the_shuffle = executed_plan(mart.fact_orders(shop[facts.LINES])).partition("Exchange hashpartitioning")
+    assert "Scan parquet" in before_the_shuffle and "collect_set" not in before_the_shuffle
+
+
 @pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
 def test_a_key_set_marks_each_row_once(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)

@@ -50,6 +50,9 @@ PRICING_COLUMNS = (
 )
 """What a stored line holds besides, so that reports, dimensions and repricing need nothing but the line fact."""
 
+ORDER_INPUTS = (*LINE_KEY, "customer_id", "transaction_date", "quantity", "invoice_value")
+"""The columns of the line fact from which orders are made."""
+
 BY_MONTH = "trunc(transaction_date, 'month')"
 
 
@@ -137,19 +140,23 @@ def fact_orders(line_fact: DataFrame, sample_from: DataFrame | None = None) -> D
 
     An order is conflicted if its lines name more than one customer.
 
-    Ordinary orders take one shuffle, carrying their products and customers as small sets. A sample of the ids, read
-    now, tells which orders are too large for that; those are rolled up by ``orders_in_two_steps``. If the line fact
-    isn't stored, pass its staged lines as ``sample_from``, so that they aren't priced just to be sampled.
+    The lines of ordinary orders take one shuffle, and their products and customers then form small sets. A sample of
+    the ids, read now, tells which orders are too large for that; those are rolled up by ``orders_in_two_steps``. If the
+    line fact isn't stored, pass its staged lines as ``sample_from``, so that they aren't priced just to be sampled.
     """
 
     def set_size(column: str) -> Column:
         return F.size(F.collect_set(column)).cast("bigint")
 
+    def in_one_step(lines: DataFrame) -> DataFrame:
+        # The few lines of an order take less room in a shuffle than its two sets would.
+        return _roll_up(lines.repartition("transaction_id"), set_size)
+
     large_orders = hot_keys(line_fact if sample_from is None else sample_from, ["transaction_id"])
     if not large_orders:
-        return _roll_up(line_fact, set_size)
+        return in_one_step(line_fact)
     is_large = large_orders.may_include(["transaction_id"])
-    return _roll_up(line_fact.where(~is_large), set_size).unionByName(orders_in_two_steps(line_fact.where(is_large)))
+    return in_one_step(line_fact.where(~is_large)).unionByName(orders_in_two_steps(line_fact.where(is_large)))
 
 
 def orders_in_two_steps(line_fact: DataFrame) -> DataFrame:
