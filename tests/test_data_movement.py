@@ -99,6 +99,16 @@ def test_the_sets_of_an_order_are_not_shuffled(shop):
     assert "Scan parquet" in before_the_shuffle and "collect_set" not in before_the_shuffle
 
 
+def test_corrections_set_aside_only_the_columns_that_orders_need(spark, shop, warehouse, monkeypatch):
+    set_aside = []
+    monkeypatch.setattr(facts, "materialize", lambda frame: set_aside.append(frame.columns) or materialize(frame))
+    facts.store_facts(warehouse, shop[facts.LINES])
+    delivery = raw_frame(spark, "sales_corrections", [correction(1, "2020-01-01", line("12", price="20"))])
+    facts.apply_corrections(warehouse, delivery, shop["stg_tax_amount"], shop["stg_discount_coupon"])
+    assert rows(warehouse[facts.ORDERS].where("transaction_id = '12'"), "order_revenue") == [(20,)]
+    assert not any({facts.FOLDER, "product_description"} <= set(columns) for columns in set_aside)
+
+
 @pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
 def test_a_key_set_marks_each_row_once(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)

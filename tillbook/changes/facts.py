@@ -48,7 +48,8 @@ def correct_lines(work: Transaction, delivery: DataFrame, tax: DataFrame, coupon
     if not corrected:
         return
     priced = rates.at_current_rates(work, mart.price_lines(winners.where("NOT is_deleted"), tax, coupons))
-    added, of_touched = concurrently(work.spark, materialize, [priced, touched.matching(work.located(LINES))])
+    stored = work.located(LINES).select(*mart.ORDER_INPUTS, FOLDER)
+    added, of_touched = concurrently(work.spark, materialize, [priced, touched.matching(stored)])
 
     def correct_lines_and_dimensions() -> None:
         folders = folders_of(corrected.matching(of_touched))
@@ -56,7 +57,8 @@ def correct_lines(work: Transaction, delivery: DataFrame, tax: DataFrame, coupon
         _rebuild_dimensions(work, work[LINES], keep_stored=False)
 
     def correct_orders() -> None:
-        _rework_orders(work, touched, corrected.others(of_touched.drop(FOLDER)).unionByName(added))
+        kept = corrected.others(of_touched.drop(FOLDER))
+        _rework_orders(work, touched, kept.unionByName(added.select(kept.columns)))
 
     together(work.spark, correct_lines_and_dimensions, correct_orders)
 
@@ -86,7 +88,7 @@ def change_rates(work: Transaction, tax_changes: DataFrame, coupon_changes: Data
     if folders := folders_of(outdated):
         work.rewrite(LINES, folders, rates.at_current_rates(work, work.read(LINES, folders)))
         touched = KeySet(outdated.select("transaction_id"))
-        _rework_orders(work, touched, touched.matching(work[LINES]))
+        _rework_orders(work, touched, touched.matching(work[LINES].select(*mart.ORDER_INPUTS)))
 
 
 def _rebuild_dimensions(work: Transaction, lines: DataFrame, keep_stored: bool) -> None:
