@@ -109,6 +109,16 @@ def test_corrections_set_aside_only_the_columns_that_orders_need(spark, shop, wa
     assert not any({facts.FOLDER, "product_description"} <= set(columns) for columns in set_aside)
 
 
+def test_new_orders_take_one_shuffle_and_rewrite_no_stored_order(spark, shop, warehouse):
+    facts.store_facts(warehouse, shop[facts.LINES])
+    arriving = shop[facts.LINES].withColumn("transaction_id", F.expr("'new ' || transaction_id"))
+    with row_traffic(spark) as traffic, warehouse.transaction() as work:
+        facts.append_lines(work, arriving)
+    assert rows(work[facts.ORDERS]) == rows(mart.fact_orders(work[facts.LINES]))
+    assert set(work.before.tables[facts.ORDERS].folders) < set(work.tables[facts.ORDERS].folders)
+    assert traffic["shuffled"] < 1.2 * LINES
+
+
 @pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
 def test_a_key_set_marks_each_row_once(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)

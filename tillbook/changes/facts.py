@@ -65,12 +65,12 @@ def correct_lines(work: Transaction, delivery: DataFrame, tax: DataFrame, coupon
 
 def append_lines(work: Transaction, priced: DataFrame) -> None:
     """Add priced lines to the line fact, and bring the orders and any stored dates and products in step."""
+    earlier = work.tables[LINES].folders if LINES in work else []
     appended = work.append(LINES, rates.at_current_rates(work, priced), mart.BY_MONTH)
 
     def follow_with_orders() -> None:
         if ORDERS in work:
-            touched = KeySet(materialize(appended.select("transaction_id").distinct()))
-            _rework_orders(work, touched, touched.matching(work[LINES]))
+            _add_orders(work, appended, work.read(LINES, earlier))
         else:
             work.replace(ORDERS, mart.fact_orders(work[LINES]), mart.BY_MONTH)
 
@@ -101,6 +101,15 @@ def _rebuild_dimensions(work: Transaction, lines: DataFrame, keep_stored: bool)
     concurrently(work.spark, rebuild, [name for name in _DIMENSIONS if name in work])
 
 
+def _add_orders(work: Transaction, appended: DataFrame, earlier: DataFrame) -> None:
+    """Append the orders that begin with the appended lines. Only those that began before are reworked."""
+    arrived = materialize(mart.fact_orders(appended))
+    known = earlier.select("transaction_id").union(work[ORDERS].select("transaction_id"))
+    if continued := KeySet(materialize(KeySet(arrived.select("transaction_id")).matching(known).distinct())):
+        _rework_orders(work, continued, continued.matching(work[LINES].select(*mart.ORDER_INPUTS)))
+    work.append(ORDERS, continued.others(arrived))
+
+
 def _rework_orders(work: Transaction, touched: KeySet, their_lines: DataFrame) -> None:
     """Group the touched orders anew from all their current lines, and store those that changed, came or left."""
     if ORDERS not in work:
