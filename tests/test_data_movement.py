@@ -125,3 +125,20 @@ def test_a_key_set_marks_each_row_once(spark, monkeypatch, broadcast_rows):
     listed = key_sets.KeySet(small_frame(spark, zip([None, 0, 0, -1]), "key long"))
     marked = listed.marked(small_frame(spark, zip([0, 0, 1, None]), "key long"), "is_listed")
     assert rows(marked) == [(0, True), (0, True), (1, False), (None, True)]
+
+
+def test_offers_that_cannot_win_are_not_shuffled(spark, shop_of, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"})
+    customers, categories, top = 60, 10, 30
+    sales = [
+        line(str(buyer), str(buyer), sku=f"{category}-{buyer}", product_category=str(category))
+        for buyer in range(customers)
+        for category in range(categories)
+    ]
+    shop = shop_of(online_sales=sales)
+    with row_traffic(spark) as traffic:
+        offered = rows(recommendations.recommend(shop.lines(), shop.orders(revenue=False), top=top))
+    assert len(offered) == customers * top and traffic["shuffled"] < customers * categories * top
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(recommendations, "_BLOCK", 8)
+    assert rows(recommendations.recommend(shop.lines(), shop.orders(revenue=False), top=top)) == offered

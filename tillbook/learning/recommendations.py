@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tillbook.learning import CUTOFF
 from tillbook.model.mart import customer_orders
-from tillbook.operators.joins import salted_join
+from tillbook.operators.joins import are_few, salted_join
+from tillbook.operators.key_sets import KeySet
 from tillbook.operators.ordering import running_totals
 from tillbook.operators.skew import hot_keys
 from tillbook.storage.scratch import materialize
@@ -29,6 +30,8 @@ _WHOLE_RANGE = " "
 # Shelves are cut into blocks of this many places, so that one number has a bit for each product of a block.
 _BLOCK = 64
 
+_OFFERS_PER_TASK = 1_000_000
+
 
 def purchases(lines: DataFrame, orders: DataFrame, cutoff: date) -> DataFrame:
     """Per customer and product: whether it is ``owned`` at the cutoff, and whether it is bought in the next quarter.
@@ -52,17 +55,21 @@ def purchases(lines: DataFrame, orders: DataFrame, cutoff: date) -> DataFrame:
 def recommend(lines: DataFrame, orders: DataFrame, cutoff: date = CUTOFF, top: int = 10) -> DataFrame:
     """Each customer's ``top`` products among those that others bought before the cutoff, and whether they followed."""
     bought = materialize(purchases(lines, orders, cutoff))
-    pair = ["customer_id", "product_sku"]
-    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_sku"))
-
-    # A product stands on two shelves, so twice as many candidates are sure to hold the best distinct ones.
-    leading = _candidates(bought.where("owned"), top).withColumn("rank", rank).where(F.col("rank") <= 2 * top)
-    best = leading.groupBy(pair).agg(F.max("score").alias("score")).withColumn("rank", rank).where(F.col("rank") <= top)
-    return best.join(bought.where("bought_later"), pair, "left").selectExpr(
+    best = _best(_candidates(bought.where("owned"), top), top)
+    return best.join(bought.where("bought_later"), ["customer_id", "product_sku"], "left").selectExpr(
         "customer_id", "rank AS recommendation_rank", "product_sku", "bought_later IS NOT NULL AS bought_later"
     )
 
 
+def _best(candidates: DataFrame, top: int) -> DataFrame:
+    """Each customer's ``top`` distinct products, with their highest ``score`` and their ``rank``."""
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_sku"))
+    # A product stands on two shelves, so twice as many candidates are sure to hold the best distinct ones.
+    leading = candidates.withColumn("rank", rank).where(F.col("rank") <= 2 * top)
+    distinct = leading.groupBy("customer_id", "product_sku").agg(F.max("score").alias("score"))
+    return distinct.withColumn("rank", rank).where(F.col("rank") <= top)
+
+
 def _shelves(owned: DataFrame) -> DataFrame:
     """Each product's ``block`` and ``place`` on the shelf of its usual category and on that of the whole range."""
     products = (
@@ -87,27 +94,47 @@ def _shelves(owned: DataFrame) -> DataFrame:
 
 
 def _candidates(owned: DataFrame, top: int) -> DataFrame:
-    """For every customer and each of their shelves, at least its first ``top`` new products, with their ``score``."""
-    shelves, block = _shelves(owned), ["shelf", "block"]
-    taken = materialize(
-        salted_join(owned.select("customer_id", "product_sku"), shelves, ["product_sku"])
-        .groupBy("customer_id", *block)
-        .agg(F.expr("bit_or(shiftleft(1L, place)) AS taken"))
+    """New products with their ``score``, among which are every customer's ``top`` best.
+
+    Most customers find theirs in the first blocks of the shelves. Unless there are very many shelves, these blocks
+    are brought to the customers, so that only the best of their products are shuffled.
+    """
+    shelves, block = materialize(_shelves(owned)), ["shelf", "block"]
+    owned = owned.select("customer_id", "product_sku")
+    holdings = materialize(
+        salted_join(owned, shelves, ["product_sku"])
+        .groupBy("customer_id", "shelf")
+        .agg(F.count("*").alias("held"), F.expr("bit_or(IF(block = 0, shiftleft(1L, place), 0L)) AS taken"))
     )
-    holdings = materialize(taken.groupBy("customer_id", "shelf").agg(F.sum(F.bit_count("taken")).alias("held")))
-    visits = holdings.selectExpr("*", f"explode(sequence(0L, (held + {top - 1}) div {_BLOCK})) AS block")
     displays = shelves.groupBy(*block, "shelf_buyers").agg(
         F.sort_array(F.collect_list(F.struct("place", "product_sku", "buyers"))).alias("products")
     )
+    taste = F.expr(f"IF(shelf = '{_WHOLE_RANGE}', 0, held / shelf_buyers)") + _shop_taste(holdings)
 
-    informed_visits = visits.join(taken, ["customer_id", *block], "left").fillna(0, "taken")
-    own_taste = F.expr(f"IF(shelf = '{_WHOLE_RANGE}', 0, held / shelf_buyers)")
-    return (
-        salted_join(informed_visits, displays, block, hot=hot_keys(visits, block))
-        .selectExpr("*", f"inline(slice(products, 1, bit_count(taken) + {top}))")
-        .where("getbit(taken, place) = 0")
-        .select("customer_id", "product_sku", (F.col("buyers") * (own_taste + _shop_taste(holdings))).alias("score"))
+    def offers(visited: DataFrame) -> DataFrame:
+        return (
+            visited.selectExpr("*", f"inline(slice(products, 1, bit_count(taken) + {top}))")
+            .where("getbit(taken, place) = 0")
+            .select("customer_id", "product_sku", (F.col("buyers") * taste).alias("score"))
+        )
+
+    if are_few(shelves.where("block = 0").count()):
+        # Offers arise after the shuffle, so its size would not tell Spark how many tasks they need.
+        tasks = max(holdings.count() * top // _OFFERS_PER_TASK, owned.sparkSession.sparkContext.defaultParallelism)
+        first = holdings.repartition(tasks, "customer_id").join(F.broadcast(displays.where("block = 0")), "shelf")
+    else:
+        first = salted_join(holdings, displays.where("block = 0"), ["shelf"])
+
+    large = holdings.where(f"held + {top} > {_BLOCK}").drop("taken")
+    visits = large.selectExpr("*", f"explode(sequence(1L, (held + {top - 1}) div {_BLOCK})) AS block")
+    taken = (
+        salted_join(KeySet(large.select("customer_id")).matching(owned), shelves.where("block > 0"), ["product_sku"])
+        .groupBy("customer_id", *block)
+        .agg(F.expr("bit_or(shiftleft(1L, place)) AS taken"))
     )
+    informed_visits = visits.join(taken, ["customer_id", *block], "left").fillna(0, "taken")
+    further = salted_join(informed_visits, displays, block, hot=hot_keys(visits, block))
+    return _best(offers(first), top).drop("rank").unionByName(offers(further))
 
 
 def _shop_taste(holdings: DataFrame) -> float:
