@@ -1,7 +1,9 @@
 """Token files give back exactly the ids that the tokenizers library makes, in order."""
 
+import random
 import zlib
 from itertools import accumulate
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample, with_clashes
 from tests.support import rows
 from tillbook.llm import queries
-from tillbook.llm.token_files import TokenFile, read_documents, read_index, write_token_files
+from tillbook.llm.token_files import LibraryEncoder, TokenFile, read_documents, read_index, write_token_files
 from tillbook.llm.vocabulary import tokenizer_file
 
 
@@ -42,6 +44,18 @@ def test_round_trip_of_odd_rows_over_several_files(spark, tmp_path, configure, l
     assert [row.sequences for row in read_index(spark, str(folder)).collect()] == list(map(len, tables))
 
 
+def test_words_are_encoded_as_one_text_and_each_keeps_its_own_ids():
+    # Made-up words of characters that the normaliser merges, splits, reorders or drops.
+    parts = [*"aZ9'.\t\n\u00a0\u0130\u03a3\u0301\u0323\u0344\u0958\u1100\u1161\U0001f600", "'s", "<|endoftext|>"]
+    chance, encoder = random.Random(5), LibraryEncoder(tokenizer_file())
+    words = [" " + "".join(chance.choices(parts, k=chance.randint(0, 5))) for _ in range(5000)] + parts
+    wanted = [encoder._tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    encoder._tokenizer = Mock(wraps=encoder._tokenizer)
+    assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode_chunks(words)] == wanted
+    encoder.encode_chunks([" one", " caf\u00e9"])
+    encoder._tokenizer.encode.assert_called_with(" one caf\u00e9", add_special_tokens=False)
+
+
 def test_sequences_are_views_of_the_mapped_file(spark, tmp_path):
     write_token_files(documents(spark, [prose(1, 5000)]), str(tmp_path / "out"), tokenizer_file(), 2, 64)
     ((_, _, wanted),) = stored([(0, prose(1, 5000))])

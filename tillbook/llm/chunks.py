@@ -37,6 +37,11 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return chunks, np.searchsorted(cuts, edges)
 
 
+def is_joinable(chunk: str) -> bool:
+    """Whether the chunk has a cut at both ends when it stands among others of its kind, in any order."""
+    return chunk[0] == " " and ("!" <= chunk[-1] <= "~" or "\u00c0" <= chunk[-1] <= "\u07ff")
+
+
 class ChunkEncoder(ABC):
     """Turns texts into numbers of type ``dtype``, and remembers those of up to ``CACHED_CHUNKS`` short chunks."""
 

@@ -14,10 +14,10 @@ Executors open the folder through ``pyarrow.fs``: a shared mount, HDFS or an obj
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain, compress, pairwise
 from urllib.parse import quote
 
 import numpy as np
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import as_lists, bounds, pieces
-from tillbook.llm.chunks import ChunkEncoder
+from tillbook.llm.chunks import ChunkEncoder, is_joinable
 from tillbook.llm.frames import id_and_text
 from tillbook.llm.vocabulary import load_tokenizer
 from tillbook.llm.workers import prepare_workers
@@ -48,14 +48,26 @@ class LibraryEncoder(ChunkEncoder):
         self.largest_id = max(self._tokenizer.get_vocab().values())
 
     def encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        packed = []
+        # The library has a fixed cost per text, so most chunks are encoded as parts of one.
+        joinable = list(map(is_joinable, chunks))
+        joined = self._in_calls(self._as_one_text, list(compress(chunks, joinable)))
+        apart = self._in_calls(self._one_by_one, [chunk for chunk, joins in zip(chunks, joinable) if not joins])
+        return [next(joined if joins else apart) for joins in joinable]
+
+    def _in_calls(self, encode: Callable, chunks: list[str]) -> Iterator[bytes]:
+        """The packed ids of each chunk, given a function from chunks to all their ids and the bounds among these."""
         for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-            some = chunks[start : start + _CHUNKS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, self.dtype).tobytes()
-            edges = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1)) * self.dtype.itemsize
-            packed += [ids[first:last] for first, last in pairwise(edges.tolist())]
-        return packed
+            ids, edges = encode(chunks[start : start + _CHUNKS_PER_CALL])
+            packed = np.array(ids, self.dtype).tobytes()
+            yield from [packed[first:last] for first, last in pairwise((edges * self.dtype.itemsize).tolist())]
+
+    def _as_one_text(self, chunks: list[str]) -> tuple[list[int], np.ndarray]:
+        encoded = self._tokenizer.encode("".join(chunks), add_special_tokens=False)
+        return encoded.ids, np.searchsorted([start for start, _ in encoded.offsets], bounds(list(map(len, chunks))))
+
+    def _one_by_one(self, chunks: list[str]) -> tuple[list[int], np.ndarray]:
+        encoded = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+        return encoded.ids, np.searchsorted(encoded.word_ids, np.arange(len(chunks) + 1))
 
 
 @dataclass(frozen=True)
