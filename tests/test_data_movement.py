@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.shops import correction, line, raw_frame
-from tests.support import executed_plan, row_traffic, rows
+from tests.support import assert_same, executed_plan, expected, row_traffic, rows
 from tillbook import session
 from tillbook.changes import facts
 from tillbook.learning import recommendations
@@ -16,6 +16,7 @@ from tillbook.model.tables import STAGING
 from tillbook.operators import joins, key_sets, skew
 from tillbook.operators.relations import small_frame
 from tillbook.plans import building
+from tillbook.plans.queries import assert_primary_keys
 from tillbook.quality import keys, screening
 from tillbook.sources.exports import read_export
 from tillbook.storage.scratch import materialize
@@ -142,3 +143,11 @@ def test_offers_that_cannot_win_are_not_shuffled(spark, shop_of, configure, monk
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(recommendations, "_BLOCK", 8)
     assert rows(recommendations.recommend(shop.lines(), shop.orders(revenue=False), top=top)) == offered
+
+
+def test_a_refused_build_is_screened_by_the_keys_that_the_gate_found(spark, shop):
+    with row_traffic(spark) as traffic:
+        report = assert_primary_keys(spark, shop.folder)
+    assert_same(report.toArrow(), expected(shop.folder, "assert_primary_keys"))
+    # The lines become orders once, and each of the two builds has the keys of its lines and orders counted.
+    assert traffic["shuffled"] < 5.2 * LINES

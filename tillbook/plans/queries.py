@@ -74,18 +74,18 @@ def assert_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the full mart and then its screened fallback to the primary-key gate, and report on both."""
     warehouse, report = Warehouse.temporary(spark), []
 
-    def offer(name: str, candidate: Tables) -> Tables:
+    def offer(name: str, candidate: Tables) -> tuple[Tables, dict[str, DataFrame]]:
         try:
             faults = publishing.publish_if_keys_hold(warehouse, candidate)
         except publishing.BrokenKeysError as refusal:
             log.warning("refused the %s build: %s", name, refusal)
             report.extend((name, *table, False) for table in refusal.faults)
-            return refusal.tables
+            return refusal.tables, refusal.broken
         report.extend((name, *table, True) for table in faults)
-        return warehouse.snapshot()
+        return warehouse.snapshot(), {}
 
-    full = offer("full", Shop(spark, data_dir))
-    offer("screened", publishing.screened(spark, full))
+    full, broken = offer("full", Shop(spark, data_dir))
+    offer("screened", publishing.screened(spark, full, broken))
     return small_frame(spark, report, _GATE_REPORT)
 
 
