@@ -151,3 +151,25 @@ def test_a_refused_build_is_screened_by_the_keys_that_the_gate_found(spark, shop
     assert_same(report.toArrow(), expected(shop.folder, "assert_primary_keys"))
     # The lines become orders once, and each of the two builds has the keys of its lines and orders counted.
     assert traffic["shuffled"] < 5.2 * LINES
+
+
+def test_corrected_orders_are_grouped_anew_in_one_shuffle(spark, shop, warehouse):
+    facts.store_facts(warehouse, shop[facts.LINES])
+    changes = [correction(number + 1, "2020-01-01", line(str(number), price="20")) for number in range(LINES)]
+    delivery = raw_frame(spark, "sales_corrections", changes)
+    with row_traffic(spark) as traffic:
+        facts.apply_corrections(warehouse, delivery, shop["stg_tax_amount"], shop["stg_discount_coupon"])
+    assert rows(warehouse[facts.ORDERS].groupBy("order_revenue").count()) == [(10, 1), (20, LINES)]
+    # One row to choose the winner, one to group the order, two to compare it, and two to place line and order.
+    assert traffic["shuffled"] < 6.2 * LINES
+
+
+def test_a_key_set_moves_the_key_of_a_row_only_once(spark, monkeypatch):
+    set_aside = []
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(key_sets, "materialize", lambda frame: set_aside.append(frame.columns) or materialize(frame))
+    listed = key_sets.KeySet(small_frame(spark, [("a", None)], "id string, sku string"))
+    table = small_frame(spark, [(None, 1, "a"), ("a", 2, None), ("b", 3, "a")], "sku string, units int, id string")
+    assert rows(listed.matching(table)) == [(None, 1, "a")]
+    assert rows(listed.others(table)) == [("a", 2, None), ("b", 3, "a")]
+    assert set_aside[-1] == ["units", "_key"]

@@ -57,8 +57,11 @@ def correct_lines(work: Transaction, delivery: DataFrame, tax: DataFrame, coupon
         _rebuild_dimensions(work, work[LINES], keep_stored=False)
 
     def correct_orders() -> None:
-        kept = corrected.others(of_touched.drop(FOLDER))
-        _rework_orders(work, touched, kept.unionByName(added.select(kept.columns)))
+        if ORDERS not in work:
+            return
+        earlier, new = of_touched.drop(FOLDER), added.select(*mart.ORDER_INPUTS)
+        current = corrected.others(earlier).unionByName(new)
+        _rework_orders(work, touched, mart.fact_orders(current, sample_from=earlier.unionByName(new)))
 
     together(work.spark, correct_lines_and_dimensions, correct_orders)
 
@@ -87,8 +90,10 @@ def change_rates(work: Transaction, tax_changes: DataFrame, coupon_changes: Data
     outdated = materialize(rates.outdated(work, work.located(LINES)).select("transaction_id", FOLDER).distinct())
     if folders := folders_of(outdated):
         work.rewrite(LINES, folders, rates.at_current_rates(work, work.read(LINES, folders)))
-        touched = KeySet(outdated.select("transaction_id"))
-        _rework_orders(work, touched, touched.matching(work[LINES].select(*mart.ORDER_INPUTS)))
+    if not folders or ORDERS not in work:
+        return
+    touched, lines = KeySet(outdated.select("transaction_id")), work[LINES].select(*mart.ORDER_INPUTS)
+    _rework_orders(work, touched, mart.fact_orders(touched.matching(lines), sample_from=lines))
 
 
 def _rebuild_dimensions(work: Transaction, lines: DataFrame, keep_stored: bool) -> None:
@@ -106,15 +111,13 @@ def _add_orders(work: Transaction, appended: DataFrame, earlier: DataFrame) -> N
     arrived = materialize(mart.fact_orders(appended))
     known = earlier.select("transaction_id").union(work[ORDERS].select("transaction_id"))
     if continued := KeySet(materialize(KeySet(arrived.select("transaction_id")).matching(known).distinct())):
-        _rework_orders(work, continued, continued.matching(work[LINES].select(*mart.ORDER_INPUTS)))
+        their_lines = continued.matching(work[LINES].select(*mart.ORDER_INPUTS))
+        _rework_orders(work, continued, mart.orders_in_two_steps(their_lines))
     work.append(ORDERS, continued.others(arrived))
 
 
-def _rework_orders(work: Transaction, touched: KeySet, their_lines: DataFrame) -> None:
-    """Group the touched orders anew from all their current lines, and store those that changed, came or left."""
-    if ORDERS not in work:
-        return
-    regrouped = mart.orders_in_two_steps(their_lines)
+def _rework_orders(work: Transaction, touched: KeySet, regrouped: DataFrame) -> None:
+    """Given the touched orders as all their current lines make them, store those that changed, came or left."""
     both = touched.matching(work.located(ORDERS)).unionByName(regrouped, allowMissingColumns=True)
     sides = both.groupBy(regrouped.columns).agg(F.count("*").alias("sides"), F.max(FOLDER).alias(FOLDER))
     differences = materialize(sides.where("sides = 1"))

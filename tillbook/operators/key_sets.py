@@ -50,16 +50,18 @@ class KeySet:
         keys, is_listed = self._keys.distinct().withColumn(mark, F.lit(True)), F.isnotnull(mark).alias(mark)
         if are_few(self._count):
             return rows.select("*", self._key).join(F.broadcast(keys), "_key", "left").select(*rows.columns, is_listed)
-        joined = salted_join(self._candidates(rows), keys, ["_key"], "left").select(*rows.columns, is_listed)
+        joined = self._join_candidates(rows, keys, "left").select(*rows.columns, is_listed)
         return self._ruled_out(rows).withColumn(mark, F.lit(False)).unionByName(joined)
 
     def _joined(self, rows: DataFrame, how: str) -> DataFrame:
         if are_few(self._count):
             return rows.select("*", self._key).join(F.broadcast(self._keys), "_key", how).select(rows.columns)
-        return salted_join(self._candidates(rows), self._keys.distinct(), ["_key"], how).select(rows.columns)
+        return self._join_candidates(rows, self._keys.distinct(), how).select(rows.columns)
 
-    def _candidates(self, rows: DataFrame) -> DataFrame:
-        return materialize(self._probed(rows).where(_PASSES).select(*rows.columns, "_key"))
+    def _join_candidates(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        """Join the rows that pass the filter. Their key columns are set aside and shuffled only as ``_key``."""
+        candidates = materialize(self._probed(rows).where(_PASSES).select(*rows.columns, "_key").drop(*self.columns))
+        return salted_join(candidates, keys, ["_key"], how).select("*", "_key.*")
 
     def _ruled_out(self, rows: DataFrame) -> DataFrame:
         return self._probed(rows).where(f"NOT {_PASSES}").select(rows.columns)
