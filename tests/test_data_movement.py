@@ -173,3 +173,10 @@ def test_a_key_set_moves_the_key_of_a_row_only_once(spark, monkeypatch):
     assert rows(listed.matching(table)) == [(None, 1, "a")]
     assert rows(listed.others(table)) == [("a", 2, None), ("b", 3, "a")]
     assert set_aside[-1] == ["units", "_key"]
+
+
+def test_a_key_set_hashes_a_stored_row_once(spark, shop, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    listed = key_sets.KeySet(small_frame(spark, zip(["2", "3"]), "transaction_id string"))
+    others = listed.others(shop["online_sales"])
+    assert executed_plan(others).count("xxhash64") == 1 and others.count() == LINES + 1

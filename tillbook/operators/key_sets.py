@@ -13,8 +13,8 @@ from tillbook.storage.scratch import materialize
 FILTER_WORDS = 2**21
 """The most rows that a Bloom filter has. With 10 million keys, about one unrelated row in a hundred passes it."""
 
-_WORD = f"xxhash64(_key) & {FILTER_WORDS - 1}"
-_BITS = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(xxhash64(_key), {shift}) & 63))" for shift in (46, 52, 58))
+_WORD = f"_hash & {FILTER_WORDS - 1}"
+_BITS = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(_hash, {shift}) & 63))" for shift in (46, 52, 58))
 _PASSES = f"coalesce(_bits & ({_BITS}) = ({_BITS}), false)"
 
 
@@ -67,9 +67,15 @@ class KeySet:
         return self._probed(rows).where(f"NOT {_PASSES}").select(rows.columns)
 
     def _probed(self, rows: DataFrame) -> DataFrame:
-        keyed = rows.select("*", self._key).withColumn("_word", F.expr(_WORD))
+        keyed = _hashed(rows.select("*", self._key)).withColumn("_word", F.expr(_WORD))
         return keyed.join(F.broadcast(self._bloom_filter), "_word", "left")
 
     @cached_property
     def _bloom_filter(self) -> DataFrame:
-        return materialize(self._keys.groupBy(F.expr(f"{_WORD} AS _word")).agg(F.expr(f"bit_or({_BITS}) AS _bits")))
+        words = _hashed(self._keys).groupBy(F.expr(f"{_WORD} AS _word"))
+        return materialize(words.agg(F.expr(f"bit_or({_BITS}) AS _bits")))
+
+
+def _hashed(keyed: DataFrame) -> DataFrame:
+    """The hash gets a column of its own, because a filter works an expression out again wherever it names it."""
+    return keyed.withColumn("_hash", F.xxhash64("_key"))
