@@ -1,5 +1,6 @@
 """What jobs shuffle, sort and write must stay small beside the tables. All sales here are made up."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from tests.shops import correction, line, raw_frame
 from tests.support import assert_same, executed_plan, expected, row_traffic, rows
 from tillbook import session
 from tillbook.changes import facts
+from tillbook.changes.queries import rebuild_after_rate_change
 from tillbook.learning import recommendations
 from tillbook.model import mart
 from tillbook.model.tables import STAGING
@@ -180,3 +182,18 @@ def test_a_key_set_hashes_a_stored_row_once(spark, shop, monkeypatch):
     listed = key_sets.KeySet(small_frame(spark, zip(["2", "3"]), "transaction_id string"))
     others = listed.others(shop["online_sales"])
     assert executed_plan(others).count("xxhash64") == 1 and others.count() == LINES + 1
+
+
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 1])
+def test_only_repriced_orders_are_shuffled_to_meet_their_earlier_revenue(spark, shop_of, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    untouched = [line(str(number), day="2/1/2019") for number in range(LINES)]
+    shop = shop_of(
+        online_sales=[*untouched, line("repriced", day="2/6/2019"), line(None, day="2/6/2019")],
+        tax_changes=[(1, datetime(2019, 2, 5), datetime(2019, 3, 1), "Garden", "50%")],
+    )
+    orders = rebuild_after_rate_change(spark, shop.folder)
+    with row_traffic(spark) as traffic:
+        found = rows(orders, "order_revenue", "revenue_before", "transaction_id")
+    assert found == [*sorted((10, 10, str(number)) for number in range(LINES)), (15, 10, "repriced"), (15, 10, None)]
+    assert traffic["shuffled"] < 0.1 * LINES

@@ -80,20 +80,34 @@ def append_lines(work: Transaction, priced: DataFrame) -> None:
     together(work.spark, follow_with_orders, lambda: _rebuild_dimensions(work, appended, keep_stored=True))
 
 
-def change_rates(work: Transaction, tax_changes: DataFrame, coupon_changes: DataFrame) -> None:
+def change_rates(work: Transaction, tax_changes: DataFrame, coupon_changes: DataFrame) -> DataFrame | None:
     """Record raw deliveries of rate changes, reprice the stored lines that they alter, and rework those orders.
 
-    Lines that arrive or are corrected later are priced by the recorded changes as well.
+    Lines that arrive or are corrected later are priced by the recorded changes as well. Returns the orders that were
+    superseded, as they were before, or None if no order had to be reworked.
     """
     if not rates.record_changes(work, tax_changes, coupon_changes):
-        return
+        return None
     outdated = materialize(rates.outdated(work, work.located(LINES)).select("transaction_id", FOLDER).distinct())
     if folders := folders_of(outdated):
         work.rewrite(LINES, folders, rates.at_current_rates(work, work.read(LINES, folders)))
     if not folders or ORDERS not in work:
-        return
+        return None
     touched, lines = KeySet(outdated.select("transaction_id")), work[LINES].select(*mart.ORDER_INPUTS)
-    _rework_orders(work, touched, mart.fact_orders(touched.matching(lines), sample_from=lines))
+    return _rework_orders(work, touched, mart.fact_orders(touched.matching(lines), sample_from=lines))
+
+
+def with_revenue_before(orders: DataFrame, superseded: DataFrame | None) -> DataFrame:
+    """Each order with its ``revenue_before`` a rate change, given the orders that ``change_rates`` superseded.
+
+    Only those are looked up. All others still have the revenue that they had.
+    """
+    if superseded is None:
+        return orders.withColumn("revenue_before", F.col("order_revenue"))
+    earlier = superseded.select("transaction_id", F.struct("order_revenue").alias("earlier"))
+    both = KeySet(earlier.select("transaction_id")).with_values(orders, earlier)
+    revenue = "IF(earlier IS NULL, order_revenue, earlier.order_revenue)"
+    return both.selectExpr(*orders.columns, f"{revenue} AS revenue_before")
 
 
 def _rebuild_dimensions(work: Transaction, lines: DataFrame, keep_stored: bool) -> None:
@@ -116,8 +130,11 @@ def _add_orders(work: Transaction, appended: DataFrame, earlier: DataFrame) -> N
     work.append(ORDERS, continued.others(arrived))
 
 
-def _rework_orders(work: Transaction, touched: KeySet, regrouped: DataFrame) -> None:
-    """Given the touched orders as all their current lines make them, store those that changed, came or left."""
+def _rework_orders(work: Transaction, touched: KeySet, regrouped: DataFrame) -> DataFrame:
+    """Given the touched orders as all their current lines make them, store those that changed, came or left.
+
+    Returns the stored orders that this superseded.
+    """
     both = touched.matching(work.located(ORDERS)).unionByName(regrouped, allowMissingColumns=True)
     sides = both.groupBy(regrouped.columns).agg(F.count("*").alias("sides"), F.max(FOLDER).alias(FOLDER))
     differences = materialize(sides.where("sides = 1"))
@@ -125,6 +142,7 @@ def _rework_orders(work: Transaction, touched: KeySet, regrouped: DataFrame) ->
         folders = folders_of(differences)
         current = differences.where(F.isnull(FOLDER)).select(regrouped.columns)
         work.rewrite(ORDERS, folders, changed.others(work.read(ORDERS, folders)), current)
+    return differences.where(F.isnotnull(FOLDER)).select(regrouped.columns)
 
 
 def restatement(before: DataFrame, after: DataFrame) -> DataFrame:

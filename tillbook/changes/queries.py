@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.changes import dimensions, facts
 from tillbook.changes.feeds import CUSTOMER_UPDATES, IS_LATE, SALES_CORRECTIONS, merge, with_changes
@@ -63,9 +62,8 @@ def rebuild_after_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
     shop, warehouse = Shop(spark, data_dir), Warehouse.temporary(spark)
     facts.store_facts(warehouse, shop[facts.LINES])
     with warehouse.transaction() as work:
-        facts.change_rates(work, shop["tax_changes"], shop["coupon_changes"])
-    before = work.before[facts.ORDERS].selectExpr("transaction_id AS earlier_id", "order_revenue AS revenue_before")
-    return work[facts.ORDERS].join(before, F.expr("transaction_id <=> earlier_id")).drop("earlier_id")
+        superseded = facts.change_rates(work, shop["tax_changes"], shop["coupon_changes"])
+    return facts.with_revenue_before(work[facts.ORDERS], superseded)
 
 
 def reconcile_stale_orders(spark: SparkSession, data_dir: str) -> DataFrame:

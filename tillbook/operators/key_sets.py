@@ -47,11 +47,19 @@ class KeySet:
 
     def marked(self, rows: DataFrame, mark: str) -> DataFrame:
         """All rows, with a column that tells whether they have one of the keys."""
-        keys, is_listed = self._keys.distinct().withColumn(mark, F.lit(True)), F.isnotnull(mark).alias(mark)
+        marks = self._keys.distinct().withColumn(mark, F.lit(True))
+        return self._extended(rows, marks).withColumn(mark, F.isnotnull(mark))
+
+    def with_values(self, rows: DataFrame, values: DataFrame) -> DataFrame:
+        """All rows, with the further columns of ``values``, which has one row per key. Other rows get nulls."""
+        return self._extended(rows, values.select("*", self._key).drop(*self.columns))
+
+    def _extended(self, rows: DataFrame, values: DataFrame) -> DataFrame:
+        columns = [*rows.columns, *values.drop("_key").columns]
         if are_few(self._count):
-            return rows.select("*", self._key).join(F.broadcast(keys), "_key", "left").select(*rows.columns, is_listed)
-        joined = self._join_candidates(rows, keys, "left").select(*rows.columns, is_listed)
-        return self._ruled_out(rows).withColumn(mark, F.lit(False)).unionByName(joined)
+            return rows.select("*", self._key).join(F.broadcast(values), "_key", "left").select(columns)
+        joined = self._join_candidates(rows, values, "left").select(columns)
+        return self._ruled_out(rows).unionByName(joined, allowMissingColumns=True)
 
     def _joined(self, rows: DataFrame, how: str) -> DataFrame:
         if are_few(self._count):
