@@ -98,14 +98,19 @@ def executed_plan(frame):
     return physical_plan(frame).split("== Initial Plan ==")[0]
 
 
+def finished_stages(spark, job_group):
+    """Spark's figures on each stage of the finished jobs of a group."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
 def rows_moved(spark, job_group):
     """The rows that the finished jobs of a group have ``read``, ``shuffled`` and ``written``."""
-    context, tracker, counts = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), Counter()
-    context.listenerBus().waitUntilEmpty()
-    for stage in {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}:
-        if tracker.getStageInfo(stage):
-            done = context.statusStore().lastStageAttempt(stage)
-            counts.update(read=done.inputRecords(), shuffled=done.shuffleWriteRecords(), written=done.outputRecords())
+    counts = Counter()
+    for done in finished_stages(spark, job_group):
+        counts.update(read=done.inputRecords(), shuffled=done.shuffleWriteRecords(), written=done.outputRecords())
     return counts
 
 
