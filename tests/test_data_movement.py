@@ -20,6 +20,7 @@ from tillbook.operators.relations import small_frame
 from tillbook.plans import building
 from tillbook.plans.queries import assert_primary_keys
 from tillbook.quality import keys, screening
+from tillbook.quality.foreign_keys import ForeignKey
 from tillbook.sources.exports import read_export
 from tillbook.storage.scratch import materialize
 
@@ -197,3 +198,13 @@ def test_only_repriced_orders_are_shuffled_to_meet_their_earlier_revenue(spark,
         found = rows(orders, "order_revenue", "revenue_before", "transaction_id")
     assert found == [*sorted((10, 10, str(number)) for number in range(LINES)), (15, 10, "repriced"), (15, 10, None)]
     assert traffic["shuffled"] < 0.1 * LINES
+
+
+def test_facts_are_counted_before_they_meet_a_dimension_that_only_looked_small(spark, warehouse, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
+    warehouse.store("sold", spark.range(LINES).selectExpr("string(nullif(id % 4, 0)) AS sku"))
+    warehouse.store("products", small_frame(spark, zip(["1", "1", "2", None]), "sku string"))
+    with row_traffic(spark) as traffic:
+        missing = rows(ForeignKey("sold", "sku", "products", "sku").missing_values(warehouse))
+    assert missing == [("3", LINES // 4), (None, LINES // 4)]
+    assert traffic["shuffled"] < 0.1 * LINES
