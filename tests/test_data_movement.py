@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -208,3 +209,12 @@ def test_facts_are_counted_before_they_meet_a_dimension_that_only_looked_small(s
         missing = rows(ForeignKey("sold", "sku", "products", "sku").missing_values(warehouse))
     assert missing == [("3", LINES // 4), (None, LINES // 4)]
     assert traffic["shuffled"] < 0.1 * LINES
+
+
+def stored_bytes(warehouse, table):
+    return sum(Path(unquote(urlparse(file).path)).stat().st_size for file in warehouse.store("t", table).inputFiles())
+
+
+def test_customer_ids_that_seldom_return_take_no_more_room_than_order_ids(spark, warehouse):
+    ids = spark.range(200_000, numPartitions=1).selectExpr("string(pmod(xxhash64(id DIV 3), 100000000))")
+    assert stored_bytes(warehouse, ids.toDF("customer_id")) <= stored_bytes(warehouse, ids.toDF("transaction_id"))

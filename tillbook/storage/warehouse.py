@@ -40,8 +40,13 @@ _WRITE_NAME = "[0-9a-f]{32}"
 # With a file open per partition, a task needn't sort its rows. Spark still sorts those of any further partitions.
 _WRITE_DEFAULTS = {"spark.sql.maxConcurrentOutputFileWriters": "40"}
 
-# Product descriptions outgrow Parquet's usual dictionary of 1 MB, while order ids repeat too seldom to gain from one.
-_FILE_OPTIONS = {"parquet.dictionary.page.size": str(8 * 2**20), "parquet.enable.dictionary#transaction_id": "false"}
+# Product descriptions outgrow Parquet's usual dictionary of 1 MB. Order and customer ids gain nothing from one: within
+# a file they mostly repeat in neighbouring rows, which compression covers.
+_FILE_OPTIONS = {
+    "parquet.dictionary.page.size": str(8 * 2**20),
+    "parquet.enable.dictionary#transaction_id": "false",
+    "parquet.enable.dictionary#customer_id": "false",
+}
 
 
 class Snapshot:
