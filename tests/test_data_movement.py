@@ -218,3 +218,21 @@ def stored_bytes(warehouse, table):
 def test_customer_ids_that_seldom_return_take_no_more_room_than_order_ids(spark, warehouse):
     ids = spark.range(200_000, numPartitions=1).selectExpr("string(pmod(xxhash64(id DIV 3), 100000000))")
     assert stored_bytes(warehouse, ids.toDF("customer_id")) <= stored_bytes(warehouse, ids.toDF("transaction_id"))
+
+
+def test_a_product_is_shuffled_once_per_core_rather_than_once_per_split(spark):
+    products, splits = 50, 40
+    sold = spark.range(products * splits, numPartitions=splits).selectExpr(
+        f"string(id % {products}) AS product_sku", "'Mug' AS product_description", "string(NULL) AS product_category"
+    )
+    with row_traffic(spark) as traffic:
+        assert rows(mart.dim_product(sold)) == sorted((str(sku), "Mug", None) for sku in range(products))
+    assert traffic["shuffled"] <= products * spark.sparkContext.defaultParallelism
+
+
+def test_merged_tasks_follow_the_size_of_their_input(spark, monkeypatch):
+    numbers = spark.range(LINES, numPartitions=40)
+    monkeypatch.setattr(session, "_STORED_BYTES_PER_MERGED_TASK", session.input_bytes(numbers) // 10)
+    assert session.in_merged_tasks(numbers).rdd.getNumPartitions() == 10
+    of_unknown_size = spark.createDataFrame(numbers.rdd, numbers.schema)
+    assert session.in_merged_tasks(of_unknown_size).rdd.getNumPartitions() == 40

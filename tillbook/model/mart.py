@@ -14,6 +14,7 @@ from tillbook.functions.amounts import MONEY, money, total
 from tillbook.functions.dates import month_start
 from tillbook.operators.joins import join_lookup
 from tillbook.operators.skew import hot_keys
+from tillbook.session import in_merged_tasks
 
 LINE_KEY = ("transaction_id", "product_sku")
 
@@ -83,7 +84,7 @@ def customer_attributes(customers: DataFrame) -> DataFrame:
 def dim_product(lines: DataFrame) -> DataFrame:
     """Every combination of description and category with which a product was sold."""
     sold = lines.where(F.col("product_sku").isNotNull())
-    return sold.select("product_sku", "product_description", "product_category").distinct()
+    return in_merged_tasks(sold.select("product_sku", "product_description", "product_category")).distinct()
 
 
 def price_lines(lines: DataFrame, tax: DataFrame, coupons: DataFrame) -> DataFrame:

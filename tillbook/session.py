@@ -31,6 +31,8 @@ _TASK_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 _STORED_BYTES_PER_SHUFFLE_TASK = 8 * 2**20
+_STORED_BYTES_PER_MERGED_TASK = 512 * 2**20
+_MOST_TASKS = 2**31 - 1
 _SHUFFLE_TASKS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
@@ -66,6 +68,15 @@ def in_bounded_tasks(table: DataFrame) -> DataFrame:
     return table
 
 
+def in_merged_tasks(rows: DataFrame) -> DataFrame:
+    """The rows in one task per core, or per 512 MB of stored input if that makes more. Nothing is shuffled.
+
+    This is for an aggregate whose groups recur all over the input, because every task sends each group that it meets.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows) // _STORED_BYTES_PER_MERGED_TASK)
+    return rows.coalesce(tasks) if tasks <= _MOST_TASKS else rows
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item at the same time, so that small tables don't queue behind large ones.
 
