@@ -236,3 +236,15 @@ def test_merged_tasks_follow_the_size_of_their_input(spark, monkeypatch):
     assert session.in_merged_tasks(numbers).rdd.getNumPartitions() == 10
     of_unknown_size = spark.createDataFrame(numbers.rdd, numbers.schema)
     assert session.in_merged_tasks(of_unknown_size).rdd.getNumPartitions() == 40
+
+
+def test_a_file_holds_each_description_of_a_large_catalogue_once(spark, warehouse):
+    products = 150_000
+
+    def descriptions(sales):
+        return spark.range(sales, numPartitions=1).selectExpr(
+            f"sha2(string(id DIV 2 % {products}), 256) AS product_description"
+        )
+
+    sold_twice, sold_eight_times = (stored_bytes(warehouse, descriptions(times * products)) for times in (2, 8))
+    assert sold_eight_times < 1.5 * sold_twice

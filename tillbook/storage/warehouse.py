@@ -43,7 +43,7 @@ _WRITE_DEFAULTS = {"spark.sql.maxConcurrentOutputFileWriters": "40"}
 # Product descriptions outgrow Parquet's usual dictionary of 1 MB. Order and customer ids gain nothing from one: within
 # a file they mostly repeat in neighbouring rows, which compression covers.
 _FILE_OPTIONS = {
-    "parquet.dictionary.page.size": str(8 * 2**20),
+    "parquet.dictionary.page.size": str(32 * 2**20),
     "parquet.enable.dictionary#transaction_id": "false",
     "parquet.enable.dictionary#customer_id": "false",
 }
